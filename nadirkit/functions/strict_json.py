@@ -62,14 +62,16 @@ def all_objects(items: Column) -> Column:
 def typed(value: Column, kind: str) -> Column:
     """A variant as ``STRING``, ``INT``, ``BIGINT`` or ``DOUBLE``; null if it holds anything else.
 
-    Nothing is coerced: ``"7"`` is no number and ``7.5`` is no integer.
+    Nothing is coerced: ``"7"`` is no number and ``7.5`` is no integer. ``INT`` only limits the
+    range; all integers come back as ``BIGINT``.
     """
     found = F.schema_of_variant(value)
     if kind == "DOUBLE":
         fits = found.substr(1, 6).isin("BIGINT", "DECIMA", "DOUBLE")
     else:
         fits = found == ("STRING" if kind == "STRING" else "BIGINT")
-    return F.when(fits, value.try_cast(kind))
+    converted = value.try_cast(kind)
+    return F.when(fits, converted.cast("bigint") if kind == "INT" else converted)
 
 
 def typed_fields(parsed: Column, fields: Fields) -> dict[str, Column]:

@@ -77,6 +77,13 @@ def compact_positions(warehouse: Warehouse, days: DayFilter | None = None) -> Co
     return compaction
 
 
+def store_logs(warehouse: Warehouse, logs: DataFrame) -> None:
+    """Store a copy of each of ``logs``, in the place of any earlier copy with its ``log_id``."""
+    table = warehouse.position_logs
+    old = table.folders()
+    table.swap(old, table.load(old).join(logs, "log_id", "left_anti").unionByName(logs))
+
+
 def clean_logs(warehouse: Warehouse, as_of: datetime, horizon: timedelta = RETENTION) -> DataFrame:
     """Trim every stored position log to the entries after ``as_of - horizon``.
 

@@ -60,6 +60,7 @@ def _by_orbit(elements: DataFrame, screen: Callable[[DataFrame], DataFrame]) ->
         .join(firsts, "orbit_a", "left")
         .selectExpr("*", "explode(sequence(0L, coalesce(stripes, 1) - 1)) AS stripe")
         .join(seconds, ["orbit_b", "stripe"], "left")
+        .where("orbit_a <> orbit_b OR first < second")
     )
     ids = "coalesce(first, orbit_a), coalesce(second, orbit_b)"
     figures = pairs.drop("orbit_a", "orbit_b").columns

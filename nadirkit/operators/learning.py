@@ -1,14 +1,16 @@
 """Models learnt from the current catalog: object types and kinds of orbit."""
 
+from functools import partial
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nadirkit.operators.formulas import derive
 from nadirkit.schemas import OBJECT_TYPES
-from nadirkit.session import cached, materialize, task_count
+from nadirkit.session import cached, materialize, side_by_side, task_count
 
 # The other three elements only say where in its orbit an object happens to be.
 TYPE_FEATURES = ("mean_motion", "eccentricity", "inclination", "bstar")
@@ -50,16 +52,21 @@ def classify_types(elements: DataFrame, seed: int = 0) -> DataFrame:
     return predicted.selectExpr(*columns, f"{types}[int(prediction)] AS predicted_type")
 
 
-def _standardised(objects: DataFrame) -> DataFrame:
-    """Add ``point``: the orbit features with mean 0 and deviation 1, or 0 where constant."""
+def _standard_scores(objects: DataFrame) -> list[Column]:
+    """The orbit features that vary at all, each scaled to mean 0 and deviation 1."""
     moments = objects.agg(
         *(F.expr(f"struct(avg({f}), stddev_pop({f}), min({f}) < max({f}))") for f in ORBIT_FEATURES)
     ).first()
-    scores = (
-        (F.col(feature) - mean) / deviation if varies and deviation else F.lit(0.0)
+    return [
+        (F.col(feature) - _steady(mean)) / _steady(deviation)
         for feature, (mean, deviation, varies) in zip(ORBIT_FEATURES, moments)
-    )
-    return objects.withColumn("point", F.array(*scores))
+        if varies and deviation
+    ]
+
+
+def _steady(value: float) -> float:
+    """Drop the last digits of a computed figure, which depend on the order of summation."""
+    return float(f"{value:.11e}")
 
 
 def cluster_orbits(elements: DataFrame, k: int = 8, starts: int = 3, seed: int = 0) -> DataFrame:
@@ -68,14 +75,15 @@ def cluster_orbits(elements: DataFrame, k: int = 8, starts: int = 3, seed: int =
     The best of several ``starts`` is kept, as a single one can settle on a poor arrangement.
     """
     objects = materialize(elements.select("norad_cat_id", *ORBIT_FEATURES), "objects")
-    points = _standardised(objects)
-    centres = [[0.0] * len(ORBIT_FEATURES)]
-    with cached(_in_fixed_order(points).select(array_to_vector("point").alias("features"))) as training:
-        if not training.isEmpty():
-            models = (KMeans(k=k, seed=seed + start, tol=1e-2).fit(training) for start in range(starts))
-            best = min(models, key=lambda model: model.summary.trainingCost)
-            # Rounding removes the noise of summation order from the centres and their numbering.
-            centres = sorted(centre.round(9).tolist() for centre in best.clusterCenters())
+    scores = _standard_scores(objects)
+    if not scores:
+        return objects.selectExpr("*", "0 AS cluster", "0D AS distance")
+    points = objects.withColumn("point", F.array(*scores))
+    training = _in_fixed_order(points).select(array_to_vector("point").alias("features"))
+    with cached(training):
+        fits = (partial(KMeans(k=k, seed=seed + n, tol=1e-2).fit, training) for n in range(starts))
+        best = min(side_by_side(objects.sparkSession, *fits), key=lambda m: _steady(m.summary.trainingCost))
+    centres = sorted([_steady(x) for x in centre] for centre in best.clusterCenters())
     choices = ", ".join(
         f"struct(sqrt({' + '.join(f'pow(point[{i}] - {x}D, 2)' for i, x in enumerate(centre))})"
         f" AS distance, {number} AS cluster)"

@@ -7,3 +7,32 @@ scratch folder and leaves its inputs alone.
 Where SQL can state a result, the ``*_sql`` module beside the query does so for DuckDB, and the
 tests hold the two to each other.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+SUBJECTS = (
+    "catalog",
+    "dashboard",
+    "documents",
+    "learning",
+    "live",
+    "messages",
+    "orbits",
+    "tracks",
+    "upkeep",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by name: the public functions that the subject modules define."""
+    modules = (import_module(f"{__name__}.{subject}") for subject in SUBJECTS)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -27,7 +27,7 @@ def staging_write(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write each catalog load as a staging document, and list the objects read back from them."""
     written = staging.parse_documents(write_staging(new_warehouse(spark), catalog(spark, sf_dir)))
     return staging.staged_objects(written, "fetched_at", "first_pos").selectExpr(
-        "fetched_at", "coalesce(first_pos, 0) + pos AS pos", *STAGED_OBJECT_JSON
+        "fetched_at", "int(coalesce(first_pos, 0) + pos) AS pos", *STAGED_OBJECT_JSON
     )
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from nadirkit.functions.times import format_iso
 from nadirkit.operators import quality
 from nadirkit.operators.messages import accepted, decode_messages, encode_messages, rejected
-from nadirkit.operators.tle import decode_sets
 from nadirkit.plans.common import START, catalog, new_warehouse, positions, warehouse_of_positions
 from nadirkit.schemas import LOG_ENTRY_JSON, ddl
 from nadirkit.session import scratch_folder
@@ -16,7 +15,7 @@ from nadirkit.sources.inputs import read_input, stream_input
 from nadirkit.sources.tables import Batch
 from nadirkit.sources.topics import FolderTopic
 from nadirkit.streaming.chain import track_catalog
-from nadirkit.streaming.feed import start_feed
+from nadirkit.streaming.feed import objects_of_sets, start_feed
 from nadirkit.streaming.ingest import start_consumer, start_dedup_ingest, start_ingest
 
 
@@ -62,17 +61,17 @@ def ingest_lag_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def position_feed_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the feed over the stream of ticks, and decode everything that it published."""
-    sets, topic = decode_sets(read_input(spark, sf_dir, "tle_sets")), _new_topic(spark)
-    ticks = stream_input(spark, sf_dir, "feed_ticks")
-    start_feed(new_warehouse(spark), sets, ticks, topic).awaitTermination()
+    warehouse, topic = new_warehouse(spark), _new_topic(spark)
+    sets = objects_of_sets(warehouse, read_input(spark, sf_dir, "tle_sets"))
+    start_feed(warehouse, sets, stream_input(spark, sf_dir, "feed_ticks"), topic).awaitTermination()
     return accepted(decode_messages(topic.read(spark)))
 
 
 def position_feed_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop the feed after seven minutes of ticks, restart it, and count its messages per tick."""
-    sets, topic = decode_sets(read_input(spark, sf_dir, "tle_sets")), _new_topic(spark)
-    warehouse, clock = new_warehouse(spark), scratch_folder(spark, "clock")
-    ticks = read_input(spark, sf_dir, "feed_ticks")
+    warehouse, topic = new_warehouse(spark), _new_topic(spark)
+    sets = objects_of_sets(warehouse, read_input(spark, sf_dir, "tle_sets"))
+    ticks, clock = read_input(spark, sf_dir, "feed_ticks"), scratch_folder(spark, "clock")
     before_stop = F.col("tick_at") < START + timedelta(minutes=7)
     for due in (before_stop, ~before_stop):
         ticks.where(due).write.parquet(f"{clock}/feed_ticks.parquet", mode="append")

@@ -1,12 +1,13 @@
 """Small file operations on whatever file system Spark is configured for."""
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on any Hadoop file system. It has no way to delete or overwrite."""
+    """A folder on any Hadoop file system. Nothing that it finds there is deleted or replaced."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
@@ -51,7 +52,21 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        return self.reveal(draft, name)
+        try:
+            return self._link(draft, name) or self.reveal(draft, name)
+        finally:
+            self._fs.delete(self._at(draft), False)
+
+    def _link(self, draft: str, name: str) -> bool:
+        """On a mounted disk a rename would replace a rival's file, whereas a hard link fails."""
+        if self._fs.getUri().getScheme() != "file":
+            return False
+        paths = (self._fs.makeQualified(self._at(n)).toUri().getPath() for n in (draft, name))
+        try:
+            os.link(*paths)
+        except OSError:
+            return False
+        return True
 
     def draft_name(self) -> str:
         """A new name that readers ignore, for output that is still being written."""

@@ -57,6 +57,12 @@ def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).where(F.col("value").rlike(r"\S")).toDF("body")
 
 
+def read_element_sets(spark: SparkSession, path: str) -> DataFrame:
+    """Read named two-line sets from a ``.parquet`` path, or else from JSON lines."""
+    file_format = "parquet" if path.rstrip("/").endswith(".parquet") else "json"
+    return configure(spark).read.schema(ddl(INPUTS["tle_sets"])).load(path, file_format)
+
+
 def clock_ticks(spark: SparkSession, interval: timedelta = timedelta(seconds=10)) -> DataFrame:
     """An endless stream with one ``tick_at`` per ``interval`` of whole seconds.
 

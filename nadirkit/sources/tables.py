@@ -45,6 +45,7 @@ class ConcurrentChangeError(RuntimeError):
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
+    file_format: str = "parquet"
     fields: dict[str, str] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
@@ -121,7 +122,7 @@ class Table:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         if not folders:
             return no_rows(self.spark, fields)
-        reader = self.spark.read.format(self._format).schema(ddl(fields))
+        reader = self.spark.read.format(self._seen.file_format).schema(ddl(fields))
         return reader.load([f"{self.path}/{folder}" for folder in folders])
 
     def read(self, days: DayFilter | None = None) -> DataFrame:
@@ -204,7 +205,8 @@ class Table:
             if len(kept) + len(old) != len(current.folders):
                 raise ConcurrentChangeError(self.path)
             batches = current.batches | dict([batch] if batch else [])
-            version = _Version(current.number + 1, dict(fields), sorted({*kept, *new}), batches)
+            folders = sorted({*kept, *new})
+            version = _Version(current.number + 1, self._format, dict(fields), folders, batches)
             name = f"{version.number}.json"
             if versions.write_new(name, json.dumps(asdict(version))):
                 self._seen = version

@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from nadirkit.operators.catalog import newest_snapshot, read_epoch
-from nadirkit.operators.propagation import as_feed_objects
 from nadirkit.schemas import LOG_ENTRY_JSON
 from nadirkit.sources.topics import Topic
-from nadirkit.streaming.feed import start_feed
+from nadirkit.streaming.feed import objects_of_catalog, start_feed
 from nadirkit.streaming.ingest import start_consumer
 from nadirkit.warehouse import Warehouse
 
@@ -18,8 +16,7 @@ def track_catalog(
 
     It works through the ticks available now. Calling it again continues with the newer ones.
     """
-    objects = as_feed_objects(read_epoch(newest_snapshot(catalog)))
-    start_feed(warehouse, objects, ticks, topic).awaitTermination()
+    start_feed(warehouse, objects_of_catalog(catalog), ticks, topic).awaitTermination()
     # These messages carry the catalog's own numbers, which may be wider than 32 bits.
     start_consumer(warehouse, topic, fields=LOG_ENTRY_JSON).awaitTermination()
     return warehouse.spark.table("analytics_positions")

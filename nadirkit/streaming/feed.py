@@ -5,9 +5,12 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from nadirkit.jobs.catalog import check_element_sets
 from nadirkit.operators import propagation, sgp4
+from nadirkit.operators.catalog import newest_snapshot, read_epoch
 from nadirkit.operators.frames import position_records
 from nadirkit.operators.messages import encode_messages
+from nadirkit.operators.tle import decode_sets
 from nadirkit.session import cached, materialize
 from nadirkit.sources.tables import Batch
 from nadirkit.sources.topics import Topic
@@ -17,6 +20,17 @@ from nadirkit.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+def objects_of_sets(warehouse: Warehouse, sets: DataFrame) -> DataFrame:
+    """Feed objects from two-line sets. Those that do not decode go to ``undecodable_sets``."""
+    check_element_sets(warehouse, sets)
+    return decode_sets(sets)
+
+
+def objects_of_catalog(catalog: DataFrame) -> DataFrame:
+    """Feed objects from every row of the catalog's newest snapshot."""
+    return propagation.as_feed_objects(read_epoch(newest_snapshot(catalog)))
+
+
 def start_feed(
     warehouse: Warehouse, objects: DataFrame, ticks: DataFrame, topic: Topic, every: Interval = None
 ) -> StreamingQuery:
