@@ -1,20 +1,13 @@
-"""Strict JSON on top of ``from_json``.
+"""Strict JSON on top of ``from_json``, as SQL expressions.
 
 Left to itself ``from_json`` reads a number into a string field, gives the same null for a missing
 key, a null and a wrong type, and ignores whatever follows the first value. Here each declared
 key is read as a variant, which keeps those cases apart, and is typed afterwards.
 """
 
-from collections.abc import Callable
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from nadirkit.schemas import Fields, ddl
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
@@ -23,67 +16,49 @@ def untyped(fields: Fields) -> str:
     return ddl(dict.fromkeys(fields, "VARIANT"))
 
 
-def _parse_whole(
-    text: Column, kind: str, trailer: str, seal_of: Callable[[Column], Column]
-) -> Column:
-    """Parse ``[text, trailer]``, where the trailer carries a checksum of the text.
+def parse_object(text: str, schema: str) -> str:
+    """A struct of ``schema``, or null unless all of the column ``text`` is one JSON object.
 
-    The checksum comes back in second place only if ``text`` is exactly one JSON value.
+    What is parsed is the pair ``[text, {"_seal": checksum of text}]``. The checksum comes back in
+    second place only if the text is exactly one value.
     """
-    seal = F.crc32(text.cast("binary"))
-    before, after = trailer.split("?")
-    sealed = F.concat(F.lit("["), text, F.lit(f",{before}"), seal.cast("string"), F.lit(f"{after}]"))
-    values = F.from_json(sealed, f"ARRAY<{kind}>", STRICT)
-    return F.when(seal_of(F.get(values, 1)) == seal, F.get(values, 0))
+    seal = f"crc32(binary({text}))"
+    pair = f"""'[' || {text} || ',{{"_seal":' || {seal} || '}}]'"""
+    parsed = f"from_json({pair}, 'ARRAY<STRUCT<{schema}, _seal STRING>>', {STRICT})"
+    whole = f"get(pair, 1)._seal = string({seal})"
+    return f"transform(array({parsed}), pair -> if({whole}, get(pair, 0), NULL))[0]"
 
 
-def parse_object(text: Column, schema: str) -> Column:
-    """A struct of ``schema``, or null unless all of ``text`` is one JSON object."""
-    kind = f"STRUCT<{schema}, _seal VARIANT>"
-    return _parse_whole(text, kind, '{"_seal":?}', lambda last: last["_seal"].try_cast("bigint"))
+def parse_objects(text: str, schema: str) -> str:
+    """As ``parse_object``, for a text that has to be one JSON array of objects."""
+    seal = f"crc32(binary({text}))"
+    pair = f"""'[' || {text} || ',[{{"_seal":' || {seal} || '}}]]'"""
+    parsed = f"from_json({pair}, 'ARRAY<ARRAY<STRUCT<{schema}, _seal STRING>>>', {STRICT})"
+    whole = f"get(get(pair, 1), 0)._seal = string({seal}) AND {all_objects('get(pair, 0)')}"
+    return f"transform(array({parsed}), pair -> if({whole}, get(pair, 0), NULL))[0]"
 
 
-def parse_objects(text: Column, schema: str) -> Column:
-    """An array of ``schema`` structs, or null unless all of ``text`` is one JSON array.
-
-    A JSON null among the objects stays in the array; ``all_objects`` rules it out.
-    """
-    kind = f"ARRAY<STRUCT<{schema}, _seal VARIANT>>"
-    return _parse_whole(
-        text, kind, '[{"_seal":?}]', lambda last: F.get(last, 0)["_seal"].try_cast("bigint")
-    )
+def all_objects(items: str) -> str:
+    """Whether a parsed array holds nothing but objects; the parser lets JSON nulls through."""
+    return f"forall({items}, item -> item IS NOT NULL)"
 
 
-def all_objects(items: Column) -> Column:
-    """Whether a parsed array is present and holds nothing but objects."""
-    return items.isNotNull() & F.forall(items, lambda item: item.isNotNull())
+def convert(value: str, kind: str) -> str:
+    """Cast to ``kind``, or give null. ``INT`` only limits the range; integers are all ``BIGINT``."""
+    converted = f"try_cast({value} AS {kind})"
+    return f"bigint({converted})" if kind == "INT" else converted
 
 
-def typed(value: Column, kind: str) -> Column:
+def typed(value: str, kind: str) -> str:
     """A variant as ``STRING``, ``INT``, ``BIGINT`` or ``DOUBLE``; null if it holds anything else.
 
-    Nothing is coerced: ``"7"`` is no number and ``7.5`` is no integer. ``INT`` only limits the
-    range; all integers come back as ``BIGINT``.
+    Nothing is coerced: ``"7"`` is no number and ``7.5`` is no integer.
     """
-    found = F.schema_of_variant(value)
-    if kind == "DOUBLE":
-        fits = found.substr(1, 6).isin("BIGINT", "DECIMA", "DOUBLE")
-    else:
-        fits = found == ("STRING" if kind == "STRING" else "BIGINT")
-    converted = value.try_cast(kind)
-    return F.when(fits, converted.cast("bigint") if kind == "INT" else converted)
+    fitting = {"STRING": "'STRING'", "DOUBLE": "'BIGINT', 'DECIMAL', 'DOUBLE'"}.get(kind, "'BIGINT'")
+    found = f"substring_index(schema_of_variant({value}), '(', 1)"
+    return f"if({found} IN ({fitting}), {convert(value, kind)}, NULL)"
 
 
-def typed_fields(parsed: Column, fields: Fields) -> dict[str, Column]:
+def typed_fields(parsed: str, fields: Fields) -> dict[str, str]:
     """Every field of a parsed object, null where it is absent, null or wrongly typed."""
-    return {name: typed(parsed[name], kind) for name, kind in fields.items()}
-
-
-def lacks_key(parsed: Column, fields: Fields) -> Column:
-    """Whether a parsed object lacks one of ``fields``. An explicit null is not lacking."""
-    return reduce(or_, (parsed[name].isNull() for name in fields))
-
-
-def has_wrong_type(parsed: Column, fields: Fields) -> Column:
-    """Whether a value other than null was lost on the way to its ``typed_fields`` column."""
-    return reduce(or_, (F.isnull(name) & ~F.is_variant_null(parsed[name]) for name in fields))
+    return {name: typed(f"{parsed}.{name}", kind) for name, kind in fields.items()}

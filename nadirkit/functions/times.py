@@ -19,19 +19,26 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def parse_iso(text: Column) -> Column:
-    """Read ``YYYY-MM-DD[(T| )hh:mm[:ss[.ffffff]][Z|±hh:mm]]``; any other text gives null.
+def parse_iso_sql(text: str) -> str:
+    """``parse_iso`` as SQL, for use inside a lambda.
 
     A plain cast would accept ``2025`` and ``12:30:00`` but refuse ``2025-03-14T10:11Z``, so the
-    form is checked first and the zone is applied by arithmetic. No zone means UTC.
+    form is checked first and the zone is applied by arithmetic.
     """
-    local = F.regexp_extract(text, ISO_TIME, 1).try_cast("timestamp")
-    sign = text.substr(-6, 1)
-    has_offset = sign.isin("+", "-") & (text.substr(-3, 1) == ":")
-    hours = text.substr(-6, 3).try_cast("bigint")
-    minutes = F.concat(sign, text.substr(-2, 2)).try_cast("bigint")
-    offset = F.when(has_offset, hours * 60 + minutes).otherwise(0)
-    return F.timestamp_micros(F.unix_micros(local) - offset * 60_000_000)
+    local = f"try_cast(regexp_extract({text}, r'{ISO_TIME}') AS TIMESTAMP)"
+    sign = f"substr({text}, -6, 1)"
+    offset = f"""
+        CASE WHEN endswith({text}, '+00:00') THEN 0
+             WHEN {sign} IN ('+', '-') AND substr({text}, -3, 1) = ':'
+                 THEN try_cast(substr({text}, -6, 3) AS INT) * 60
+                      + try_cast({sign} || substr({text}, -2) AS INT)
+             ELSE 0 END"""
+    return f"timestamp_micros(unix_micros({local}) - {offset} * 60000000L)"
+
+
+def parse_iso(column: str) -> Column:
+    """Read ``YYYY-MM-DD[(T| )hh:mm[:ss[.ffffff]][Z|±hh:mm]]``, by default in UTC, or give null."""
+    return F.expr(parse_iso_sql(column))
 
 
 def format_iso(instant: Column | str) -> Column:

@@ -27,7 +27,7 @@ def merge_logs(warehouse: Warehouse, position_logs: DataFrame) -> DataFrame:
     """
     with cached(logs.log_entries(logs.parse_logs(position_logs), keep_unreadable=True)) as entries:
         warehouse.table("log_problems").replace(logs.problems(entries))
-        firsts = logs.first_sightings(entries)
-        new = materialize(warehouse.positions.missing(firsts, ["norad_id", "timestamp"]), "new")
+        firsts = materialize(logs.first_sightings(entries), "logged")
+    new = materialize(warehouse.positions.missing(firsts, ["norad_id", "timestamp"]), "new")
     warehouse.positions.append(new)
     return new

@@ -8,7 +8,7 @@ from nadirkit.operators import propagation, tracks
 from nadirkit.operators.catalog import newest_rows, read_epoch
 from nadirkit.operators.frames import position_records
 from nadirkit.schemas import POSITION
-from nadirkit.session import cached
+from nadirkit.session import side_by_side
 from nadirkit.warehouse import Warehouse
 
 
@@ -25,10 +25,15 @@ def store_ground_tracks(
     """
     objects = propagation.as_feed_objects(read_epoch(newest_rows(catalog)))
     grid = propagation.TimeGrid.between(start, end, step)
-    with cached(position_records(propagation.states_on_grid(objects, "norad_id", grid))) as records:
-        table = warehouse.table("ground_tracks", POSITION, daily_by="timestamp")
-        stored = table.replace(propagation.succeeded(records))
-        warehouse.table("ground_tracks_skipped").replace(propagation.skipped_objects(records))
+    records = position_records(propagation.states_on_grid(objects, "norad_id", grid))
+    table = warehouse.table("ground_tracks", POSITION, daily_by="timestamp")
+    report = warehouse.table("ground_tracks_skipped")
+    # Propagating twice costs less than holding every position in a cache.
+    stored, _ = side_by_side(
+        warehouse.spark,
+        lambda: table.replace(propagation.succeeded(records)),
+        lambda: report.replace(propagation.skipped_objects(records)),
+    )
     return stored
 
 

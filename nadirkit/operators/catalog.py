@@ -5,10 +5,10 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nadirkit.functions import strict_json
 from nadirkit.functions.earth import RADIUS_KM
 from nadirkit.functions.elements import is_near_earth, is_sound, semi_major_km
 from nadirkit.functions.times import days_between, on_day, parse_iso
+from nadirkit.operators.flat_json import with_json_fields
 from nadirkit.operators.formulas import settle
 from nadirkit.schemas import CATALOG, ELEMENT_RECORD_JSON
 
@@ -18,20 +18,9 @@ def decode_records(records: DataFrame) -> DataFrame:
 
     Every key must be there, holding null or its own type. Values are not range-checked.
     """
-    fields, parsed = ELEMENT_RECORD_JSON, F.col("parsed")
-    reason = (
-        F.when(parsed.isNull(), "malformed")
-        .when(strict_json.lacks_key(parsed, fields), "missing_key")
-        .when(strict_json.has_wrong_type(parsed, fields), "bad_value")
-    )
-    decoded = (
-        records.withColumn(
-            "parsed", strict_json.parse_object(F.col("body"), strict_json.untyped(fields))
-        )
-        .withColumns(strict_json.typed_fields(parsed, fields))
-        .withColumn("reason", reason)
-    )
-    return settle(decoded, [*fields, "reason"], records.columns)
+    decoded = with_json_fields(records, "body", ELEMENT_RECORD_JSON)
+    decoded = decoded.withColumnRenamed("fault", "reason")
+    return settle(decoded, [*ELEMENT_RECORD_JSON, "reason"], records.columns)
 
 
 def stamp(records: DataFrame, loaded_at: Column) -> DataFrame:
@@ -68,12 +57,12 @@ def newest_rows(catalog: DataFrame, *per: Column | str) -> DataFrame:
 
 def read_epoch(catalog: DataFrame) -> DataFrame:
     """Turn ``epoch``, which is stored as it came, into an instant or null."""
-    return catalog.withColumn("epoch", parse_iso(F.col("epoch")))
+    return catalog.withColumn("epoch", parse_iso("epoch"))
 
 
 def sound_rows(catalog: DataFrame) -> DataFrame:
     """The rows whose epoch is readable and whose elements describe an ellipse, unchanged."""
-    return catalog.where(is_sound(parse_iso(F.col("epoch"))))
+    return catalog.where(is_sound(parse_iso("epoch")))
 
 
 def current_elements(catalog: DataFrame) -> DataFrame:

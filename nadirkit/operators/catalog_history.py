@@ -84,7 +84,7 @@ def identity_history(catalog: DataFrame) -> DataFrame:
 
 def element_history(catalog: DataFrame) -> DataFrame:
     """One sound row per object and epoch instant, however many snapshots repeat it."""
-    return read_epoch(newest_rows(sound_rows(catalog), parse_iso(F.col("epoch"))))
+    return read_epoch(newest_rows(sound_rows(catalog), parse_iso("epoch")))
 
 
 def orbit_raises(history: DataFrame, min_rise_km: float = 0.5) -> DataFrame:

@@ -11,6 +11,7 @@ from nadirkit.operators.dashboard import GLOBE_COLUMNS
 from nadirkit.operators.joins import lookup
 from nadirkit.operators.propagation import TimeGrid
 from nadirkit.schemas import POSITION
+from nadirkit.session import materialize
 
 
 def downsample_latitudes(positions: DataFrame, bucket: timedelta = timedelta(minutes=5)) -> DataFrame:
@@ -54,7 +55,7 @@ def replay_frames(positions: DataFrame, frames: TimeGrid) -> DataFrame:
     )
     by_frame = Window.partitionBy("name").orderBy("first_frame")
     shown = newest.withColumn("last_frame", F.lead("first_frame", 1, frames.count).over(by_frame) - 1)
-    repeated = positions.join(shown, ["name", "timestamp"]).withColumn(
+    repeated = positions.join(materialize(shown, "shown"), ["name", "timestamp"]).withColumn(
         "frame", F.explode(F.sequence("first_frame", "last_frame"))
     )
     return repeated.select(frames.instant(F.col("frame")).alias("frame_at"), *GLOBE_COLUMNS)
@@ -93,17 +94,17 @@ def sample_per_name(positions: DataFrame, size: int = 100, seed: int = 0) -> Dat
     Copies of a row are separate candidates. They are counted, and only their shortest waits are
     drawn: with k copies still waiting, the next comes after an exponential time of mean 1 / k.
     """
-    columns = ", ".join(POSITION)
-    uniform = f"(shiftrightunsigned(xxhash64({columns}, {seed}, k), 11) + 1) / {2**53}D"
-    distinct = positions.groupBy(*POSITION).agg(F.count("*").alias("copies"))
+
+    def pause(k: str) -> str:
+        return f"-ln((shiftrightunsigned(xxhash64(content, {k}), 11) + 1) / {2**53}D) / {k}"
+
+    waiting = "sequence(copies, copies - copy + 1)"
+    wait = f"if(copy = 1, {pause('copies')}, aggregate({waiting}, 0D, (t, k) -> t + {pause('k')}))"
     candidates = (
-        distinct.selectExpr(
-            *POSITION,
-            f"""transform(sequence(copies, greatest(copies - {size} + 1, 1), -1),
-                          k -> -ln({uniform}) / k) AS pauses""",
-        )
-        .selectExpr("*", "explode(sequence(1, size(pauses))) AS copy")
-        .selectExpr(*POSITION, "aggregate(slice(pauses, 1, copy), 0D, (a, b) -> a + b) AS wait")
+        positions.groupBy(*POSITION)
+        .agg(F.count("*").alias("copies"), F.xxhash64(F.lit(seed), *POSITION).alias("content"))
+        .selectExpr("*", f"explode(sequence(1, least(copies, {size}))) AS copy")
+        .selectExpr(*POSITION, f"{wait} AS wait")
     )
     by_wait = Window.partitionBy("name").orderBy("wait", *POSITION)
     drawn = candidates.withColumn("sample_no", F.row_number().over(by_wait))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nadirkit.functions.geometry import distance
 from nadirkit.operators.joins import lookup
-from nadirkit.operators.spatial import Axis, nearby_pairs
+from nadirkit.operators.spatial import Axis, nearby_pairs, with_company
 from nadirkit.session import materialize
 
 SPACE = ("x", "y", "z")
@@ -104,13 +104,14 @@ def nearness_roots(points: DataFrame, reach: float, radius: float) -> DataFrame:
     1. The points of one small cell are linked for certain, and are tied to its least id.
     2. Two neighbouring cells are linked if their most central points are.
     3. Only neighbours that are still in different groups have their points compared.
+
+    ``points`` is read more than once, so pass stored rows.
     """
+    limits = {"w": reach} | dict.fromkeys(SPACE, radius)
+    points = with_company(points, [Axis.within(*limit) for limit in limits.items()], "id")
     filed = materialize(_in_small_cells(points, reach, radius), "points")
     cells = materialize(_summarise_cells(filed), "cells")
-    axes = [
-        Axis(f"low.{axis}", f"high.{axis} + {size}D", 8 * size)
-        for axis, size in ({"w": reach} | dict.fromkeys(SPACE, radius)).items()
-    ]
+    axes = [Axis(f"low.{a}", f"high.{a} + {limit}D", 4 * limit) for a, limit in limits.items()]
     near = F.expr("a.anchor < b.anchor") & _may_be_linked("a.", "b.", reach, radius)
     neighbours = nearby_pairs(cells, axes, near).select(
         *map(F.expr, ("a.anchor AS id_a", "b.anchor AS id_b", "a.home AS home_a", "b.home AS home_b")),

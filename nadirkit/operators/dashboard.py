@@ -106,8 +106,10 @@ def latest_positions(positions: DataFrame) -> DataFrame:
     """Every row at its name's greatest timestamp, ties included; null names and times never are.
 
     A window would bring all of a name's candidates to one task; the maximum is combined map-side.
+    Once stored, the maxima are broadcast if they are few, and then no position is shuffled.
     """
     newest = positions.groupBy("name").agg(F.max("timestamp").alias("timestamp"))
+    newest = materialize(newest, "newest")
     return positions.join(newest, ["name", "timestamp"], "left_semi").select(*GLOBE_COLUMNS)
 
 

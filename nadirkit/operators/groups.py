@@ -37,7 +37,7 @@ def identity_components(positions: DataFrame) -> DataFrame:
 
 def proximity_groups(positions: DataFrame, within_km: float = ENCOUNTER_KM) -> DataFrame:
     """Objects connected through chains of close encounters, such as docked modules and trains."""
-    points = fixes(positions).withColumns(sphere_point())
+    points = materialize(fixes(positions), "fixes").withColumns(sphere_point())
     points = points.selectExpr(
         "norad_id AS id", "double(unix_micros(timestamp)) AS w", "x_km AS x", "y_km AS y", "z_km AS z"
     )

@@ -4,17 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nadirkit.functions import strict_json
-from nadirkit.functions.times import parse_iso
-from nadirkit.operators.formulas import derive, settle
+from nadirkit.functions.times import parse_iso, parse_iso_sql
+from nadirkit.operators.formulas import derive, settle, stage
 from nadirkit.schemas import LOG_ENTRY_JSON, POSITION, Fields
 
 
 def parse_logs(logs: DataFrame, fields: Fields = LOG_ENTRY_JSON) -> DataFrame:
     """Add ``entries``, the still untyped objects of ``body``; null unless it is an array of them."""
-    parsed = strict_json.parse_objects(F.col("body"), strict_json.untyped(fields))
-    entries = F.when(strict_json.all_objects(F.col("parsed")), F.col("parsed"))
-    rows = logs.withColumn("parsed", parsed).withColumn("entries", entries)
-    return settle(rows, ["entries"], logs.columns)
+    entries = strict_json.parse_objects("body", strict_json.untyped(fields))
+    return stage(logs, logs.columns, "entries", entries=entries)
 
 
 def log_entries(parsed: DataFrame, keep_unreadable: bool = False) -> DataFrame:
@@ -26,8 +24,8 @@ def log_entries(parsed: DataFrame, keep_unreadable: bool = False) -> DataFrame:
     entries = parsed.where("NOT array_size(entries) <=> 0").select(
         "log_id", unnest("entries").alias("pos", "entry")
     )
-    typed = entries.withColumns(strict_json.typed_fields(F.col("entry"), LOG_ENTRY_JSON))
-    timed = typed.withColumn("timestamp", parse_iso(F.col("timestamp")))
+    typed = derive(entries, **strict_json.typed_fields("entry", LOG_ENTRY_JSON))
+    timed = typed.withColumn("timestamp", parse_iso("timestamp"))
     return settle(timed, list(POSITION), ["log_id", "pos"])
 
 
@@ -54,12 +52,10 @@ def trim_logs(logs: DataFrame, cutoff: Column) -> DataFrame:
     its whole log, which then stays as it is. Survivors keep their order and all their fields,
     known or not. Each log is handled within its row, so nothing is shuffled.
     """
-    texts = F.transform("entries", lambda entry: strict_json.typed(entry["timestamp"], "STRING"))
-    timed = parse_logs(logs, {"timestamp": "STRING"}).withColumns(
-        {"times": F.transform(texts, lambda text: parse_iso(text)), "cutoff": cutoff}
-    )
+    texts = f"transform(entries, entry -> {strict_json.typed('entry.timestamp', 'STRING')})"
     counted = derive(
-        timed,
+        parse_logs(logs, {"timestamp": "STRING"}).withColumn("cutoff", cutoff),
+        times=f"transform({texts}, text -> {parse_iso_sql('text')})",
         status="""CASE WHEN body IS NULL THEN 'missing'
                        WHEN forall(times, time -> time IS NOT NULL) THEN 'cleaned'
                        ELSE 'failed' END""",

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from nadirkit.functions import strict_json
 from nadirkit.functions.times import format_iso, parse_iso
-from nadirkit.operators.formulas import settle
+from nadirkit.operators.flat_json import with_json_fields
+from nadirkit.operators.formulas import derive, settle
 from nadirkit.schemas import MESSAGE, MESSAGE_JSON, POSITION, Fields
 
 
@@ -22,19 +23,12 @@ def decode_messages(messages: DataFrame, fields: Fields = MESSAGE_JSON) -> DataF
     A null is a value like any other, except as the timestamp. Extra keys are ignored and ranges
     are not checked. No message can fail the job. Works on a stream too.
     """
-    parsed = F.col("parsed")
-    text = F.try_validate_utf8(F.col("value").cast("string"))
-    reason = (
-        F.when(parsed.isNull(), "malformed")
-        .when(strict_json.lacks_key(parsed, fields), "missing_key")
-        .when(F.isnull("timestamp"), "bad_timestamp")
-        .when(strict_json.has_wrong_type(parsed, fields), "bad_value")
-    )
-    decoded = (
-        messages.withColumn("parsed", strict_json.parse_object(text, strict_json.untyped(fields)))
-        .withColumns(strict_json.typed_fields(parsed, fields))
-        .withColumn("timestamp", parse_iso(F.col("timestamp")))
-        .withColumn("reason", reason)
+    texts = derive(messages, text="try_validate_utf8(string(value))")
+    timed = with_json_fields(texts, "text", fields).withColumn("timestamp", parse_iso("timestamp"))
+    decoded = derive(
+        timed,
+        reason="""CASE WHEN fault IN ('malformed', 'missing_key') THEN fault
+                       WHEN timestamp IS NULL THEN 'bad_timestamp' ELSE fault END""",
     )
     return settle(decoded, [*fields, "reason"], messages.columns)
 

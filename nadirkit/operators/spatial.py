@@ -58,6 +58,17 @@ def _tile_copies(copies: DataFrame, own: str, every: str) -> DataFrame:
     ).withColumn("cell", F.xxhash64("cell", "tile_row", "tile_column"))
 
 
+def with_company(boxes: DataFrame, axes: Sequence[Axis], owner: str) -> DataFrame:
+    """The distinct boxes that share a cell with another ``owner``'s; the rest can overlap none.
+
+    Most of the sky is empty, and this finds that out by shuffling cell numbers alone.
+    """
+    copies = _cell_copies(boxes, axes)
+    owners = copies.groupBy("cell").agg(F.expr(f"min({owner}) < max({owner}) AS mixed"))
+    mixed = materialize(owners.where("mixed").select("cell"), "mixed-cells")
+    return copies.join(mixed, "cell", "left_semi").select(*boxes.columns).distinct()
+
+
 def nearby_pairs(boxes: DataFrame, axes: Sequence[Axis], condition: Column) -> DataFrame:
     """Join ``boxes``, as ``a`` and ``b``, on a ``condition`` that only overlapping boxes can meet.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nadirkit.functions import strict_json
 from nadirkit.functions.times import format_iso
-from nadirkit.operators.formulas import derive, settle
+from nadirkit.operators.formulas import derive, stage
 from nadirkit.operators.sequences import numbered
 from nadirkit.schemas import STAGED_OBJECT_JSON
 
@@ -57,24 +57,23 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     ``status`` is ``missing``, ``unreadable``, ``empty`` or ``ok``. The array is null for the first
     two, and its objects are still untyped.
     """
-    parsed = F.col("parsed")
-    listed = parsed["satellites"]
-    results = {
-        "fetched_at": strict_json.typed(parsed["fetched_at"], "STRING"),
-        "first_pos": strict_json.typed(parsed["first_pos"], "INT"),
-        "satellites": F.when(strict_json.all_objects(listed), listed),
-    }
-    status = """CASE WHEN body IS NULL THEN 'missing' WHEN satellites IS NULL THEN 'unreadable'
-                     WHEN array_size(satellites) = 0 THEN 'empty' ELSE 'ok' END"""
-    rows = documents.withColumn("parsed", strict_json.parse_object(F.col("body"), DOCUMENT_SCHEMA))
-    rows = derive(rows.withColumns(results), status=status)
-    return settle(rows, ["status", *results], documents.drop("body").columns)
+    return stage(
+        documents,
+        documents.drop("body").columns,
+        "status fetched_at first_pos satellites",
+        parsed=strict_json.parse_object("body", DOCUMENT_SCHEMA),
+        fetched_at=strict_json.typed("parsed.fetched_at", "STRING"),
+        first_pos=strict_json.typed("parsed.first_pos", "BIGINT"),
+        satellites=f"if({strict_json.all_objects('parsed.satellites')}, parsed.satellites, NULL)",
+        status="""CASE WHEN body IS NULL THEN 'missing' WHEN satellites IS NULL THEN 'unreadable'
+                       WHEN array_size(satellites) = 0 THEN 'empty' ELSE 'ok' END""",
+    )
 
 
 def staged_objects(parsed: DataFrame, *keep: str) -> DataFrame:
     """One typed row per object of the parsed documents, with ``pos``, its index in its document."""
     items = parsed.select(*keep, F.posexplode("satellites").alias("pos", "item"))
-    return items.withColumns(strict_json.typed_fields(F.col("item"), STAGED_OBJECT_JSON)).drop("item")
+    return derive(items, **strict_json.typed_fields("item", STAGED_OBJECT_JSON)).drop("item")
 
 
 def summarise_documents(parsed: DataFrame, *keep: str) -> DataFrame:
@@ -83,18 +82,13 @@ def summarise_documents(parsed: DataFrame, *keep: str) -> DataFrame:
     A document is already one row, so types are counted as runs of its sorted array, unshuffled.
     A missing type counts as the text ``null``, as JSON has no null keys; missing names stay null.
     """
-
-    def texts(field: str):
-        return F.transform("satellites", lambda item: strict_json.typed(item[field], "STRING"))
-
-    usable = parsed.where("status = 'ok' AND fetched_at IS NOT NULL").withColumns(
-        {"object_names": texts("object_name"), "listed_types": texts("object_type")}
-    )
+    item = strict_json.typed_fields("item", STAGED_OBJECT_JSON)
     summaries = derive(
-        usable,
+        parsed.where("status = 'ok' AND fetched_at IS NOT NULL"),
+        object_names=f"transform(satellites, item -> {item['object_name']})",
         generated_at="fetched_at",
         total_objects="bigint(size(object_names))",
-        types="sort_array(transform(listed_types, type -> coalesce(type, 'null')))",
+        types=f"sort_array(transform(satellites, item -> coalesce({item['object_type']}, 'null')))",
         run_ends="filter(sequence(1, size(types)), k -> NOT types[k - 1] <=> get(types, k))",
         by_type="""map_from_entries(transform(run_ends, (k, run) ->
                        struct(types[k - 1], bigint(k - coalesce(get(run_ends, run - 1), 0)))))""",

@@ -69,7 +69,7 @@ def load_date(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def iso_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each catalog row's epoch text beside the instant that it names, if any."""
-    instant = parse_iso(F.col("epoch")).alias("epoch_at")
+    instant = parse_iso("epoch").alias("epoch_at")
     return catalog(spark, sf_dir).select("norad_cat_id", "epoch", instant)
 
 

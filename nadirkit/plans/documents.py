@@ -33,7 +33,7 @@ def staging_write(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def staging_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The objects of every readable staging document, with their place in it."""
-    stamp = times.parse_iso(F.col("fetched_at"))
+    stamp = times.parse_iso("fetched_at")
     documents = _parsed_staging(spark, sf_dir).withColumn("fetched_at", stamp)
     return staging.staged_objects(documents, "document_id", "fetched_at")
 
@@ -59,7 +59,7 @@ def staging_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def retention_cutoff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each past run, known by its staging document, the instant up to which it expired rows."""
-    run_at = times.parse_iso(F.col("fetched_at")).alias("run_at")
+    run_at = times.parse_iso("fetched_at").alias("run_at")
     runs = _parsed_staging(spark, sf_dir).select("document_id", run_at)
     return runs.withColumn("cutoff", times.retention_cutoff(F.col("run_at")))
 
@@ -85,7 +85,7 @@ def scheduled_refresh_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return types.select(
         "object_type",
         "type_count",
-        times.parse_iso(F.col("generated_at")).alias("generated_at"),
+        times.parse_iso("generated_at").alias("generated_at"),
         F.lit(run.total_objects).cast("bigint").alias("total_objects"),
         *(
             run.logs.selectExpr(f"coalesce(sum({count}), 0)").scalar().alias(count)

@@ -175,9 +175,15 @@ class Table:
             return self.swap(old, combine(self.load(old).unionByName(rows)), batch)
 
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The ``rows`` whose ``keys`` are not stored on their day. Null keys equal each other."""
-        stored = self.read(self.days_of(rows)).select(F.struct(*keys).alias("stored")).distinct()
-        return rows.join(stored, F.struct(*keys) == F.col("stored"), "left_anti")
+        """The ``rows`` whose ``keys`` are not stored on their day. Null keys equal each other.
+
+        The stored days are first cut down to the keys in question, which shuffles none of them if
+        ``rows`` is small. It is read more than once, so pass stored or cached rows.
+        """
+        wanted = rows.select(F.struct(*keys).alias("key"))
+        stored = self.read(self.days_of(rows)).select(F.struct(*keys).alias("key"))
+        present = stored.join(wanted, "key", "left_semi").distinct()
+        return rows.join(present, F.struct(*keys) == F.col("key"), "left_anti")
 
     def _day(self) -> Column:
         day = F.to_date(self._daily_by)

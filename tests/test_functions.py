@@ -43,7 +43,7 @@ def test_iso_times_are_read_by_form_not_by_guess(spark):
     ]
     texts = frame(spark, {"text": "STRING"}, [(text,) for text in [*readable, *unreadable]])
     expected = {text: datetime(2025, 3, 14, *time, tzinfo=UTC) for text, time in readable.items()}
-    found = dict(tuples(texts.select("text", times.parse_iso(F.col("text")))))
+    found = dict(tuples(texts.select("text", times.parse_iso("text"))))
     assert found == expected | dict.fromkeys(unreadable)
 
 
