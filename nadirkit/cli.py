@@ -131,6 +131,11 @@ def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
     retention.compact_positions(warehouse)
 
 
+def _merge_files(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Rewrite any table in large files, keeping every row."""
+    retention.merge_small_files(warehouse.table(args.table))
+
+
 def _fill_gaps(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Fill short outages with positions computed from the catalog."""
     log.info("Added %d positions", backfill.fill_gaps(warehouse).count())
@@ -158,11 +163,10 @@ def _show(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _deliver(warehouse.table(args.table).read(), args)
 
 
-def _folders(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """List the folders that hold a table, or those that it no longer needs."""
+def _paths(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """List the folders that hold a table, or what it no longer needs."""
     table = warehouse.table(args.table)
-    in_use = [f"{table.path}/{folder}" for folder in table.folders()]
-    print(*(table.unused_folders() if args.unused else in_use), sep="\n")
+    print(*(table.unused_paths() if args.unused else table.paths(table.folders())), sep="\n")
 
 
 def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -181,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub.add_argument
 
     stream = argparse.ArgumentParser(add_help=False)
-    stream.add_argument("--topic", type=open_topic, required=True, help="folder or kafka://host:port")
+    stream.add_argument("--topic", type=open_topic, required=True, help="folder or kafka://servers")
     stream.add_argument("--every", type=_seconds, default=FEED_INTERVAL, help="seconds per batch")
     stream.add_argument(
         "--once", dest="every", action="store_const", const=None, help="catch up, then exit"
@@ -208,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     command("dashboard", _dashboard)
     command("expire", _expire, horizon)
     command("compact", _compact)
+    command("merge-files", _merge_files)("table")
     command("fill-gaps", _fill_gaps)
     command("merge-logs", _merge_logs)("logs", help="file or folder of JSON position logs")
     option = command("ground-tracks", _ground_tracks)
@@ -216,7 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--step", type=_seconds, default=FEED_INTERVAL, help="seconds between positions")
     command("sql", _sql, result)("statement")
     command("show", _show, result)("table")
-    option = command("folders", _folders)
+    option = command("paths", _paths)
     option("table")
     option("--unused", action="store_true")
     option = command("query", _query, result)

@@ -44,7 +44,7 @@ def all_objects(items: str) -> str:
 
 
 def convert(value: str, kind: str) -> str:
-    """Cast to ``kind``, or give null. ``INT`` only limits the range; integers are all ``BIGINT``."""
+    """Cast to ``kind``, or give null. ``INT`` only limits the range and gives a ``BIGINT`` too."""
     converted = f"try_cast({value} AS {kind})"
     return f"bigint({converted})" if kind == "INT" else converted
 
@@ -54,7 +54,8 @@ def typed(value: str, kind: str) -> str:
 
     Nothing is coerced: ``"7"`` is no number and ``7.5`` is no integer.
     """
-    fitting = {"STRING": "'STRING'", "DOUBLE": "'BIGINT', 'DECIMAL', 'DOUBLE'"}.get(kind, "'BIGINT'")
+    types = {"STRING": "'STRING'", "DOUBLE": "'BIGINT', 'DECIMAL', 'DOUBLE'"}
+    fitting = types.get(kind, "'BIGINT'")
     found = f"substring_index(schema_of_variant({value}), '(', 1)"
     return f"if({found} IN ({fitting}), {convert(value, kind)}, NULL)"
 

@@ -24,17 +24,22 @@ def refresh_dashboard(
         stored[name] = warehouse.table(f"panels/{name}").replace(panel)
         return stored[name]
 
-    def store_globe() -> None:
-        latest = store("latest_positions", dashboard.latest_positions(positions))
+    def store_panels_per_name() -> None:
+        totals = store("name_totals", dashboard.name_totals(positions))
+        stats = dashboard.highest_first(dashboard.stats_of_totals(totals))
+        latest, *_ = side_by_side(
+            warehouse.spark,
+            lambda: store("latest_positions", dashboard.positions_at_last_seen(positions, totals)),
+            lambda: store("headline", dashboard.headline_figures(totals)),
+            lambda: store("object_stats", stats),
+        )
         store("display_tracks", dashboard.display_tracks(latest))
 
     side_by_side(
         warehouse.spark,
-        store_globe,
-        lambda: store("headline", dashboard.position_kpis(positions)),
+        store_panels_per_name,
         lambda: store("latitude_series", dashboard.latitude_history(positions)),
         lambda: store("latitude_histogram", dashboard.latitude_histogram(positions)),
-        lambda: store("object_stats", dashboard.highest_first(dashboard.object_stats(positions))),
         lambda: store("type_shares", type_shares(catalog)),
     )
     return stored

@@ -11,7 +11,7 @@ from nadirkit.functions.times import RETENTION, retention_cutoff
 from nadirkit.operators.logs import trim_logs
 from nadirkit.operators.retention import survivors
 from nadirkit.session import cached
-from nadirkit.sources.tables import Batch, DayFilter
+from nadirkit.sources.tables import Batch, DayFilter, Table
 from nadirkit.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -63,20 +63,22 @@ def expire_positions(
 
 
 def compact_positions(warehouse: Warehouse, days: DayFilter | None = None) -> Compaction:
-    """Rewrite the position table, or the chosen days, without repeated rows and in large files.
-
-    Rows are sorted by time within each file, which lets time filters skip most of it.
-    """
+    """Rewrite the position table, or the chosen days, without repeated rows and in large files."""
     table = warehouse.positions
     old = table.folders(days)
     before = table.load(old)
-    rows = before.distinct().withColumn("day", F.to_date("timestamp")).hint("rebalance", "day")
-    after = table.swap(old, rows.sortWithinPartitions("timestamp", "norad_id"))
+    after = table.swap(old, before.distinct(), compact=True)
     compaction = Compaction(before.count(), after.count())
     log.info("Compacted %d folders: %s", len(old), compaction)
     return compaction
 
 
+def merge_small_files(table: Table, days: DayFilter | None = None) -> None:
+    """Rewrite any table that a stream appends to in large files, keeping every row."""
+    old = table.folders(days)
+    table.swap(old, table.load(old), compact=True)
+
+
 def store_logs(warehouse: Warehouse, logs: DataFrame) -> None:
     """Store a copy of each of ``logs``, in the place of any earlier copy with its ``log_id``."""
     table = warehouse.position_logs

@@ -10,7 +10,8 @@ HOURLY_KEYS = {"name": "STRING", "hour_start": "TIMESTAMP"}
 
 
 def _hourly_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("hourly_altitudes", HOURLY_KEYS | summaries.FIELDS, daily_by="hour_start")
+    fields = HOURLY_KEYS | summaries.FIELDS
+    return warehouse.table("hourly_altitudes", fields, daily_by="hour_start")
 
 
 def merge_delivery(warehouse: Warehouse, positions: DataFrame, delivery: str) -> None:

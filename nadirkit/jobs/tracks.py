@@ -38,6 +38,6 @@ def store_ground_tracks(
 
 
 def store_polylines(warehouse: Warehouse, positions: DataFrame) -> DataFrame:
-    """Replace ``track_polylines`` by the coordinates of each path's segments, and describe those."""
+    """Replace ``track_polylines`` by each segment's coordinates, and describe the segments."""
     pieces = warehouse.table("track_polylines").replace(tracks.polyline_pieces(positions))
     return tracks.polyline_segments(pieces)

@@ -39,7 +39,7 @@ def snapshot_of_day(catalog: DataFrame, day: date) -> DataFrame:
 
 
 def newest_snapshot(catalog: DataFrame) -> DataFrame:
-    """The rows of the newest load date. The date is looked up first, so the scan can skip others."""
+    """The rows of the newest load date, which is looked up first so the scan can skip others."""
     day = catalog.agg(F.to_date(F.max("fetched_at"))).first()[0]
     return catalog if day is None else snapshot_of_day(catalog, day)
 

@@ -14,8 +14,10 @@ from nadirkit.schemas import POSITION
 from nadirkit.session import materialize
 
 
-def downsample_latitudes(positions: DataFrame, bucket: timedelta = timedelta(minutes=5)) -> DataFrame:
-    """The first, last, lowest and highest latitude per name and bucket, which draw the same line."""
+def downsample_latitudes(
+    positions: DataFrame, bucket: timedelta = timedelta(minutes=5)
+) -> DataFrame:
+    """The first, last, lowest and highest latitude per name and bucket; they draw the same line."""
     points = positions.where("latitude IS NOT NULL AND timestamp IS NOT NULL")
     return points.groupBy("name", block_start("timestamp", bucket).alias("bucket_start")).agg(
         F.expr("min(struct(timestamp, latitude)).latitude AS first_latitude"),
@@ -54,7 +56,8 @@ def replay_frames(positions: DataFrame, frames: TimeGrid) -> DataFrame:
         .agg(F.max("timestamp").alias("timestamp"))
     )
     by_frame = Window.partitionBy("name").orderBy("first_frame")
-    shown = newest.withColumn("last_frame", F.lead("first_frame", 1, frames.count).over(by_frame) - 1)
+    next_frame = F.lead("first_frame", 1, frames.count).over(by_frame)
+    shown = newest.withColumn("last_frame", next_frame - 1)
     repeated = positions.join(materialize(shown, "shown"), ["name", "timestamp"]).withColumn(
         "frame", F.explode(F.sequence("first_frame", "last_frame"))
     )

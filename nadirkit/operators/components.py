@@ -42,7 +42,8 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 def with_root(rows: DataFrame, roots: DataFrame, node: str, root: str) -> DataFrame:
     """Set the column ``root`` to the root of ``node``; an unlinked node is its own."""
-    found = rows.join(roots.toDF("known_node", "known_root"), F.expr(f"{node} = known_node"), "left")
+    known = roots.toDF("known_node", "known_root")
+    found = rows.join(known, F.expr(f"{node} = known_node"), "left")
     return found.withColumn(root, F.coalesce("known_root", node)).drop("known_node", "known_root")
 
 
@@ -114,7 +115,10 @@ def nearness_roots(points: DataFrame, reach: float, radius: float) -> DataFrame:
     axes = [Axis(f"low.{a}", f"high.{a} + {limit}D", 4 * limit) for a, limit in limits.items()]
     near = F.expr("a.anchor < b.anchor") & _may_be_linked("a.", "b.", reach, radius)
     neighbours = nearby_pairs(cells, axes, near).select(
-        *map(F.expr, ("a.anchor AS id_a", "b.anchor AS id_b", "a.home AS home_a", "b.home AS home_b")),
+        F.expr("a.anchor AS id_a"),
+        F.expr("b.anchor AS id_b"),
+        F.expr("a.home AS home_a"),
+        F.expr("b.home AS home_b"),
         "b.low",
         "b.high",
         _linked("a.middle.", "b.middle.", reach, radius).alias("certain"),

@@ -1,16 +1,11 @@
 """Screening a whole catalog against itself for coming close approaches."""
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nadirkit.functions.earth import MU_KM3_S2, RADIUS_KM
 from nadirkit.functions.geometry import XYZ, distance
-from nadirkit.functions.times import seconds_between
-from nadirkit.operators import sgp4
-from nadirkit.operators.formulas import derive, stage
 from nadirkit.operators.propagation import TimeGrid, states_on_grid, succeeded
 from nadirkit.operators.spatial import TILE_ROWS, Axis, nearby_pairs
 from nadirkit.schemas import ELEMENTS
@@ -18,25 +13,15 @@ from nadirkit.session import materialize
 
 SCREENING_KM = 10.0
 
-# Over this long, two objects that meet move in a straight line relative to each other, to 10 m.
-MAX_STEP = timedelta(seconds=15)
-
-# A step in which the model fails, or strays from free fall, is cut into this many.
-SUBSTEPS = 100
-FREE_FALL_TOLERANCE_KM = 0.1
-
-# Over 1,000 km/s. Long-expired elements can hop so far, and then only their instants are compared.
-MAX_SUBSTEP_KM = 200.0
-
 # An orbit is paired with itself only to stand for the objects that share it.
 ORBIT_PAIR = "(a.orbit_id < b.orbit_id OR (a.orbit_id = b.orbit_id AND a.shared AND b.shared))"
 
 
-def _by_orbit(elements: DataFrame, screen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def screen_by_orbit(elements: DataFrame, screen: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run ``screen`` on the distinct element sets, and give its pairs to the objects that fly them.
 
     Docked objects carry equal elements. Screened one by one, each two of them would meet again at
-    every instant.
+    every instant. ``screen`` returns ``orbit_a``, ``orbit_b`` and any figures about the pair.
     """
     keys = ["epoch", *ELEMENTS]
     objects = elements.select("norad_cat_id", *keys)
@@ -53,7 +38,9 @@ def _by_orbit(elements: DataFrame, screen: Callable[[DataFrame], DataFrame]) ->
     members = objects.join(fleets, keys)
     firsts = members.selectExpr("orbit_id AS orbit_a", "norad_cat_id AS first")
     seconds = members.selectExpr(
-        "orbit_id AS orbit_b", "pmod(xxhash64(norad_cat_id), stripes) AS stripe", "norad_cat_id AS second"
+        "orbit_id AS orbit_b",
+        "pmod(xxhash64(norad_cat_id), stripes) AS stripe",
+        "norad_cat_id AS second",
     )
     expanded = (
         pairs.join(fleets.selectExpr("orbit_id AS orbit_b", "stripes"), "orbit_b", "left")
@@ -84,124 +71,4 @@ def screen_at_instants(
             F.min(distance("a.", "b.")).alias("min_distance_km"),
         )
 
-    return _by_orbit(elements, screen)
-
-
-def closest_approaches(
-    elements: DataFrame, start: datetime, end: datetime, within_km: float = SCREENING_KM
-) -> DataFrame:
-    """The time and distance of each pair's closest approach in continuous time, if it is close.
-
-    At 15 km/s two objects cross the whole screening distance between any two practical ticks. So
-    each path is cut into short segments, segments whose boxes overlap in the same step are paired,
-    and their least distance is solved for. It is good to about 20 m.
-    """
-    n_steps = max(2, -((start - end) // MAX_STEP))
-    grid = TimeGrid(start, (end - start) / n_steps, n_steps + 1)
-
-    def screen(orbits: DataFrame) -> DataFrame:
-        sag_km = MU_KM3_S2 / RADIUS_KM**2 * grid.step.total_seconds() ** 2 / 8
-        reach = within_km + 2 * sag_km
-        ends = {c: (f"least(?{c}, ?end_{c})", f"greatest(?{c}, ?end_{c}) + {reach}D") for c in XYZ}
-        spacing = 24 * grid.step.total_seconds() + 4 * reach
-        axes = [Axis(low.replace("?", ""), high.replace("?", ""), spacing) for low, high in ends.values()]
-        overlap = " AND ".join(
-            f"{low.replace('?', one)} <= {high.replace('?', other)}"
-            for low, high in (*ends.values(), ("?t", "?end_t"))
-            for one, other in (("a.", "b."), ("b.", "a."))
-        )
-        candidates = nearby_pairs(
-            _segments(orbits, grid), [Axis.equal("step"), *axes], F.expr(f"{ORBIT_PAIR} AND {overlap}")
-        )
-        closest = (
-            _least_distances(candidates)
-            .where(F.col("miss_km") < within_km)
-            .groupBy("orbit_a", "orbit_b")
-            .agg(F.min(F.struct("miss_km", "at")).alias("best"))
-        )
-        closest_at = grid.instant(F.col("best.at") / grid.step.total_seconds())
-        return closest.select("orbit_a", "orbit_b", closest_at.alias("closest_at"), "best.miss_km")
-
-    return _by_orbit(elements, screen)
-
-
-def _with_ends(states: DataFrame, start: datetime, along: WindowSpec) -> DataFrame:
-    """Give each state ``t``, in seconds from ``start``, and the next state's values as ``end_*``."""
-    timed = states.withColumn("t", seconds_between(F.lit(start), "timestamp"))
-    return timed.withColumns({f"end_{c}": F.lead(c).over(along) for c in ("t", "status", *XYZ)})
-
-
-def _segments(orbits: DataFrame, grid: TimeGrid) -> DataFrame:
-    """Cut every orbit's valid path into stored segments, each within one ``step`` of the grid."""
-    seconds = grid.step.total_seconds()
-    along = Window.partitionBy("orbit_id").orderBy("timestamp")
-    columns = ["orbit_id", "shared", "step", "t", "end_t", *XYZ, *(f"end_{c}" for c in XYZ)]
-
-    steps = _with_ends(states_on_grid(orbits, "orbit_id", grid), grid.start, along)
-    fall = F.expr(f"{MU_KM3_S2 * seconds**2}D * pow(x_km * x_km + y_km * y_km + z_km * z_km, -1.5)")
-    stray_km = sum(F.abs(F.lag(c).over(along) + F.col(f"end_{c}") + (fall - 2) * F.col(c)) for c in XYZ)
-    steps = steps.withColumns({"step": F.expr(f"bigint(rint(t / {seconds}D))"), "stray_km": stray_km})
-    falls_freely = F.greatest("stray_km", F.lead("stray_km").over(along)) < FREE_FALL_TOLERANCE_KM
-    regular = F.coalesce(F.expr("status = 'ok' AND end_status = 'ok'") & falls_freely, F.lit(False))
-    steps = steps.withColumn("regular", regular).where("end_t > t AND 'ok' IN (status, end_status)")
-    steps = materialize(steps.select(*columns, "regular"), "segments")
-
-    segments = steps.where("regular").select(*columns)
-    irregular = steps.where("NOT regular").select("orbit_id", "step")
-    if irregular.isEmpty():
-        return segments
-    instants = (
-        irregular.join(sgp4.with_orbit_terms(orbits), "orbit_id")
-        .withColumn("part", F.expr(f"explode(sequence(0, {SUBSTEPS}))"))
-        .withColumn("timestamp", grid.instant(F.expr(f"step + part / {SUBSTEPS}")))
-    )
-    within_step = Window.partitionBy("orbit_id", "step").orderBy("part")
-    parts = _with_ends(sgp4.propagate(instants), grid.start, within_step).where("status = 'ok'")
-    joined = (F.col("end_status") == "ok") & (distance("", "end_") < MAX_SUBSTEP_KM)
-    parts = parts.withColumns(
-        {f"end_{c}": F.when(joined, F.col(f"end_{c}")).otherwise(F.col(c)) for c in ("t", *XYZ)}
-    )
-    return segments.union(materialize(parts.select(*columns), "short-segments"))
-
-
-def _least_distances(candidates: DataFrame) -> DataFrame:
-    """For segments ``a`` and ``b``, their least distance ``miss_km`` and its time ``at``.
-
-    Each is placed at both ends of the time they share, on its chord plus the arc of free fall.
-    """
-    pairs = candidates.selectExpr(
-        "a.orbit_id AS orbit_a",
-        "b.orbit_id AS orbit_b",
-        "greatest(a.t, b.t) AS t0",
-        "least(a.end_t, b.end_t) AS t1",
-        "struct(a.*) AS a",
-        "struct(b.*) AS b",
-    )
-    pairs = derive(
-        pairs,
-        **{
-            f"pull_{s}": f"{MU_KM3_S2 / 2}D * pow({' + '.join(f'{s}.{c} * {s}.{c}' for c in XYZ)}, -1.5)"
-            for s in "ab"
-        },
-    )
-
-    def place(s: str, c: str, t: str) -> str:
-        share = f"coalesce(try_divide({t} - {s}.t, {s}.end_t - {s}.t), 0)"
-        arc = f"1 + pull_{s} * ({t} - {s}.t) * ({s}.end_t - {t})"
-        return f"({s}.{c} + {share} * ({s}.end_{c} - {s}.{c})) * ({arc})"
-
-    def dot(u: str, v: str) -> str:
-        return " + ".join(f"{u}_{c} * {v}_{c}" for c in XYZ)
-
-    return stage(
-        pairs,
-        ["orbit_a", "orbit_b"],
-        "miss_km at",
-        **{f"apart_{c}": f"{place('a', c, 't0')} - {place('b', c, 't0')}" for c in XYZ},
-        **{f"move_{c}": f"{place('a', c, 't1')} - {place('b', c, 't1')} - apart_{c}" for c in XYZ},
-        free=f"try_divide(-({dot('apart', 'move')}), {dot('move', 'move')})",
-        share="least(greatest(free, 0), 1)",
-        **{f"miss_{c}": f"apart_{c} + share * move_{c}" for c in XYZ},
-        miss_km=f"sqrt({dot('miss', 'miss')})",
-        at="t0 + share * (t1 - t0)",
-    )
+    return screen_by_orbit(elements, screen)

@@ -18,11 +18,14 @@ GLOBE_COLUMNS = ("name", "latitude", "longitude", "altitude_km", "timestamp")
 
 
 def name_totals(positions: DataFrame) -> DataFrame:
-    """Per name, what ``headline_figures`` needs. Works on a stream too."""
+    """The one aggregation behind the headline, the statistics and the globe. Works on a stream."""
     return positions.groupBy("name").agg(
         F.count("*").alias("n_positions"),
         F.max("timestamp").alias("last_seen"),
+        F.min("altitude_km").alias("lowest"),
+        F.max("altitude_km").alias("highest"),
         *mean_parts("altitude_km"),
+        *mean_parts("latitude"),
     )
 
 
@@ -59,25 +62,23 @@ def position_rollup(positions: DataFrame) -> DataFrame:
     )
 
 
-def object_stats(positions: DataFrame) -> DataFrame:
-    """Altitude and latitude statistics per name, to one decimal. Works on a stream too."""
-    sums = positions.groupBy("name").agg(
-        round_to(F.min("altitude_km"), 1).alias("min_altitude_km"),
-        round_to(F.max("altitude_km"), 1).alias("max_altitude_km"),
-        F.count("*").alias("n_positions"),
-        *mean_parts("altitude_km"),
-        *mean_parts("latitude"),
-    )
-    return sums.select(
+def stats_of_totals(totals: DataFrame) -> DataFrame:
+    """Altitude and latitude statistics per name, to one decimal, from ``name_totals``."""
+    return totals.select(
         "name",
         rounded_mean("altitude_km").alias("avg_altitude_km"),
-        "min_altitude_km",
-        "max_altitude_km",
+        round_to("lowest", 1).alias("min_altitude_km"),
+        round_to("highest", 1).alias("max_altitude_km"),
         rounded_mean("latitude").alias("avg_latitude"),
         "n_positions",
     )
 
 
+def object_stats(positions: DataFrame) -> DataFrame:
+    """The statistics per name in one pass over the positions. Works on a stream too."""
+    return stats_of_totals(name_totals(positions))
+
+
 def highest_first(stats: DataFrame) -> DataFrame:
     """Order ``object_stats`` by descending mean altitude, names without one last."""
     return stats.orderBy(F.desc_nulls_last("avg_altitude_km"), "name")
@@ -95,22 +96,33 @@ def with_altitude_rank(stats: DataFrame) -> DataFrame:
     bands = levels.groupBy("band").agg(F.sum("n").alias("n"))
     all_bands = bands.agg(F.collect_list(F.struct("band", "n"))).scalar()
     downwards = Window.partitionBy("band").orderBy(F.desc_nulls_last("avg_altitude_km"))
-    ranks = levels.withColumns({"bands": all_bands, "reached": F.sum("n").over(downwards)}).selectExpr(
+    running = levels.withColumns({"bands": all_bands, "reached": F.sum("n").over(downwards)})
+    in_higher_bands = "aggregate(bands, 0L, (total, b) -> total + if(b.band > band, b.n, 0))"
+    ranks = running.selectExpr(
         "avg_altitude_km",
-        "aggregate(bands, reached - n + 1, (r, b) -> r + if(b.band > band, b.n, 0)) AS altitude_rank",
+        f"{in_higher_bands} + reached - n + 1 AS altitude_rank",
     )
     return lookup(stats, ranks, ["avg_altitude_km"])
 
 
+def last_seen(positions: DataFrame) -> DataFrame:
+    """Each name's greatest timestamp."""
+    return positions.groupBy("name").agg(F.max("timestamp").alias("last_seen"))
+
+
+def positions_at_last_seen(positions: DataFrame, totals: DataFrame) -> DataFrame:
+    """The rows at their name's ``last_seen``, ties included. A null name or time never matches."""
+    newest = totals.selectExpr("name", "last_seen AS timestamp")
+    return positions.join(newest, ["name", "timestamp"], "left_semi").select(*GLOBE_COLUMNS)
+
+
 def latest_positions(positions: DataFrame) -> DataFrame:
-    """Every row at its name's greatest timestamp, ties included; null names and times never are.
+    """Every row at its name's greatest timestamp.
 
     A window would bring all of a name's candidates to one task; the maximum is combined map-side.
     Once stored, the maxima are broadcast if they are few, and then no position is shuffled.
     """
-    newest = positions.groupBy("name").agg(F.max("timestamp").alias("timestamp"))
-    newest = materialize(newest, "newest")
-    return positions.join(newest, ["name", "timestamp"], "left_semi").select(*GLOBE_COLUMNS)
+    return positions_at_last_seen(positions, materialize(last_seen(positions), "last-seen"))
 
 
 def display_tracks(latest: DataFrame, points: int = 60) -> DataFrame:

@@ -18,15 +18,17 @@ ENCOUNTER_TIME = timedelta(seconds=1)
 
 
 def encounters(reports: DataFrame, within_km: float, roles: str) -> DataFrame:
-    """Pairs ``a`` and ``b`` of simultaneous, close reports that meet ``roles``, and ``distance_km``.
+    """Pairs ``a``, ``b`` of different objects' simultaneous, close reports that meet ``roles``.
 
     ``reports`` is read more than once, so pass stored or cached rows.
     """
     points = reports.withColumns(sphere_point()).drop(*COORDINATES)
     window = micros(ENCOUNTER_TIME)
-    axes = [Axis.within("unix_micros(timestamp)", window), *(Axis.within(c, within_km) for c in XYZ)]
+    axes = [Axis.within("unix_micros(timestamp)", window)]
+    axes += [Axis.within(coordinate, within_km) for coordinate in XYZ]
     simultaneous = F.abs(micros_between("a.timestamp", "b.timestamp")) <= window
-    pairs = nearby_pairs(points, axes, F.expr(roles) & simultaneous & (distance("a.", "b.") < within_km))
+    close = F.expr(roles) & simultaneous & (distance("a.", "b.") < within_km)
+    pairs = nearby_pairs(points, axes, close, owner="norad_id")
     return pairs.withColumn("distance_km", distance("a.", "b."))
 
 

@@ -78,6 +78,10 @@ def low_altitude_alerts(readings: DataFrame) -> DataFrame:
     alerts = (
         lows.join(blocks, ["norad_id", "block"])
         .groupBy("norad_id", F.coalesce("high_in_block", "high_later").alias("closed_at"))
-        .agg(F.min("timestamp").alias("opened_at"), F.min("altitude_km").alias("min_altitude_km"))
+        .agg(
+            F.min("timestamp").alias("opened_at"),
+            F.min("altitude_km").alias("min_altitude_km"),
+            F.max("timestamp").alias("last_low_at"),
+        )
     )
-    return alerts.select("norad_id", "opened_at", "closed_at", "min_altitude_km")
+    return alerts.select("norad_id", "opened_at", "closed_at", "min_altitude_km", "last_low_at")

@@ -19,13 +19,13 @@ PLAIN_VALUE = {
 
 def _plain_values(text: str, fields: Fields) -> str:
     """An array of ``{`` and each value's text if the object is plain, or else of empty texts."""
-    members = ", ?".join(f'"{name}": ?(?:{PLAIN_VALUE[kind]}|null)' for name, kind in fields.items())
+    members = ", ?".join(f'"{key}": ?(?:{PLAIN_VALUE[kind]}|null)' for key, kind in fields.items())
     groups = r"\t".join(f"${k + 1}" for k in range(len(fields) + 1))
     return rf"split(regexp_replace({text}, r'^(?:(\{{){members}\}}\z|(?s:.*))', '{groups}'), '\t')"
 
 
 def with_json_fields(rows: DataFrame, text: str, fields: Fields) -> DataFrame:
-    """Add the ``fields`` of the JSON object in the column ``text``, and its first ``fault``, if any.
+    """Add the ``fields`` of the JSON object in the column ``text``, and its first ``fault``.
 
     The faults are ``malformed``, ``missing_key`` and ``bad_value``. A null is a value like any
     other, and extra keys are ignored. Some working columns are added too.
@@ -35,15 +35,16 @@ def with_json_fields(rows: DataFrame, text: str, fields: Fields) -> DataFrame:
     """
     values, lost = {}, []
     for k, (name, kind) in enumerate(fields.items(), start=1):
-        plain = f"substr(plain[{k}], 2)" if kind == "STRING" else strict_json.convert(f"plain[{k}]", kind)
+        plain = strict_json.convert(f"substr(plain[{k}], {2 if kind == 'STRING' else 1})", kind)
         values[name] = f"if(plain[{k}] <> '', {plain}, {strict_json.typed(f'parsed.{name}', kind)})"
         given = f"plain[{k}] <> '' OR parsed IS NOT NULL AND NOT is_variant_null(parsed.{name})"
         lost.append(f"{name} IS NULL AND ({given})")
+    parsed = strict_json.parse_object(text, strict_json.untyped(fields))
     lacking = " OR ".join(f"parsed.{name} IS NULL" for name in fields)
     return derive(
         rows,
         plain=_plain_values(text, fields),
-        parsed=f"if(plain[0] = '', {strict_json.parse_object(text, strict_json.untyped(fields))}, NULL)",
+        parsed=f"if(plain[0] = '', {parsed}, NULL)",
         **values,
         fault=f"""CASE WHEN parsed IS NULL AND NOT plain[0] <=> '{{' THEN 'malformed'
                        WHEN parsed IS NOT NULL AND ({lacking}) THEN 'missing_key'

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nadirkit.functions.earth import RADIUS_KM, SPHERE_RADIUS_KM
 from nadirkit.functions.elements import is_near_earth
-from nadirkit.functions.geometry import distance
+from nadirkit.functions.geometry import XYZ, distance
 from nadirkit.functions.times import micros
 from nadirkit.operators import sgp4
 from nadirkit.operators.catalog import newest_rows, read_epoch, sound_rows
@@ -41,10 +41,11 @@ def passes(
     sites = ", ".join(_observer(*site) for site in observers)
     height = f"x_km * up_x + y_km * up_y + z_km * up_z - {SPHERE_RADIUS_KM}D"
     slant2 = " + ".join(f"pow({c}_km - {SPHERE_RADIUS_KM}D * up_{c}, 2)" for c in "xyz")
+    sine = f"try_divide({height}, sqrt({slant2}))"
     visible = (
-        fixed.selectExpr("norad_cat_id", "timestamp", "x_km", "y_km", "z_km", f"inline(array({sites}))")
+        fixed.selectExpr("norad_cat_id", "timestamp", *XYZ, f"inline(array({sites}))")
         .where(f"{height} > 0")
-        .selectExpr("*", f"degrees(asin(least(try_divide({height}, sqrt({slant2})), 1))) AS elevation")
+        .selectExpr("*", f"degrees(asin(least({sine}, 1))) AS elevation")
         .where(F.col("elevation") >= min_elevation)
     )
     sighting = ("norad_cat_id", "observer_lat", "observer_lon")
@@ -70,7 +71,9 @@ def reentries(elements: DataFrame, grid: TimeGrid, floor_km: float = 120.0) -> D
     )
 
 
-def prediction_residuals(positions: DataFrame, catalog: DataFrame, far_km: float = 50.0) -> DataFrame:
+def prediction_residuals(
+    positions: DataFrame, catalog: DataFrame, far_km: float = 50.0
+) -> DataFrame:
     """Per object, how far its positions lie from what the catalog known at the time predicts."""
     versions = read_epoch(newest_rows(sound_rows(catalog).where(is_near_earth()), "fetched_at"))
     paired = as_of_catalog(located(positions), sgp4.with_orbit_terms(versions), "inner")
@@ -89,7 +92,7 @@ def prediction_residuals(positions: DataFrame, catalog: DataFrame, far_km: float
 def gap_positions(
     positions: DataFrame, elements: DataFrame, longest: timedelta = timedelta(minutes=15)
 ) -> DataFrame:
-    """Computed position records, with ``status``, for the ticks missed in gaps up to ``longest``."""
+    """Position records, with ``status``, for the ticks missed in gaps up to ``longest``."""
     gaps = tracking_gaps(positions).where(F.col("gap_seconds") <= longest.total_seconds())
     known = lookup(gaps, sgp4.with_orbit_terms(as_feed_objects(elements)), ["norad_id"])
     return position_records(sgp4.propagate(missed_instants(known)))

@@ -39,10 +39,11 @@ def proximity_groups(positions: DataFrame, within_km: float = ENCOUNTER_KM) -> D
     """Objects connected through chains of close encounters, such as docked modules and trains."""
     points = materialize(fixes(positions), "fixes").withColumns(sphere_point())
     points = points.selectExpr(
-        "norad_id AS id", "double(unix_micros(timestamp)) AS w", "x_km AS x", "y_km AS y", "z_km AS z"
+        "norad_id AS id", "double(unix_micros(timestamp)) AS w", *(f"{c}_km AS {c}" for c in "xyz")
     )
     # Times are whole microseconds, so half of one more makes the limit inclusive.
-    return group_members(nearness_roots(points, micros(ENCOUNTER_TIME) + 0.5, within_km), "norad_id")
+    roots = nearness_roots(points, micros(ENCOUNTER_TIME) + 0.5, within_km)
+    return group_members(roots, "norad_id")
 
 
 def orbit_plane_groups(

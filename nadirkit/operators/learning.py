@@ -21,7 +21,7 @@ HOLD_OUT_EVERY = 5
 
 
 def _in_fixed_order(rows: DataFrame) -> DataFrame:
-    """MLlib draws its random numbers by partition and row, so a seed alone does not repeat a fit."""
+    """MLlib draws random numbers by partition and row, so a seed alone does not repeat a fit."""
     return rows.repartition(task_count(rows), "norad_cat_id").sortWithinPartitions("norad_cat_id")
 
 
@@ -47,7 +47,8 @@ def classify_types(elements: DataFrame, seed: int = 0) -> DataFrame:
     with cached(training):
         if training.isEmpty():
             return objects.selectExpr(*columns, "'active' AS predicted_type")
-        forest = RandomForestClassifier(numTrees=20, maxDepth=7, maxBins=64, seed=seed).fit(training)
+        learner = RandomForestClassifier(numTrees=20, maxDepth=7, maxBins=64, seed=seed)
+        forest = learner.fit(training)
     predicted = forest.transform(objects)
     return predicted.selectExpr(*columns, f"{types}[int(prediction)] AS predicted_type")
 
@@ -82,7 +83,8 @@ def cluster_orbits(elements: DataFrame, k: int = 8, starts: int = 3, seed: int =
     training = _in_fixed_order(points).select(array_to_vector("point").alias("features"))
     with cached(training):
         fits = (partial(KMeans(k=k, seed=seed + n, tol=1e-2).fit, training) for n in range(starts))
-        best = min(side_by_side(objects.sparkSession, *fits), key=lambda m: _steady(m.summary.trainingCost))
+        models = side_by_side(objects.sparkSession, *fits)
+    best = min(models, key=lambda model: _steady(model.summary.trainingCost))
     centres = sorted([_steady(x) for x in centre] for centre in best.clusterCenters())
     choices = ", ".join(
         f"struct(sqrt({' + '.join(f'pow(point[{i}] - {x}D, 2)' for i, x in enumerate(centre))})"

@@ -10,7 +10,7 @@ from nadirkit.schemas import LOG_ENTRY_JSON, POSITION, Fields
 
 
 def parse_logs(logs: DataFrame, fields: Fields = LOG_ENTRY_JSON) -> DataFrame:
-    """Add ``entries``, the still untyped objects of ``body``; null unless it is an array of them."""
+    """Add ``entries``, the untyped objects of ``body``; null unless it is an array of objects."""
     entries = strict_json.parse_objects("body", strict_json.untyped(fields))
     return stage(logs, logs.columns, "entries", entries=entries)
 

@@ -33,7 +33,8 @@ def exact_percentiles(
     groups = materialize(rows.groupBy(key).agg(sketch, *aggregates), "brackets")
 
     clamped = ", ".join(
-        f"struct({p} AS percent, least(greatest({value}, ends[{2 * k}]), ends[{2 * k + 1}]) AS level)"
+        f"struct({p} AS percent,"
+        f" least(greatest({value}, ends[{2 * k}]), ends[{2 * k + 1}]) AS level)"
         for k, p in enumerate(percents)
     )
     levels = (

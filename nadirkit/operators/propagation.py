@@ -59,7 +59,7 @@ def on_grid(objects: DataFrame, key: str, grid: TimeGrid) -> DataFrame:
         pages = objects.repartition(task_count(objects), key)
         indexes = f"sequence(0L, {last})"
     else:
-        pages = objects.withColumn("page", F.expr(f"explode(sequence(0L, {last}, {INSTANTS_PER_PAGE}))"))
+        pages = objects.selectExpr("*", f"explode(sequence(0L, {last}, {INSTANTS_PER_PAGE})) page")
         pages = pages.repartition(task_count(objects), key, "page")
         indexes = f"sequence(page, least(page + {INSTANTS_PER_PAGE - 1}, {last}))"
     repeated = pages.selectExpr("*", f"explode({indexes}) AS grid_index")

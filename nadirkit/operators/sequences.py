@@ -41,7 +41,8 @@ def numbered(rows: DataFrame, key: str, order: Sequence[Column], index: str) ->
     runs = slots.groupBy(key, "slice").agg(F.min("slot").alias("first"), F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy(key).orderBy("slice")) - F.col("n")
     shifts = runs.select(key, "slice", (before - F.col("first")).alias("shift"))
-    return lookup(slots, shifts, [key, "slice"]).selectExpr(*rows.columns, f"slot + shift AS {index}")
+    shifted = lookup(slots, shifts, [key, "slice"])
+    return shifted.selectExpr(*rows.columns, f"slot + shift AS {index}")
 
 
 def _lagged(rows: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:

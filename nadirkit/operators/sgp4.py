@@ -33,7 +33,7 @@ def with_orbit_terms(elements: DataFrame, deep_space: bool = False) -> DataFrame
     """Add the model's time-independent ``TERMS`` to rows with an ``epoch`` instant and elements.
 
     No row is dropped and none can fail the job. ``unusable`` says why a row will not propagate:
-    ``bad_elements``, or ``deep_space`` for a long period, unless the caller is the deep-space model.
+    ``bad_elements``, or ``deep_space`` for a long period unless the deep-space model is asking.
     """
     unusable = F.when(~is_sound(), "bad_elements")
     if not deep_space:
@@ -112,10 +112,12 @@ def _with_drag_terms(rows: DataFrame, deep_space: bool) -> DataFrame:
         l3="if(higher, d2 + 2 * c1 * c1, 0)",
         l4="if(higher, (3 * d3 + c1 * (12 * d2 + 10 * c1 * c1)) / 4, 0)",
         l5="""if(higher,
-                 (3 * d4 + 12 * c1 * d3 + 6 * d2 * d2 + 15 * c1 * c1 * (2 * d2 + c1 * c1)) / 5, 0)""",
+                 (3 * d4 + 12 * c1 * d3 + 6 * d2 * d2) / 5 + 3 * c1 * c1 * (2 * d2 + c1 * c1),
+                 0)""",
         node_drag=f"{-5.25 * J2}D * n0 * cos_i * c1 * pow(a0, -2) / beta2",
         argp_drag=f"""if(higher AND e0 > 1e-4,
-                         {-2 * J3 / J2}D * bstar * density * xi * n0 * sin_i * cos(argp0) / e0, 0)""",
+                         {-2 * J3 / J2}D * bstar * density * xi * n0 * sin_i * cos(argp0) / e0,
+                         0)""",
         m_drag="if(higher AND e0 > 1e-4, try_divide(-2 / 3 * bstar * density, e_eta), 0)",
         swing0="pow(1 + eta * cos(m0), 3)",
         sin_m0="sin(m0)",

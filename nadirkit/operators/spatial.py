@@ -49,12 +49,38 @@ def _cell_copies(boxes: DataFrame, axes: Sequence[Axis]) -> DataFrame:
     )
 
 
-def _tile_copies(copies: DataFrame, own: str, every: str) -> DataFrame:
-    """Copy each box of a crowded cell along one row, or one column, of that cell's tiles."""
+def _crowded_cells(boxes: DataFrame, axes: Sequence[Axis], owner: str) -> DataFrame:
+    """The cells that need tiles: their number of ``stripes``, and the ``busiest`` owner in each.
+
+    If that owner has enough boxes to fill stripes by itself, it is given all but the first
+    ``open_stripes``.
+    """
+    stripe = f"{CENSUS_SHARE * TILE_ROWS}D"
+    sample = _cell_copies(boxes.sample(CENSUS_SHARE, seed=0), axes)
+    owners = sample.groupBy("cell", F.expr(f"{owner} AS owner")).count()
+    fills = f"owner IS NOT NULL AND count > {stripe}"
+    cells = owners.groupBy("cell").agg(
+        F.sum("count").alias("n"), F.expr(f"max(if({fills}, struct(count, owner), NULL)) AS top")
+    )
+    return cells.where(f"n > {stripe}").selectExpr(
+        "cell",
+        "top.owner AS busiest",
+        f"greatest(ceil((n - coalesce(top.count, 0)) / {stripe}), 1) AS open_stripes",
+        f"open_stripes + ceil(coalesce(top.count, 0) / {stripe}) AS stripes",
+    )
+
+
+def _tile_copies(copies: DataFrame, owner: str, own: str, other: str) -> DataFrame:
+    """Put each box in one stripe of its cell, and copy it to meet each stripe of the other side.
+
+    The stripes of a cell's busiest owner never meet each other.
+    """
+    is_busiest = f"{owner} = busiest"
     return copies.selectExpr(
         "*",
-        f"pmod(xxhash64(*), coalesce(stripes, 1)) AS {own}",
-        f"explode(sequence(0L, coalesce(stripes, 1) - 1)) AS {every}",
+        f"""if({is_busiest}, open_stripes + pmod(xxhash64(*), stripes - open_stripes),
+               pmod(xxhash64(*), open_stripes)) AS {own}""",
+        f"explode(sequence(0L, if({is_busiest}, open_stripes, stripes) - 1)) AS {other}",
     ).withColumn("cell", F.xxhash64("cell", "tile_row", "tile_column"))
 
 
@@ -69,22 +95,27 @@ def with_company(boxes: DataFrame, axes: Sequence[Axis], owner: str) -> DataFram
     return copies.join(mixed, "cell", "left_semi").select(*boxes.columns).distinct()
 
 
-def nearby_pairs(boxes: DataFrame, axes: Sequence[Axis], condition: Column) -> DataFrame:
+def nearby_pairs(
+    boxes: DataFrame, axes: Sequence[Axis], condition: Column, owner: str | None = None
+) -> DataFrame:
     """Join ``boxes``, as ``a`` and ``b``, on a ``condition`` that only overlapping boxes can meet.
 
     Boxes meet in the grid cells that they touch, so there is no edge at the poles, the date line
     or midnight. Two boxes may share several cells, but only in one is at least one of them unmoved
     on every axis; keeping that meeting alone gives each pair once without a ``distinct``.
 
-    ``boxes`` is read more than once, so pass stored rows.
+    Boxes that agree in the id column ``owner`` are not paired, and an owner that crowds a cell is
+    not even compared with itself. ``boxes`` is read more than once, so pass stored rows.
     """
-    census = _cell_copies(boxes.sample(CENSUS_SHARE, seed=0), axes).groupBy("cell").count()
-    crowded = census.selectExpr("cell", f"ceil(count / {CENSUS_SHARE * TILE_ROWS}D) AS stripes")
-    crowded = crowded.where("stripes > 1")
+    if owner:
+        condition = F.expr(f"a.{owner} <> b.{owner}") & condition
+    owner = owner or "bigint(NULL)"
     a = b = _cell_copies(boxes, axes)
+    crowded = _crowded_cells(boxes, axes, owner)
     if not crowded.isEmpty():
         copies = a.join(materialize(crowded, "crowded-cells"), "cell", "left")
-        a = _tile_copies(copies, own="tile_row", every="tile_column")
-        b = _tile_copies(copies, own="tile_column", every="tile_row")
+        copies = copies.fillna(1, ["open_stripes", "stripes"])
+        a = _tile_copies(copies, owner, own="tile_row", other="tile_column")
+        b = _tile_copies(copies, owner, own="tile_column", other="tile_row")
     meet = F.expr("a.cell = b.cell AND a.spill & b.spill = 0")
     return a.alias("a").join(b.alias("b"), meet & condition)

@@ -34,9 +34,10 @@ def build_documents(catalog: DataFrame, page_size: int = OBJECTS_PER_PAGE) -> Da
     """
     fields = ", ".join(STAGED_OBJECT_JSON)
     order = [F.asc_nulls_last(name) for name in STAGED_OBJECT_JSON]
-    objects = numbered(catalog.select("fetched_at", *STAGED_OBJECT_JSON), "fetched_at", order, "pos")
+    listed = catalog.select("fetched_at", *STAGED_OBJECT_JSON)
+    objects = numbered(listed, "fetched_at", order, "pos")
     pages = objects.groupBy("fetched_at", F.expr(f"pos - pos % {page_size} AS first_pos")).agg(
-        F.expr(f"sort_array(collect_list(struct(pos, struct({fields}) AS item))).item AS satellites")
+        F.expr(f"sort_array(collect_list(struct(pos, struct({fields}) item))).item AS satellites")
     )
     stamp = format_iso("fetched_at").alias("fetched_at")
     first = F.to_json(F.struct(stamp, "satellites"), strict_json.KEEP_NULLS)

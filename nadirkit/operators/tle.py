@@ -66,7 +66,8 @@ def _check_digit_ok(line: str) -> str:
     """The last column is the sum of the digits before it, a minus sign counting 1, modulo 10."""
     body = f"replace(left({line}, {LINE_LENGTH - 1}), '-', '1')"
     total = " + ".join(
-        f"{digit} * ({LINE_LENGTH - 1} - length(replace({body}, '{digit}')))" for digit in range(1, 10)
+        f"{digit} * ({LINE_LENGTH - 1} - length(replace({body}, '{digit}')))"
+        for digit in range(1, 10)
     )
     return f"nullif(substr({line}, {LINE_LENGTH}, 1), '') = string(({total}) % 10)"
 
@@ -85,7 +86,7 @@ def validate_sets(sets: DataFrame) -> DataFrame:
 
 
 def decode_sets(sets: DataFrame) -> DataFrame:
-    """Replace the lines of each decodable set by its number, epoch, elements and ``checksum_ok``."""
+    """Replace each decodable set's lines by its number, epoch, elements and ``checksum_ok``."""
     others = [name for name in sets.columns if name not in ("line1", "line2")]
     bstar, year = FIELDS["bstar"], _number("year", "INT")
     new_year = f"timestamp(make_date({year} + if({year} < 57, 2000, 1900), 1, 1))"

@@ -54,7 +54,8 @@ def catalog_current_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each object's newest row, after the element records have streamed into a keyed table."""
     records = stream_input(spark, sf_dir, "element_records")
     loads = read_input(spark, sf_dir, "catalog_loads")
-    return start_catalog_upsert(new_warehouse(spark), records, loads, catalog(spark, sf_dir)).final()
+    upsert = start_catalog_upsert(new_warehouse(spark), records, loads, catalog(spark, sf_dir))
+    return upsert.final()
 
 
 def catalog_snapshot_of_day(spark: SparkSession, sf_dir: str) -> DataFrame:

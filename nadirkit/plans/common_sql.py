@@ -57,7 +57,8 @@ def fields(document: str, kinds: Fields) -> str:
     """A select list of typed JSON fields, with ``timestamp`` read as an instant."""
     values = {key: field(document, key, "BIGINT" if k == "INT" else k) for key, k in kinds.items()}
     return ", ".join(
-        f"{instant(value) if key == 'timestamp' else value} AS {key}" for key, value in values.items()
+        f"{instant(value) if key == 'timestamp' else value} AS {key}"
+        for key, value in values.items()
     )
 
 

@@ -66,7 +66,8 @@ def retention_cutoff(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def position_log_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The entries of every readable position log as typed rows."""
-    return logs.log_entries(logs.parse_logs(read_input(spark, sf_dir, "position_logs", spread=True)))
+    position_logs = read_input(spark, sf_dir, "position_logs", spread=True)
+    return logs.log_entries(logs.parse_logs(position_logs))
 
 
 def position_log_cleanup(spark: SparkSession, sf_dir: str) -> DataFrame:

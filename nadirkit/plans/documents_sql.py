@@ -76,7 +76,7 @@ LOG_CLEANUP = f"""
 
 REFRESH_RUN = f"""
     WITH logs AS ({LOG_CLEANUP}),
-    staged AS (SELECT * FROM raw_satellites QUALIFY fetched_at::DATE = max(fetched_at::DATE) OVER ())
+    staged AS (FROM raw_satellites QUALIFY fetched_at::DATE = max(fetched_at::DATE) OVER ())
     SELECT coalesce(object_type, 'null') AS object_type, count(*) AS type_count,
            {AS_OF} AS generated_at, (SELECT count(*) FROM staged) AS total_objects,
            (SELECT coalesce(sum(n_removed), 0)::BIGINT FROM logs) AS n_removed,

@@ -75,7 +75,8 @@ def position_feed_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     before_stop = F.col("tick_at") < START + timedelta(minutes=7)
     for due in (before_stop, ~before_stop):
         ticks.where(due).write.parquet(f"{clock}/feed_ticks.parquet", mode="append")
-        start_feed(warehouse, sets, stream_input(spark, clock, "feed_ticks"), topic).awaitTermination()
+        stream = stream_input(spark, clock, "feed_ticks")
+        start_feed(warehouse, sets, stream, topic).awaitTermination()
     return (
         accepted(decode_messages(topic.read(spark)))
         .groupBy("timestamp")
@@ -109,10 +110,10 @@ def ingest_from_latest_offset(spark: SparkSession, sf_dir: str) -> DataFrame:
     after_stop = F.col("received_at") >= START + timedelta(hours=2)
 
     topic.publish(messages.where(backlog), Batch("backlog"))
-    subscription = topic.subscribe(spark, warehouse.checkpoint("ingest"), from_latest=True)
+    topic.subscribe(spark, warehouse.checkpoint("ingest"), from_latest=True)
     for number, arrived in enumerate((~backlog & ~after_stop, after_stop)):
         topic.publish(messages.where(arrived), Batch("arrivals", number))
-        start_ingest(warehouse, subscription).awaitTermination()
+        start_consumer(warehouse, topic, from_latest=True).awaitTermination()
     return warehouse.positions.read()
 
 

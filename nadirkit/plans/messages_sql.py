@@ -11,7 +11,8 @@ from nadirkit.plans.common_sql import (
 from nadirkit.plans.dashboard_sql import rollup_of
 
 TIMESTAMP_TEXTS = f"""
-    SELECT norad_id, timestamp, {iso_text("timestamp")} AS timestamp_text FROM satellite_positions"""
+    SELECT norad_id, timestamp, {iso_text("timestamp")} AS timestamp_text
+    FROM satellite_positions"""
 
 ACCEPTED_MESSAGES = f"""
     SELECT {POSITION_COLUMNS}, message_id FROM {DECODED_MESSAGES} WHERE reason IS NULL"""

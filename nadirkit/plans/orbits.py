@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from nadirkit.jobs.catalog import check_element_sets, merge_element_sets
 from nadirkit.jobs.tracks import store_ground_tracks
 from nadirkit.operators import forecasts, frames, propagation
-from nadirkit.operators.catalog import current_elements, near_earth_elements, newest_rows, read_epoch
+from nadirkit.operators.catalog import (
+    current_elements,
+    near_earth_elements,
+    newest_rows,
+    read_epoch,
+)
 from nadirkit.operators.orbit_fit import fit_orbits
 from nadirkit.operators.propagation import TimeGrid, succeeded
 from nadirkit.operators.tle import decode_sets
@@ -33,7 +38,8 @@ def tle_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tle_catalog_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current catalog, with the elements of two-line sets wherever those are newer."""
-    return merge_element_sets(new_warehouse(spark), catalog(spark, sf_dir), tle_source(spark, sf_dir))
+    sets = tle_source(spark, sf_dir)
+    return merge_element_sets(new_warehouse(spark), catalog(spark, sf_dir), sets)
 
 
 def object_ticks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -105,5 +111,5 @@ def reentry_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def orbit_fit_from_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Elements fitted to each object's positions, for propagating it without a fresh catalog row."""
+    """Elements fitted to each object's positions, to propagate it without a fresh catalog row."""
     return fit_orbits(positions(spark, sf_dir), current_elements(catalog(spark, sf_dir)))

@@ -32,7 +32,8 @@ DECODED_SETS = f"""
         SELECT * FROM tle_sets JOIN ({SET_STATUS}) USING (set_id) WHERE status = 'ok')
     SELECT set_id, name, line1[3:7]::BIGINT AS norad_id,
            make_date(1957 + (line1[19:20]::INT + 43) % 100, 1, 1)::TIMESTAMPTZ
-               + to_microseconds((replace(line1[21:32], '.', '')::BIGINT - 100000000) * 864) AS epoch,
+               + to_microseconds((replace(line1[21:32], '.', '')::BIGINT - 100000000) * 864)
+               AS epoch,
            line2[53:63]::DOUBLE AS mean_motion, ('0.' || line2[27:33])::DOUBLE AS eccentricity,
            line2[9:16]::DOUBLE AS inclination, line2[18:25]::DOUBLE AS ra_of_asc_node,
            line2[35:42]::DOUBLE AS arg_of_pericenter, line2[44:51]::DOUBLE AS mean_anomaly,

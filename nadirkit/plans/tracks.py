@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nadirkit.jobs.tracks import store_polylines
 from nadirkit.operators import conjunctions, encounters, groups, tracks
 from nadirkit.operators.catalog import current_elements, near_earth_elements
+from nadirkit.operators.closest_approach import closest_approaches
 from nadirkit.operators.propagation import TimeGrid
 from nadirkit.plans.common import START, catalog, new_warehouse, positions
 
@@ -50,9 +51,9 @@ def conjunction_screening(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def closest_approach_times(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The pairs that will be under 10 km apart at any time in the coming hour, even between ticks."""
+    """The pairs that will come under 10 km apart in the coming hour, even between ticks."""
     objects = near_earth_elements(catalog(spark, sf_dir))
-    return conjunctions.closest_approaches(objects, START, SCREENING_END)
+    return closest_approaches(objects, START, SCREENING_END)
 
 
 def proximity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -79,11 +79,12 @@ def log_backfill_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def rollup_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored hourly summary of the positions, after two deliveries of messages are merged in."""
+    """The positions' stored hourly summary, after two deliveries of messages are merged in."""
     warehouse = new_warehouse(spark)
     rollups.merge_delivery(warehouse, positions(spark, sf_dir), "stored positions")
     messages = read_input(spark, sf_dir, "position_messages", spread=True)
     is_early = F.col("received_at") < START + timedelta(hours=3)
     for delivery, belongs in (("early messages", is_early), ("later messages", ~is_early)):
-        rollups.merge_delivery(warehouse, accepted(decode_messages(messages.where(belongs))), delivery)
+        delivered = accepted(decode_messages(messages.where(belongs)))
+        rollups.merge_delivery(warehouse, delivered, delivery)
     return rollups.hourly_altitudes(warehouse)

@@ -10,12 +10,13 @@ RETAINED_POSITIONS = f"SELECT * FROM satellite_positions WHERE timestamp > {CUTO
 
 TABLE_SIZES = """
     FROM (VALUES ('satellite_positions', (SELECT count(*) FROM satellite_positions)),
-                 ('raw_satellites', (SELECT count(*) FROM raw_satellites))) AS t(table_name, n_rows)"""
+                 ('raw_satellites', (SELECT count(*) FROM raw_satellites))) t(table_name, n_rows)"""
 
 RETENTION_AUDIT = f"""
     SELECT {CUTOFF} AS cutoff, count(*) AS n_before,
            count(*) FILTER (timestamp <= {CUTOFF}) AS n_removed,
-           count(*) FILTER (timestamp > {CUTOFF}) AS n_kept, count(*) - count(timestamp) AS n_undated
+           count(*) FILTER (timestamp > {CUTOFF}) AS n_kept,
+           count(*) - count(timestamp) AS n_undated
     FROM satellite_positions"""
 
 POSITION_QUALITY = f"""

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -57,18 +58,22 @@ def no_rows(spark: SparkSession, fields: Fields) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="nadirkit-", ignore_cleanup_errors=True)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder inside the shared folder given by ``spark.checkpoint.dir``.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a local session may leave that setting out. It then gets a temporary folder, which lasts
+    as long as the process.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="nadirkit-"))
-        shared = context.getCheckpointDir()
+        shared = f"file:{_local_folder().name}"
     return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 

@@ -13,6 +13,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
@@ -36,6 +37,11 @@ class Folder:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._at(subfolder)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob, without fetching the others from the JVM."""
+        matches = self._fs.globStatus(self._at(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The whole of a small UTF-8 file."""
         stream = self._fs.open(self._at(name))
@@ -44,9 +50,25 @@ class Folder:
         finally:
             stream.close()
 
+    def new_name(self, prefix: str = "") -> str:
+        """A name that no entry has. With a leading underscore, Spark's readers ignore it."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._own.add(name)
+        return name
+
+    def discard_if_own(self, name: str) -> None:
+        """Delete an entry, but only if it lies under a ``new_name`` given out by this object."""
+        if name.partition("/")[0] in self._own:
+            self._fs.delete(self._at(name), True)
+            self._own.discard(name)
+
+    def reveal(self, draft: str, name: str) -> bool:
+        """Give a finished draft its final name; false if ``name`` is taken."""
+        return not self.exists(name) and self._fs.rename(self._at(draft), self._at(name))
+
     def write_new(self, name: str, text: str) -> bool:
         """Make a small file appear complete or not at all; false if ``name`` is taken."""
-        draft = self.draft_name()
+        draft = self.new_name("_draft-")
         stream = self._fs.create(self._at(draft), False)
         try:
             stream.write(bytearray(text.encode()))
@@ -55,7 +77,7 @@ class Folder:
         try:
             return self._link(draft, name) or self.reveal(draft, name)
         finally:
-            self._fs.delete(self._at(draft), False)
+            self.discard_if_own(draft)
 
     def _link(self, draft: str, name: str) -> bool:
         """On a mounted disk a rename would replace a rival's file, whereas a hard link fails."""
@@ -67,11 +89,3 @@ class Folder:
         except OSError:
             return False
         return True
-
-    def draft_name(self) -> str:
-        """A new name that readers ignore, for output that is still being written."""
-        return f"_draft-{uuid.uuid4().hex}"
-
-    def reveal(self, draft: str, name: str) -> bool:
-        """Give a finished draft its final name; false if ``name`` is taken."""
-        return not self.exists(name) and self._fs.rename(self._at(draft), self._at(name))

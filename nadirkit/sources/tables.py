@@ -1,17 +1,19 @@
-"""Stored tables whose changes appear all at once.
+"""Parquet folders that Spark jobs can replace and append to safely.
 
-Overwriting Parquet in place loses rows if the job dies midway, and appending doubles them if a
-batch is replayed. So every write goes to a new folder, and a small numbered file then lists the
-folders that make up the table::
+Overwriting in place loses rows if a job dies midway, and appending doubles them if a batch is
+replayed. So every write goes to a new folder, and a small numbered file then lists the folders
+that make up the table::
 
     <table>/data/<write id>/day=2025-03-14/part-*.parquet
-    <table>/versions/7.json
+    <table>/versions/0000000007.json
 
-Nothing is ever deleted here. ``unused_folders`` tells what a clean-up policy may remove.
+A long-running job clears away folders that it wrote and later replaced itself. Nothing else is
+ever deleted here; ``unused_paths`` tells what a clean-up policy may remove.
 """
 
 import json
-import uuid
+import time
+from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -30,9 +32,12 @@ Transform = Callable[[DataFrame], DataFrame]
 
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
+# How long a replaced folder stays for queries that started before the change.
+READER_GRACE_SECONDS = 3600
+
 
 class Batch(NamedTuple):
-    """Names one write, so that a table can ignore it the second time. Numbers ascend per writer."""
+    """Names one write, so that it can be ignored the second time. A writer's numbers ascend."""
 
     writer: str
     number: int = 0
@@ -44,9 +49,10 @@ class ConcurrentChangeError(RuntimeError):
 
 @dataclass(frozen=True)
 class _Version:
+    fields: Fields | None
+    daily_by: str | None
+    file_format: str
     number: int = 0
-    file_format: str = "parquet"
-    fields: dict[str, str] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
@@ -54,6 +60,10 @@ class _Version:
         return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
 
 
+def _file_of(number: int) -> str:
+    return f"{number:010}.json"
+
+
 def _day_of_folder(folder: str) -> date | None:
     day = folder.rpartition("day=")[2]
     return None if day == UNDATED else date.fromisoformat(day)
@@ -62,8 +72,9 @@ def _day_of_folder(folder: str) -> date | None:
 class Table:
     """A stored table, split into UTC days by the timestamp column ``daily_by`` if one is given.
 
-    With ``fields`` declared, a table that does not exist yet reads as empty; without them it takes
-    the columns of what is written. ``views`` are the SQL views that ``publish`` offers over it.
+    The layout arguments describe a new table; an existing one keeps its own. With ``fields``, an
+    absent table reads as empty; without, it takes the columns of its first write. ``views`` are
+    the SQL views that ``publish`` offers over it.
     """
 
     def __init__(
@@ -77,13 +88,12 @@ class Table:
         views: Mapping[str, Transform] | None = None,
     ):
         self.spark = configure(spark)
-        self._root = Folder(spark, path)
-        self.path = self._root.path
-        self._fields = fields
-        self._daily_by = daily_by
-        self._format = file_format
+        self.path = path
+        self._data = Folder(spark, f"{path}/data")
+        self._versions = Folder(spark, f"{path}/versions")
         self._views = views or {}
-        self._seen = _Version()
+        self._seen = _Version(fields, daily_by, file_format)
+        self._replaced: deque[tuple[float, str]] = deque()
 
     def exists(self) -> bool:
         """Whether the table has been created or written."""
@@ -92,7 +102,7 @@ class Table:
     def create(self) -> "Table":
         """Create the table if it is absent. Existing rows stay."""
         if not self.exists():
-            self._commit(self._fields or {}, [], [], None)
+            self._commit(self._seen.fields, [], [], None)
         return self
 
     def publish(self) -> "Table":
@@ -108,55 +118,73 @@ class Table:
         folders = self._current().folders
         return [folder for folder in folders if days is None or days(_day_of_folder(folder))]
 
-    def unused_folders(self) -> list[str]:
-        """Paths of the data folders outside the table: replaced, expired or still being written."""
-        folders = [f"data/{write}" for write in self._root.names("data")]
-        days = {folder: [n for n in self._root.names(folder) if "day=" in n] for folder in folders}
-        stored = {f"{folder}/{day}".rstrip("/") for folder in folders for day in days[folder] or [""]}
-        return sorted(f"{self.path}/{folder}" for folder in stored - set(self.folders()))
+    def paths(self, folders: Sequence[str]) -> list[str]:
+        """Where ``folders`` are, for readers of plain files."""
+        return [f"{self._data.path}/{folder}" for folder in folders]
+
+    def unused_paths(self) -> list[str]:
+        """Old version files, and the data that is replaced, expired or still being written."""
+        current, stored = self._current(), self._data.names()
+        if current.daily_by:
+            stored = [f"{write}/{day}" for write in stored for day in self._data.names(write)]
+        old = [name for name in self._versions.names() if name < _file_of(current.number)]
+        unused = self.paths(sorted(set(stored) - set(self.folders())))
+        return unused + [f"{self._versions.path}/{name}" for name in old]
 
     def load(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in ``folders``. Later changes to the table do not affect them."""
-        fields = self._fields or self._current().fields
-        if not fields:
+        """The rows in some ``folders``. Later changes to the table do not affect them."""
+        if not self._seen.fields:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         if not folders:
-            return no_rows(self.spark, fields)
-        reader = self.spark.read.format(self._seen.file_format).schema(ddl(fields))
-        return reader.load([f"{self.path}/{folder}" for folder in folders])
+            return no_rows(self.spark, self._seen.fields)
+        reader = self.spark.read.schema(ddl(self._seen.fields))
+        return reader.load(self.paths(folders), self._seen.file_format)
 
     def read(self, days: DayFilter | None = None) -> DataFrame:
         """The table as it is now. Files outside the chosen days are not even listed."""
         return self.load(self.folders(days))
 
-    def days_of(self, rows: DataFrame) -> DayFilter | None:
-        """Choose the stored days on which ``rows`` fall."""
-        if not self._daily_by or not self.folders():
-            return None
-        days = {day for (day,) in rows.select(self._day()).distinct().collect()}
-        return days.__contains__
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows on the days of ``rows``, from the first to the last of their times."""
+        spans = self._spans(rows)
+        stored = self.read(spans.__contains__)
+        if not spans or None in spans:
+            return stored
+        ends = [end for span in spans.values() for end in span]
+        first, last = (F.timestamp_micros(F.lit(end)) for end in (min(ends), max(ends)))
+        return stored.where(F.col(self._seen.daily_by).between(first, last))
 
-    def swap(self, old: Sequence[str], rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ``rows`` whose ``keys`` are not stored on their day. Null keys equal each other.
+
+        The stored days are first cut down to the keys in question, which shuffles none of them if
+        ``rows`` is small. It is read more than once, so pass stored or cached rows.
+        """
+        key = F.struct(*keys).alias("key")
+        stored = self.read_around(rows).select(key)
+        present = stored.join(rows.select(key), "key", "left_semi").distinct()
+        return rows.join(present, F.struct(*keys) == F.col("key"), "left_anti")
+
+    def swap(
+        self, old: Sequence[str], rows: DataFrame, batch: Batch | None = None, compact: bool = False
+    ) -> DataFrame:
         """Put ``rows`` in the place of the folders ``old``, and return the rows as stored.
 
         Folders that others append meanwhile stay. A ``batch`` already held changes nothing.
+        ``compact`` spends a shuffle on few, even files, sorted by time so that filters skip parts.
         """
-        if self._current().holds(batch):
+        current = self._current()
+        if current.holds(batch):
+            return self.load([])
+        fields = current.fields or dict(rows.dtypes)
+        rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in fields.items()))
+        new = self._write(rows, compact)
+        if not self._commit(fields, old, new, batch):
             return self.load([])
-        if self._fields:
-            rows = rows.selectExpr(*(f"CAST(`{n}` AS {kind})" for n, kind in self._fields.items()))
-        folder = f"data/{uuid.uuid4().hex}"
-        target = f"{self.path}/{folder}"
-        if self._daily_by:
-            rows.withColumn("day", self._day()).write.save(target, self._format, partitionBy="day")
-            new = [f"{folder}/{day}" for day in self._root.names(folder)]
-        else:
-            rows.write.save(target, self._format)
-            new = [folder]
-        committed = self._commit(dict(rows.dtypes), old, new, batch)
         if any(self.spark.conf.get(f"nadirkit.view.{v}", None) == self.path for v in self._views):
             self.publish()
-        return self.load(new if committed else [])
+        self._retire(old)
+        return self.load(new)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add ``rows``."""
@@ -168,55 +196,68 @@ class Table:
 
     def merge(self, rows: DataFrame, combine: Transform, batch: Batch | None = None) -> DataFrame:
         """Rewrite the days that ``rows`` touch as ``combine`` of their old rows and the new."""
-        if not self.folders() or self._current().holds(batch):
+        if not self.folders() or self._seen.holds(batch):
             return self.append(combine(rows), batch)
         with cached(rows):
-            old = self.folders(self.days_of(rows))
+            old = self.folders(self._spans(rows).__contains__ if self._seen.daily_by else None)
             return self.swap(old, combine(self.load(old).unionByName(rows)), batch)
 
-    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The ``rows`` whose ``keys`` are not stored on their day. Null keys equal each other.
-
-        The stored days are first cut down to the keys in question, which shuffles none of them if
-        ``rows`` is small. It is read more than once, so pass stored or cached rows.
-        """
-        wanted = rows.select(F.struct(*keys).alias("key"))
-        stored = self.read(self.days_of(rows)).select(F.struct(*keys).alias("key"))
-        present = stored.join(wanted, "key", "left_semi").distinct()
-        return rows.join(present, F.struct(*keys) == F.col("key"), "left_anti")
+    def _write(self, rows: DataFrame, compact: bool) -> list[str]:
+        name, layout = self._data.new_name(), self._seen
+        target = f"{self._data.path}/{name}"
+        if not layout.daily_by:
+            (rows.hint("rebalance") if compact else rows).write.save(target, layout.file_format)
+            return [name]
+        rows = rows.withColumn("day", self._day())
+        if compact:
+            rows = rows.hint("rebalance", "day").sortWithinPartitions("day", layout.daily_by)
+        rows.write.save(target, layout.file_format, partitionBy="day")
+        return [f"{name}/{day}" for day in self._data.names(name)]
+
+    def _spans(self, rows: DataFrame) -> dict[date | None, list[int]]:
+        """The first and last microsecond of ``rows`` on each day, unless nothing is stored yet."""
+        if not self.folders():
+            return {}
+        micros = F.unix_micros(self._seen.daily_by)
+        days = rows.groupBy(self._day()).agg(F.min(micros), F.max(micros))
+        return {day: span for day, *span in days.collect()}
 
     def _day(self) -> Column:
-        day = F.to_date(self._daily_by)
-        first, last = F.expr(f"DATE '{date.min}'"), F.expr(f"DATE '{date.max}'")
-        return F.when(day < first, first).when(day > last, last).otherwise(day)
+        day = f"to_date(`{self._seen.daily_by}`)"
+        in_calendar = f"least(greatest({day}, DATE '{date.min}'), DATE '{date.max}')"
+        return F.expr(f"if({day} IS NULL, NULL, {in_calendar})")
 
     def _current(self) -> _Version:
-        """Find the newest version by doubling steps, as listing slows down with their number."""
-        number, step = self._seen.number, 1
-        while step:
-            if self._root.exists(f"versions/{number + step}.json"):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number != self._seen.number:
-            self._seen = _Version(**json.loads(self._root.read_text(f"versions/{number}.json")))
+        seen, following = _file_of(self._seen.number), _file_of(self._seen.number + 1)
+        if self._versions.exists(following) or not self._versions.exists(seen):
+            if newest := self._versions.last_name("*.json"):
+                self._seen = _Version(**json.loads(self._versions.read_text(newest)))
         return self._seen
 
     def _commit(
-        self, fields: Fields, old: Sequence[str], new: Sequence[str], batch: Batch | None
+        self, fields: Fields | None, old: Sequence[str], new: Sequence[str], batch: Batch | None
     ) -> bool:
-        versions = Folder(self.spark, f"{self.path}/versions")
         while not (current := self._current()).holds(batch):
-            kept = set(current.folders) - set(old)
-            if len(kept) + len(old) != len(current.folders):
+            if not set(old) <= set(current.folders):
                 raise ConcurrentChangeError(self.path)
-            batches = current.batches | dict([batch] if batch else [])
-            folders = sorted({*kept, *new})
-            version = _Version(current.number + 1, self._format, dict(fields), folders, batches)
-            name = f"{version.number}.json"
-            if versions.write_new(name, json.dumps(asdict(version))):
+            version = _Version(
+                fields,
+                current.daily_by,
+                current.file_format,
+                current.number + 1,
+                sorted(set(current.folders) - set(old) | set(new)),
+                current.batches | dict([batch] if batch else []),
+            )
+            name = _file_of(version.number)
+            if self._versions.write_new(name, json.dumps(asdict(version))):
                 self._seen = version
                 return True
-            if not versions.exists(name):
-                raise OSError(f"Cannot write {versions.path}/{name}")
+            if not self._versions.exists(name):
+                raise OSError(f"Cannot write {self._versions.path}/{name}")
         return False
+
+    def _retire(self, folders: Sequence[str]) -> None:
+        now = time.monotonic()
+        self._replaced.extend((now, folder) for folder in folders)
+        while self._replaced and now - self._replaced[0][0] > READER_GRACE_SECONDS:
+            self._data.discard_if_own(self._replaced.popleft()[1])

@@ -67,7 +67,7 @@ class FolderTopic:
             return
         if self.file_format == "text":
             messages = messages.select(F.col("value").cast("string"))
-        draft = folder.draft_name()
+        draft = folder.new_name("_draft-")
         messages.write.save(f"{folder.path}/{draft}", self.file_format)
         if not folder.reveal(draft, name) and not folder.exists(name):
             raise OSError(f"Cannot publish {name} in {folder.path}")
@@ -82,12 +82,14 @@ class FolderTopic:
         A file source cannot start at its end. So the first subscription runs an empty consumer on
         the same checkpoint, which marks the backlog as done without opening a file of it.
         """
-        stream = self._load(spark, spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH))
+        reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+        stream = self._load(spark, reader)
         progress = Folder(spark, checkpoint)
         if not progress.exists("subscribed"):
             if from_latest:
                 skip = stream.writeStream.foreachBatch(lambda backlog, number: None)
-                skip.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+                skip = skip.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+                skip.start().awaitTermination()
             progress.write_new("subscribed", self.path)
         return stream
 

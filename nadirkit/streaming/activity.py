@@ -28,7 +28,8 @@ def live_sliding_activity(
     One summary is stored per window and object, so no set of ids is ever held in one row.
     """
     keys = {"window_start": "TIMESTAMP", "norad_id": "BIGINT"}
-    table = warehouse.table("live/sliding_activity", keys | summaries.FIELDS, daily_by="window_start")
+    fields = keys | summaries.FIELDS
+    table = warehouse.table("live/sliding_activity", fields, daily_by="window_start")
 
     def store(rows: DataFrame, batch: Batch) -> None:
         windows = rows.withColumn("window_start", F.window("timestamp", length, slide)["start"])
@@ -40,7 +41,8 @@ def live_sliding_activity(
         totals = summaries.combine(table.read(), ["window_start"], n_objects)
         return totals.select("window_start", "n_positions", "n_objects", summaries.mean_altitude())
 
-    return LiveResult(start(positions, warehouse.checkpoint("sliding_activity"), store, every), read)
+    query = start(positions, warehouse.checkpoint("sliding_activity"), store, every)
+    return LiveResult(query, read)
 
 
 def live_type_activity(
@@ -57,7 +59,8 @@ def live_type_activity(
     def store(rows: DataFrame, batch: Batch) -> None:
         per_object = summaries.summarise(rows, [summaries.hour_start(), "norad_id"])
         typed = per_object.join(types, F.expr("norad_id = norad_cat_id"), "left")
-        new = summaries.combine(typed.withColumn("in_catalog", F.isnotnull("norad_cat_id")), list(keys))
+        typed = typed.withColumn("in_catalog", F.isnotnull("norad_cat_id"))
+        new = summaries.combine(typed, list(keys))
         table.merge(new, lambda both: summaries.combine(both, list(keys)), batch)
 
     def read() -> DataFrame:

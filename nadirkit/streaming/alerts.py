@@ -13,7 +13,7 @@ from nadirkit.operators.encounters import ENCOUNTER_TIME, encounters
 from nadirkit.operators.joins import lookup
 from nadirkit.operators.tracks import COORDINATES, located
 from nadirkit.session import cached, materialize
-from nadirkit.sources.tables import Batch
+from nadirkit.sources.tables import Batch, Table
 from nadirkit.streaming.runner import Interval, LiveResult, start
 from nadirkit.warehouse import Warehouse
 
@@ -25,6 +25,7 @@ ALERT = {
     "opened_at": "TIMESTAMP",
     "closed_at": "TIMESTAMP",
     "min_altitude_km": "DOUBLE",
+    "last_low_at": "TIMESTAMP",
 }
 REPORT = {
     "norad_id": "BIGINT",
@@ -41,18 +42,31 @@ WARNING = {
 
 
 def _revision_starts(new: DataFrame, alerts: DataFrame) -> DataFrame:
-    """For each object whose alerts the new readings can change, ``since`` when.
+    """For each object whose alerts the new readings can change, ``since`` when to replay readings.
 
-    That is its first new reading, or the opening of the alert in force then. An object without a
-    low new reading, and with no alert in force then or later, needs no revision.
+    That is its first new reading. Only if that falls among an alert's low readings, which it might
+    split, is it the alert's opening. An object with no low new reading, and no alert in force then
+    or later, needs no revision.
     """
     firsts = new.groupBy("norad_id").agg(
         F.min("timestamp").alias("first_new"), F.min("altitude_km").alias("lowest_new")
     )
-    touched = lookup(alerts, firsts, ["norad_id"]).where("closed_at IS NULL OR closed_at >= first_new")
+    touched = lookup(alerts, firsts, ["norad_id"]).where("(closed_at < first_new) IS NOT TRUE")
     sinking = firsts.where(F.col("lowest_new") < episodes.ALERT_BELOW_KM)
     starts = touched.unionByName(sinking, allowMissingColumns=True)
-    return starts.groupBy("norad_id").agg(F.min(F.least("opened_at", "first_new")).alias("since"))
+    since = "min(if(last_low_at >= first_new, least(opened_at, first_new), first_new)) AS since"
+    return starts.groupBy("norad_id").agg(F.expr(since))
+
+
+def _revised(alerts: DataFrame, starts: DataFrame, readings: DataFrame) -> DataFrame:
+    """Replay ``readings`` from each object's start. An alert open by then stands in for its own."""
+    marked = lookup(alerts, starts, ["norad_id"], "left")
+    settled = "since IS NULL OR closed_at < since"
+    carried = marked.where(f"({settled}) IS NOT TRUE AND opened_at < since")
+    carried = carried.selectExpr("norad_id", "stack(2, opened_at, last_low_at)", "min_altitude_km")
+    replayed = lookup(readings, starts, ["norad_id"]).where("timestamp >= since").drop("since")
+    fresh = episodes.low_altitude_alerts(episodes.altitude_readings(replayed.union(carried)))
+    return marked.where(settled).drop("since").unionByName(fresh)
 
 
 def live_low_altitude_alerts(
@@ -64,21 +78,18 @@ def live_low_altitude_alerts(
 
     def revise(rows: DataFrame, batch: Batch) -> None:
         old = alerts.folders()
-        standing = alerts.load(old)
         with cached(episodes.altitude_readings(rows)) as new:
             readings.append(new, batch)
-            with cached(_revision_starts(new, standing)) as starts:
-                first_day = starts.agg(F.to_date(F.min("since"))).first()[0]
-                if first_day is None:
-                    return
-                history = readings.read(lambda day: day >= first_day).join(starts, "norad_id")
-                replayed = episodes.altitude_readings(history.where("timestamp >= since"))
-                earlier = standing.join(starts, "norad_id", "left")
-                earlier = earlier.where("since IS NULL OR opened_at < since").drop("since")
-                alerts.swap(old, earlier.unionByName(episodes.low_altitude_alerts(replayed)), batch)
+            with cached(_revision_starts(new, alerts.load(old))) as starts:
+                earliest = starts.selectExpr("date(min(since))", "unix_micros(min(since))")
+                day, micros = earliest.first()
+                if day is not None:
+                    recent = F.col("timestamp") >= F.timestamp_micros(F.lit(micros))
+                    history = readings.read(lambda stored: stored >= day).where(recent)
+                    alerts.swap(old, _revised(alerts.load(old), starts, history), batch)
 
     query = start(positions, warehouse.checkpoint("low_altitude_alerts"), revise, every)
-    return LiveResult(query, alerts.read)
+    return LiveResult(query, lambda: alerts.read().drop("last_low_at"))
 
 
 def _nearest(warnings: DataFrame) -> DataFrame:
@@ -87,6 +98,17 @@ def _nearest(warnings: DataFrame) -> DataFrame:
     )
 
 
+def _with_contemporaries(new: DataFrame, reports: Table) -> DataFrame:
+    """The new reports, marked ``is_new``, and the stored ones from the seconds around them."""
+    second = block_start("timestamp", ENCOUNTER_TIME)
+    around = F.array(second - ENCOUNTER_TIME, second, second + ENCOUNTER_TIME)
+    seconds = new.select(F.explode(around).alias("wanted")).distinct()
+    ends = F.array("wanted", F.col("wanted") + ENCOUNTER_TIME)
+    stored = reports.read_around(seconds.select(F.explode(ends).alias("timestamp")))
+    seen = stored.join(seconds, second == F.col("wanted"), "left_semi").distinct()
+    return new.selectExpr("*", "true AS is_new").union(seen.selectExpr(*new.columns, "false"))
+
+
 def live_station_proximity(
     warehouse: Warehouse, positions: DataFrame, catalog: DataFrame, every: Interval = None
 ) -> LiveResult:
@@ -99,21 +121,13 @@ def live_station_proximity(
 
     def warn(rows: DataFrame, batch: Batch) -> None:
         distinct = located(rows).select("norad_id", "timestamp", *COORDINATES).distinct()
-        with cached(distinct.join(stations, "norad_id", "left").fillna(False)) as new:
-            second = block_start("timestamp", ENCOUNTER_TIME)
-            around = F.array(second - ENCOUNTER_TIME, second, second + ENCOUNTER_TIME)
-            seconds = new.select(F.explode(around).alias("timestamp")).distinct()
-            seen = reports.read(reports.days_of(seconds))
-            seen = seen.join(seconds.toDF("wanted"), second == F.col("wanted"), "left_semi")
-            both = new.selectExpr("*", "true AS is_new").unionByName(
-                seen.distinct().selectExpr("*", "false AS is_new")
-            )
-            roles = "a.is_station AND a.norad_id <> b.norad_id AND (a.is_new OR b.is_new)"
-            with cached(both):
-                found = encounters(both, STATION_WARNING_KM, roles).select(
-                    "a.norad_id", "b.norad_id", "a.timestamp", "distance_km"
-                )
-                warnings.merge(_nearest(found.toDF(*WARNING)), _nearest, batch)
+        with (
+            cached(distinct.join(stations, "norad_id", "left").fillna(False)) as new,
+            cached(_with_contemporaries(new, reports)) as both,
+        ):
+            pairs = encounters(both, STATION_WARNING_KM, "a.is_station AND (a.is_new OR b.is_new)")
+            found = pairs.select("a.norad_id", "b.norad_id", "a.timestamp", "distance_km")
+            warnings.merge(_nearest(found.toDF(*WARNING)), _nearest, batch)
             reports.append(new, batch)
 
     query = start(positions, warehouse.checkpoint("station_proximity"), warn, every)

@@ -35,7 +35,8 @@ def start_ingest(
             stored = positions.append(accepted(decoded), batch)
             skipped = warehouse.rejected_messages.append(rejected(decoded), batch)
         if log.isEnabledFor(logging.INFO):
-            log.info("Batch %d: stored %d, skipped %d", batch.number, stored.count(), skipped.count())
+            counts = stored.count(), skipped.count()
+            log.info("Batch %d: stored %d messages, skipped %d", batch.number, *counts)
 
     return start(messages, warehouse.checkpoint("ingest"), store, every)
 
@@ -62,7 +63,7 @@ def start_dedup_ingest(
     every: Interval = None,
     late_after: timedelta = timedelta(hours=1),
 ) -> StreamingQuery:
-    """As ``start_ingest``, but store each distinct position once and late ones in ``late_messages``.
+    """As ``start_ingest``, but store equal positions once and late ones in ``late_messages``.
 
     A batch is checked against the stored days that it touches. Unlike a watermark, that holds for
     any order of arrival, and unlike ``dropDuplicates`` it keeps no state that grows for ever.
@@ -107,7 +108,8 @@ def start_catalog_upsert(
         with cached(dated.withColumn("reason", reason)) as checked:
             usable = catalog.stamp(checked.where("reason IS NULL"), F.col("loaded_at"))
             current.merge(usable, catalog.newest_rows, batch)
-            set_aside.append(checked.where("reason IS NOT NULL").select(*rows.columns, "reason"), batch)
+            unusable = checked.where("reason IS NOT NULL").select(*rows.columns, "reason")
+            set_aside.append(unusable, batch)
 
     query = start(records, warehouse.checkpoint("current_catalog"), upsert, every)
     return LiveResult(query, current.read)

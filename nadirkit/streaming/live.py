@@ -26,7 +26,7 @@ def _keep_current(
     every: Interval,
     finish: Transform = lambda totals: totals,
 ) -> LiveResult:
-    """After each batch, replace the table ``live/<name>`` by ``finish`` of a running aggregation."""
+    """After each batch, replace the table ``live/<name>`` by ``finish`` of the running totals."""
     table = warehouse.table(f"live/{name}")
 
     def store(rows: DataFrame, batch: Batch) -> None:
@@ -90,7 +90,11 @@ def live_latest_positions(
     globe = positions.select(*dashboard.GLOBE_COLUMNS)
     table = warehouse.table("live/latest_positions", dict(globe.dtypes))
 
+    def latest(rows: DataFrame) -> DataFrame:
+        return dashboard.positions_at_last_seen(rows, dashboard.last_seen(rows))
+
     def store(rows: DataFrame, batch: Batch) -> None:
-        table.merge(rows, dashboard.latest_positions, batch)
+        table.merge(rows, latest, batch)
 
-    return LiveResult(start(globe, warehouse.checkpoint("latest_positions"), store, every), table.read)
+    query = start(globe, warehouse.checkpoint("latest_positions"), store, every)
+    return LiveResult(query, table.read)

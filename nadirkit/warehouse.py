@@ -49,7 +49,8 @@ class Warehouse:
     @cached_property
     def rejected_messages(self) -> Table:
         """The messages that could not be stored, with their original bytes and the reason."""
-        return self.table("rejected_messages", MESSAGE | {"reason": "STRING"}, daily_by="received_at")
+        fields = MESSAGE | {"reason": "STRING"}
+        return self.table("rejected_messages", fields, daily_by="received_at")
 
     @cached_property
     def position_logs(self) -> Table:

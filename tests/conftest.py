@@ -10,6 +10,10 @@ from nadirkit.warehouse import Warehouse
 pytest.register_assert_rewrite("tests.support.brute_force", "tests.support.compare")
 
 
+def pytest_addoption(parser):
+    parser.addoption("--tables", help="the subfolder of TEST_DATA_DIR to run the queries on")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -31,10 +35,10 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def data(data_root) -> str:
-    """A mid-sized folder of input tables: the one with the most nulls and repeats that is there."""
-    odd = data_root / "odd"
-    return str(odd if odd.exists() else data_root / "sf0.01")
+def data(data_root, pytestconfig) -> str:
+    """The realistic input tables; by default the mid-sized ones with the most nulls and repeats."""
+    default = "odd" if (data_root / "odd").exists() else "sf0.01"
+    return str(data_root / (pytestconfig.getoption("tables") or default))
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +53,8 @@ def run_ahead(spark, request):
         if node.nodeid not in futures:
             for item in request.session.items:
                 if item.function is node.function:
-                    futures[item.nodeid] = pool.submit(work, spark.newSession(), **item.callspec.params)
+                    case = item.callspec.params
+                    futures[item.nodeid] = pool.submit(work, spark.newSession(), **case)
         return futures.pop(node.nodeid).result()
 
     yield result_of

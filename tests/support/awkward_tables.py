@@ -53,7 +53,8 @@ def _sometimes_spoilt(pick, record: dict) -> dict:
     key = pick(list(record))
     without = {name: value for name, value in record.items() if name != key}
     wrong = record | {key: pick(["7", 7, 7.5, True, [], {}, 2**31, None])}
-    return pick([record] * 12 + [without, wrong, without | {key.upper(): 1}, record | {"more": [{}]}])
+    spoilt = [without, wrong, without | {key.upper(): 1}, record | {"more": [{}]}]
+    return pick([record] * 12 + spoilt)
 
 
 def _text(pick, value) -> str | None:
@@ -91,7 +92,8 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
 
     def message(number: int) -> tuple:
         text = _text(pick, _sometimes_spoilt(pick, _entry(pick)))
-        return number, at(hours=pick([-23, 0, 1, 2, 3]), seconds=pick([0, 60, -1])), text and text.encode()
+        received_at = at(hours=pick([-23, 0, 1, 2, 3]), seconds=pick([0, 60, -1]))
+        return number, received_at, text and text.encode()
 
     def staging() -> dict:
         objects = [
@@ -111,8 +113,8 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         "position_messages": [message(number) for number in range(900)],
         "raw_satellites": [_catalog_row(pick) for _ in range(120)],
         "catalog_loads": [(1, at(-9)), (2, at(-9)), (3, at(-1)), (4, at(days=-3)), (5, at())],
-        "element_records": [(k, load, record(load)) for k, load in enumerate([1, 2, 3, 3, 5, 9] * 15)],
-        "tle_sets": [(k, pick(NAMES[:4]), *(_line(pick, line) for line in LINES)) for k in range(300)],
+        "element_records": [(k, n, record(n)) for k, n in enumerate([1, 2, 3, 3, 5, 9] * 15)],
+        "tle_sets": [(k, pick(NAMES[:4]), *(_line(pick, s) for s in LINES)) for k in range(300)],
         "feed_ticks": [(1, at()), (2, at()), (3, at(420))],
         "staging_documents": [(k, _text(pick, staging())) for k in range(150)],
         "position_logs": [(k, _text(pick, log())) for k in range(150)],

@@ -51,7 +51,7 @@ def conjunctions(objects: list[dict], start: datetime, step: float, count: int)
     ]
 
 
-def least_distances(objects: list[dict], start: datetime, span: int) -> dict[tuple[int, int], float]:
+def least_distances(objects: list[dict], start: datetime, span: int) -> dict[tuple, float]:
     """Each close pair's least distance: every ten seconds, and then ever finer around each dip."""
     coarse, least = np.arange(0, span + 1, 10.0), {}
     for a, b, km in _pair_distances(objects, start, coarse, 120):

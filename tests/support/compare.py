@@ -37,13 +37,17 @@ def tuples(result) -> list[tuple]:
 
 
 def _sorted(rows: list[tuple], inexact: set[int]) -> list[tuple]:
+    """Sort by the exact columns, then by the floats as published, and only then by every digit."""
+
     def rank(value):
         if value is None or value != value:
             return (value is None, True, 0)
         return (False, False, value)
 
     def key(row):
-        return [rank(row[k]) for k in sorted(range(len(row)), key=inexact.__contains__)]
+        exact = [value for k, value in enumerate(row) if k not in inexact]
+        floats = [row[k] for k in sorted(inexact)]
+        return [*map(rank, exact + [value and round(value, 4) for value in floats] + floats)]
 
     return sorted(rows, key=key)
 

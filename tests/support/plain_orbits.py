@@ -127,7 +127,8 @@ def sidereal_degrees(instants) -> np.ndarray:
 
 
 def earth_fixed(points: np.ndarray, instants) -> np.ndarray:
-    turned = (points[:, 0] + 1j * points[:, 1]) * np.exp(-1j * np.radians(sidereal_degrees(instants)))
+    angles = np.radians(sidereal_degrees(instants))
+    turned = (points[:, 0] + 1j * points[:, 1]) * np.exp(-1j * angles)
     return np.column_stack([turned.real, turned.imag, points[:, 2]])
 
 

@@ -101,7 +101,7 @@ def test_dashboard_starts_empty_and_a_refresh_replaces_its_panels(spark, warehou
 
     assert panel("headline") == [(2, 6, 507.4, at(20.9), "2025-03-15 00:00:20")]
     assert_same_rows(panel("latest_positions"), [(row[0], *row[2:]) for row in rows[1:4]])
-    assert [row[2] for row in panel("latitude_series")] == [at(0), at(5), at(10), at(10), at(20.9), None]
+    assert [row[2] for row in panel("latitude_series")] == [*map(at, (0, 5, 10, 10, 20.9)), None]
     assert sorted(row[1] for row in panel("latitude_histogram")) == [0, 14, 15, 16, 16, 29]
     assert panel("object_stats") == [
         ("B", 800.0, 800.0, 800.0, 3.0, 2),
@@ -130,21 +130,21 @@ def test_retention_is_strict_repeatable_and_safe_to_interrupt(spark, warehouse,
 
 
 def test_compaction_merges_files_and_is_safe_to_interrupt(spark, warehouse, interrupt):
-    distinct = [position(), position(name="a"), position(altitude=None)]
+    distinct = [position(2), position(name="a"), position(1, altitude=None)]
     for _ in range(3):
         warehouse.positions.append(positions(spark, distinct))
     interrupt(lambda: compact_positions(warehouse))
     assert compact_positions(warehouse) == Compaction(n_before=9, n_after=3)
     assert compact_positions(warehouse) == Compaction(n_before=3, n_after=3)
-    assert_same_rows(warehouse.positions.read(), distinct)
+    assert tuples(warehouse.positions.read()) == sorted(distinct, key=lambda row: row[-1])
     assert len(warehouse.positions.read().inputFiles()) == 1
 
 
 def test_log_cleanup_keeps_survivors_whole_and_leaves_damaged_logs(spark, warehouse):
     old, edge = {"timestamp": "2025-03-01"}, {"timestamp": "2025-03-13T16:00:00-08:00"}
-    new = [{"z": {"é": [1, None]}, "timestamp": "2025-03-20", "a": 0.1}, {"timestamp": "2025-03-15"}]
+    new = [{"z": {"é": [None]}, "timestamp": "2025-03-20", "a": 0.1}, {"timestamp": "2025-03-15"}]
     # The last two bodies are damaged on purpose.
-    bodies = [json.dumps([new[0], old, new[1], edge]), json.dumps([old]), json.dumps([old, {}]), "[{"]
+    bodies = [*map(json.dumps, ([new[0], old, new[1], edge], [old], [old, {}])), "[{"]
     store_logs(warehouse, frame(spark, INPUTS["position_logs"], enumerate([*bodies, None])))
 
     assert sorted(tuples(clean_logs(warehouse, T0))) == [
@@ -155,7 +155,7 @@ def test_log_cleanup_keeps_survivors_whole_and_leaves_damaged_logs(spark, wareho
         (4, "missing", None, None, None, None),
     ]
     stored = dict(tuples(warehouse.position_logs.read()))
-    assert [list(entry.items()) for entry in json.loads(stored[0])] == [list(e.items()) for e in new]
+    assert [list(e.items()) for e in json.loads(stored[0])] == [list(e.items()) for e in new]
     assert stored == {0: stored[0], 1: "[]", 2: bodies[2], 3: bodies[3]}
     assert not any(row["n_removed"] for row in dicts(clean_logs(warehouse, T0)))
     assert dict(tuples(warehouse.position_logs.read())) == stored
@@ -177,7 +177,8 @@ def test_the_staging_check_tells_its_failures_apart(spark, bodies, error):
 
 def test_refresh_writes_both_documents_and_can_be_retried(spark, warehouse):
     unnamed = catalog_row(1, object_name=None, object_type=None)
-    warehouse.catalog.append(frame(spark, CATALOG, [catalog_row(2), unnamed, catalog_row(3, fetched_at=at(-1))]))
+    yesterdays = catalog_row(3, fetched_at=at(-1))
+    warehouse.catalog.append(frame(spark, CATALOG, [catalog_row(2), unnamed, yesterdays]))
     for _ in range(2):
         assert staging.run_refresh(warehouse, at(7.5)).total_objects == 2
     stamp = "2025-03-15T00:00:07.500000+00:00"
@@ -208,7 +209,8 @@ def test_refresh_stops_at_empty_staging(spark, warehouse):
 def test_a_large_load_is_staged_in_pages(spark):
     ids = [*range(10), *[4] * 10, None]
     bodies = build_documents(frame(spark, CATALOG, map(catalog_row, ids)), page_size=8)
-    pages = sorted((json.loads(body) for (body,) in tuples(bodies)), key=lambda p: p.get("first_pos", 0))
+    pages = [json.loads(body) for (body,) in tuples(bodies)]
+    pages.sort(key=lambda page: page.get("first_pos", 0))
     assert [page.get("first_pos") for page in pages] == [None, 8, 16]
     listed = [item["norad_cat_id"] for page in pages for item in page["satellites"]]
     assert listed == [*sorted(ids[:-1]), None]
@@ -238,7 +240,8 @@ def test_logs_are_merged_once_and_their_problems_reported(spark, warehouse):
 
 def test_a_delivery_merged_twice_counts_once(spark, warehouse):
     for delivery, altitude in (("first", 400.0), ("second", 500.0), ("first", 400.0)):
-        rollups.merge_delivery(warehouse, positions(spark, [position(9, altitude=altitude)]), delivery)
+        rows = positions(spark, [position(9, altitude=altitude)])
+        rollups.merge_delivery(warehouse, rows, delivery)
     assert tuples(rollups.hourly_altitudes(warehouse)) == [("A", T0, 2, 450.0, 400.0, 500.0, at(9))]
 
 

@@ -40,7 +40,8 @@ def test_altitude_quantile_estimates(spark, data):
                WHERE altitude_km IS NOT NULL GROUP BY name"""
     altitudes = dict(tuples(run_sql(data, lists)))
     found = tuples(dashboard.approx_altitude_quantiles(spark, data))
-    assert_same_rows([row[:2] for row in found], [(name, len(km)) for name, km in altitudes.items()])
+    counts = [(name, len(km)) for name, km in altitudes.items()]
+    assert_same_rows([row[:2] for row in found], counts)
     for name, n, *estimates in found:
         for q, estimate in zip((0.05, 0.5, 0.95), estimates):
             first = bisect.bisect_left(altitudes[name], estimate) + 1
@@ -85,7 +86,8 @@ def test_classifier_beats_the_commonest_type_on_held_out_objects(spark, data_roo
     trained = Counter(row["known_type"] for row in found if row["split"] == "train")
     baseline = np.mean([row["known_type"] == trained.most_common(1)[0][0] for row in held_out])
     assert len(held_out) >= 200 and all(row["norad_cat_id"] % 5 == 0 for row in held_out)
-    assert np.mean([row["known_type"] == row["predicted_type"] for row in held_out]) >= baseline + 0.15
+    accuracy = np.mean([row["known_type"] == row["predicted_type"] for row in held_out])
+    assert accuracy >= baseline + 0.15
 
 
 def test_held_out_labels_and_layout_do_not_affect_predictions(spark, data):
@@ -94,7 +96,7 @@ def test_held_out_labels_and_layout_do_not_affect_predictions(spark, data):
         "object_type", F.expr("if(norad_cat_id % 5 = 0, 'stations', object_type)")
     )
     assert_same_rows(
-        *(classify_types(rows).select("norad_cat_id", "predicted_type") for rows in (elements, relabelled))
+        *(classify_types(rows).drop("split", "known_type") for rows in (elements, relabelled))
     )
 
 
@@ -110,7 +112,8 @@ def test_clusters_are_tight_and_repeatable(spark, data):
     points = np.array([row[1:4] for row in found])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     clusters, distances = (np.array([row[k] for row in found]) for k in (4, 5))
-    spread = sum(((points[clusters == c] - points[clusters == c].mean(axis=0)) ** 2).sum() for c in set(clusters))
+    members = (points[clusters == cluster] for cluster in set(clusters))
+    spread = sum(((group - group.mean(axis=0)) ** 2).sum() for group in members)
     assert set(clusters) <= set(range(8))
     assert spread - 1e-6 <= (distances**2).sum() <= 0.15 * (points**2).sum()
     assert_same_rows(learning.orbit_clusters(spark, data), found, 0)
@@ -149,7 +152,9 @@ def drifting_history(changes: dict) -> list[dict]:
 
 def test_forecast_never_sees_its_target(spark):
     forecasts = (
-        element_models.forecast_mean_motion(frame(spark, ELEMENT_ROW, drifting_history(c)), at(days=7))
+        element_models.forecast_mean_motion(
+            frame(spark, ELEMENT_ROW, drifting_history(c)), at(days=7)
+        )
         for c in ({}, {(number, 9, "mean_motion"): 0.01 for number in range(30)})
     )
     assert_same_rows(*(forecast.drop("actual_mean_motion") for forecast in forecasts), 0)

@@ -5,7 +5,6 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from nadirkit.functions import numbers, times
 from nadirkit.operators.messages import accepted, decode_messages, encode_messages
@@ -49,10 +48,11 @@ def test_iso_times_are_read_by_form_not_by_guess(spark):
 
 def test_means_round_as_exact_decimals_however_the_rows_are_split(spark):
     draw = random.Random(0)
-    groups = [[draw.randrange(-40, 40) / 20 + 400 * (k % 3 - 1) for _ in range(2)] for k in range(300)]
+    groups = [[draw.randrange(-40, 40) / 20 + base for _ in "ab"] for base in [-400, 0, 400] * 100]
     groups += [[0.15] * 1001, [-0.04], [0.1234567891, 0.2], [3e12, 1.0], [99999999.95]]
     rows = [(k, round(value, 10)) for k, group in enumerate(groups) for value in group]
-    values = frame(spark, {"k": "INT", "v": "DOUBLE"}, [*rows, (0, None), (-1, None)]).repartition(7)
+    rows += [(0, None), (-1, None)]
+    values = frame(spark, {"k": "INT", "v": "DOUBLE"}, rows).repartition(7)
     expected = {-1: None}
     for k, group in enumerate(groups):
         mean = sum(Decimal(str(round(value, 10))) for value in group) / len(group)
@@ -63,7 +63,8 @@ def test_means_round_as_exact_decimals_however_the_rows_are_split(spark):
 
 def test_means_survive_values_that_no_decimal_can_hold(spark):
     rows = list(enumerate([1e300, float("inf"), float("nan")]))
-    sums = frame(spark, {"k": "INT", "v": "DOUBLE"}, rows).groupBy("k").agg(*numbers.mean_parts("v"))
+    values = frame(spark, {"k": "INT", "v": "DOUBLE"}, rows)
+    sums = values.groupBy("k").agg(*numbers.mean_parts("v"))
     assert_same_rows(sums.select("k", numbers.rounded_mean("v")), rows)
 
 

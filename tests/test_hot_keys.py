@@ -12,7 +12,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from nadirkit.operators import conjunctions, spatial
+from nadirkit.operators.closest_approach import closest_approaches
 from nadirkit.operators.components import component_roots, nearness_roots
+from nadirkit.operators.encounters import close_approaches
 from nadirkit.operators.percentiles import exact_percentiles
 from nadirkit.operators.propagation import TimeGrid
 from nadirkit.operators.sequences import numbered, sort_evenly
@@ -39,9 +41,10 @@ def test_a_mass_of_equal_rows_is_sorted_into_even_partitions(spark):
 
 
 def test_numbering_across_partitions_equals_a_whole_key_window(spark):
-    rows = spark.range(5000).selectExpr("nullif(least(id % 9, 3), 0) AS key", "nullif(id % 4, 0) AS v")
+    rows = spark.range(5000).selectExpr("nullif(least(id % 9, 3), 0) key", "nullif(id % 4, 0) v")
     order = [F.desc_nulls_last("v")]
-    expected = rows.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy(*order)) - 1)
+    whole_key = Window.partitionBy("key").orderBy(*order)
+    expected = rows.withColumn("n", F.row_number().over(whole_key) - 1)
     assert_same_rows(numbered(rows, "key", order, "n"), expected)
 
 
@@ -74,14 +77,28 @@ def test_the_grid_finds_each_close_pair_once_with_or_without_tiles(spark, monkey
     monkeypatch.setattr(spatial, "TILE_ROWS", tile_rows)
     draw = random.Random(0)
     points = [(k, *(draw.gauss(0, 2 if k % 2 else 30) for _ in "xy")) for k in range(900)]
-    stored = materialize(frame(spark, {"id": "INT", "x": "DOUBLE", "y": "DOUBLE"}, points), "points")
+    fields = {"id": "INT", "x": "DOUBLE", "y": "DOUBLE"}
+    stored = materialize(frame(spark, fields, points), "points")
     close = F.expr("a.id < b.id AND hypot(a.x - b.x, a.y - b.y) < 1")
     found = spatial.nearby_pairs(stored, [spatial.Axis.within(c, 1) for c in "xy"], close)
     assert ("tile_row" in found.columns) == (tile_rows == 50)
-    expected = [(p[0], q[0]) for p, q in itertools.combinations(points, 2) if math.dist(p[1:], q[1:]) < 1]
+    pairs = itertools.combinations(points, 2)
+    expected = [(p[0], q[0]) for p, q in pairs if math.dist(p[1:], q[1:]) < 1]
     assert_same_rows(found.select("a.id", "b.id"), expected)
 
 
+def test_an_object_that_floods_one_spot_is_not_compared_with_itself(spark):
+    flood = spark.range(300_002).selectExpr(
+        "greatest(id, 299999) AS norad_id",
+        "10D AS latitude",
+        "20D AS longitude",
+        "400D AS altitude_km",
+        "timestamp_micros(id) AS timestamp",
+    )
+    expected = [(299_999, 300_000, 300_000), (299_999, 300_001, 300_000), (300_000, 300_001, 1)]
+    assert_same_rows(close_approaches(flood).select("id_a", "id_b", "n_encounters"), expected)
+
+
 def test_groups_in_dense_swarms_equal_those_from_all_pairs(spark):
     draw = np.random.default_rng(0)
     centres = np.repeat(draw.uniform(-3, 3, (120, 4)), draw.integers(1, 9, 120), axis=0)
@@ -91,7 +108,7 @@ def test_groups_in_dense_swarms_equal_those_from_all_pairs(spark):
     linked = (abs(apart[..., 0]) < 1) & (np.linalg.norm(apart[..., 1:], axis=2) < 1)
     fields = {"id": "BIGINT"} | dict.fromkeys("wxyz", "DOUBLE")
     rows = [(k, *point) for k, point in zip(ids, points.tolist())]
-    rows += [(-1, 0.0, math.nan, 0.0, 0.0), (-2, 0.0, math.nan, 0.0, 0.0), (-3, 1e300, 0.0, 0.0, 0.0)]
+    rows += [(k, 0.0, math.nan, 0.0, 0.0) for k in (-1, -2)] + [(-3, 1e300, 0.0, 0.0, 0.0)]
     expected = brute_force.roots((ids[a], ids[b]) for a, b in np.argwhere(linked))
     assert 5 < len(set(expected.values())) < 100
     assert_same_rows(nearness_roots(frame(spark, fields, rows), 1.0, 1.0), expected.items())
@@ -99,7 +116,7 @@ def test_groups_in_dense_swarms_equal_those_from_all_pairs(spark):
 
 @pytest.fixture(scope="module")
 def swarm() -> list[dict]:
-    """Orbits that cross near one point at all angles, a docked fleet, and a pair that comes down."""
+    """Orbits that cross near one point at all angles, a docked fleet, and three that come down."""
     draw = random.Random(0)
     crossing = [
         {
@@ -113,7 +130,8 @@ def swarm() -> list[dict]:
         for _ in range(25)
     ]
     docked = [crossing[0]] * 12 + [crossing[1]] * 3
-    falling = [{"mean_motion": 16.3, "eccentricity": 0.04, "mean_anomaly": 200 + k / 20} for k in (0, 1, 1)]
+    doomed = {"mean_motion": 16.3, "eccentricity": 0.04}
+    falling = [doomed | {"mean_anomaly": anomaly} for anomaly in (200.0, 200.05, 200.05)]
     return [element_row(100 - k, **row) for k, row in enumerate(crossing + docked + falling)]
 
 
@@ -125,6 +143,6 @@ def test_screening_at_instants_with_a_striped_fleet(spark, monkeypatch, swarm):
 
 
 def test_fast_crossings_between_ticks_are_found(spark, swarm):
-    found = tuples(conjunctions.closest_approaches(frame(spark, ELEMENT_ROW, swarm), T0, at(3600)))
+    found = tuples(closest_approaches(frame(spark, ELEMENT_ROW, swarm), T0, at(3600)))
     assert len(found) > 100 + len(brute_force.conjunctions(swarm, T0, 10, 360))
     brute_force.check_closest_approaches(found, swarm, T0, 3600)

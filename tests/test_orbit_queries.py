@@ -4,6 +4,7 @@ import json
 from collections import defaultdict
 from datetime import timedelta
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -18,7 +19,8 @@ from tests.support.compare import assert_same_rows, dicts, run_sql, tuples
 # Half of the last published digit, and a little for the noise between two implementations.
 POSITION_TOLERANCE = (0, 0, 5.1e-5, 5.1e-5, 5.1e-3, 0)
 
-WITH_EPOCH = f"SELECT * REPLACE ({common_sql.instant('epoch')} AS epoch), {common_sql.SOUND} AS sound"
+WITH_EPOCH = f"""
+    SELECT * REPLACE ({common_sql.instant("epoch")} AS epoch), {common_sql.SOUND} AS sound"""
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +92,8 @@ def test_whole_chain(spark, data, ticks):
     for key, track in places.items():
         if heights := [place[2] for place in track]:
             last_seen = max(place[3] for place in track)
-            expected.append((*key, np.mean(heights), min(heights), max(heights), len(track), last_seen))
+            figures = (np.mean(heights), min(heights), max(heights), len(track), last_seen)
+            expected.append((*key, *figures))
     assert_same_rows(messages.tracking_end_to_end(spark, data), expected, 5.1e-3)
 
 
@@ -124,7 +127,8 @@ def test_propagation_rejects(spark, data, newest, ticks):
         else:
             statuses = plain_orbits.inertial_at(row, ticks)[1].tolist()
         expected += [
-            (row["norad_cat_id"], s, statuses.count(s), ticks[statuses.index(s)]) for s in set(statuses)
+            (row["norad_cat_id"], status, statuses.count(status), ticks[statuses.index(status)])
+            for status in set(statuses)
         ]
     assert_same_rows(orbits.propagation_rejects(spark, data), expected)
 
@@ -166,7 +170,7 @@ def test_prediction_residuals(spark, data):
             ON norad_id = norad_cat_id AND timestamp >= fetched_at
         ORDER BY norad_id, fetched_at"""
     residuals = defaultdict(list)
-    by_version = groupby(run_sql(data, pairs).to_pylist(), lambda r: (r["norad_id"], r["fetched_at"]))
+    by_version = groupby(run_sql(data, pairs).to_pylist(), itemgetter("norad_id", "fetched_at"))
     for (norad_id, _), group in by_version:
         rows = list(group)
         times = [row["timestamp"] for row in rows]
@@ -212,7 +216,8 @@ def test_fitted_orbits_reproduce_the_positions(spark, data):
     fits = dicts(orbits.orbit_fit_from_positions(spark, data))
     near = [fit for fit in fits if fit["status"] != "deep_space"]
     fitted = {fit["norad_id"]: fit for fit in near if fit["status"] == "fitted"}
-    reports = run_sql(data, f"FROM satellite_positions WHERE {common_sql.LOCATED} ORDER BY norad_id")
+    reports = run_sql(data, f"FROM satellite_positions WHERE {common_sql.LOCATED}")
+    reports = reports.sort_by("norad_id")
     assert len(fits) > 0.95 * len(set(reports["norad_id"].to_pylist()))
     assert len(fitted) > 0.9 * len(near)
     assert "uncatalogued" in {fit["catalog_state"] for fit in fitted.values()}
@@ -221,7 +226,8 @@ def test_fitted_orbits_reproduce_the_positions(spark, data):
     for norad_id, group in groupby(reports.to_pylist(), lambda row: row["norad_id"]):
         if norad_id in fitted:
             _, _, *place, times = zip(*(row.values() for row in group))
-            points = plain_orbits.earth_fixed(plain_orbits.inertial_at(fitted[norad_id], times)[0], times)
+            inertial, _ = plain_orbits.inertial_at(fitted[norad_id], times)
+            points = plain_orbits.earth_fixed(inertial, times)
             apart = points - plain_orbits.from_geodetic(*np.array(place)).T
             medians.append(np.median(np.linalg.norm(apart, axis=1)))
     assert np.median(medians) < 3 and np.quantile(medians, 0.95) < 50
@@ -229,7 +235,8 @@ def test_fitted_orbits_reproduce_the_positions(spark, data):
 
 def test_replayed_messages_hold_the_stored_positions(spark, data):
     replayed = tuples(messages.message_encode(spark, data))
-    stored = f"SELECT * REPLACE ({common_sql.iso_text('timestamp')} AS timestamp) FROM satellite_positions"
+    text = common_sql.iso_text("timestamp")
+    stored = f"SELECT * REPLACE ({text} AS timestamp) FROM satellite_positions"
     assert_same_rows([row[1:] for row in replayed], run_sql(data, stored), 0)
     for message, *fields in replayed:
         assert list(json.loads(message).items()) == list(zip(POSITION, fields))

@@ -6,6 +6,7 @@ import pytest
 
 from nadirkit.schemas import POSITION
 from nadirkit.session import materialize, scratch_folder, side_by_side
+from nadirkit.sources import tables
 from nadirkit.sources.inputs import read_documents
 from nadirkit.sources.tables import Batch, ConcurrentChangeError
 from nadirkit.sources.topics import FolderTopic, KafkaTopic, kafka_messages, open_topic
@@ -42,7 +43,28 @@ def test_a_day_is_read_and_replaced_without_touching_the_others(spark, warehouse
     table.replace(positions(spark, [position(5)]), today)
     assert_same_rows(table.read(), [position(-1), position(5), position(None)])
     assert_same_rows(before, ROWS)
-    assert table.unused_folders() == [f"{table.path}/{old_folder}"]
+    first_version = f"{table.path}/versions/0000000001.json"
+    assert table.unused_paths() == [*table.paths([old_folder]), first_version]
+
+
+def test_a_table_works_on_after_its_old_version_files_are_cleared(spark, warehouse):
+    rows, other = positions(spark, [position()]), reopened(warehouse).positions
+    warehouse.positions.append(rows)
+    other.append(rows)
+    other.append(rows)
+    for path in other.unused_paths():
+        Path(path).unlink()
+    warehouse.positions.append(rows)
+    assert reopened(warehouse).positions.read().count() == 4
+
+
+def test_a_job_clears_away_only_what_it_wrote_and_replaced_itself(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "READER_GRACE_SECONDS", -1)
+    written = []
+    for table in (reopened(warehouse).positions, warehouse.positions, warehouse.positions):
+        table.replace(positions(spark, [position()]))
+        written += table.paths(table.folders())
+    assert [Path(path).exists() for path in written] == [True, False, True]
 
 
 def test_a_replayed_batch_is_ignored_but_another_writers_is_not(spark, warehouse):
@@ -85,7 +107,8 @@ def test_views_follow_their_own_table_only(spark, warehouse, tmp_path):
 
 
 def test_a_folder_topic_publishes_a_batch_once_and_hides_drafts(spark, tmp_path):
-    topic, messages = FolderTopic(str(tmp_path)), frame(spark, {"value": "BINARY"}, [("é".encode(),)])
+    topic = FolderTopic(str(tmp_path))
+    messages = frame(spark, {"value": "BINARY"}, [("é".encode(),)])
     messages.selectExpr("string(value)").write.text(str(tmp_path / "_draft-of-a-failed-run"))
     for number in (0, 0, 1):
         topic.publish(messages, Batch("feed", number))

@@ -4,6 +4,7 @@ import json
 import random
 import time
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -31,6 +32,10 @@ def forget_last_commit(warehouse: Warehouse) -> None:
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+def deliver(folder: Path, source: str, number: int, rows) -> None:
+    write_parquet(folder / f"{source}.parquet" / f"{number}.parquet", INPUTS[source], rows)
+
+
 def message(row: tuple) -> bytes:
     return json.dumps(dict(zip(POSITION, row)), default=str).encode()
 
@@ -47,11 +52,15 @@ def of_messages(job, *tables: str):
 
 
 def consumer(job):
-    return "position_messages", lambda w, stream, table: LiveResult(job(w, stream), w.positions.read)
+    def start(warehouse, stream, table):
+        return LiveResult(job(warehouse, stream), warehouse.positions.read)
+
+    return "position_messages", start
 
 
 def upsert(warehouse, stream, table):
-    return ingest.start_catalog_upsert(warehouse, stream, table("catalog_loads"), table("raw_satellites"))
+    loads, snapshots = table("catalog_loads"), table("raw_satellites")
+    return ingest.start_catalog_upsert(warehouse, stream, loads, snapshots)
 
 
 STREAMS = {
@@ -64,7 +73,10 @@ STREAMS = {
     "headline": (*of_messages(live.live_headline), live_sql.MESSAGE_HEADLINE),
     "sliding": (*of_messages(activity.live_sliding_activity), live_sql.SLIDING_ACTIVITY),
     "types": (*of_messages(activity.live_type_activity, "raw_satellites"), live_sql.TYPE_ACTIVITY),
-    "stations": (*of_messages(alerts.live_station_proximity, "raw_satellites"), live_sql.STATION_WARNINGS),
+    "stations": (
+        *of_messages(alerts.live_station_proximity, "raw_satellites"),
+        live_sql.STATION_WARNINGS,
+    ),
     "ingest": (*consumer(ingest.start_ingest), messages_sql.INGESTED_POSITIONS),
     "dedup": (*consumer(ingest.start_dedup_ingest), messages_sql.DISTINCT_TIMELY_POSITIONS),
     "upsert": ("element_records", upsert, catalog_sql.CURRENT_CATALOG),
@@ -77,7 +89,9 @@ def awkward(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_deliveries_with_restarts_and_a_replay(request, run_ahead, tmp_path_factory, awkward, name):
+def test_shuffled_deliveries_with_restarts_and_a_replay(
+    request, run_ahead, tmp_path_factory, awkward, name
+):
     def work(spark, name):
         source, start, _ = STREAMS[name]
         folder = tmp_path_factory.mktemp(name)
@@ -87,10 +101,10 @@ def test_shuffled_deliveries_with_restarts_and_a_replay(request, run_ahead, tmp_
         def restart():
             warehouse = Warehouse(spark, str(folder / "warehouse"))
             stream = stream_input(spark, str(folder), source)
-            return warehouse, start(warehouse, stream, lambda t: read_input(spark, awkward, t)).final()
+            return warehouse, start(warehouse, stream, partial(read_input, spark, awkward)).final()
 
         for part in range(3):
-            write_parquet(folder / f"{source}.parquet" / f"{part}.parquet", INPUTS[source], rows[part::3])
+            deliver(folder, source, part, rows[part::3])
             warehouse, result = restart()
             if part == 1:
                 forget_last_commit(warehouse)
@@ -104,6 +118,7 @@ def test_shuffled_deliveries_with_restarts_and_a_replay(request, run_ahead, tmp_
 def test_late_readings_split_reopen_and_advance_alerts(spark, warehouse, tmp_path):
     deliveries = [
         ({10: 190.0, 20: 210.0, 90_000: 150.0}, [(10, None, 150.0)]),
+        ({90_005: 210.0}, [(10, None, 150.0)]),
         ({50: 220.0}, [(10, 50, 190.0), (90_000, None, 150.0)]),
         ({50: 205.0, 90_010: 300.0}, [(10, 90_010, 150.0)]),
         ({-100_000: 199.0}, [(-100_000, 90_010, 150.0)]),
@@ -111,7 +126,7 @@ def test_late_readings_split_reopen_and_advance_alerts(spark, warehouse, tmp_pat
     ]
     for number, (readings, expected) in enumerate(deliveries):
         rows = [position(time, altitude=km) for time, km in readings.items()]
-        write_parquet(tmp_path / "satellite_positions.parquet" / f"{number}.parquet", POSITION, rows)
+        deliver(tmp_path, "satellite_positions", number, rows)
         stream = stream_input(spark, str(tmp_path), "satellite_positions")
         found = alerts.live_low_altitude_alerts(warehouse, stream).final()
         assert_same_rows(found, [(1, at(a), b and at(b), km) for a, b, km in expected])
@@ -119,7 +134,8 @@ def test_late_readings_split_reopen_and_advance_alerts(spark, warehouse, tmp_pat
 
 def test_late_and_malformed_messages_are_kept_apart_once(spark, warehouse, tmp_path):
     # The last message is made up to be unreadable.
-    arrivals = [(1, at(3600), message(position())), (2, at(3601), message(position())), (3, T0, b"\xff")]
+    same = message(position())
+    arrivals = [(1, at(3600), same), (2, at(3601), same), (3, T0, b"\xff")]
     write_parquet(tmp_path / "position_messages.parquet", MESSAGE, arrivals)
     for _ in range(2):
         messages = stream_input(spark, str(tmp_path), "position_messages")
@@ -143,9 +159,10 @@ def test_a_new_consumer_skips_only_the_backlog(spark, warehouse, tmp_path, backl
 
 def test_a_replayed_tick_is_published_and_reported_once(spark, warehouse, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
-    objects = feed.objects_of_catalog(frame(spark, CATALOG, [catalog_row(1), catalog_row(2, bstar=None)]))
+    catalog = frame(spark, CATALOG, [catalog_row(1), catalog_row(2, bstar=None)])
+    objects = feed.objects_of_catalog(catalog)
     for tick in range(2):
-        write_parquet(tmp_path / "feed_ticks.parquet" / f"{tick}.parquet", INPUTS["feed_ticks"], [(tick, at(tick))])
+        deliver(tmp_path, "feed_ticks", tick, [(tick, at(tick))])
         ticks = stream_input(spark, str(tmp_path), "feed_ticks")
         feed.start_feed(warehouse, objects, ticks, topic).awaitTermination()
         forget_last_commit(warehouse)
