@@ -6,47 +6,55 @@ from nadirkit.functions import strict_json
 from nadirkit.operators.formulas import derive
 from nadirkit.schemas import Fields
 
-INTEGER = r"-?(?:0|[1-9]\d*+)"
-
-# JSON's grammar for each type of value. A string is without escapes and keeps its opening quote.
+# JSON's grammar for the values that need no further check: strings without escapes, and integers
+# too short to overflow. A string keeps its opening quote, which tells an empty one from null.
 PLAIN_VALUE = {
     "STRING": r'("[^"\\\x00-\x1f]*+)"',
-    "INT": rf"({INTEGER})",
-    "BIGINT": rf"({INTEGER})",
-    "DOUBLE": rf"({INTEGER}(?:\.\d++)?(?:[eE][+-]?\d++)?)",
+    "INT": r"(-?(?:0|[1-9]\d{0,8}+))",
+    "BIGINT": r"(-?(?:0|[1-9]\d{0,17}+))",
+    "DOUBLE": r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)",
 }
 
 
-def _plain_values(text: str, fields: Fields) -> str:
+def _matched(text: str, fields: Fields) -> str:
     """An array of ``{`` and each value's text if the object is plain, or else of empty texts."""
     members = ", ?".join(f'"{key}": ?(?:{PLAIN_VALUE[kind]}|null)' for key, kind in fields.items())
     groups = r"\t".join(f"${k + 1}" for k in range(len(fields) + 1))
     return rf"split(regexp_replace({text}, r'^(?:(\{{){members}\}}\z|(?s:.*))', '{groups}'), '\t')"
 
 
+def _parsed(text: str, fields: Fields) -> str:
+    """A struct of the typed fields and the ``fault`` of any text."""
+    values = strict_json.typed_fields("found", fields)
+    lacking = " OR ".join(f"found.{key} IS NULL" for key in fields)
+    mistyped = " OR ".join(
+        f"{value} IS NULL AND NOT is_variant_null(found.{key})" for key, value in values.items()
+    )
+    result = f"""struct({", ".join(f"{value} AS {key}" for key, value in values.items())},
+                        CASE WHEN found IS NULL THEN 'malformed' WHEN {lacking} THEN 'missing_key'
+                             WHEN {mistyped} THEN 'bad_value' END AS fault)"""
+    found = strict_json.parse_object(text, strict_json.untyped(fields))
+    return f"transform(array({found}), found -> {result})[0]"
+
+
 def with_json_fields(rows: DataFrame, text: str, fields: Fields) -> DataFrame:
     """Add the ``fields`` of the JSON object in the column ``text``, and its first ``fault``.
 
     The faults are ``malformed``, ``missing_key`` and ``bad_value``. A null is a value like any
-    other, and extra keys are ignored. Some working columns are added too.
+    other, and extra keys are ignored.
 
     Nearly every object is plain: just the declared keys, in order, on one line. One match of the
     JSON grammar takes those apart several times faster than the parser, which reads all others.
     """
-    values, lost = {}, []
-    for k, (name, kind) in enumerate(fields.items(), start=1):
+    values = {}
+    for k, (key, kind) in enumerate(fields.items(), start=1):
         plain = strict_json.convert(f"substr(plain[{k}], {2 if kind == 'STRING' else 1})", kind)
-        values[name] = f"if(plain[{k}] <> '', {plain}, {strict_json.typed(f'parsed.{name}', kind)})"
-        given = f"plain[{k}] <> '' OR parsed IS NOT NULL AND NOT is_variant_null(parsed.{name})"
-        lost.append(f"{name} IS NULL AND ({given})")
-    parsed = strict_json.parse_object(text, strict_json.untyped(fields))
-    lacking = " OR ".join(f"parsed.{name} IS NULL" for name in fields)
-    return derive(
+        values[key] = f"if(plain[{k}] <> '', {plain}, parsed.{key})"
+    decoded = derive(
         rows,
-        plain=_plain_values(text, fields),
-        parsed=f"if(plain[0] = '', {parsed}, NULL)",
+        plain=_matched(text, fields),
+        parsed=f"if(plain[0] <> '', NULL, {_parsed(text, fields)})",
         **values,
-        fault=f"""CASE WHEN parsed IS NULL AND NOT plain[0] <=> '{{' THEN 'malformed'
-                       WHEN parsed IS NOT NULL AND ({lacking}) THEN 'missing_key'
-                       WHEN {" OR ".join(lost)} THEN 'bad_value' END""",
+        fault="parsed.fault",
     )
+    return decoded.drop("plain", "parsed")

@@ -5,6 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nadirkit.session import materialize, task_count
+
+# At most this many keys are salted. Any other then holds under a hundredth of the rows, and is
+# left to Spark's own splitting of skewed partitions.
+MAX_HOT_KEYS = 100
+
+# Share of the rows that is looked at to find them. It affects balance, never results.
+CENSUS_SHARE = 0.01
+
+# Salted pieces are smaller than a task, so that two of them landing in one does little harm.
+SALTS_PER_TASK = 4
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the other columns of ``table``, which has one row per ``keys``. Null matches null.
@@ -18,6 +30,33 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(keyed, F.struct(*keys) == F.col("lookup_key"), how).drop("lookup_key")
 
 
+class Salt:
+    """Spreads the commonest values of one key over the tasks of a join that includes ``salt``.
+
+    A value gets salts in proportion to its share of the rows, so the other side grows by a few
+    copies per task at most. Making one reads the key column of ``rows``, so pass stored rows.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        hashes = rows.select(F.xxhash64(key).alias("hash")).sample(CENSUS_SHARE, seed=0)
+        commonest = hashes.rollup("hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
+        counts = dict(commonest.collect())
+        rows_per_salt = max(1, counts.pop(None, 0) / (SALTS_PER_TASK * task_count(rows)))
+        self._salts = {value: int(count / rows_per_salt) for value, count in counts.items()}
+
+    def _salts_of(self, key: str) -> str:
+        hot = ", ".join(f"{value}L, {salts}" for value, salts in self._salts.items() if salts > 1)
+        return f"coalesce(map({hot})[xxhash64({key})], 1)" if hot else "1"
+
+    def spread(self, rows: DataFrame, key: str) -> DataFrame:
+        """For the large side: a hot key's rows are salted by their partition, even exact copies."""
+        return rows.selectExpr("*", f"spark_partition_id() % {self._salts_of(key)} AS salt")
+
+    def repeat(self, table: DataFrame, key: str) -> DataFrame:
+        """For the other side: a hot key's rows are repeated with each of its salts."""
+        return table.selectExpr("*", f"explode(sequence(0, {self._salts_of(key)} - 1)) AS salt")
+
+
 def as_of_catalog(positions: DataFrame, versions: DataFrame, how: str = "left") -> DataFrame:
     """Add to each position its object's newest version fetched at or before its ``timestamp``.
 
@@ -25,17 +64,22 @@ def as_of_catalog(positions: DataFrame, versions: DataFrame, how: str = "left")
     is in force, so a position meets only that day's versions, however long the history is. The
     positions are neither sorted by time nor grouped by object.
     """
+    salt = Salt(positions, "norad_id")
+    versions = materialize(versions, "catalog-versions")
     last_load = versions.agg(F.max(F.to_date("fetched_at"))).scalar()
     by_load = Window.partitionBy("norad_cat_id").orderBy("fetched_at")
     in_force = (
         versions.withColumn("replaced_at", F.lead("fetched_at").over(by_load))
         .withColumn("last_day", F.coalesce(F.to_date("replaced_at"), last_load))
         .withColumn("day_in_force", F.expr("explode(sequence(date(fetched_at), last_day))"))
+        .transform(salt.repeat, "norad_cat_id")
+        .withColumnRenamed("salt", "version_salt")
     )
     dated = positions.withColumn("position_day", F.least(F.to_date("timestamp"), last_load))
     applies = F.expr(
-        """norad_id = norad_cat_id AND position_day = day_in_force
+        """norad_id = norad_cat_id AND position_day = day_in_force AND salt = version_salt
            AND fetched_at <= timestamp AND (replaced_at IS NULL OR timestamp < replaced_at)"""
     )
     added = [name for name in versions.columns if name != "norad_cat_id"]
-    return dated.join(in_force, applies, how).select(*positions.columns, *added)
+    joined = salt.spread(dated, "norad_id").join(in_force, applies, how)
+    return joined.select(*positions.columns, *added)

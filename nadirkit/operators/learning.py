@@ -81,8 +81,9 @@ def cluster_orbits(elements: DataFrame, k: int = 8, starts: int = 3, seed: int =
         return objects.selectExpr("*", "0 AS cluster", "0D AS distance")
     points = objects.withColumn("point", F.array(*scores))
     training = _in_fixed_order(points).select(array_to_vector("point").alias("features"))
+    learners = (KMeans(k=k, maxIter=50, seed=seed + start) for start in range(starts))
     with cached(training):
-        fits = (partial(KMeans(k=k, seed=seed + n, tol=1e-2).fit, training) for n in range(starts))
+        fits = (partial(learner.fit, training) for learner in learners)
         models = side_by_side(objects.sparkSession, *fits)
     best = min(models, key=lambda model: _steady(model.summary.trainingCost))
     centres = sorted([_steady(x) for x in centre] for centre in best.clusterCenters())

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nadirkit.operators.joins import lookup
+from nadirkit.operators.joins import Salt, lookup
 from nadirkit.session import materialize
 
 
@@ -37,8 +37,10 @@ def exact_percentiles(
         f" least(greatest({value}, ends[{2 * k}]), ends[{2 * k + 1}]) AS level)"
         for k, p in enumerate(percents)
     )
+    salt = Salt(rows, key)
+    values = salt.spread(rows.where(F.isnotnull(value)), key)
     levels = (
-        lookup(rows.where(F.isnotnull(value)), groups.select(key, "ends"), [key])
+        lookup(values, salt.repeat(groups.select(key, "ends"), key), [key, "salt"])
         .selectExpr(key, f"inline(array({clamped}))")
         .groupBy(key, "percent", "level")
         .count()

@@ -15,9 +15,11 @@ from nadirkit.operators import conjunctions, spatial
 from nadirkit.operators.closest_approach import closest_approaches
 from nadirkit.operators.components import component_roots, nearness_roots
 from nadirkit.operators.encounters import close_approaches
+from nadirkit.operators.joins import as_of_catalog
 from nadirkit.operators.percentiles import exact_percentiles
 from nadirkit.operators.propagation import TimeGrid
 from nadirkit.operators.sequences import numbered, sort_evenly
+from nadirkit.plans.dashboard import latitude_series
 from nadirkit.session import configure, materialize
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, tuples
@@ -48,6 +50,22 @@ def test_numbering_across_partitions_equals_a_whole_key_window(spark):
     assert_same_rows(numbered(rows, "key", order, "n"), expected)
 
 
+def test_the_latitude_series_arrives_in_time_order(spark, data):
+    times = [row[-1] for row in tuples(latitude_series(spark, data))]
+    dated = sorted(time for time in times if time)
+    assert times == dated + [None] * (len(times) - len(dated))
+
+
+def test_the_catalog_join_spreads_copies_and_null_ids_over_all_tasks(spark):
+    ids = "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id + 1 END AS norad_id"
+    reports = spark.range(0, 24_000, 1, 8).select(F.expr(ids), F.lit(at(5)).alias("timestamp"))
+    fields = {"norad_cat_id": "BIGINT", "fetched_at": "TIMESTAMP"}
+    versions = frame(spark, fields, [(1, at(days=-400)), (1, at(6)), (2, at(5))])
+    found = tuples(as_of_catalog(reports, versions).select("fetched_at", F.spark_partition_id()))
+    assert Counter(row[0] for row in found) == {at(days=-400): 8000, at(5): 1, None: 15_999}
+    assert max(Counter(row[1] for row in found).values()) < 8000
+
+
 @pytest.mark.parametrize("accuracy", [20, 10_000])
 def test_percentiles_are_exact_however_coarse_the_sketch(spark, accuracy):
     draw = random.Random(0)
