@@ -83,7 +83,8 @@ def _feed(warehouse: Warehouse, args: argparse.Namespace) -> None:
         ticks = inputs.stream_input(spark, args.ticks, "feed_ticks")
     else:
         ticks = inputs.clock_ticks(spark, args.every or FEED_INTERVAL)
-    feed.start_feed(warehouse, objects, ticks, args.topic, args.every).awaitTermination()
+    query = feed.start_feed(warehouse, objects, ticks, args.topic, args.every, args.deep_space)
+    query.awaitTermination()
 
 
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -204,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("feed", _feed, stream)
     option("--sets", help="two-line sets as Parquet or JSON lines; default: the newest snapshot")
     option("--ticks", help="folder that holds feed_ticks.parquet; default: the wall clock")
+    option("--deep-space", action="store_true", help="include periods of 225 minutes or more")
     option = command("ingest", _ingest, stream)
     option("--from-earliest", action="store_true", help="on the first start, read the backlog too")
     option("--dedup", action="store_true", help="store repeats once and set late messages aside")

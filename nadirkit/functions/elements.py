@@ -22,6 +22,11 @@ def is_near_earth() -> Column:
     return F.col("mean_motion") > DEEP_SPACE_MEAN_MOTION
 
 
+def is_deep_space() -> Column:
+    """Whether the elements are sound and their period is 225 minutes or more. Never null."""
+    return is_sound() & ~is_near_earth()
+
+
 def semi_major_km() -> Column:
     """The semi-major axis by Kepler's third law."""
     rate = "mean_motion * 2 * pi() / 86400"

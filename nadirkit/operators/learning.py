@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nadirkit.operators.formulas import derive
 from nadirkit.schemas import OBJECT_TYPES
-from nadirkit.session import cached, materialize, side_by_side, task_count
+from nadirkit.session import cached, materialize, side_by_side
 
 # The other three elements only say where in its orbit an object happens to be.
 TYPE_FEATURES = ("mean_motion", "eccentricity", "inclination", "bstar")
@@ -19,10 +19,17 @@ ORBIT_FEATURES = ("mean_motion", "eccentricity", "inclination")
 # Every fifth catalog number is held out of training, to measure accuracy.
 HOLD_OUT_EVERY = 5
 
+MIN_TRAINING_TASKS = 8
+ROWS_PER_TRAINING_TASK = 200_000
 
-def _in_fixed_order(rows: DataFrame) -> DataFrame:
-    """MLlib draws random numbers by partition and row, so a seed alone does not repeat a fit."""
-    return rows.repartition(task_count(rows), "norad_cat_id").sortWithinPartitions("norad_cat_id")
+
+def _in_fixed_order(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Lay rows out by their content alone, whatever the cluster.
+
+    MLlib draws random numbers by partition and row, so a seed by itself does not repeat a fit.
+    """
+    partitions = max(MIN_TRAINING_TASKS, n_rows // ROWS_PER_TRAINING_TASK)
+    return rows.repartition(partitions, "norad_cat_id").sortWithinPartitions("norad_cat_id")
 
 
 def classify_types(elements: DataFrame, seed: int = 0) -> DataFrame:
@@ -41,12 +48,13 @@ def classify_types(elements: DataFrame, seed: int = 0) -> DataFrame:
     columns = ("norad_cat_id", "split", "known_type")
     objects = materialize(objects.select(*columns, *TYPE_FEATURES), "objects")
     objects = objects.withColumn("features", array_to_vector(F.array(*TYPE_FEATURES)))
-    training = _in_fixed_order(objects.where("split = 'train'")).selectExpr(
+    labelled = objects.where("split = 'train'")
+    if not (n_labelled := labelled.count()):
+        return objects.selectExpr(*columns, "'active' AS predicted_type")
+    training = _in_fixed_order(labelled, n_labelled).selectExpr(
         "features", f"double(array_position({types}, known_type) - 1) AS label"
     )
     with cached(training):
-        if training.isEmpty():
-            return objects.selectExpr(*columns, "'active' AS predicted_type")
         learner = RandomForestClassifier(numTrees=20, maxDepth=7, maxBins=64, seed=seed)
         forest = learner.fit(training)
     predicted = forest.transform(objects)
@@ -80,7 +88,8 @@ def cluster_orbits(elements: DataFrame, k: int = 8, starts: int = 3, seed: int =
     if not scores:
         return objects.selectExpr("*", "0 AS cluster", "0D AS distance")
     points = objects.withColumn("point", F.array(*scores))
-    training = _in_fixed_order(points).select(array_to_vector("point").alias("features"))
+    ordered = _in_fixed_order(points, objects.count())
+    training = ordered.select(array_to_vector("point").alias("features"))
     learners = (KMeans(k=k, maxIter=50, seed=seed + start) for start in range(starts))
     with cached(training):
         fits = (partial(learner.fit, training) for learner in learners)

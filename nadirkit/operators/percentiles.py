@@ -23,18 +23,20 @@ def exact_percentiles(
     ``above_p50`` the least with more than 50%; their mean is the usual median.
 
     A first pass sketches each group, which brackets the answer between two values a few
-    ``1 / accuracy`` of the rows apart. A second pass moves all other values onto the brackets and
-    counts equal values before the shuffle, so only that sliver is ever sorted.
+    ``1 / accuracy`` of the rows apart. A second pass merely counts the values on either side,
+    before the shuffle, so only the sliver in between is ever sorted.
     """
     rows = materialize(rows, "values")
-    margin = 3 / accuracy
+    margin = 5 / accuracy
     ends = [min(1.0, max(0.0, p / 100 + side)) for p in percents for side in (-margin, margin)]
     sketch = F.percentile_approx(value, ends, accuracy).alias("ends")
     groups = materialize(rows.groupBy(key).agg(sketch, *aggregates), "brackets")
 
     clamped = ", ".join(
-        f"struct({p} AS percent,"
-        f" least(greatest({value}, ends[{2 * k}]), ends[{2 * k + 1}]) AS level)"
+        f"""struct({p} AS percent,
+                   CASE WHEN {value} < ends[{2 * k}] THEN double('-inf')
+                        WHEN {value} > ends[{2 * k + 1}] THEN double('inf')
+                        ELSE {value} END AS level)"""
         for k, p in enumerate(percents)
     )
     salt = Salt(rows, key)

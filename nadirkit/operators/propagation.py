@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nadirkit.functions.elements import is_near_earth, is_sound
+from nadirkit.functions.elements import is_deep_space
 from nadirkit.functions.times import micros
 from nadirkit.operators import deep_space, sgp4
 from nadirkit.schemas import ELEMENTS
@@ -93,7 +93,7 @@ def states_at_ticks(elements: DataFrame, ticks: DataFrame) -> DataFrame:
 
 def deep_space_states_at_ticks(elements: DataFrame, ticks: DataFrame) -> DataFrame:
     """As ``states_at_ticks``, for just the sound sets that it marks ``deep_space``."""
-    far = elements.where(is_sound() & ~is_near_earth()).repartition(task_count(elements))
+    far = elements.where(is_deep_space()).repartition(task_count(elements))
     terms = deep_space.with_orbit_terms(far, ticks.agg(F.min("tick_at")).scalar())
     return deep_space.propagate(at_ticks(terms, ticks))
 

@@ -52,7 +52,7 @@ def catalog_load_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def catalog_current_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each object's newest row, after the element records have streamed into a keyed table."""
-    records = stream_input(spark, sf_dir, "element_records")
+    records = stream_input(spark, sf_dir, "element_records", spread=True)
     loads = read_input(spark, sf_dir, "catalog_loads")
     upsert = start_catalog_upsert(new_warehouse(spark), records, loads, catalog(spark, sf_dir))
     return upsert.final()

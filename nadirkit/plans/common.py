@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from nadirkit.session import scratch_folder
-from nadirkit.sources.inputs import read_input
+from nadirkit.sources.inputs import read_input, stream_input
 from nadirkit.warehouse import Warehouse
 
 # The time of the scheduled run, from which retention counts back.
@@ -25,6 +25,11 @@ def catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_input(spark, sf_dir, "raw_satellites")
 
 
+def message_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The input messages as a stream."""
+    return stream_input(spark, sf_dir, "position_messages", spread=True)
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))

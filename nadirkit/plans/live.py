@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nadirkit.operators.messages import accepted, decode_messages
-from nadirkit.plans.common import catalog, new_warehouse
+from nadirkit.plans.common import catalog, message_stream, new_warehouse
 from nadirkit.sources.inputs import stream_input
 from nadirkit.streaming import activity, alerts, live
 
@@ -13,7 +13,7 @@ def _stored(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _received(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return accepted(decode_messages(stream_input(spark, sf_dir, "position_messages")))
+    return accepted(decode_messages(message_stream(spark, sf_dir)))
 
 
 def live_dashboard_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from nadirkit.functions.times import format_iso
 from nadirkit.operators import quality
 from nadirkit.operators.messages import accepted, decode_messages, encode_messages, rejected
-from nadirkit.plans.common import START, catalog, new_warehouse, positions, warehouse_of_positions
+from nadirkit.plans.common import (
+    START,
+    catalog,
+    message_stream,
+    new_warehouse,
+    positions,
+    warehouse_of_positions,
+)
 from nadirkit.schemas import LOG_ENTRY_JSON, ddl
 from nadirkit.session import scratch_folder
 from nadirkit.sources.inputs import read_input, stream_input
@@ -87,7 +94,7 @@ def position_feed_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
 def position_stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The position table that a consumer builds from the stream of messages."""
     warehouse = new_warehouse(spark)
-    start_ingest(warehouse, stream_input(spark, sf_dir, "position_messages")).awaitTermination()
+    start_ingest(warehouse, message_stream(spark, sf_dir)).awaitTermination()
     return warehouse.positions.read()
 
 
@@ -120,8 +127,7 @@ def ingest_from_latest_offset(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_dedup_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table of a consumer that stores redelivered positions once and sets late ones aside."""
     warehouse = new_warehouse(spark)
-    messages = stream_input(spark, sf_dir, "position_messages")
-    start_dedup_ingest(warehouse, messages).awaitTermination()
+    start_dedup_ingest(warehouse, message_stream(spark, sf_dir)).awaitTermination()
     return warehouse.positions.read()
 
 

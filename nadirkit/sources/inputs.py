@@ -17,27 +17,31 @@ MAX_BYTES_PER_BATCH = 64 * 2**30
 ROW_GROUP_BYTES = 32 * 2**20
 
 
+def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out, by its first column, a table too small to give each core a split of its own."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if Folder(rows.sparkSession, path).size() < cores * ROW_GROUP_BYTES:
+        return rows.repartition(cores, rows.columns[0])
+    return rows
+
+
 def read_input(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared schema.
 
-    Ask to ``spread`` the rows before costly parsing. A table too small to give each core a file
-    split is then dealt out by its first column; a larger one is left as it lies.
+    Ask to ``spread`` a table with a unique id before costly parsing; a large one is left as it is.
     """
     path = f"{folder}/{name}.parquet"
     rows = configure(spark).read.schema(ddl(INPUTS[name])).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and len(rows.inputFiles()) < cores:
-        if Folder(spark, path).size() < cores * ROW_GROUP_BYTES:
-            return rows.repartition(cores, rows.columns[0])
-    return rows
+    return _spread_if_small(rows, path) if spread else rows
 
 
-def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Follow ``<folder>/<name>.parquet`` as a stream, be it one file or a growing folder."""
+def stream_input(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """As ``read_input``, as a stream. The table may be one file or a growing folder."""
     reader = configure(spark).readStream.schema(ddl(INPUTS[name]))
     # The file source refuses the plain path of a single file, but takes a pattern matching it.
     pattern = f"{folder}/{{{name}}}.parquet"
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(pattern)
+    rows = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(pattern)
+    return _spread_if_small(rows, f"{folder}/{name}.parquet") if spread else rows
 
 
 def read_documents(spark: SparkSession, path: str, id_column: str) -> DataFrame:

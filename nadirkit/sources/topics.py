@@ -35,6 +35,8 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "latest" if from_latest else "earliest",
+            # Lets a topic with few partitions be decoded by the whole cluster.
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
         }
         return kafka_messages(spark.readStream.format("kafka").options(**options).load())
 

@@ -1,12 +1,15 @@
 """The live feed: one position message per object and tick."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from nadirkit.functions.elements import is_deep_space
 from nadirkit.jobs.catalog import check_element_sets
-from nadirkit.operators import propagation, sgp4
+from nadirkit.operators import deep_space, propagation, sgp4
 from nadirkit.operators.catalog import newest_snapshot, read_epoch
 from nadirkit.operators.frames import position_records
 from nadirkit.operators.messages import encode_messages
@@ -31,20 +34,35 @@ def objects_of_catalog(catalog: DataFrame) -> DataFrame:
     return propagation.as_feed_objects(read_epoch(newest_snapshot(catalog)))
 
 
+def _prepared(terms: DataFrame, names: Sequence[str]) -> DataFrame:
+    return materialize(terms.select("name", "norad_id", "epoch", *names), "orbit-terms")
+
+
 def start_feed(
-    warehouse: Warehouse, objects: DataFrame, ticks: DataFrame, topic: Topic, every: Interval = None
+    warehouse: Warehouse,
+    objects: DataFrame,
+    ticks: DataFrame,
+    topic: Topic,
+    every: Interval = None,
+    with_deep_space: bool = False,
 ) -> StreamingQuery:
     """Publish the position of each of ``objects`` at each tick of the stream ``ticks``.
 
     ``objects`` has ``name``, ``norad_id``, ``epoch`` and the elements, and is read once, now. An
-    object without a position is recorded in ``feed_skipped`` and does not hold up the others.
+    object without a position is recorded in ``feed_skipped`` and does not hold up the others. That
+    includes those with periods of 225 minutes or more, unless ``with_deep_space`` is set.
     """
-    terms = sgp4.with_orbit_terms(objects).select("name", "norad_id", "epoch", *sgp4.TERMS)
-    terms = materialize(terms, "orbit-terms")
+    far = None
+    if with_deep_space:
+        terms = deep_space.with_orbit_terms(objects.where(is_deep_space()), F.current_timestamp())
+        far, objects = _prepared(terms, deep_space.TERMS), objects.where(~is_deep_space())
+    near = _prepared(sgp4.with_orbit_terms(objects), sgp4.TERMS)
     skipped = warehouse.table("feed_skipped")
 
     def publish(due: DataFrame, batch: Batch) -> None:
-        states = sgp4.propagate(propagation.at_ticks(terms, due))
+        states = sgp4.propagate(propagation.at_ticks(near, due))
+        if far is not None:
+            states = states.unionByName(deep_space.propagate(propagation.at_ticks(far, due)))
         with cached(position_records(states)) as records:
             positions = propagation.succeeded(records)
             topic.publish(encode_messages(positions), batch)

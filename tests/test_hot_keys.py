@@ -69,7 +69,8 @@ def test_the_catalog_join_spreads_copies_and_null_ids_over_all_tasks(spark):
 @pytest.mark.parametrize("accuracy", [20, 10_000])
 def test_percentiles_are_exact_however_coarse_the_sketch(spark, accuracy):
     draw = random.Random(0)
-    groups = {size: [draw.expovariate(1) for _ in range(size)] for size in (1, 2, 3, 100, 30_000)}
+    sizes = [*range(1, 130), 200, 5000, 5001, 10_000, 10_002, 30_000]
+    groups = {size: [draw.expovariate(1) for _ in range(size)] for size in sizes}
     groups[None] = [1.0] * 5000 + [2.0] * 5000
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     table = frame(spark, {"key": "INT", "v": "DOUBLE"}, [*rows, (0, None)]).repartition(8)

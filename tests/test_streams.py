@@ -173,6 +173,19 @@ def test_a_replayed_tick_is_published_and_reported_once(spark, warehouse, tmp_pa
     assert_same_rows(warehouse.table("feed_skipped").read(), skipped)
 
 
+def test_the_feed_can_include_deep_space_objects(spark, warehouse, tmp_path):
+    rows = [catalog_row(1), catalog_row(2, mean_motion=1.0027), catalog_row(3, mean_motion=None)]
+    objects = feed.objects_of_catalog(frame(spark, CATALOG, rows))
+    topic = FolderTopic(str(tmp_path / "topic"))
+    deliver(tmp_path, "feed_ticks", 0, [(0, T0)])
+    ticks = stream_input(spark, str(tmp_path), "feed_ticks")
+    feed.start_feed(warehouse, objects, ticks, topic, with_deep_space=True).awaitTermination()
+    sent = accepted(decode_messages(topic.read(spark))).select("norad_id", "altitude_km")
+    assert_same_rows(sent, [(1, 570), (2, 35_750)], 15)
+    skipped = warehouse.table("feed_skipped").read()
+    assert tuples(skipped) == [("OBJECT 3", 3, "bad_elements", 1, T0)]
+
+
 def test_feed_and_consumer_keep_running_on_the_wall_clock(spark, warehouse, tmp_path):
     topic, second = FolderTopic(str(tmp_path / "topic")), timedelta(seconds=1)
     objects = feed.objects_of_catalog(frame(spark, CATALOG, [catalog_row(bstar=0.0)]))
