@@ -56,6 +56,11 @@ def _hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -178,6 +183,9 @@ def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("nadirkit", description="Track spacecraft and debris.")
     parser.add_argument("--warehouse", default="warehouse", help="folder of the stored tables")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting as KEY=VALUE"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> Callable:
@@ -238,7 +246,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("nadirkit").setLevel(logging.INFO)
     try:
-        args.run(Warehouse(build_session(), args.warehouse), args)
+        args.run(Warehouse(build_session(settings=dict(args.conf)), args.warehouse), args)
     except (JobFailed, StagingError) as refusal:
         log.error("%s", refusal)
         return 1

@@ -21,6 +21,8 @@ INSTANTS_PER_PAGE = 1024
 # About 16 MB of ticks.
 MAX_BROADCAST_TICKS = 500_000
 
+MIN_ROWS_PER_TASK = 2000
+
 
 @dataclass(frozen=True)
 class TimeGrid:
@@ -66,11 +68,12 @@ def on_grid(objects: DataFrame, key: str, grid: TimeGrid) -> DataFrame:
     return repeated.select(*objects.columns, grid.instant(F.col("grid_index")).alias("timestamp"))
 
 
-def at_ticks(objects: DataFrame, ticks: DataFrame) -> DataFrame:
+def at_ticks(objects: DataFrame, ticks: DataFrame, n_objects: int | None = None) -> DataFrame:
     """Repeat each object with every ``tick_at`` of ``ticks`` as its ``timestamp``.
 
     The ticks are dealt into pages and each object visits each page. They are broadcast only after
     being counted; too many for that also make enough pages to keep a shuffled join parallel.
+    Giving ``n_objects`` keeps a small batch from being cut into many tiny tasks and files.
     """
     n_ticks = ticks.count()
     n_pages = max(1, math.ceil(n_ticks / INSTANTS_PER_PAGE))
@@ -78,7 +81,10 @@ def at_ticks(objects: DataFrame, ticks: DataFrame) -> DataFrame:
     if n_ticks <= MAX_BROADCAST_TICKS:
         pages = F.broadcast(pages)
     visits = objects.selectExpr("*", f"explode(sequence(0L, {n_pages - 1})) AS page")
-    return visits.repartition(task_count(objects)).join(pages, "page").drop("page")
+    tasks = task_count(objects)
+    if n_objects is not None:
+        tasks = min(tasks, 1 + n_objects * n_ticks // MIN_ROWS_PER_TASK)
+    return visits.repartition(tasks).join(pages, "page").drop("page")
 
 
 def states_on_grid(elements: DataFrame, key: str, grid: TimeGrid) -> DataFrame:

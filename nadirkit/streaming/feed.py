@@ -1,7 +1,7 @@
 """The live feed: one position message per object and tick."""
 
 import logging
-from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from nadirkit.operators.frames import position_records
 from nadirkit.operators.messages import encode_messages
 from nadirkit.operators.tle import decode_sets
 from nadirkit.session import cached, materialize
-from nadirkit.sources.tables import Batch
+from nadirkit.sources.tables import Batch, Transform
 from nadirkit.sources.topics import Topic
 from nadirkit.streaming.runner import Interval, start
 from nadirkit.warehouse import Warehouse
@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 def objects_of_sets(warehouse: Warehouse, sets: DataFrame) -> DataFrame:
     """Feed objects from two-line sets. Those that do not decode go to ``undecodable_sets``."""
     check_element_sets(warehouse, sets)
-    return decode_sets(sets)
+    return decode_sets(sets).drop("checksum_ok")
 
 
 def objects_of_catalog(catalog: DataFrame) -> DataFrame:
@@ -34,8 +34,11 @@ def objects_of_catalog(catalog: DataFrame) -> DataFrame:
     return propagation.as_feed_objects(read_epoch(newest_snapshot(catalog)))
 
 
-def _prepared(terms: DataFrame, names: Sequence[str]) -> DataFrame:
-    return materialize(terms.select("name", "norad_id", "epoch", *names), "orbit-terms")
+def _propagator(terms: DataFrame, propagate: Transform) -> Transform:
+    """Store and count the objects' orbit terms once, and return what turns ticks into states."""
+    terms = materialize(terms, "orbit-terms")
+    n_objects = terms.count()
+    return lambda ticks: propagate(propagation.at_ticks(terms, ticks, n_objects))
 
 
 def start_feed(
@@ -52,17 +55,16 @@ def start_feed(
     object without a position is recorded in ``feed_skipped`` and does not hold up the others. That
     includes those with periods of 225 minutes or more, unless ``with_deep_space`` is set.
     """
-    far = None
+    near, models = objects, []
     if with_deep_space:
-        terms = deep_space.with_orbit_terms(objects.where(is_deep_space()), F.current_timestamp())
-        far, objects = _prepared(terms, deep_space.TERMS), objects.where(~is_deep_space())
-    near = _prepared(sgp4.with_orbit_terms(objects), sgp4.TERMS)
+        far, near = objects.where(is_deep_space()), objects.where(~is_deep_space())
+        terms = deep_space.with_orbit_terms(far, F.current_timestamp())
+        models.append(_propagator(terms, deep_space.propagate))
+    models.append(_propagator(sgp4.with_orbit_terms(near), sgp4.propagate))
     skipped = warehouse.table("feed_skipped")
 
     def publish(due: DataFrame, batch: Batch) -> None:
-        states = sgp4.propagate(propagation.at_ticks(near, due))
-        if far is not None:
-            states = states.unionByName(deep_space.propagate(propagation.at_ticks(far, due)))
+        states = reduce(DataFrame.unionByName, (states_at(due) for states_at in models))
         with cached(position_records(states)) as records:
             positions = propagation.succeeded(records)
             topic.publish(encode_messages(positions), batch)
