@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nadirkit.functions.elements import node_drift_per_day
@@ -18,13 +18,14 @@ from nadirkit.session import materialize
 # Air density changes by about half across 0.2 revolutions per day, which is 60 km of height.
 DRAG_BAND = "floor(least(previous_mean_motion, 20) / 0.2D)"
 
-# The elements that are watched, with the last published digit, below which no spread is believed.
+# The elements that are watched, each with the least spread that is believed: its last published
+# digit, or for the two that are measured as shares, the accuracy of their expectation.
 RESOLUTION = {
     "mean_motion": 1e-8,
     "eccentricity": 1e-7,
     "inclination": 1e-4,
-    "ra_of_asc_node": 1e-4,
-    "bstar": 1e-6,
+    "ra_of_asc_node": 1e-3,
+    "bstar": 1e-2,
 }
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -74,6 +75,18 @@ def forecast_mean_motion(history: DataFrame, train_before: datetime) -> DataFram
     )
 
 
+def _surprises() -> dict[str, Column]:
+    """Each watched element's unexpected change. The node's and the drag term's are shares."""
+    change = {name: F.expr(f"{name} - previous_{name}") for name in RESOLUTION}
+    turn = F.expr("previous_node_drift * days")
+    drag = F.expr("abs(bstar) + abs(previous_bstar)")
+    return change | {
+        "mean_motion": F.expr("mean_motion - predicted_mean_motion"),
+        "ra_of_asc_node": wrap_longitude(change["ra_of_asc_node"] - turn) / (1 + F.abs(turn)),
+        "bstar": F.zeroifnull(F.try_divide(change["bstar"], drag)),
+    }
+
+
 def score_updates(history: DataFrame) -> DataFrame:
     """Score how unusual each update of an object's elements is, and rank it within its load.
 
@@ -82,15 +95,10 @@ def score_updates(history: DataFrame) -> DataFrame:
     these robust z-scores, and ``element`` the one that has it. ``review_rank`` 1 is the oddest.
     """
     updates = _updates(history)
-    surprises = {name: F.expr(f"{name} - previous_{name}") for name in RESOLUTION}
-    surprises["mean_motion"] = F.expr("mean_motion - predicted_mean_motion")
-    surprises["ra_of_asc_node"] = wrap_longitude(
-        surprises["ra_of_asc_node"] - F.expr("previous_node_drift * days")
-    )
     update = ["fetch_date", "norad_cat_id", "epoch", "previous_epoch"]
     changes = (
         _with_drag_forecast(updates, updates)
-        .withColumns(surprises)
+        .withColumns(_surprises())
         .unpivot([*update, "band"], list(RESOLUTION), "element", "surprise")
         .withColumn("kind", F.expr("struct(element, band DIV 5 AS height)"))
     )

@@ -160,6 +160,14 @@ def test_forecast_never_sees_its_target(spark):
     assert_same_rows(*(forecast.drop("actual_mean_motion") for forecast in forecasts), 0)
 
 
+def test_orbit_raises_are_among_the_oddest_updates(spark, data):
+    rows = dicts(learning.element_anomaly_scores(spark, data))
+    scores = {(row["norad_cat_id"], row["epoch"]): row["score"] for row in rows}
+    assert_same_rows(scores, run_sql(data, catalog_sql.MEAN_MOTION_STEPS).select([0, 1]))
+    raises = [scores[row[:2]] for row in tuples(run_sql(data, catalog_sql.ORBIT_RAISES))]
+    assert min(raises) > np.quantile(list(scores.values()), 0.9)
+
+
 def test_planted_manoeuvres_lead_their_loads_review_lists(spark):
     history = drifting_history({(3, 4, "mean_motion"): -0.002, (17, 8, "inclination"): 0.05})
     scores = dicts(element_models.score_updates(frame(spark, ELEMENT_ROW, history)))
