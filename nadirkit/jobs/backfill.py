@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from nadirkit.operators import logs
 from nadirkit.operators.catalog import near_earth_elements
 from nadirkit.operators.forecasts import gap_positions
+from nadirkit.operators.joins import absent_from
 from nadirkit.operators.propagation import succeeded
 from nadirkit.session import cached, materialize
 from nadirkit.warehouse import Warehouse
@@ -28,6 +29,7 @@ def merge_logs(warehouse: Warehouse, position_logs: DataFrame) -> DataFrame:
     with cached(logs.log_entries(logs.parse_logs(position_logs), keep_unreadable=True)) as entries:
         warehouse.table("log_problems").replace(logs.problems(entries))
         firsts = materialize(logs.first_sightings(entries), "logged")
-    new = materialize(warehouse.positions.missing(firsts, ["norad_id", "timestamp"]), "new")
+    stored = warehouse.positions.read_around(firsts)
+    new = materialize(absent_from(firsts, stored, ["norad_id", "timestamp"]), "new")
     warehouse.positions.append(new)
     return new

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nadirkit.functions.geometry import cell_area_km2, latitude_bin, on_map
 from nadirkit.functions.times import block_start, micros, micros_between
 from nadirkit.operators.dashboard import GLOBE_COLUMNS
-from nadirkit.operators.joins import lookup
+from nadirkit.operators.joins import Salt, lookup
 from nadirkit.operators.propagation import TimeGrid
 from nadirkit.schemas import POSITION
 from nadirkit.session import materialize
@@ -53,14 +53,13 @@ def replay_frames(positions: DataFrame, frames: TimeGrid) -> DataFrame:
         positions.where("name IS NOT NULL")
         .where(F.col("timestamp") <= frames.start + (frames.count - 1) * frames.step)
         .groupBy("name", F.greatest(due, F.lit(0)).alias("first_frame"))
-        .agg(F.max("timestamp").alias("timestamp"))
+        .agg(F.max("timestamp").alias("timestamp"), F.count("*").alias("n"))
     )
     by_frame = Window.partitionBy("name").orderBy("first_frame")
     next_frame = F.lead("first_frame", 1, frames.count).over(by_frame)
-    shown = newest.withColumn("last_frame", next_frame - 1)
-    repeated = positions.join(materialize(shown, "shown"), ["name", "timestamp"]).withColumn(
-        "frame", F.explode(F.sequence("first_frame", "last_frame"))
-    )
+    shown = materialize(newest.withColumn("last_frame", next_frame - 1), "shown")
+    rows = Salt(shown, "name", count="n").join(positions.select(*GLOBE_COLUMNS), shown, "timestamp")
+    repeated = rows.withColumn("frame", F.explode(F.sequence("first_frame", "last_frame")))
     return repeated.select(frames.instant(F.col("frame")).alias("frame_at"), *GLOBE_COLUMNS)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nadirkit.functions.geometry import latitude_bin
 from nadirkit.functions.numbers import mean_parts, merged_mean_parts, round_to, rounded_mean
 from nadirkit.functions.times import update_label
-from nadirkit.operators.joins import lookup
+from nadirkit.operators.joins import Salt, lookup
 from nadirkit.operators.sequences import numbered, sort_evenly
 from nadirkit.session import materialize
 
@@ -106,14 +106,16 @@ def with_altitude_rank(stats: DataFrame) -> DataFrame:
 
 
 def last_seen(positions: DataFrame) -> DataFrame:
-    """Each name's greatest timestamp."""
-    return positions.groupBy("name").agg(F.max("timestamp").alias("last_seen"))
+    """The part of ``name_totals`` that ``positions_at_last_seen`` needs."""
+    return name_totals(positions).select("name", "n_positions", "last_seen")
 
 
 def positions_at_last_seen(positions: DataFrame, totals: DataFrame) -> DataFrame:
     """The rows at their name's ``last_seen``, ties included. A null name or time never matches."""
+    salt = Salt(totals, "name", count="n_positions")
     newest = totals.selectExpr("name", "last_seen AS timestamp")
-    return positions.join(newest, ["name", "timestamp"], "left_semi").select(*GLOBE_COLUMNS)
+    latest = salt.join(positions.select(*GLOBE_COLUMNS), newest, "timestamp", how="left_semi")
+    return latest.select(*GLOBE_COLUMNS)
 
 
 def latest_positions(positions: DataFrame) -> DataFrame:

@@ -63,25 +63,35 @@ def low_altitude_alerts(readings: DataFrame) -> DataFrame:
     """One row per alert in ``altitude_readings``: when it opened and closed, and how low it went.
 
     All low readings with the same next high reading make one alert. That high reading is sought
-    within the low one's block of time, and failing that among the later blocks' first highs.
+    within a block of time. Only a block's two ends, its first high reading and any lows after its
+    last, then meet those of the object's other blocks.
     """
-    high_at = F.when(F.col("altitude_km") >= CLEAR_FROM_KM, F.col("timestamp"))
-    blocked = readings.withColumns({"block": block_start("timestamp", BLOCK), "high_at": high_at})
-    backwards = Window.partitionBy("norad_id", "block").orderBy(F.desc("timestamp"))
-    lows = blocked.withColumn("high_in_block", F.min("high_at").over(backwards)).where(
-        F.col("altitude_km") < ALERT_BELOW_KM
+    low, high = f"altitude_km < {ALERT_BELOW_KM}", f"altitude_km >= {CLEAR_FROM_KM}"
+    first_high = F.min(F.expr(f"if({high}, timestamp, NULL)"))
+    block = Window.partitionBy("norad_id", "block")
+    pieces = (
+        readings.withColumn("block", block_start("timestamp", BLOCK))
+        .withColumn("next_high", first_high.over(block.orderBy(F.desc("timestamp"))))
+        .withColumn("first_high", first_high.over(block))
+        .where(f"{low} OR timestamp = first_high")
+        .groupBy("norad_id", "block", "next_high", "first_high")
+        .agg(
+            F.expr(f"min(timestamp) FILTER (WHERE {low}) AS opened_at"),
+            F.min("altitude_km").alias("min_altitude_km"),
+            F.expr(f"max(timestamp) FILTER (WHERE {low}) AS last_low_at"),
+        )
     )
-    later = Window.partitionBy("norad_id").orderBy(F.desc("block"))
-    later = later.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocked.groupBy("norad_id", "block").agg(F.min("high_at").alias("high_at"))
-    blocks = blocks.select("norad_id", "block", F.min("high_at").over(later).alias("high_later"))
+    if_inside_block = F.expr("if(next_high > first_high, block, NULL)")
+    ends_together = Window.partitionBy("norad_id", if_inside_block)
+    backwards = ends_together.orderBy(F.desc("block"), F.desc_nulls_first("next_high"))
     alerts = (
-        lows.join(blocks, ["norad_id", "block"])
-        .groupBy("norad_id", F.coalesce("high_in_block", "high_later").alias("closed_at"))
+        pieces.withColumn("closed_at", F.min("next_high").over(backwards))
+        .where("opened_at IS NOT NULL")
+        .groupBy("norad_id", "closed_at")
         .agg(
-            F.min("timestamp").alias("opened_at"),
-            F.min("altitude_km").alias("min_altitude_km"),
-            F.max("timestamp").alias("last_low_at"),
+            F.min("opened_at").alias("opened_at"),
+            F.min("min_altitude_km").alias("min_altitude_km"),
+            F.max("last_low_at").alias("last_low_at"),
         )
     )
     return alerts.select("norad_id", "opened_at", "closed_at", "min_altitude_km", "last_low_at")

@@ -31,30 +31,53 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 class Salt:
-    """Spreads the commonest values of one key over the tasks of a join that includes ``salt``.
+    """Spreads the commonest values of the column ``key`` over the tasks of a join.
 
     A value gets salts in proportion to its share of the rows, so the other side grows by a few
-    copies per task at most. Making one reads the key column of ``rows``, so pass stored rows.
+    copies per task at most. The shares come from the column ``count`` if ``rows`` is already
+    aggregated, and otherwise from a sample. Either way, pass stored or cached rows.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
-        hashes = rows.select(F.xxhash64(key).alias("hash")).sample(CENSUS_SHARE, seed=0)
-        commonest = hashes.rollup("hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
-        counts = dict(commonest.collect())
+    def __init__(self, rows: DataFrame, key: str, count: str | None = None):
+        census = rows.selectExpr(f"xxhash64({key}) AS hash", f"{count or 1} AS n")
+        census = census if count else census.sample(CENSUS_SHARE, seed=0)
+        with_total = census.rollup("hash").agg(F.sum("n").alias("n"))
+        counts = dict(with_total.orderBy(F.desc("n")).limit(MAX_HOT_KEYS + 1).collect())
         rows_per_salt = max(1, counts.pop(None, 0) / (SALTS_PER_TASK * task_count(rows)))
-        self._salts = {value: int(count / rows_per_salt) for value, count in counts.items()}
+        salts = {value: int(n / rows_per_salt) for value, n in counts.items()}
+        self._key = key
+        self._hot = ", ".join(f"{value}L, {n}" for value, n in salts.items() if n > 1)
 
     def _salts_of(self, key: str) -> str:
-        hot = ", ".join(f"{value}L, {salts}" for value, salts in self._salts.items() if salts > 1)
-        return f"coalesce(map({hot})[xxhash64({key})], 1)" if hot else "1"
+        return f"map({self._hot})[xxhash64({key})]" if self._hot else "NULL"
 
-    def spread(self, rows: DataFrame, key: str) -> DataFrame:
-        """For the large side: a hot key's rows are salted by their partition, even exact copies."""
-        return rows.selectExpr("*", f"spark_partition_id() % {self._salts_of(key)} AS salt")
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Give each row of the large side a ``salt``. Exact copies differ by their partition."""
+        salt = f"pmod(hash(*, spark_partition_id()), {self._salts_of(self._key)})"
+        return rows.selectExpr("*", f"coalesce({salt}, 0) AS salt")
 
-    def repeat(self, table: DataFrame, key: str) -> DataFrame:
-        """For the other side: a hot key's rows are repeated with each of its salts."""
-        return table.selectExpr("*", f"explode(sequence(0, {self._salts_of(key)} - 1)) AS salt")
+    def repeat(self, table: DataFrame, key: str | None = None) -> DataFrame:
+        """Repeat each row of the other side with every ``salt`` of its key."""
+        last = f"coalesce({self._salts_of(key or self._key)}, 1) - 1"
+        return table.selectExpr("*", f"explode(sequence(0, {last})) AS salt")
+
+    def join(
+        self, rows: DataFrame, table: DataFrame, *more_keys: str, how: str = "inner"
+    ) -> DataFrame:
+        """An ordinary inner, left or semi join of ``rows`` and ``table`` on the key."""
+        keys = [self._key, *more_keys, "salt"]
+        return self.spread(rows).join(self.repeat(table), keys, how).drop("salt")
+
+
+def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` are not among the ``stored`` ones. Null matches null.
+
+    ``stored`` is first cut down to the keys in question, which shuffles none of it if ``rows`` is
+    small. Both are read more than once, so pass stored or cached rows.
+    """
+    wanted, known = (side.select(F.struct(*keys).alias("key")) for side in (rows, stored))
+    present = Salt(known, "key").join(known, wanted, how="left_semi").distinct()
+    return rows.join(present, F.struct(*keys) == F.col("key"), "left_anti")
 
 
 def as_of_catalog(positions: DataFrame, versions: DataFrame, how: str = "left") -> DataFrame:
@@ -81,5 +104,5 @@ def as_of_catalog(positions: DataFrame, versions: DataFrame, how: str = "left")
            AND fetched_at <= timestamp AND (replaced_at IS NULL OR timestamp < replaced_at)"""
     )
     added = [name for name in versions.columns if name != "norad_cat_id"]
-    joined = salt.spread(dated, "norad_id").join(in_force, applies, how)
+    joined = salt.spread(dated).join(in_force, applies, how)
     return joined.select(*positions.columns, *added)

@@ -30,7 +30,8 @@ def exact_percentiles(
     margin = 5 / accuracy
     ends = [min(1.0, max(0.0, p / 100 + side)) for p in percents for side in (-margin, margin)]
     sketch = F.percentile_approx(value, ends, accuracy).alias("ends")
-    groups = materialize(rows.groupBy(key).agg(sketch, *aggregates), "brackets")
+    size = F.count(value).alias("n_values")
+    groups = materialize(rows.groupBy(key).agg(sketch, size, *aggregates), "brackets")
 
     clamped = ", ".join(
         f"""struct({p} AS percent,
@@ -39,10 +40,10 @@ def exact_percentiles(
                         ELSE {value} END AS level)"""
         for k, p in enumerate(percents)
     )
-    salt = Salt(rows, key)
-    values = salt.spread(rows.where(F.isnotnull(value)), key)
+    salt = Salt(groups, key, count="n_values")
+    values = salt.spread(rows.where(F.isnotnull(value)))
     levels = (
-        lookup(values, salt.repeat(groups.select(key, "ends"), key), [key, "salt"])
+        lookup(values, salt.repeat(groups.select(key, "ends")), [key, "salt"])
         .selectExpr(key, f"inline(array({clamped}))")
         .groupBy(key, "percent", "level")
         .count()
@@ -56,4 +57,4 @@ def exact_percentiles(
         for p in percents
         for prefix, test in (("", ">="), ("above_", ">"))
     )
-    return lookup(groups.drop("ends"), ranked.groupBy(key).agg(*picks), [key], "left")
+    return lookup(groups.drop("ends", "n_values"), ranked.groupBy(key).agg(*picks), [key], "left")

@@ -154,17 +154,6 @@ class Table:
         first, last = (F.timestamp_micros(F.lit(end)) for end in (min(ends), max(ends)))
         return stored.where(F.col(self._seen.daily_by).between(first, last))
 
-    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The ``rows`` whose ``keys`` are not stored on their day. Null keys equal each other.
-
-        The stored days are first cut down to the keys in question, which shuffles none of them if
-        ``rows`` is small. It is read more than once, so pass stored or cached rows.
-        """
-        key = F.struct(*keys).alias("key")
-        stored = self.read_around(rows).select(key)
-        present = stored.join(rows.select(key), "key", "left_semi").distinct()
-        return rows.join(present, F.struct(*keys) == F.col("key"), "left_anti")
-
     def swap(
         self, old: Sequence[str], rows: DataFrame, batch: Batch | None = None, compact: bool = False
     ) -> DataFrame:

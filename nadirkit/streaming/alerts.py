@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nadirkit.functions.times import block_start
 from nadirkit.operators import episodes
 from nadirkit.operators.encounters import ENCOUNTER_TIME, encounters
-from nadirkit.operators.joins import lookup
+from nadirkit.operators.joins import Salt, lookup
 from nadirkit.operators.tracks import COORDINATES, located
 from nadirkit.session import cached, materialize
 from nadirkit.sources.tables import Batch, Table
@@ -27,12 +27,7 @@ ALERT = {
     "min_altitude_km": "DOUBLE",
     "last_low_at": "TIMESTAMP",
 }
-REPORT = {
-    "norad_id": "BIGINT",
-    "timestamp": "TIMESTAMP",
-    **dict.fromkeys(COORDINATES, "DOUBLE"),
-    "is_station": "BOOLEAN",
-}
+REPORT = {"norad_id": "BIGINT", "timestamp": "TIMESTAMP", **dict.fromkeys(COORDINATES, "DOUBLE")}
 WARNING = {
     "station_id": "BIGINT",
     "other_id": "BIGINT",
@@ -64,7 +59,8 @@ def _revised(alerts: DataFrame, starts: DataFrame, readings: DataFrame) -> DataF
     settled = "since IS NULL OR closed_at < since"
     carried = marked.where(f"({settled}) IS NOT TRUE AND opened_at < since")
     carried = carried.selectExpr("norad_id", "stack(2, opened_at, last_low_at)", "min_altitude_km")
-    replayed = lookup(readings, starts, ["norad_id"]).where("timestamp >= since").drop("since")
+    affected = Salt(readings, "norad_id").join(readings, starts)
+    replayed = affected.where("timestamp >= since").drop("since")
     fresh = episodes.low_altitude_alerts(episodes.altitude_readings(replayed.union(carried)))
     return marked.where(settled).drop("since").unionByName(fresh)
 
@@ -119,12 +115,12 @@ def live_station_proximity(
     reports = warehouse.table("live/located_reports", REPORT, daily_by="timestamp")
     warnings = warehouse.table("live/station_warnings", WARNING, daily_by="station_at")
 
+    def with_roles(new: DataFrame) -> DataFrame:
+        return Salt(new, "norad_id").join(_with_contemporaries(new, reports), stations, how="left")
+
     def warn(rows: DataFrame, batch: Batch) -> None:
-        distinct = located(rows).select("norad_id", "timestamp", *COORDINATES).distinct()
-        with (
-            cached(distinct.join(stations, "norad_id", "left").fillna(False)) as new,
-            cached(_with_contemporaries(new, reports)) as both,
-        ):
+        distinct = located(rows).select(*REPORT).distinct()
+        with cached(distinct) as new, cached(with_roles(new)) as both:
             pairs = encounters(both, STATION_WARNING_KM, "a.is_station AND (a.is_new OR b.is_new)")
             found = pairs.select("a.norad_id", "b.norad_id", "a.timestamp", "distance_km")
             warnings.merge(_nearest(found.toDF(*WARNING)), _nearest, batch)

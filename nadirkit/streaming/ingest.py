@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nadirkit.functions.times import micros, micros_between
 from nadirkit.operators import catalog
+from nadirkit.operators.joins import absent_from
 from nadirkit.operators.messages import accepted, decode_messages, rejected
 from nadirkit.schemas import CATALOG, MESSAGE_JSON, POSITION, Fields
 from nadirkit.session import cached
@@ -76,7 +77,8 @@ def start_dedup_ingest(
         with cached(decode_messages(rows)) as decoded:
             well_formed = accepted(decoded, "message_id", "received_at")
             timely = well_formed.where(~is_late).select(*POSITION).distinct()
-            positions.append(positions.missing(timely, list(POSITION)), batch)
+            new = absent_from(timely, positions.read_around(timely), list(POSITION))
+            positions.append(new, batch)
             late_messages.append(well_formed.where(is_late), batch)
             warehouse.rejected_messages.append(rejected(decoded), batch)
 
