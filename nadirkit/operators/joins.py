@@ -17,6 +17,9 @@ CENSUS_SHARE = 0.01
 # Salted pieces are smaller than a task, so that two of them landing in one does little harm.
 SALTS_PER_TASK = 4
 
+# Bounds how often an as-of join repeats a version that stays in force for a long time.
+MAX_PERIODS = 32
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the other columns of ``table``, which has one row per ``keys``. Null matches null.
@@ -80,29 +83,44 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(present, F.struct(*keys) == F.col("key"), "left_anti")
 
 
+def _period(micros: str, edges: Sequence[int], first: int = 0) -> str:
+    """SQL that counts, by bisection, the sorted ``edges`` at or before ``micros``."""
+    if not edges:
+        return str(first)
+    middle = len(edges) // 2
+    before = _period(micros, edges[:middle], first)
+    after = _period(micros, edges[middle + 1 :], first + middle + 1)
+    return f"if({micros} < {edges[middle]}L, {before}, {after})"
+
+
 def as_of_catalog(positions: DataFrame, versions: DataFrame, how: str = "left") -> DataFrame:
     """Add to each position its object's newest version fetched at or before its ``timestamp``.
 
-    ``versions`` has one row per ``norad_cat_id`` and load. Each is filed under the days on which it
-    is in force, so a position meets only that day's versions, however long the history is. The
-    positions are neither sorted by time nor grouped by object.
+    ``versions`` has one row per ``norad_cat_id`` and load. The history is cut into periods with
+    equally many load days, and each version is filed under those in which it is in force. A
+    position then meets only one period's versions, and is never sorted by time or grouped.
     """
     salt = Salt(positions, "norad_id")
     versions = materialize(versions, "catalog-versions")
-    last_load = versions.agg(F.max(F.to_date("fetched_at"))).scalar()
+    load_days = versions.groupBy(F.to_date("fetched_at")).agg(F.unix_micros(F.min("fetched_at")))
+    starts = sorted(start for (start,) in load_days.select(load_days[1]).collect())
+    days_per_period = 1 + len(starts) // MAX_PERIODS
+    edges = starts[days_per_period::days_per_period]
+
+    first = _period("unix_micros(fetched_at)", edges)
+    last = _period("unix_micros(replaced_at) - 1", edges)
+    periods = f"sequence({first}, if(replaced_at IS NULL, {len(edges)}, {last}))"
     by_load = Window.partitionBy("norad_cat_id").orderBy("fetched_at")
     in_force = (
         versions.withColumn("replaced_at", F.lead("fetched_at").over(by_load))
-        .withColumn("last_day", F.coalesce(F.to_date("replaced_at"), last_load))
-        .withColumn("day_in_force", F.expr("explode(sequence(date(fetched_at), last_day))"))
+        .selectExpr("*", f"explode({periods}) AS version_period")
         .transform(salt.repeat, "norad_cat_id")
         .withColumnRenamed("salt", "version_salt")
     )
-    dated = positions.withColumn("position_day", F.least(F.to_date("timestamp"), last_load))
+    placed = positions.selectExpr("*", f"{_period('unix_micros(timestamp)', edges)} AS period")
     applies = F.expr(
-        """norad_id = norad_cat_id AND position_day = day_in_force AND salt = version_salt
+        """norad_id = norad_cat_id AND period = version_period AND salt = version_salt
            AND fetched_at <= timestamp AND (replaced_at IS NULL OR timestamp < replaced_at)"""
     )
     added = [name for name in versions.columns if name != "norad_cat_id"]
-    joined = salt.spread(dated).join(in_force, applies, how)
-    return joined.select(*positions.columns, *added)
+    return salt.spread(placed).join(in_force, applies, how).select(*positions.columns, *added)

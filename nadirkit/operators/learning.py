@@ -62,15 +62,20 @@ def classify_types(elements: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def _standard_scores(objects: DataFrame) -> list[Column]:
-    """The orbit features that vary at all, each scaled to mean 0 and deviation 1."""
-    moments = objects.agg(
-        *(F.expr(f"struct(avg({f}), stddev_pop({f}), min({f}) < max({f}))") for f in ORBIT_FEATURES)
-    ).first()
-    return [
-        (F.col(feature) - _steady(mean)) / _steady(deviation)
-        for feature, (mean, deviation, varies) in zip(ORBIT_FEATURES, moments)
-        if varies and deviation
+    """The orbit features that vary at all, each scaled to mean 0 and deviation 1.
+
+    Each is first divided by its largest size, so that an absurd value cannot overflow the variance.
+    """
+    ranges = objects.agg(*(F.array(F.min(name), F.max(name)) for name in ORBIT_FEATURES)).first()
+    varying = [
+        F.col(name) / max(-low, high)
+        for name, (low, high) in zip(ORBIT_FEATURES, ranges)
+        if low != high
     ]
+    if not varying:
+        return []
+    moments = objects.agg(*(F.array(F.avg(x), F.stddev_pop(x)) for x in varying)).first()
+    return [(x - _steady(mean)) / _steady(spread) for x, (mean, spread) in zip(varying, moments)]
 
 
 def _steady(value: float) -> float:

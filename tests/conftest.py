@@ -42,12 +42,17 @@ def data(data_root, pytestconfig) -> str:
 
 
 @pytest.fixture(scope="module")
-def run_ahead(spark, request):
-    """Run all selected cases of a parametrized test side by side, each in its own session.
+def pool():
+    """On small tables a query is mostly single-threaded planning, so several can run at once."""
+    threads = ThreadPoolExecutor(5)
+    yield threads
+    threads.shutdown(cancel_futures=True)
 
-    On small tables a query is mostly single-threaded planning, so this keeps the suite short.
-    """
-    pool, futures = ThreadPoolExecutor(4), {}
+
+@pytest.fixture(scope="module")
+def run_ahead(spark, pool, request):
+    """Run all selected cases of a parametrized test side by side, each in its own session."""
+    futures = {}
 
     def result_of(node, work):
         if node.nodeid not in futures:
@@ -57,8 +62,7 @@ def run_ahead(spark, request):
                     futures[item.nodeid] = pool.submit(work, spark.newSession(), **case)
         return futures.pop(node.nodeid).result()
 
-    yield result_of
-    pool.shutdown(cancel_futures=True)
+    return result_of
 
 
 @pytest.fixture

@@ -5,10 +5,13 @@ repeats and exact thresholds occur many times over, and one object holds over a
 """
 
 import json
+import math
 import random
-from datetime import timedelta, timezone
+from datetime import UTC, datetime, timedelta, timezone
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from nadirkit.schemas import INPUTS, POSITION
 from tests.support.rows import at, catalog_row, position, write_parquet
 
@@ -124,6 +127,29 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     return str(folder)
 
 
+def write_extreme_tables(folder: Path) -> str:
+    """The awkward tables, plus positions and catalog rows at the very ends of their types."""
+    write_awkward_tables(folder)
+    numbers = [math.nan, math.inf, -math.inf, 1.7e308, -1.7e308, 1e19, 5e-324, -0.0]
+    extremes = {
+        "DOUBLE": numbers,
+        "BIGINT": [2**63 - 1, -(2**63), 0],
+        "TIMESTAMP": [datetime(year, 6, 1, tzinfo=UTC) for year in (1, 1969, 9999)],
+        "STRING": ["0001-06-01", "9999-06-01", "x" * 100_000],
+    }
+    ordinary = {
+        "satellite_positions": lambda k, n: dict(zip(POSITION, position(10 * n, norad_id=k))),
+        "raw_satellites": lambda k, n: catalog_row(k, epoch=EPOCHS[4 * n], fetched_at=at(n - 9)),
+    }
+    for name, row in ordinary.items():
+        changes = [{key: value} for key, kind in INPUTS[name].items() for value in extremes[kind]]
+        rows = pq.read_table(folder / f"{name}.parquet").to_pylist()
+        for k, change in enumerate(changes, start=100):
+            rows += [row(k, 0), row(k, 1) | change, row(k, 2) | change]
+        write_parquet(folder / f"{name}.parquet", INPUTS[name], rows)
+    return str(folder)
+
+
 def write_empty_tables(folder: Path) -> str:
     for name, fields in INPUTS.items():
         write_parquet(folder / f"{name}.parquet", fields, [])

@@ -66,6 +66,19 @@ def test_the_catalog_join_spreads_copies_and_null_ids_over_all_tasks(spark):
     assert max(Counter(row[1] for row in found).values()) < 8000
 
 
+def test_the_catalog_join_over_a_long_history(spark):
+    draw = random.Random(0)
+    loads = {k: sorted(at(days=d) for d in draw.sample(range(500), 3**k)) for k in range(6)}
+    reports = [(k, at(days=d, microseconds=-(d % 2))) for k in loads for d in range(-1, 502)]
+    expected = [(k, t, max((f for f in loads[k] if f <= t), default=None)) for k, t in reports]
+    versions = [(k, fetched_at) for k in loads for fetched_at in loads[k]]
+    found = as_of_catalog(
+        frame(spark, {"norad_id": "BIGINT", "timestamp": "TIMESTAMP"}, reports),
+        frame(spark, {"norad_cat_id": "BIGINT", "fetched_at": "TIMESTAMP"}, versions),
+    )
+    assert_same_rows(found, expected)
+
+
 @pytest.mark.parametrize("accuracy", [20, 10_000])
 def test_percentiles_are_exact_however_coarse_the_sketch(spark, accuracy):
     draw = random.Random(0)

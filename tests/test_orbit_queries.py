@@ -14,7 +14,7 @@ from nadirkit.plans.common import START
 from nadirkit.schemas import POSITION
 from tests.support import brute_force, plain_orbits
 from tests.support.brute_force import instants
-from tests.support.compare import assert_same_rows, dicts, run_sql, tuples
+from tests.support.compare import assert_same_rows, run_sql, tuples
 
 # Half of the last published digit, and a little for the noise between two implementations.
 POSITION_TOLERANCE = (0, 0, 5.1e-5, 5.1e-5, 5.1e-3, 0)
@@ -23,6 +23,32 @@ WITH_EPOCH = f"""
     SELECT * REPLACE ({common_sql.instant("epoch")} AS epoch), {common_sql.SOUND} AS sound"""
 
 
+@pytest.fixture(scope="module")
+def result(spark, data, pool):
+    """Looks up a query's rows. All are started at once, as each is mostly planning."""
+    queries = (
+        orbits.propagate_inertial,
+        orbits.earth_fixed_positions,
+        orbits.position_record,
+        messages.position_feed_publish,
+        messages.position_feed_restart,
+        messages.tracking_end_to_end,
+        orbits.catalog_ground_tracks,
+        upkeep.gap_backfill,
+        orbits.propagation_rejects,
+        orbits.reentry_forecast,
+        orbits.pass_forecast,
+        orbits.prediction_residuals,
+        tracks.conjunction_screening,
+        tracks.closest_approach_times,
+        orbits.deep_space_propagation,
+        orbits.orbit_fit_from_positions,
+        messages.message_encode,
+    )
+    running = {q: pool.submit(lambda q: q(spark.newSession(), data).toArrow(), q) for q in queries}
+    return lambda query: running[query].result()
+
+
 @pytest.fixture(scope="module")
 def newest(data):
     return run_sql(data, f"{WITH_EPOCH} FROM {common_sql.newest('raw_satellites')}").to_pylist()
@@ -52,7 +78,7 @@ def feed(sets, ticks):
     ]
 
 
-def test_inertial_and_earth_fixed_positions(spark, data, sets):
+def test_inertial_and_earth_fixed_positions(result, sets):
     grid, inertial, fixed = instants(START, 300, 24), [], []
     angles = plain_orbits.sidereal_degrees(grid)
     for row in sets:
@@ -62,27 +88,27 @@ def test_inertial_and_earth_fixed_positions(spark, data, sets):
         for k in np.flatnonzero(status == "ok"):
             inertial.append((row["set_id"], grid[k], *points[k]))
             fixed.append((row["set_id"], grid[k], angles[k], *turned[k], *ground[k]))
-    assert_same_rows(orbits.propagate_inertial(spark, data), inertial, 1e-5)
-    assert_same_rows(orbits.earth_fixed_positions(spark, data), fixed, 1e-5)
+    assert_same_rows(result(orbits.propagate_inertial), inertial, 1e-5)
+    assert_same_rows(result(orbits.earth_fixed_positions), fixed, 1e-5)
 
 
-def test_feed_in_one_batch(spark, data, feed):
-    assert_same_rows(orbits.position_record(spark, data), feed, POSITION_TOLERANCE)
+def test_feed_in_one_batch(result, feed):
+    assert_same_rows(result(orbits.position_record), feed, POSITION_TOLERANCE)
 
 
-def test_feed_publishes_every_position(spark, data, feed):
-    assert_same_rows(messages.position_feed_publish(spark, data), feed, POSITION_TOLERANCE)
+def test_feed_publishes_every_position(result, feed):
+    assert_same_rows(result(messages.position_feed_publish), feed, POSITION_TOLERANCE)
 
 
-def test_restarted_feed_publishes_each_tick_once(spark, data, feed):
+def test_restarted_feed_publishes_each_tick_once(result, feed):
     ids = defaultdict(list)
     for _, norad_id, *_, tick in feed:
         ids[tick].append(norad_id)
     expected = [(tick, len(seen), len(set(seen))) for tick, seen in ids.items()]
-    assert_same_rows(messages.position_feed_restart(spark, data), expected)
+    assert_same_rows(result(messages.position_feed_restart), expected)
 
 
-def test_whole_chain(spark, data, ticks):
+def test_whole_chain(result, data, ticks):
     last_day = "fetched_at::DATE = (SELECT max(fetched_at)::DATE FROM raw_satellites)"
     places = defaultdict(list)
     for row in run_sql(data, f"{WITH_EPOCH} FROM raw_satellites WHERE {last_day}").to_pylist():
@@ -94,20 +120,20 @@ def test_whole_chain(spark, data, ticks):
             last_seen = max(place[3] for place in track)
             figures = (np.mean(heights), min(heights), max(heights), len(track), last_seen)
             expected.append((*key, *figures))
-    assert_same_rows(messages.tracking_end_to_end(spark, data), expected, 5.1e-3)
+    assert_same_rows(result(messages.tracking_end_to_end), expected, 5.1e-3)
 
 
-def test_ground_tracks(spark, data, near_earth):
+def test_ground_tracks(result, near_earth):
     grid = instants(START, 10, 360)
     expected = [
         (row["object_name"], row["norad_cat_id"], *place)
         for row in near_earth
         for place in plain_orbits.ground_track(row, grid)
     ]
-    assert_same_rows(orbits.catalog_ground_tracks(spark, data), expected, POSITION_TOLERANCE)
+    assert_same_rows(result(orbits.catalog_ground_tracks), expected, POSITION_TOLERANCE)
 
 
-def test_gap_backfill(spark, data, near_earth):
+def test_gap_backfill(result, data, near_earth):
     by_id, expected = {row["norad_cat_id"]: row for row in near_earth}, []
     for gap in run_sql(data, tracks_sql.TRACKING_GAPS).to_pylist():
         if (row := by_id.get(gap["norad_id"])) and gap["gap_seconds"] <= 900:
@@ -116,10 +142,10 @@ def test_gap_backfill(spark, data, near_earth):
             track = plain_orbits.ground_track(row, missed)
             expected += [(row["object_name"], gap["norad_id"], *place) for place in track]
     assert expected
-    assert_same_rows(upkeep.gap_backfill(spark, data), expected, POSITION_TOLERANCE)
+    assert_same_rows(result(upkeep.gap_backfill), expected, POSITION_TOLERANCE)
 
 
-def test_propagation_rejects(spark, data, newest, ticks):
+def test_propagation_rejects(result, newest, ticks):
     expected = []
     for row in newest:
         if not row["sound"] or row["mean_motion"] <= 6.4:
@@ -130,10 +156,10 @@ def test_propagation_rejects(spark, data, newest, ticks):
             (row["norad_cat_id"], status, statuses.count(status), ticks[statuses.index(status)])
             for status in set(statuses)
         ]
-    assert_same_rows(orbits.propagation_rejects(spark, data), expected)
+    assert_same_rows(result(orbits.propagation_rejects), expected)
 
 
-def test_reentry_forecast(spark, data, near_earth):
+def test_reentry_forecast(result, near_earth):
     grid, expected = instants(START, 3600, 168), []
     for row in near_earth:
         points, status = plain_orbits.inertial_at(row, grid)
@@ -142,10 +168,10 @@ def test_reentry_forecast(spark, data, near_earth):
             names = (row["norad_cat_id"], row["object_name"], row["object_type"])
             expected.append((*names, grid[down.argmax()]))
     assert expected
-    assert_same_rows(orbits.reentry_forecast(spark, data), expected)
+    assert_same_rows(result(orbits.reentry_forecast), expected)
 
 
-def test_pass_forecast(spark, data, near_earth):
+def test_pass_forecast(result, near_earth):
     grid, expected = instants(START, 30, 240), []
     for row in near_earth:
         points, status = plain_orbits.inertial_at(row, grid)
@@ -159,10 +185,10 @@ def test_pass_forecast(spark, data, near_earth):
             for run in np.split(seen, np.flatnonzero(np.diff(seen) > 1) + 1) if len(seen) else []:
                 times = (grid[run[0]], grid[run[-1]])
                 expected.append((row["norad_cat_id"], *site, *times, elevation[run].max()))
-    assert_same_rows(orbits.pass_forecast(spark, data), expected, 1e-6)
+    assert_same_rows(result(orbits.pass_forecast), expected, 1e-6)
 
 
-def test_prediction_residuals(spark, data):
+def test_prediction_residuals(result, data):
     usable = f"(FROM raw_satellites WHERE {common_sql.SOUND} AND mean_motion > 6.4)"
     pairs = f"""
         FROM (FROM satellite_positions WHERE {common_sql.LOCATED})
@@ -183,26 +209,26 @@ def test_prediction_residuals(spark, data):
         for norad_id, km in residuals.items()
         if km
     ]
-    assert_same_rows(orbits.prediction_residuals(spark, data), expected, 1e-5)
+    assert_same_rows(result(orbits.prediction_residuals), expected, 1e-5)
 
 
-def test_conjunction_screening(spark, data, near_earth):
+def test_conjunction_screening(result, near_earth):
     expected = brute_force.conjunctions(near_earth, START, 10, 360)
     assert expected
-    assert_same_rows(tracks.conjunction_screening(spark, data), expected, 1e-6)
+    assert_same_rows(result(tracks.conjunction_screening), expected, 1e-6)
 
 
-def test_closest_approach_times(spark, data, near_earth):
-    found = tuples(tracks.closest_approach_times(spark, data))
+def test_closest_approach_times(result, near_earth):
+    found = tuples(result(tracks.closest_approach_times))
     assert found
     brute_force.check_closest_approaches(found, near_earth, START, 3600)
 
 
-def test_deep_space_tracks_stay_near_those_of_the_simpler_model(spark, data, ticks):
+def test_deep_space_tracks_stay_near_those_of_the_simpler_model(result, data, ticks):
     far = f"FROM ({orbits_sql.DECODED_SETS}) WHERE mean_motion > 0 AND mean_motion <= 6.4"
     sets = {row["set_id"]: row for row in run_sql(data, far).to_pylist()}
     found = defaultdict(list)
-    for row in dicts(orbits.deep_space_propagation(spark, data).orderBy("timestamp")):
+    for row in result(orbits.deep_space_propagation).sort_by("timestamp").to_pylist():
         found[row["set_id"]].append([row["latitude"], row["longitude"], row["altitude_km"]])
     recent = [key for key, row in sets.items() if START - row["epoch"] < timedelta(days=5)]
     assert recent and set(recent) <= set(found) <= set(sets)
@@ -212,8 +238,8 @@ def test_deep_space_tracks_stay_near_those_of_the_simpler_model(spark, data, tic
         assert (np.linalg.norm(apart, axis=1) < 0.05 * np.linalg.norm(plain, axis=1)).all()
 
 
-def test_fitted_orbits_reproduce_the_positions(spark, data):
-    fits = dicts(orbits.orbit_fit_from_positions(spark, data))
+def test_fitted_orbits_reproduce_the_positions(result, data):
+    fits = result(orbits.orbit_fit_from_positions).to_pylist()
     near = [fit for fit in fits if fit["status"] != "deep_space"]
     fitted = {fit["norad_id"]: fit for fit in near if fit["status"] == "fitted"}
     reports = run_sql(data, f"FROM satellite_positions WHERE {common_sql.LOCATED}")
@@ -233,8 +259,8 @@ def test_fitted_orbits_reproduce_the_positions(spark, data):
     assert np.median(medians) < 3 and np.quantile(medians, 0.95) < 50
 
 
-def test_replayed_messages_hold_the_stored_positions(spark, data):
-    replayed = tuples(messages.message_encode(spark, data))
+def test_replayed_messages_hold_the_stored_positions(result, data):
+    replayed = tuples(result(messages.message_encode))
     text = common_sql.iso_text("timestamp")
     stored = f"SELECT * REPLACE ({text} AS timestamp) FROM satellite_positions"
     assert_same_rows([row[1:] for row in replayed], run_sql(data, stored), 0)

@@ -1,7 +1,7 @@
 import pytest
 
 from nadirkit.plans import all_queries, documents
-from tests.support.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.support import awkward_tables
 from tests.support.compare import assert_matches_sql
 from tests.support.stated_queries import STATED_QUERIES
 
@@ -12,12 +12,17 @@ def each(queries):
 
 @pytest.fixture(scope="module")
 def awkward(tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+    return awkward_tables.write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
 @pytest.fixture(scope="module")
 def empty(tmp_path_factory):
-    return write_empty_tables(tmp_path_factory.mktemp("empty"))
+    return awkward_tables.write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def extreme(tmp_path_factory):
+    return awkward_tables.write_extreme_tables(tmp_path_factory.mktemp("extreme"))
 
 
 @each(STATED_QUERIES)
@@ -34,6 +39,14 @@ def test_on_awkward_tables(request, run_ahead, awkward, query):
     assert_matches_sql(result, awkward, STATED_QUERIES[query])
 
 
+@each(all_queries().values())
+def test_no_extreme_value_fails_a_query(request, run_ahead, extreme, query):
+    def work(spark, query):
+        query(spark, extreme).write.format("noop").mode("append").save()
+
+    run_ahead(request.node, work)
+
+
 # The scheduled refresh is meant to fail without a catalog, which its own tests check.
 @each(query for query in all_queries().values() if query is not documents.scheduled_refresh_run)
 def test_on_empty_tables(request, run_ahead, empty, query):
