@@ -2,8 +2,9 @@
 
 import argparse
 import logging
+import time
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -124,7 +125,11 @@ def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _dashboard(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Recompute and store every dashboard panel."""
-    refresh_dashboard(warehouse)["headline"].show(truncate=False)
+    while True:
+        refresh_dashboard(warehouse)["headline"].show(truncate=False)
+        if args.every is None:
+            return
+        time.sleep(args.every.total_seconds())
 
 
 def _expire(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -142,6 +147,11 @@ def _merge_files(warehouse: Warehouse, args: argparse.Namespace) -> None:
     retention.merge_small_files(warehouse.table(args.table))
 
 
+def _drop_days(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Take the days before a date out of any table that is kept by day."""
+    retention.drop_days_before(warehouse.table(args.table), args.before)
+
+
 def _fill_gaps(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Fill short outages with positions computed from the catalog."""
     log.info("Added %d positions", backfill.fill_gaps(warehouse).count())
@@ -219,10 +229,13 @@ def _parser() -> argparse.ArgumentParser:
     option("--dedup", action="store_true", help="store repeats once and set late messages aside")
     command("live", _live, stream, result)("name", choices=[*LIVE_JOBS, *LIVE_JOBS_WITH_CATALOG])
     command("refresh", _refresh, horizon)("--logs", help="log files to take in before trimming")
-    command("dashboard", _dashboard)
+    command("dashboard", _dashboard)("--every", type=_seconds, help="repeat after this pause")
     command("expire", _expire, horizon)
     command("compact", _compact)
     command("merge-files", _merge_files)("table")
+    option = command("drop-days", _drop_days)
+    option("table")
+    option("--before", type=date.fromisoformat, required=True)
     command("fill-gaps", _fill_gaps)
     command("merge-logs", _merge_logs)("logs", help="file or folder of JSON position logs")
     option = command("ground-tracks", _ground_tracks)

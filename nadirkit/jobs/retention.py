@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,6 +79,11 @@ def merge_small_files(table: Table, days: DayFilter | None = None) -> None:
     table.swap(old, table.load(old), compact=True)
 
 
+def drop_days_before(table: Table, first_kept: date) -> None:
+    """Take the older days out of any table kept by day, such as a quarantine, unread."""
+    table.replace(table.read().limit(0), lambda day: day is not None and day < first_kept)
+
+
 def store_logs(warehouse: Warehouse, logs: DataFrame) -> None:
     """Store a copy of each of ``logs``, in the place of any earlier copy with its ``log_id``."""
     table = warehouse.position_logs

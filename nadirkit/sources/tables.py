@@ -116,6 +116,8 @@ class Table:
     def folders(self, days: DayFilter | None = None) -> list[str]:
         """The folders that now hold the table, or the chosen days of it."""
         folders = self._current().folders
+        if days and not self._seen.daily_by:
+            raise ValueError(f"The table at {self.path} is not kept by day.")
         return [folder for folder in folders if days is None or days(_day_of_folder(folder))]
 
     def paths(self, folders: Sequence[str]) -> list[str]:

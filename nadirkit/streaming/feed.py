@@ -61,7 +61,7 @@ def start_feed(
         terms = deep_space.with_orbit_terms(far, F.current_timestamp())
         models.append(_propagator(terms, deep_space.propagate))
     models.append(_propagator(sgp4.with_orbit_terms(near), sgp4.propagate))
-    skipped = warehouse.table("feed_skipped")
+    skipped = warehouse.table("feed_skipped", daily_by="first_at")
 
     def publish(due: DataFrame, batch: Batch) -> None:
         states = reduce(DataFrame.unionByName, (states_at(due) for states_at in models))

@@ -70,7 +70,7 @@ def start_dedup_ingest(
     any order of arrival, and unlike ``dropDuplicates`` it keeps no state that grows for ever.
     """
     positions = warehouse.positions.create().publish()
-    late_messages = warehouse.table("late_messages")
+    late_messages = warehouse.table("late_messages", daily_by="received_at")
     is_late = micros_between("timestamp", "received_at") > micros(late_after)
 
     def store(rows: DataFrame, batch: Batch) -> None:

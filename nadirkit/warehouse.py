@@ -1,7 +1,5 @@
 """The folder that holds a deployment's tables and the progress of its streams."""
 
-from functools import cached_property
-
 from pyspark.sql import SparkSession
 
 from nadirkit.operators.catalog import catalog_rollup
@@ -16,10 +14,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._opened: dict[tuple[str, bool], Table] = {}
 
     def table(self, name: str, fields: Fields | None = None, **layout) -> Table:
         """The table ``name``; see ``Table`` for the choices of layout."""
-        return Table(self.spark, f"{self.root}/{name}", fields, **layout)
+        key = (name, bool(fields or layout))
+        if key not in self._opened:
+            self._opened[key] = Table(self.spark, f"{self.root}/{name}", fields, **layout)
+        return self._opened[key]
 
     def documents(self, name: str) -> Table:
         """The table ``name`` as text files with one JSON document per line."""
@@ -34,25 +36,25 @@ class Warehouse:
         self.positions.create().publish()
         self.catalog.create().publish()
 
-    @cached_property
+    @property
     def positions(self) -> Table:
         """Every stored position, by day, with the per-object altitude view."""
         views = {"satellite_positions": lambda rows: rows, "analytics_positions": position_rollup}
         return self.table("satellite_positions", POSITION, daily_by="timestamp", views=views)
 
-    @cached_property
+    @property
     def catalog(self) -> Table:
         """One snapshot of the catalog per load date, with the per-type, per-day view."""
         views = {"raw_satellites": lambda rows: rows, "analytics_satellites": catalog_rollup}
         return self.table("raw_satellites", CATALOG, daily_by="fetched_at", views=views)
 
-    @cached_property
+    @property
     def rejected_messages(self) -> Table:
         """The messages that could not be stored, with their original bytes and the reason."""
         fields = MESSAGE | {"reason": "STRING"}
         return self.table("rejected_messages", fields, daily_by="received_at")
 
-    @cached_property
+    @property
     def position_logs(self) -> Table:
         """The stored copies of the position logs."""
         return self.table("position_logs", INPUTS["position_logs"])

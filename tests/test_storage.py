@@ -1,6 +1,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 
@@ -121,6 +122,18 @@ def test_topic_addresses():
     assert open_topic("hdfs://a/topic") == FolderTopic("hdfs://a/topic")
 
 
+def test_kafka_is_given_unkeyed_values_and_the_starting_point():
+    topic, messages, session = KafkaTopic("broker:9092"), MagicMock(), MagicMock()
+    topic.publish(messages, Batch("feed"))
+    messages.select.assert_called_once_with("value")
+    written = messages.select().write.format("kafka").options.call_args.kwargs
+    assert written == {"kafka.bootstrap.servers": "broker:9092", "topic": "satellite_positions"}
+
+    topic.subscribe(session, "checkpoint", from_latest=True)
+    read = session.readStream.format("kafka").options.call_args.kwargs
+    assert (read["subscribe"], read["startingOffsets"]) == ("satellite_positions", "latest")
+
+
 def test_kafka_records_get_ids_that_differ_across_partitions(spark):
     fields = {"partition": "INT", "offset": "BIGINT", "timestamp": "TIMESTAMP", "value": "BINARY"}
     records = frame(spark, fields, [(0, 7, T0, b"a"), (1, 7, T0, b"b")])
