@@ -4,11 +4,11 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from nadirkit.operators import propagation, tracks
+from nadirkit.operators import propagation, sgp4, tracks
 from nadirkit.operators.catalog import newest_rows, read_epoch
 from nadirkit.operators.frames import position_records
 from nadirkit.schemas import POSITION
-from nadirkit.session import side_by_side
+from nadirkit.session import materialize
 from nadirkit.warehouse import Warehouse
 
 
@@ -24,16 +24,20 @@ def store_ground_tracks(
     The objects left out at some or all instants are reported in ``ground_tracks_skipped``.
     """
     objects = propagation.as_feed_objects(read_epoch(newest_rows(catalog)))
+    terms = materialize(sgp4.with_orbit_terms(objects), "orbit-terms")
     grid = propagation.TimeGrid.between(start, end, step)
-    records = position_records(propagation.states_on_grid(objects, "norad_id", grid))
+
+    def states(of: DataFrame) -> DataFrame:
+        return sgp4.propagate(propagation.on_grid(of, "norad_id", grid))
+
     table = warehouse.table("ground_tracks", POSITION, daily_by="timestamp")
-    report = warehouse.table("ground_tracks_skipped")
-    # Propagating twice costs less than holding every position in a cache.
-    stored, _ = side_by_side(
-        warehouse.spark,
-        lambda: table.replace(propagation.succeeded(records)),
-        lambda: report.replace(propagation.skipped_objects(records)),
-    )
+    stored = table.replace(propagation.succeeded(position_records(states(terms))))
+
+    # Propagating the few incomplete objects again costs less than caching every position.
+    complete = stored.groupBy("norad_id").count().where(f"count = {grid.count}")
+    incomplete = terms.join(complete, "norad_id", "left_anti")
+    report = propagation.skipped_objects(states(incomplete))
+    warehouse.table("ground_tracks_skipped").replace(report)
     return stored
 
 

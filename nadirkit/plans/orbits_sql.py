@@ -12,6 +12,8 @@ def _check_ok(line: str) -> str:
 
 _DECIMALS = "line2[9:16], line2[18:25], line2[35:42], line2[44:51], line2[53:63]"
 
+ALL_SETS = "SELECT * FROM tle_sets"
+
 SET_STATUS = rf"""
     SELECT set_id,
            CASE WHEN line1 IS NULL OR line2 IS NULL THEN 'missing_line'

@@ -81,13 +81,14 @@ TRACK_SEGMENTS = f"""
 
 _ENCOUNTERS = f"""(
     SELECT a.norad_id AS id_a, b.norad_id AS id_b, a.timestamp, {DISTANCE} AS km
-    FROM {_FIXES} a JOIN {_FIXES} b ON {SIMULTANEOUS} WHERE km < 10 AND id_a <> id_b)"""
+    FROM (SELECT *, epoch_us(timestamp) // 1000000 + unnest([-1, 0, 1]) AS near FROM {_FIXES}) a
+    JOIN {_FIXES} b ON near = epoch_us(b.timestamp) // 1000000
+    WHERE {SIMULTANEOUS} AND km < 10 AND id_a <> id_b)"""
 
 CLOSE_APPROACHES = f"""
-    WITH encounters AS MATERIALIZED {_ENCOUNTERS}
     SELECT id_a, id_b, count(*) AS n_encounters, min(timestamp) AS first_at,
            max(timestamp) AS last_at, min(km) AS min_distance_km
-    FROM encounters WHERE id_b - id_a > 0 GROUP BY ALL"""
+    FROM {_ENCOUNTERS} WHERE id_a < id_b GROUP BY ALL"""
 
 PROXIMITY_GROUPS = f"""
     {components("SELECT a AS id FROM links",

@@ -111,10 +111,12 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
 
     copies = [_position(pick)] * 150
     last_reports = [position(time, norad_id=k) for k, time in enumerate([800, 200, 199.999999], 7)]
+    docked = [catalog_row(k, mean_anomaly=angle) for k, angle in enumerate([30, 30, 30.05], 20)]
+    falling = catalog_row(30, mean_motion=16.3, eccentricity=0.04, mean_anomaly=200.0)
     tables = {
         "satellite_positions": [_position(pick) for _ in range(900)] + copies + last_reports,
         "position_messages": [message(number) for number in range(900)],
-        "raw_satellites": [_catalog_row(pick) for _ in range(120)],
+        "raw_satellites": [_catalog_row(pick) for _ in range(120)] + [*docked, falling],
         "catalog_loads": [(1, at(-9)), (2, at(-9)), (3, at(-1)), (4, at(days=-3)), (5, at())],
         "element_records": [(k, n, record(n)) for k, n in enumerate([1, 2, 3, 3, 5, 9] * 15)],
         "tle_sets": [(k, pick(NAMES[:4]), *(_line(pick, s) for s in LINES)) for k in range(300)],

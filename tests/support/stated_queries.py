@@ -80,6 +80,7 @@ STATED_QUERIES = {
     upkeep.position_dedup_compaction: upkeep_sql.DISTINCT_POSITIONS,
     upkeep.log_backfill_merge: upkeep_sql.POSITIONS_ONLY_IN_LOGS,
     upkeep.rollup_incremental_merge: upkeep_sql.HOURLY_ALTITUDES,
+    orbits.tle_source: orbits_sql.ALL_SETS,
     orbits.tle_decode: orbits_sql.DECODED_SETS,
     orbits.tle_validation: orbits_sql.SET_STATUS,
     orbits.tle_catalog_merge: orbits_sql.MERGED_CATALOG,

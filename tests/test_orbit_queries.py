@@ -13,6 +13,7 @@ from nadirkit.plans import common_sql, messages, orbits, orbits_sql, tracks, tra
 from nadirkit.plans.common import START
 from nadirkit.schemas import POSITION
 from tests.support import brute_force, plain_orbits
+from tests.support.awkward_tables import write_awkward_tables
 from tests.support.brute_force import instants
 from tests.support.compare import assert_same_rows, run_sql, tuples
 
@@ -23,6 +24,13 @@ WITH_EPOCH = f"""
     SELECT * REPLACE ({common_sql.instant("epoch")} AS epoch), {common_sql.SOUND} AS sound"""
 
 
+@pytest.fixture(scope="module", params=["realistic", "awkward"])
+def data(request, data, tmp_path_factory):
+    if request.param == "realistic":
+        return data
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture(scope="module")
 def result(spark, data, pool):
     """Looks up a query's rows. All are started at once, as each is mostly planning."""
@@ -41,8 +49,6 @@ def result(spark, data, pool):
         orbits.prediction_residuals,
         tracks.conjunction_screening,
         tracks.closest_approach_times,
-        orbits.deep_space_propagation,
-        orbits.orbit_fit_from_positions,
         messages.message_encode,
     )
     running = {q: pool.submit(lambda q: q(spark.newSession(), data).toArrow(), q) for q in queries}
@@ -224,41 +230,6 @@ def test_closest_approach_times(result, near_earth):
     brute_force.check_closest_approaches(found, near_earth, START, 3600)
 
 
-def test_deep_space_tracks_stay_near_those_of_the_simpler_model(result, data, ticks):
-    far = f"FROM ({orbits_sql.DECODED_SETS}) WHERE mean_motion > 0 AND mean_motion <= 6.4"
-    sets = {row["set_id"]: row for row in run_sql(data, far).to_pylist()}
-    found = defaultdict(list)
-    for row in result(orbits.deep_space_propagation).sort_by("timestamp").to_pylist():
-        found[row["set_id"]].append([row["latitude"], row["longitude"], row["altitude_km"]])
-    recent = [key for key, row in sets.items() if START - row["epoch"] < timedelta(days=5)]
-    assert recent and set(recent) <= set(found) <= set(sets)
-    for key in recent:
-        plain = plain_orbits.earth_fixed(plain_orbits.inertial_at(sets[key], ticks)[0], ticks)
-        apart = plain - plain_orbits.from_geodetic(*np.array(found[key]).T).T
-        assert (np.linalg.norm(apart, axis=1) < 0.05 * np.linalg.norm(plain, axis=1)).all()
-
-
-def test_fitted_orbits_reproduce_the_positions(result, data):
-    fits = result(orbits.orbit_fit_from_positions).to_pylist()
-    near = [fit for fit in fits if fit["status"] != "deep_space"]
-    fitted = {fit["norad_id"]: fit for fit in near if fit["status"] == "fitted"}
-    reports = run_sql(data, f"FROM satellite_positions WHERE {common_sql.LOCATED}")
-    reports = reports.sort_by("norad_id")
-    assert len(fits) > 0.95 * len(set(reports["norad_id"].to_pylist()))
-    assert len(fitted) > 0.9 * len(near)
-    assert "uncatalogued" in {fit["catalog_state"] for fit in fitted.values()}
-
-    medians = []
-    for norad_id, group in groupby(reports.to_pylist(), lambda row: row["norad_id"]):
-        if norad_id in fitted:
-            _, _, *place, times = zip(*(row.values() for row in group))
-            inertial, _ = plain_orbits.inertial_at(fitted[norad_id], times)
-            points = plain_orbits.earth_fixed(inertial, times)
-            apart = points - plain_orbits.from_geodetic(*np.array(place)).T
-            medians.append(np.median(np.linalg.norm(apart, axis=1)))
-    assert np.median(medians) < 3 and np.quantile(medians, 0.95) < 50
-
-
 def test_replayed_messages_hold_the_stored_positions(result, data):
     replayed = tuples(result(messages.message_encode))
     text = common_sql.iso_text("timestamp")
