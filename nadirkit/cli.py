@@ -120,7 +120,9 @@ def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Stage, check and summarise the catalog, and trim the position logs."""
     if args.logs:
         retention.store_logs(warehouse, inputs.read_documents(warehouse.spark, args.logs, "log_id"))
-    run_refresh(warehouse, args.as_of, horizon=args.hours)
+    refresh = run_refresh(warehouse, args.as_of, horizon=args.hours)
+    if failed := refresh.logs.where("status = 'failed'").count():
+        log.warning("%d logs could not be cleaned; see the table log_cleanup_report", failed)
 
 
 def _dashboard(warehouse: Warehouse, args: argparse.Namespace) -> None:
