@@ -50,6 +50,14 @@ class Folder:
         finally:
             stream.close()
 
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file, and fail if it exists."""
+        stream = self._fs.create(self._at(name), False)
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
+
     def new_name(self, prefix: str = "") -> str:
         """A name that no entry has. With a leading underscore, Spark's readers ignore it."""
         name = f"{prefix}{uuid.uuid4().hex}"
@@ -69,11 +77,7 @@ class Folder:
     def write_new(self, name: str, text: str) -> bool:
         """Make a small file appear complete or not at all; false if ``name`` is taken."""
         draft = self.new_name("_draft-")
-        stream = self._fs.create(self._at(draft), False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
+        self.write_bytes(draft, text.encode())
         try:
             return self._link(draft, name) or self.reveal(draft, name)
         finally:
