@@ -15,7 +15,7 @@ def minimise(
     start: np.ndarray,
     steps: int,
     rate: float,
-    lowest: float = -np.inf,
+    lowest: np.ndarray | float = -np.inf,
 ) -> np.ndarray:
     """Descend with Adam at a rate that falls to nothing, keeping each weight at least ``lowest``."""
     weights, mean, square = start, 0.0, 0.0

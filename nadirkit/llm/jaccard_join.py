@@ -140,8 +140,16 @@ class Similarity:
         fresh[bounds[:-1][counts > 0]] = True
         return run_sums(fresh, bounds), ngrams[fresh]
 
-    def sketch(self, texts: Characters) -> pa.Array:
-        """The fingerprint, size and signature of each n-gram set; null for an empty one."""
+    def sketches(self, docs: DataFrame, text: str) -> Column:
+        """The ``fingerprint``, ``n_ngrams`` and ``signature`` of each text; null without words."""
+        return from_characters(docs, text, _SKETCH, self._sketch)
+
+    def bands(self, signature: str) -> Column:
+        """A signature as an array of its bands."""
+        starts = range(1, self.n_values, BAND_VALUES)
+        return F.array(*(F.substring(signature, start, BAND_VALUES) for start in starts))
+
+    def _sketch(self, texts: Characters) -> pa.Array:
         sizes, ngrams = self.ngram_sets(texts)
         bounds = bounds_of(sizes)
         starts, narrow = bounds[:-1][sizes > 0], ngrams.astype(np.uint32) | 1
@@ -196,10 +204,6 @@ class Similarity:
         return link_report(tiles, links())
 
 
-def _sketches(docs: DataFrame, text: str, similarity: Similarity) -> Column:
-    return from_characters(docs, text, _SKETCH, similarity.sketch)
-
-
 def _broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
@@ -210,8 +214,7 @@ def _meetings(distinct: DataFrame, similarity: Similarity, block_rows: int) -> D
     Texts with the same anchor form blocks, so a small group is verified in one tile, and no text
     travels more often than it has surviving partners. A pair meets in exactly one tile.
     """
-    starts = range(1, similarity.n_values, BAND_VALUES)
-    bands = F.array(*(F.substring("signature", start, BAND_VALUES) for start in starts))
+    bands = similarity.bands("signature")
     load = F.expr(f"greatest(n_ngrams div {NGRAMS_PER_ROW}, 2)")
     block = f"xxhash64(anchor, pmod(xxhash64(fingerprint), ceil(crowding / {block_rows})))"
     candidates = with_shared_buckets(distinct, bands, load).withColumn("block", F.expr(block))
@@ -225,7 +228,7 @@ def _classify(texts: DataFrame, similarity: Similarity, block_rows: int) -> Data
     """The result of ``with_classes`` for two columns, an integer id and a text."""
     texts = texts.toDF("id", "text").selectExpr("bigint(id) AS id", "string(text) AS text")
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    members = texts.withColumn("sketch", _sketches(texts, "text", similarity)).selectExpr(
+    members = texts.withColumn("sketch", similarity.sketches(texts, "text")).selectExpr(
         "id",
         "if(id IS NULL, NULL, sketch.fingerprint) AS fingerprint",
         "text_hash",
@@ -286,7 +289,7 @@ def drop_near_duplicates(
     repeated = special.where("repeated")
     if not repeated.isEmpty():
         rows = rows.join(repeated, "id", "left_semi")
-        rows = rows.withColumn("fingerprint", _sketches(rows, "text", similarity).fingerprint)
+        rows = rows.withColumn("fingerprint", similarity.sketches(rows, "text").fingerprint)
         key = ["id", "fingerprint"]
         once = rows.dropDuplicates(key).join(per_text.where("stays"), key, "left_semi")
         wordless = rows.where("fingerprint IS NULL")

@@ -11,11 +11,12 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nadirkit.llm.batches import as_lists, bounds_of, list_parts, owners
 from nadirkit.llm.fitting import minimise, sigmoid
+from nadirkit.llm.jaccard_join import Similarity
 from nadirkit.llm.text import CAPITAL, DIGIT, LETTER, Characters, Spans, from_characters
 from nadirkit.session import materialize
 
@@ -24,13 +25,22 @@ STEM_LENGTHS = (4, 6)
 
 # The log-odds of a sentence without known terms: a million of them add under 0.01 to a score.
 CLEAN_SENTENCE = -19.0
+TOXIC_SENTENCE = 4.0
+
+# However little the terms explain, a text without any of them scores under this.
+MOST_LEAK = 0.1
 
 # A term is tried if at least so many toxic documents hold it, at so many times the usual odds.
 LEAST_SUPPORT, LEAST_ODDS_RATIO = 2, 4.0
 
-# The cost of a unit of weight. A term must explain more documents than this to keep any.
+# So many terms may owe their place among the trusted ones to luck.
+LUCKY_TERMS = 20
+
+# The cost, in documents explained, of moving a weight by one unit from what is expected of it.
 PENALTY = 0.6
 
+NEAR_COPIES = Similarity(tolerance=1e-3)
+
 _SENTENCES = "array<struct<start: long, length: long, score: double>>"
 
 
@@ -100,45 +110,72 @@ class ToxicityModel:
         return as_lists(bounds_of(scores >= least)[bounds], sentences.filter(scores >= least))
 
 
-def _promising_terms(sample: DataFrame, max_terms: int, max_uses: int) -> tuple[np.ndarray, ...]:
-    """The terms that lean most to toxic documents, by a G-test, and their share of toxic ones."""
+def _distinct_examples(examples: DataFrame) -> DataFrame:
+    """A bounded sample without copies, whose incidental words would pass for evidence.
+
+    Of the examples with one label that share a MinHash band, only that with the least hash stays.
+    """
+    examples = examples.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    sketched = examples.withColumn("sketch", NEAR_COPIES.sketches(examples, "text"))
+    bands = NEAR_COPIES.bands("sketch.signature").alias("bands")
+    sample = sketched.select("text", "toxic", F.xxhash64("text").alias("lot"), bands)
+    sample = materialize(sample, "examples")
+    first = F.min("lot").over(Window.partitionBy("toxic", "pos", "col"))
+    filed = sample.select("toxic", "lot", F.posexplode("bands")).withColumn("first", first)
+    copies = materialize(filed.where("lot > first").select("lot").distinct(), "copies")
+    return sample.join(F.broadcast(copies), "lot", "left_anti")
+
+
+def _promising_terms(sample: DataFrame, max_terms: int, max_uses: int) -> pa.Table:
+    """The terms that lean most to toxic documents, by the ``evidence`` of a likelihood ratio.
+
+    ``share`` is how many of a term's documents are toxic. The evidence is counted from about what
+    the luckiest few of all terms would reach by chance.
+    """
     kind = "array<struct<term: long, uses: long>>"
     counted = sample.select("toxic", from_characters(sample, "text", kind, _term_counts).alias("t"))
-    counts = counted.selectExpr("toxic", "inline(t)").groupBy("term")
-    counts = counts.agg(*map(F.expr, ("count_if(toxic) AS yes", "count(*) AS n", "sum(uses) AS uses")))
+    totals = map(F.expr, ("count_if(toxic) AS yes", "count(*) AS n", "sum(uses) AS uses"))
+    counts = counted.selectExpr("toxic", "inline(t)").groupBy("term").agg(*totals)
     counts = materialize(counts, "term-counts")
-    (usual,) = counts.selectExpr("(coalesce(sum(yes), 0) + 1) / (coalesce(sum(n), 0) + 2)").first()
-    surprise = f"yes * ln(yes / n / {usual}D) + (n - yes) * ln((n - yes + 1e-9) / n / {1 - usual}D)"
-    leaning = f"yes * {1 - usual}D >= {LEAST_ODDS_RATIO * usual}D * (n - yes)"
-    best = counts.where(f"yes >= {LEAST_SUPPORT} AND {leaning}")
-    best = best.orderBy(F.expr(surprise).desc(), "term").limit(max_terms).toArrow()
-    term, yes, n, uses = (column.to_numpy() for column in best.columns)
-    affordable = np.cumsum(uses) <= max_uses
-    return term[affordable], (yes / (n + 2))[affordable]
-
-
-def _fit_weights(bags: pa.Array, toxic: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, float]:
-    """Maximise the likelihood of the labels, less the penalty, over weights that are not negative."""
+    usual = "(coalesce(sum(yes), 0) + 1) / (coalesce(sum(n), 0) + 2)"
+    usual, luck = counts.selectExpr(usual, f"ln(1 + count(*) / {LUCKY_TERMS})").first()
+    ratio = f"yes * ln(yes / n / {usual}D) + (n - yes) * ln((n - yes + 1e-9) / n / {1 - usual}D)"
+    best = (
+        counts.where(f"yes >= {LEAST_SUPPORT}")
+        .where(f"yes * {1 - usual}D >= {LEAST_ODDS_RATIO * usual}D * (n - yes)")
+        .selectExpr("term", "uses", "yes / (n + 1) AS share", f"{ratio} - {luck}D AS evidence")
+        .orderBy(F.desc("evidence"), "term")
+        .limit(max_terms)
+        .toArrow()
+    )
+    return best.filter(np.cumsum(best["uses"].to_numpy()) <= max_uses)
+
+
+def _fit_weights(bags: pa.Array, toxic: np.ndarray, terms: pa.Table) -> tuple[np.ndarray, float]:
+    """The likeliest weights of ``terms``, none negative, and the leak.
+
+    A weight is drawn to 0 unless its term is almost always toxic and beyond luck. Such a term is
+    drawn to a weight that convicts alone, even if it has only ever been seen beside others.
+    """
     bounds, cells = list_parts(bags)
-    term = cells & 0xFFFFFFFF
     instances, sentence = np.unique(owners(bounds) << 32 | cells >> 32, return_inverse=True)
-    document = instances >> 32
-
-    def leak_of(weights: np.ndarray) -> float:
-        return float(np.exp(-weights[-1]))
+    term, document, shares = cells & 0xFFFFFFFF, instances >> 32, terms["share"].to_numpy()
+    expected = sigmoid(terms["evidence"].to_numpy()) * shares**3 * (TOXIC_SENTENCE - CLEAN_SENTENCE)
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
+    def gradient(parameters: np.ndarray) -> np.ndarray:
+        weights, leak = parameters[:-1], np.exp(-parameters[-1])
         log_odds = CLEAN_SENTENCE + np.bincount(sentence, weights[term], len(document))
         own = np.logaddexp(0, log_odds)
-        hazard = leak_of(weights) + np.bincount(document, own, len(toxic))
+        hazard = leak + np.bincount(document, own, len(toxic))
         pull = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         blame = -pull[document] * np.expm1(-own)
-        slopes = np.bincount(term, blame[sentence], len(shares)) + PENALTY
-        return np.append(slopes, -leak_of(weights) * pull.sum())
+        slopes = np.bincount(term, blame[sentence], len(weights))
+        return np.append(slopes + PENALTY * np.tanh(weights - expected), -leak * pull.sum())
 
-    start = np.append(-CLEAN_SENTENCE * shares, 5.0)
-    weights = minimise(gradient, start, steps=400, rate=0.5, lowest=0.0)
-    return weights[:-1], leak_of(weights)
+    start = np.append(np.maximum(expected, -CLEAN_SENTENCE * shares**2), 5.0)
+    lowest = np.append(np.zeros(len(terms)), -np.log(MOST_LEAK))
+    fitted = minimise(gradient, start, steps=400, rate=0.5, lowest=lowest)
+    return fitted[:-1], float(np.exp(-fitted[-1]))
 
 
 def train_toxicity(
@@ -157,20 +194,21 @@ def train_toxicity(
     terms. Only the occurrences of the ``max_terms`` most telling ones, at most ``max_uses``, come
     to the driver for the fit.
 
-    Null ids and labels are ignored. Equal texts are one example, and an id or text with several
-    labels is toxic if any says so. Without toxic examples, everything scores near 0.
+    Null ids and labels are ignored. Copies and near copies are one example, and an id or text with
+    several labels is toxic if any says so. Without toxic examples, everything scores near 0.
     """
     labels = labels.select(id_column, F.col(label).cast("boolean")).toDF("id", "toxic").dropna()
     chosen = labels.groupBy("id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(max_examples)
     examples = docs.select(id_column, text).toDF("id", "text").join(F.broadcast(chosen), "id")
-    sample = materialize(examples.groupBy("text").agg(F.max("toxic").alias("toxic")), "examples")
-
-    terms, shares = _promising_terms(sample, max_terms, max_uses)
-    bag = from_characters(sample, "text", "array<long>", ToxicityModel(terms, shares, 0.0).bags)
-    bags = sample.select(F.xxhash64("text").alias("lot"), bag.alias("bag"), "toxic")
-    bags = bags.orderBy("lot").limit(max_examples).toArrow()
-    weights, leak = _fit_weights(bags["bag"].combine_chunks(), bags["toxic"].to_numpy(), shares)
+    sample = _distinct_examples(examples)
+
+    promising = _promising_terms(sample, max_terms, max_uses)
+    terms = promising["term"].to_numpy()
+    untrained = ToxicityModel(terms, np.zeros(len(terms)), 0.0)
+    bags = sample.withColumn("bag", from_characters(sample, "text", "array<long>", untrained.bags))
+    bags = bags.select("lot", "bag", "toxic").orderBy("lot").limit(max_examples).toArrow()
+    weights, leak = _fit_weights(bags["bag"].combine_chunks(), bags["toxic"].to_numpy(), promising)
     return ToxicityModel(terms[weights > 0], weights[weights > 0], leak)
 
 
