@@ -53,9 +53,12 @@ RULES = {
 }
 ABSTAIN, GOOD, BAD = range(3)
 
-# Shares of fewer words say little: the rules abstain, and the scorer stays nearer to the prior.
+# Shares of fewer words say little, so the rules abstain.
 LEAST_WORDS = 20
 
+# The scorer adds so many featureless words to a text, which keeps a tiny one near the prior.
+BLANK_WORDS = 6
+
 FEATURE_BITS = 18
 
 # The cost of a squared weight, in documents.
@@ -110,8 +113,8 @@ class _Words:
         """Per word: itself, its shape, that beside the shape before it, and how it repeats."""
         shape = self._kinds.astype(np.uint64) << 8 | self._first
         shape = (shape << 8 | self._last) << 1 | self.with_piled_marks
-        repeat = (2 * self.in_repeated_phrase + self.stuttered).astype(np.uint64)
-        kinds = (self.hashes, shape, combine(self._before(shape), shape), repeat)
+        repeats = (mix(self.stuttered), mix(self.in_repeated_phrase))
+        kinds = (self.hashes, shape, combine(self._before(shape), shape), *repeats)
         hashed = [mix(combine(values, kind + 1)) for kind, values in enumerate(kinds)]
         return (np.array(hashed) >> 64 - FEATURE_BITS).astype(np.int64)
 
@@ -139,7 +142,7 @@ def _examples(texts: Characters) -> pa.Array:
     cells, uses = np.unique(words.text_of << FEATURE_BITS | words.features(), return_counts=True)
     text_of, feature = np.divmod(cells, 1 << FEATURE_BITS)
     bounds = np.searchsorted(text_of, np.arange(len(texts) + 1))
-    values = (uses / (words.counts[text_of] + LEAST_WORDS)).astype(np.float32)
+    values = (uses / (words.counts[text_of] + BLANK_WORDS)).astype(np.float32)
     fields = [_votes(words), as_lists(bounds, feature.astype(np.int32)), as_lists(bounds, values)]
     return pa.StructArray.from_arrays(fields, ["pattern", "features", "values"])
 
@@ -195,7 +198,7 @@ class QualityModel:
         """The probability that each text is good; 0 for one without words."""
         words = _Words(texts)
         totals = np.bincount(words.text_of, self.weights[words.features()].sum(axis=0), len(texts))
-        scores = sigmoid(self.bias + totals / (words.counts + LEAST_WORDS))
+        scores = sigmoid(self.bias + totals / (words.counts + BLANK_WORDS))
         return pa.array(scores * (words.counts > 0))
 
 
