@@ -7,7 +7,6 @@ candidate outside its best ``k`` can overtake them, and only their scores are th
 """
 
 import math
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -61,10 +60,13 @@ class SortedLists:
         return certain - doubt, certain + doubt
 
 
-def _winners(
-    queries: np.ndarray, lists: SortedLists, contests: list[_Contest], k: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers of each query and its best ``k`` candidates."""
+def best_rows(
+    queries: np.ndarray, lists: SortedLists, eligible: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of each query and its best ``k`` among the candidates ``eligible`` for it."""
+    groups = np.array_split(np.arange(len(queries)), math.ceil(len(queries) / QUERIES_AT_ONCE))
+    everyone, found = np.arange(lists.length), []
+    contests = [_Contest(group, everyone, eligible[group]) for group in groups]
     while contests:
         lists.read_on()
         running, contests = contests, []
@@ -75,21 +77,25 @@ def _winners(
                 open_ = open_ & (upper >= bar)
             decided = open_.sum(axis=1) <= k
             at, column = np.nonzero(open_[decided])
-            yield asking[decided][at], rows[column]
+            found.append((asking[decided][at], rows[column]))
             if not decided.all():
                 alive = open_[~decided].any(axis=0)
                 contests.append(_Contest(asking[~decided], rows[alive], open_[~decided][:, alive]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _whole_numbers(scale: int, *sides: pa.ChunkedArray) -> list[np.ndarray]:
     """Queries and candidates, quantised: as doubles if those are exact, else as Python integers."""
+
+    def exactly(x: float) -> int:
+        return int(x) * scale if abs(x) > 2**53 else math.floor(x * scale)
+
     width = max(1, *(pc.max(pc.list_value_length(side)).as_py() for side in sides))
     matrices = [as_matrix(side.combine_chunks(), width) for side in sides]
-    largest = math.prod(math.ceil(np.abs(matrix).max()) * scale for matrix in matrices)
-    if 0 < largest * width * len(sides[1]) < 2**52:
+    largest = math.prod(exactly(float(np.abs(matrix).max())) + 1 for matrix in matrices)
+    if largest * width * len(sides[1]) < 2**52:
         return [np.floor(matrix * scale) for matrix in matrices]
-    exact = np.frompyfunc(lambda x: int(x) * scale if abs(x) > 2**53 else math.floor(x * scale), 1, 1)
-    return [exact(matrix) for matrix in matrices]
+    return [np.frompyfunc(exactly, 1, 1)(matrix) for matrix in matrices]
 
 
 def _search_block(asked: pa.Table, block: pa.Table, k: int, scale: int) -> pa.Table:
@@ -98,10 +104,7 @@ def _search_block(asked: pa.Table, block: pa.Table, k: int, scale: int) -> pa.Ta
         block = block.sort_by("id")
         query_ids, ids = asked["id"].to_numpy(), block["id"].to_numpy()
         queries, vectors = _whole_numbers(scale, asked["vector"], block["vector"])
-        groups = np.array_split(np.arange(len(asked)), math.ceil(len(asked) / QUERIES_AT_ONCE))
-        everyone = np.arange(len(block))
-        contests = [_Contest(group, everyone, query_ids[group, None] != ids) for group in groups]
-        at, rows = map(np.concatenate, zip(*_winners(queries, SortedLists(vectors), contests, k)))
+        at, rows = best_rows(queries, SortedLists(vectors), query_ids[:, None] != ids, k)
         query_ids, ids, scores = query_ids[at], ids[rows], (queries[at] * vectors[rows]).sum(axis=1)
     fits = (scores >= -(2**63)) & (scores < 2**63)
     exact = pa.array(np.where(fits, scores, 0).astype(np.int64), mask=~fits)
