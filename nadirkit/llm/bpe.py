@@ -239,6 +239,21 @@ def decode(
     return rows.withColumn(output, texts)
 
 
+def round_trip(docs: DataFrame, tokenizer: str, text: str = "text") -> Column:
+    """For each row of ``docs``, the ``token_ids`` of ``encode`` and their text as ``decoded``.
+
+    Unlike ``encode`` followed by ``decode``, this needs only one Python worker per task.
+    """
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _encoder(tokenizer).encode(texts)
+        decoded = _decoder(tokenizer).decode(ids)
+        return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    kind = "struct<token_ids: binary, decoded: string>"
+    return computed(docs, text_or_empty(text), kind, there_and_back)
+
+
 def id_count(packed: Column | str) -> Column:
     """The number of ids in a packed value."""
     return (F.octet_length(packed) / ID_BYTES).cast("long")

@@ -32,7 +32,7 @@ class ChatTemplate(NamedTuple):
     def defused(self, text: Column) -> Column:
         """The text with U+FFFD in place of any marker, so that it cannot forge a turn."""
         markers = [marker for marker in (self.opening, self.closing) if marker.strip()]
-        return F.regexp_replace(text, "|".join(map(re.escape, markers)) or "(?!)", "�")
+        return F.regexp_replace(text, "|".join(map(re.escape, markers)) or "(?!)", "\ufffd")
 
     def render(self, turns: Column) -> Column:
         """An array of turns as one text."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nadirkit.llm.batches import text_or_empty
-from nadirkit.llm.bpe import decode, encode, id_count
+from nadirkit.llm.bpe import id_count, round_trip
 from nadirkit.llm.embedding_dedup import embedding_classes
 from nadirkit.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from nadirkit.llm.packing import cut_pieces, pack_pieces
@@ -57,13 +57,12 @@ def _toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
-    tokenizer = read_tokenizer(WORD_TOKENIZER)
-    encoded = encode(_table(spark, sf_dir, "documents"), tokenizer).select("doc_id", "token_ids")
-    return decode(encoded, tokenizer).select(
+    docs = _table(spark, sf_dir, "documents")
+    return docs.withColumn("trip", round_trip(docs, read_tokenizer(WORD_TOKENIZER))).select(
         "doc_id",
-        id_count("token_ids").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        id_count("trip.token_ids").alias("n_tokens"),
+        F.sha2("trip.token_ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -131,7 +131,7 @@ def test_the_round_trip_query_digests_every_document_and_encodes_it_once(spark,
         return doc_id, len(ids), sha256(packed(ids)).hexdigest(), sha256(decoded).hexdigest()
 
     result = queries.token_round_trip(spark, data)
-    assert plan_of(result).count("over_batch") == 2 and "Exchange" not in plan_of(result)
+    assert plan_of(result).count("over_batch") == 1 and "Exchange" not in plan_of(result)
     assert_same_rows(result, [digests(*row) for row in stored(data, "documents", "doc_id", "text")])
 
 
