@@ -1,38 +1,36 @@
 """Running NumPy code over bounded Arrow batches inside Spark tasks."""
 
-import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nadirkit.session import configure, scratch_folder
-from nadirkit.sources.files import Folder
+from nadirkit.session import configure
 
 # With the longest single value, this bounds the memory of a Python worker.
 BATCH_BYTES = 8 * 2**20
 
+_shipping = threading.Lock()
+
 
-@cache
 def _ship_library(context: SparkContext) -> None:
-    """Let executors import the library even where it is not installed."""
+    """Have Spark serve the library's code, so that executors need not have it installed."""
     package = Path(__file__).resolve().parents[1]
-    if not package.is_dir():
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as files:
-        for module in package.rglob("*.py"):
-            files.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.active()
-    folder = Folder(spark, scratch_folder(spark, "library"))
-    folder.write_bytes("nadirkit-tasks.zip", archive.getvalue())
-    context.addPyFile(f"{folder.path}/nadirkit-tasks.zip")
+    archive = Path(SparkFiles.getRootDirectory(), context.applicationId, "nadirkit-tasks.zip")
+    with _shipping:
+        if package.is_dir() and not archive.exists():
+            archive.parent.mkdir(exist_ok=True)
+            with zipfile.ZipFile(archive, "w") as files:
+                for module in package.rglob("*.py"):
+                    name = module.relative_to(package.parent).as_posix()
+                    files.writestr(name, module.read_bytes())
+            context.addPyFile(str(archive))
 
 
 def prepare(spark: SparkSession) -> None:

@@ -17,7 +17,7 @@ def minimise(
     rate: float,
     lowest: np.ndarray | float = -np.inf,
 ) -> np.ndarray:
-    """Descend with Adam at a rate that falls to nothing, keeping each weight at least ``lowest``."""
+    """Descend with Adam at a falling rate, keeping each weight at least ``lowest``."""
     weights, mean, square = start, 0.0, 0.0
     for step in range(1, steps + 1):
         slope = gradient(weights)

@@ -280,7 +280,7 @@ def drop_near_duplicates(
     classes = _classify(docs.select(id_column, text), similarity, BLOCK_ROWS)
     per_text = classes.where("id IS NOT NULL").groupBy("id", "fingerprint")
     per_text = per_text.agg(F.expr("min(class_id) = id AS stays"), F.count("*").alias("n"))
-    per_id = per_text.groupBy("id").agg(F.expr("sum(n) > 1 AS repeated"), F.min("stays").alias("ok"))
+    per_id = per_text.groupBy("id").agg(F.expr("sum(n) > 1 repeated"), F.expr("min(stays) ok"))
     special = materialize(per_id.where("repeated OR NOT ok"), "special-ids")
 
     rows = docs.select(F.struct("*").alias("row"), docs[id_column], docs[text])

@@ -120,5 +120,6 @@ def format_preferences(
     columns = [template.render(F.expr("slice(chosen, 1, n_prompt_turns)")).alias("prompt")]
     for side in SIDES:
         rest = F.expr(f"slice({side}, n_prompt_turns + 1, size({side}))")
-        columns += [template.render(rest).alias(side), template.loss_mask(rest).alias(f"{side}_mask")]
+        columns.append(template.render(rest).alias(side))
+        columns.append(template.loss_mask(rest).alias(f"{side}_mask"))
     return pairs.select(F.col("id").alias(id_column), "part", "n_prompt_turns", *columns)

@@ -90,7 +90,7 @@ class ToxicityModel:
         return sentences, CLEAN_SENTENCE + evidence
 
     def bags(self, texts: Characters) -> pa.Array:
-        """For each text, its known terms, each with the number of its sentence in the upper half."""
+        """For each text, its known terms, each with its sentence's number in the upper half."""
         sentences, sentence, term = self._occurrences(texts)
         bounds = np.searchsorted(sentence, sentences.bounds)
         return as_lists(bounds, sentence - sentences.bounds[owners(bounds)] << 32 | term)
@@ -191,8 +191,8 @@ def train_toxicity(
     """Fit a model to the ``docs`` whose id has a ``label`` in ``labels``, 1 or true for toxic.
 
     The sample is the ``max_examples`` labelled ids with the least hashes, and Spark counts its
-    terms. Only the occurrences of the ``max_terms`` most telling ones, at most ``max_uses``, come
-    to the driver for the fit.
+    terms. Only the occurrences of the ``max_terms`` most telling ones, at most ``max_uses``, are
+    collected for the fit.
 
     Null ids and labels are ignored. Copies and near copies are one example, and an id or text with
     several labels is toxic if any says so. Without toxic examples, everything scores near 0.
@@ -228,7 +228,7 @@ def offending_sentences(
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """The id, ``start``, ``length``, ``score`` and ``sentence`` of those scoring at least ``least``.
+    """The id, ``start``, ``length``, ``score`` and ``sentence`` of all that reach ``least``.
 
     Places count characters from 0. A null or empty text gives no row, and a repeated row gives its
     sentences again. Other columns are ignored.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nadirkit.operators.joins import Salt
 from nadirkit.session import configure, materialize
 
-VERDICT_COLUMNS = ("blocked", "matched_target", "matched_list", "valid_from", "valid_to", "n_active")
+VERDICT_COLUMNS = "blocked matched_target matched_list valid_from valid_to n_active".split()
 
 # An optional scheme and user, then the host (1), an optional port, and the path (2).
 _ADDRESS = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//+)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:]*)[^/?#]*([^?#]*)"
@@ -68,7 +68,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 
 def _verdicts(visits: DataFrame, intervals: DataFrame, shapes: list[tuple[int, int]]) -> DataFrame:
-    """The as-of join: for each ``visit`` its most specific active entry, and how many are active."""
+    """The as-of join: each ``visit`` with its most specific active entry, and their number."""
     covering = ", ".join(
         f"if(size(visit.labels) >= {labels} AND size(visit.segments) >= {segments},"
         f" concat_ws('/', array_join(slice(visit.labels, -{labels}, {labels}), '.'),"
@@ -83,8 +83,8 @@ def _verdicts(visits: DataFrame, intervals: DataFrame, shapes: list[tuple[int, i
         .groupBy("visit")
         .agg(
             F.expr(
-                """max(struct(n_labels, n_segments, blocks, list_name, target, valid_from, valid_to))
-                   AS entry"""
+                """max(struct(n_labels, n_segments, blocks, list_name, target,
+                              valid_from, valid_to)) AS entry"""
             ),
             F.count("*").alias("n_active"),
         )

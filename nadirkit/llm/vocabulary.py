@@ -35,7 +35,7 @@ _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "ignore_merges", "byte_f
 def read_tokenizer(name: str, folder: str | None = None) -> str:
     """The JSON text of a tokenizer file, by default from the folder ``TOKENIZER_DIR``.
 
-    The operators send this text to the executors, so only the driver needs the file.
+    The operators send this text to the executors, so they do not need the file.
     """
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 

@@ -19,7 +19,7 @@ def table(spark, folder: str, name: str):
 
 
 def scores(spark, scorer, model, texts: list) -> list[float]:
-    docs = spark.createDataFrame([(None, text, "x") for text in texts], f"{DOCUMENTS}, score string")
+    docs = spark.createDataFrame([(None, t, "x") for t in texts], f"{DOCUMENTS}, score string")
     return [score for (score,) in tuples(docs.select(scorer(docs, model)))]
 
 
@@ -43,7 +43,8 @@ def test_held_out_labels_are_predicted_and_never_used(spark, corpus, tmp_path):
     assert all(r["predicted"] == (kind_of(r["doc_id"]) == "toxic") for r in rows)
 
     flipped = "if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic) AS toxic"
-    table(spark, corpus, "labels").selectExpr("doc_id", flipped).write.save(f"{tmp_path}/labels.parquet")
+    labels = table(spark, corpus, "labels").selectExpr("doc_id", flipped)
+    labels.write.save(f"{tmp_path}/labels.parquet")
     table(spark, corpus, "documents").repartition(3).write.save(f"{tmp_path}/documents.parquet")
     assert_same_rows(queries.toxicity_scores(spark, str(tmp_path)), [(*r.values(),) for r in rows])
 
@@ -80,7 +81,8 @@ def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, corpus)
     copies = spark.createDataFrame([(-k, f"{text} w{k}") for k in range(1, 300)], DOCUMENTS)
     docs = table(spark, corpus, "documents").drop("source").union(copies)
     odd_labels = spark.createDataFrame([(None, 1), (2, None)], "doc_id long, toxic long")
-    labels = table(spark, corpus, "labels").union(copies.selectExpr("doc_id", "1")).union(odd_labels)
+    labels = table(spark, corpus, "labels").union(copies.selectExpr("doc_id", "1"))
+    labels = labels.union(odd_labels)
     found = scores(spark, toxicity_score, train_toxicity(docs, labels), ["Bystander", INSULTS[0]])
     assert found[0] < 0.05 and found[1] > 0.5
 
@@ -102,9 +104,11 @@ def test_the_label_model_recovers_the_accuracy_of_its_voters():
 
 
 def test_quality_is_learnt_without_labels_even_from_a_small_sample(spark, corpus):
-    model, rng = train_quality(table(spark, corpus, "documents"), sample_words=30_000), random.Random(3)
+    model = train_quality(table(spark, corpus, "documents"), sample_words=30_000)
+    rng = random.Random(3)
     good = [*(prose(rng, n) for n in (1, 2, 10, 20_000)), "Ta."]
-    found = scores(spark, quality_score, model, [None, "", " \n", *good, *(junk(rng) for _ in range(30))])
+    bad = [junk(rng) for _ in range(30)]
+    found = scores(spark, quality_score, model, [None, "", " \n", *good, *bad])
     assert found[:3] == [0, 0, 0] and min(found[3:8]) > 0.5 and max(found[8:]) < 0.5
 
 

@@ -79,7 +79,7 @@ def test_the_query_cuts_and_places_every_document(spark, data):
 
 def test_odd_rows_come_back_whole_from_their_sequences(spark):
     rows = [(1, None), (2, ""), (None, " a" * 3), (4, " a" * 4), (4, " a" * 4), (5, " a" * 7)]
-    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, piece string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' AS piece")
     placed = pack_pieces(cut_pieces(docs, read_tokenizer(queries.BYTE_TOKENIZER), 4, 9), 4)
     pieces = [(1, 0, 0, 1), (2, 0, 0, 1), (None, 0, 0, 4), (5, 0, 0, 4), (5, 1, 4, 4)]
     assert_same_rows(placed.select(placed.columns[:4]), pieces + [(4, 0, 0, 1), (4, 1, 1, 4)] * 2)

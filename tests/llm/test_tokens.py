@@ -24,7 +24,7 @@ each_tokenizer = pytest.mark.parametrize("name", [queries.BYTE_TOKENIZER, querie
 # Made up to sit on the edges of the rules that split and normalise text.
 FRAGMENTS = [
     *"aeltsAZ19 \n\t\r'!.<|>=\x00\x1c\x7f",
-    *"éßàÿÉİΣ日。😀̸́\u0085  ᠎    　﻿",
+    *"éßàÿÉİΣ日。😀\u0301\u0338\u0085\u00a0\u1680\u180e\u2003\u2028\u202f\u205f\u3000\ufeff",
     *("'s", "'LL", "  ", "the", "<|endoftext|>", "<|startoftext|>", "<|endof", "text|>"),
 ]
 
@@ -115,10 +115,11 @@ def test_a_tokenizer_that_would_be_misread_is_refused(change):
         Vocabulary(json.dumps(spec | {"pre_tokenizer": spec["pre_tokenizer"] | change}))
 
 
-@pytest.mark.parametrize("texts", [[], [None, "", "Zwei  Wörter\n", "Zwei  Wörter\n", "x " * 99_999]])
+@pytest.mark.parametrize("texts", [[], [None, "", *["Zwei  Wörter\n"] * 2, "x " * 99_999]])
 def test_round_trip_on_odd_rows_with_clashing_columns(spark, texts):
-    name, schema = queries.BYTE_TOKENIZER, "text string, token_ids int, decoded int, n_tokens string"
-    docs, tokenizer = spark.createDataFrame([(t, 1, 2, "3") for t in texts], schema), read_tokenizer(name)
+    name, tokenizer = queries.BYTE_TOKENIZER, read_tokenizer(queries.BYTE_TOKENIZER)
+    schema = "text string, token_ids int, decoded int, n_tokens string"
+    docs = spark.createDataFrame([(text, 1, 2, "3") for text in texts], schema)
     result = with_token_count(decode(encode(docs, tokenizer), tokenizer), tokenizer)
     found = tuples(result.select("text", id_array("token_ids"), "decoded", "n_tokens"))
     assert found == [(t, ids := expected_ids(name, t), t or "", len(ids)) for t in texts]

@@ -38,9 +38,11 @@ def test_addresses_are_normalised(spark):
 
 def test_entries_become_intervals(spark):
     actions = [(1, "remove"), (2, "block"), (2, "block"), (3, "BLOCK"), (5, "remove"), (7, "allow")]
-    rows = [("A.test/", "x", action, day(n)) for n, action in [*actions, (9, "remove"), (9, "block")]]
+    actions += [(9, "remove"), (9, "block")]
+    rows = [("A.test/", "x", action, day(n)) for n, action in actions]
     rows += [("a.test", None, "block", day(4)), ("a.test", "x", "other", day(4))]
-    rows += [(None, "x", "block", day(1)), ("b.test", "x", None, day(1)), ("c.test", "x", "block", None)]
+    rows += [(None, "x", "block", day(1)), ("b.test", "x", None, day(1))]
+    rows += [("c.test", "x", "block", None)]
     intervals = validity_intervals(spark.createDataFrame(rows, ENTRIES))
     assert_same_rows(
         intervals.drop("n_labels", "n_segments"),
@@ -59,7 +61,7 @@ def test_verdicts_equal_a_replay_of_the_lists(spark):
     paths = ["", "/p", "/p/q", "/pq", "/p/q/r"]
     strengths = {"remove": 0, "allow": 1, "block": 2}
     entries = [
-        (rng.choice(hosts[:2]), rng.choice(paths[:3]), rng.choice("xy"), rng.randint(2, 20), rng.choice([*strengths]))
+        tuple(map(rng.choice, (hosts[:2], paths[:3], "xy", range(2, 21), [*strengths])))
         for _ in range(70)
     ]
     moments = [start_of(n) - timedelta(microseconds=k) for n in range(2, 23) for k in (0, 1)]
@@ -68,20 +70,28 @@ def test_verdicts_equal_a_replay_of_the_lists(spark):
 
     def verdict(host: str, path: str, moment: datetime) -> tuple:
         state = {}
-        for domain, prefix, name, number, action in sorted(entries, key=lambda e: (e[3], strengths[e[4]])):
+        in_order = sorted(entries, key=lambda entry: (entry[3], strengths[entry[4]]))
+        for domain, prefix, name, number, action in in_order:
             covers = f".{host}".endswith(f".{domain}") and f"{path}/".startswith(f"{prefix}/")
             if covers and start_of(number) <= moment:
                 state[domain, prefix, name] = action
-        active = [(len(d), len(p), a == "block", d + p) for (d, p, _), a in state.items() if a != "remove"]
-        return f"http://{host}{path}", moment, *max(active, default=(0, 0, False, None))[2:], len(active)
+        active = [
+            (len(domain), len(prefix), action == "block", domain + prefix)
+            for (domain, prefix, _), action in state.items()
+            if action != "remove"
+        ]
+        *_, blocked, target = max(active, default=(False, None))
+        return f"http://{host}{path}", moment, blocked, target, len(active)
 
     expected = [verdict(*visit) for visit in visits]
     captures = spark.createDataFrame([row[:2] for row in expected], CAPTURES)
-    lists = spark.createDataFrame([(d + p, name, a, day(n)) for d, p, name, n, a in entries], ENTRIES)
+    rows = [(domain + prefix, name, action, day(n)) for domain, prefix, name, n, action in entries]
+    lists = spark.createDataFrame(rows, ENTRIES)
     found = with_list_verdict(captures, lists)
-    assert not any(word in plan_of(found) for word in ("Python", "Arrow", "Cartesian", "NestedLoop"))
+    assert not any(word in plan_of(found) for word in ("Python", "Arrow", "Cartesian", "Nested"))
     assert {row[2] for row in expected if row[3]} == {True, False}
-    assert_same_rows(found.select(*captures.columns, "blocked", "matched_target", "n_active"), expected)
+    columns = [*captures.columns, "blocked", "matched_target", "n_active"]
+    assert_same_rows(found.select(columns), expected)
 
 
 @pytest.mark.parametrize("n_entries", [0, 1])
@@ -89,9 +99,10 @@ def test_odd_captures_and_clashing_columns(spark, n_entries):
     deep = "http://" + "a." * 5000 + "test" + "/x" * 50_000
     rows = [(None, start_of(5)), ("", start_of(5)), ("http://a.test", None), (deep, start_of(5))]
     captures = spark.createDataFrame(rows, CAPTURES)
-    captures = captures.selectExpr("*", "1 AS visit", "2 AS salt", "3 AS `row.x`", "'old' AS Blocked")
+    captures = captures.selectExpr("*", "1 AS visit", "2 AS salt", "3 AS `row.x`", "4 AS Blocked")
     entries = spark.createDataFrame([("a.test", "x", "block", day(1))] * n_entries, ENTRIES)
     free, caught = (False, None, None, None, None, 0), (True, "a.test", "x", day(1), None, 1)
-    expected = [(*row, 1, 2, 3, *(caught if n_entries and row[0] == deep else free)) for row in rows]
+    verdicts = [free, free, free, caught if n_entries else free]
+    expected = [(*row, 1, 2, 3, *verdict) for row, verdict in zip(rows, verdicts)]
     assert_same_rows(with_list_verdict(captures, entries), expected)
     assert tuples(with_list_verdict(captures.limit(0), entries)) == []

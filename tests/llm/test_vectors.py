@@ -25,7 +25,8 @@ def expected_hits(rows: list[tuple], asks, k: int) -> list[tuple]:
     whole = {row[0]: [math.floor(256 * Fraction(x)) for x in row[1]] for row in usable}
     hits = []
     for query in filter(asks, whole):
-        ranking = sorted((-sum(map(int.__mul__, whole[query], whole[c])), c) for c in whole if c != query)
+        others = (other for other in whole if other != query)
+        ranking = sorted((-sum(map(int.__mul__, whole[query], whole[c])), c) for c in others)
         hits += [
             (query, rank, found, -score if abs(score) < 2**63 else None)
             for rank, (score, found) in enumerate(ranking[:k], 1)
@@ -57,7 +58,8 @@ def test_the_search_query_equals_its_sql(spark, data):
 @pytest.mark.parametrize("block_components", [64 * 70, 2**19])
 def test_search_with_many_ties_across_blocks(spark, block_components):
     rng = np.random.default_rng(1)
-    vectors = np.vstack([rng.integers(-2, 3, (250, 6)) / 256, rng.normal(size=(50, 6)), [[0.5] * 6] * 150])
+    coarse, copies = rng.integers(-2, 3, (250, 6)) / 256, [[0.5] * 6] * 150
+    vectors = np.vstack([coarse, rng.normal(size=(50, 6)), copies])
     rows = list(zip(rng.permutation(450).tolist(), vectors.tolist(), [0] * 450))
     table = spark.createDataFrame(rows, VECTORS)
     found = top_k(table.where("vec_id % 3 = 0"), table, 7, block_components=block_components)
@@ -66,10 +68,11 @@ def test_search_with_many_ties_across_blocks(spark, block_components):
 
 @pytest.mark.parametrize("k", [2, 50])
 def test_search_on_odd_rows(spark, k):
-    vectors = [*UNUSABLE, [], [0.0], [-1e-30], [1.0, 2.0, 3.0], [9e6, 1.0], [9e6, 1.01], [3e38, 1e300]]
+    huge = [[9e6, 1.0], [9e6, 1.01], [3e38, 1e300]]
+    vectors = [*UNUSABLE, [], [0.0], [-1e-30], [1.0, 2.0, 3.0], *huge]
     rows = [(vec_id, vector, None) for vec_id, vector in enumerate(vectors)]
     rows += [rows[7], (None, [5.0], 1)]
-    table = spark.createDataFrame(rows, VECTORS).selectExpr("*", "1 AS score", "2 AS id", "3 AS rank")
+    table = spark.createDataFrame(rows, VECTORS).selectExpr("*", "1 score", "2 id", "3 rank")
     assert_same_rows(top_k(table, table, k), expected_hits(rows, lambda _: True, k))
 
 
@@ -103,9 +106,10 @@ def test_components_equal_brute_force_in_a_swarm_at_the_threshold(spark):
 
 def test_components_of_odd_rows(spark):
     vectors = [*UNUSABLE, [], [0.0, 0.0], [1.0], [1.0, 0.0], [1e300, 1e298], [1e-300, -0.0]]
-    rows = [(10 * copy + k, v, label) for copy, label in enumerate((1, 1, None, None)) for k, v in enumerate(vectors)]
+    labelled = [(vector, label) for label in (1, 1, None, None) for vector in vectors]
+    rows = [(vec_id, *row) for vec_id, row in enumerate(labelled)]
     rows += [rows[7], (None, [1.0, 0.0], 1)]
-    table = spark.createDataFrame(rows, VECTORS).selectExpr("*", "1 AS kept", "2 AS id", "3 AS group")
+    table = spark.createDataFrame(rows, VECTORS).selectExpr("*", "1 kept", "2 id", "3 AS group")
     assert_same_rows(embedding_classes(table, within="label"), expected_components(rows))
     assert tuples(embedding_classes(table.limit(0))) == []
 
