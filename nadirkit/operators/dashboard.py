@@ -11,11 +11,18 @@ from nadirkit.functions.geometry import latitude_bin
 from nadirkit.functions.numbers import mean_parts, merged_mean_parts, round_to, rounded_mean
 from nadirkit.functions.times import update_label
 from nadirkit.operators.joins import Salt, lookup
-from nadirkit.operators.sequences import numbered, sort_evenly
+from nadirkit.operators.sequences import sort_evenly, sorted_and_numbered
 from nadirkit.session import materialize
 
 GLOBE_COLUMNS = ("name", "latitude", "longitude", "altitude_km", "timestamp")
 
+POSITION_ROLLUP = """
+SELECT name, norad_id, avg(altitude_km) AS avg_altitude_km, min(altitude_km) AS min_altitude_km,
+       max(altitude_km) AS max_altitude_km, count(*) AS total_records, max(timestamp) AS last_seen
+FROM {positions}
+GROUP BY name, norad_id
+"""
+
 
 def name_totals(positions: DataFrame) -> DataFrame:
     """The one aggregation behind the headline, the statistics and the globe. Works on a stream."""
@@ -53,13 +60,7 @@ def position_kpis(positions: DataFrame) -> DataFrame:
 
 def position_rollup(positions: DataFrame) -> DataFrame:
     """Unrounded altitude statistics per name and catalog number."""
-    return positions.groupBy("name", "norad_id").agg(
-        F.avg("altitude_km").alias("avg_altitude_km"),
-        F.min("altitude_km").alias("min_altitude_km"),
-        F.max("altitude_km").alias("max_altitude_km"),
-        F.count("*").alias("total_records"),
-        F.max("timestamp").alias("last_seen"),
-    )
+    return positions.sparkSession.sql(POSITION_ROLLUP, positions=positions.select("*"))
 
 
 def stats_of_totals(totals: DataFrame) -> DataFrame:
@@ -153,13 +154,13 @@ def latitude_history(positions: DataFrame) -> DataFrame:
 
 
 def latitude_series(positions: DataFrame) -> DataFrame:
-    """``latitude_history`` with ``seq``, which numbers each name's points from 1."""
+    """``latitude_history`` with ``seq``, which numbers each name's points from 1.
+
+    The positions are shuffled once but scanned more often, so pass stored rows.
+    """
     points = positions.select("name", "latitude", "timestamp")
-    order = [F.asc_nulls_last("timestamp"), F.asc_nulls_last("latitude")]
-    series = numbered(points, "name", order, "index")
-    return series.selectExpr("name", "index + 1 AS seq", "latitude", "timestamp").orderBy(
-        F.asc_nulls_last("timestamp"), "name", "seq"
-    )
+    series = sorted_and_numbered(points, ["name"], ["timestamp", "name", "latitude"])
+    return series.selectExpr("name", "index + 1 AS seq", "latitude", "timestamp")
 
 
 def latitude_histogram(positions: DataFrame, bins: int = 30) -> DataFrame:

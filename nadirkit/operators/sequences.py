@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from nadirkit.functions.times import block_start, micros
 from nadirkit.operators.joins import lookup
-from nadirkit.session import materialize
+from nadirkit.session import materialize, task_count
 
 BLOCK = timedelta(minutes=15)
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 ROW_BITS = 33
 
+# Rows per slice that are drawn to place the slices' edges. It affects balance, never results.
+DRAWS_PER_SLICE = 50
+
 
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort globally, spreading a long run of equal rows over as many partitions as it needs.
@@ -45,6 +48,47 @@ def numbered(rows: DataFrame, key: str, order: Sequence[Column], index: str) ->
     return shifted.selectExpr(*rows.columns, f"slot + shift AS {index}")
 
 
+def _with_slice(rows: DataFrame, n_slices: int) -> DataFrame:
+    """Cut rows with a unique ``place`` into slices of about equal size that ascend with it."""
+    share = min(1.0, DRAWS_PER_SLICE * n_slices / max(rows.count(), 1))
+    drawn = rows.sample(share, seed=0).selectExpr("sort_array(collect_list(place)) AS drawn")
+    edge = f"get(drawn, int(k * size(drawn) div {n_slices}))"
+    edges = f"transform(sequence(0L, {n_slices - 1}), k -> {edge})"
+    sliced = rows.withColumns({"edges": drawn.selectExpr(edges).scalar(), "slice": F.lit(0)})
+    for bit in reversed(range((n_slices - 1).bit_length())):
+        further = f"slice + {1 << bit}"
+        bisected = F.expr(f"if(get(edges, {further}) <= place, {further}, slice)")
+        sliced = sliced.withColumn("slice", bisected)
+    return sliced.drop("edges")
+
+
+def sorted_and_numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Sort by ``order``, nulls last, and add ``index``, which counts each key's rows from 0.
+
+    The rows are shuffled once, into even slices of the order. A small aggregate tells each key how
+    many of its rows lie in earlier slices, and travels with them as one row that weighs so much.
+    Even a mass of equal rows is split. ``rows`` is scanned more than once, so pass stored rows.
+    """
+    n_slices = task_count(rows)
+    place = ", ".join(f"{name} IS NULL, {name}" for name in order)
+    placed = rows.selectExpr("*", "monotonically_increasing_id() AS row_id")
+    sliced = _with_slice(placed.selectExpr("*", f"struct({place}, row_id) AS place"), n_slices)
+    earlier = F.sum("count").over(Window.partitionBy(*keys).orderBy("slice")) - F.col("count")
+    carried = sliced.groupBy("slice", *keys).count().select("slice", *keys, earlier.alias("weight"))
+    weighed = sliced.selectExpr(*rows.columns, "slice", "1L AS weight", "true AS is_row")
+    ascending = [F.asc_nulls_last(name) for name in order]
+    so_far = Window.partitionBy("slice", *keys).orderBy("is_row", *ascending)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        weighed.unionByName(carried, allowMissingColumns=True)
+        .repartitionById(n_slices, "slice")
+        .withColumn("index", F.sum("weight").over(so_far) - 1)
+        .where("is_row")
+        .select(*rows.columns, "index")
+        .sortWithinPartitions(*ascending, "index")
+    )
+
+
 def _lagged(rows: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
     within_block = Window.partitionBy(key, "block").orderBy(time)
     lags = {f"previous_{name}": F.lag(name).over(within_block) for name in (time, *columns)}

@@ -54,6 +54,13 @@ def test_shuffle_budget_and_no_python_or_nested_loops(spark, data, explain, quer
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
+def test_the_latitude_series_shuffles_the_positions_once_and_copies_nothing(spark, data, explain):
+    plan = explain(dashboard.latitude_series(spark, data), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert sum("latitude#" in columns for columns in shuffled) == 1
+    assert all("satellite_positions" in path for path in re.findall("Location: .*", plan))
+
+
 def test_time_filters_and_column_choice_reach_the_scan(spark, data, explain):
     assert "GreaterThan(timestamp," in explain(upkeep.retention_filter(spark, data))
     assert "LessThan(fetched_at," in explain(catalog.catalog_snapshot_of_day(spark, data))
