@@ -5,9 +5,10 @@ path is cut into short segments, the segments whose boxes overlap in the same st
 their least distance is solved for.
 """
 
+import logging
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nadirkit.functions.earth import MU_KM3_S2, RADIUS_KM
@@ -20,6 +21,8 @@ from nadirkit.operators.propagation import TimeGrid, states_on_grid
 from nadirkit.operators.spatial import Axis, nearby_pairs
 from nadirkit.session import materialize
 
+log = logging.getLogger(__name__)
+
 # Over this long, two objects that meet move in a straight line relative to each other, to 10 m.
 MAX_STEP = timedelta(seconds=15)
 
@@ -30,8 +33,12 @@ CELL_KM = 400.0
 SUBSTEPS = 100
 FREE_FALL_TOLERANCE_KM = 0.1
 
-# Over 1,000 km/s. Long-expired elements can hop so far, and then only their instants are compared.
-MAX_SUBSTEP_KM = 200.0
+# Long-expired elements can race along at any speed. Their segments are cut again until the path
+# bows out from each by no more than this, or it lasts a single microsecond.
+MAX_BOW_KM = 0.015
+
+# Beyond this the Sun takes over, and nothing orbits the Earth.
+HILL_RADIUS_KM = 1.5e6
 
 SEGMENT = ("orbit_id", "shared", "step", "t", "end_t", *XYZ, *(f"end_{c}" for c in XYZ))
 
@@ -39,7 +46,11 @@ SEGMENT = ("orbit_id", "shared", "step", "t", "end_t", *XYZ, *(f"end_{c}" for c
 def closest_approaches(
     elements: DataFrame, start: datetime, end: datetime, within_km: float = SCREENING_KM
 ) -> DataFrame:
-    """When and how closely each pair passes, if under ``within_km``. Good to about 20 m."""
+    """When and how closely each pair passes, if under ``within_km``. Good to about 20 m.
+
+    Where expired elements race along beyond ``HILL_RADIUS_KM``, they are compared at a hundred
+    instants per step only, and a warning says so.
+    """
     n_steps = max(2, -((start - end) // MAX_STEP))
     grid = TimeGrid(start, (end - start) / n_steps, n_steps + 1)
     seconds = grid.step.total_seconds()
@@ -63,6 +74,10 @@ def _pull(side: str = "") -> str:
     return f"{MU_KM3_S2}D * pow({' + '.join(f'{side}{c} * {side}{c}' for c in XYZ)}, -1.5)"
 
 
+def _radius() -> Column:
+    return F.expr(f"sqrt({' + '.join(f'{c} * {c}' for c in XYZ)})")
+
+
 def _with_ends(states: DataFrame, start: datetime, along: WindowSpec) -> DataFrame:
     """Give each state ``t``, in seconds from ``start``, and the next one's values as ``end_*``."""
     timed = states.withColumn("t", seconds_between(F.lit(start), "timestamp"))
@@ -70,7 +85,7 @@ def _with_ends(states: DataFrame, start: datetime, along: WindowSpec) -> DataFra
 
 
 def _whole_steps(orbits: DataFrame, grid: TimeGrid) -> DataFrame:
-    """A segment for each step with a valid end; ``regular`` if it is free fall throughout."""
+    """A segment for each step with a valid end. Unless it is free fall, it needs many ``parts``."""
     seconds = grid.step.total_seconds()
     along = Window.partitionBy("orbit_id").orderBy("timestamp")
     fall = F.expr(_pull()) * seconds**2
@@ -82,31 +97,41 @@ def _whole_steps(orbits: DataFrame, grid: TimeGrid) -> DataFrame:
     regular = F.coalesce(F.expr("status = 'ok' AND end_status = 'ok'") & falls_freely, F.lit(False))
     marked = steps.withColumn("regular", regular)
     usable = marked.where("end_t > t AND 'ok' IN (status, end_status)")
-    return usable.select(*SEGMENT, "regular")
+    return usable.selectExpr(*SEGMENT, f"if(regular, 1, {SUBSTEPS}) AS parts")
 
 
-def _substeps(steps: DataFrame, orbits: DataFrame, grid: TimeGrid) -> DataFrame:
-    """Propagate again within ``steps``, and keep the short segments that are valid."""
+def _cut(segments: DataFrame, terms: DataFrame, start: datetime) -> DataFrame:
+    """Cut each segment into its ``parts``, and tell of each valid one how many it needs in turn."""
+    offset = F.expr("bigint(rint(1e6 * (t + (end_t - t) * part / parts)))")
     instants = (
-        steps.select("orbit_id", "step")
-        .join(sgp4.with_orbit_terms(orbits), "orbit_id")
-        .withColumn("part", F.expr(f"explode(sequence(0, {SUBSTEPS}))"))
-        .withColumn("timestamp", grid.instant(F.expr(f"step + part / {SUBSTEPS}")))
+        segments.selectExpr("*", "t AS parent", "explode(sequence(0, parts)) AS part")
+        .withColumn("timestamp", F.timestamp_micros(F.unix_micros(F.lit(start)) + offset))
+        .select("orbit_id", "step", "parent", "timestamp")
+        .join(terms, "orbit_id")
     )
-    within_step = Window.partitionBy("orbit_id", "step").orderBy("part")
-    parts = _with_ends(sgp4.propagate(instants), grid.start, within_step).where("status = 'ok'")
-    joined = (F.col("end_status") == "ok") & (distance("", "end_") < MAX_SUBSTEP_KM)
-    ends = {f"end_{c}": F.when(joined, F.col(f"end_{c}")).otherwise(F.col(c)) for c in ("t", *XYZ)}
-    return parts.withColumns(ends).select(*SEGMENT)
+    within_parent = Window.partitionBy("orbit_id", "parent").orderBy("timestamp")
+    parts = _with_ends(sgp4.propagate(instants), start, within_parent).where("status = 'ok'")
+    ends = {f"end_{c}": F.expr(f"if(end_status = 'ok', end_{c}, {c})") for c in ("t", *XYZ)}
+    longest_km = F.sqrt(8 * MAX_BOW_KM * _radius())
+    needed = F.ceil(F.least(distance("", "end_") / longest_km, F.lit(SUBSTEPS)))
+    possible = F.expr("bigint(rint(1e6 * (end_t - t)))")
+    return parts.withColumns(ends).select(*SEGMENT, F.least(needed, possible).alias("parts"))
 
 
 def _segments(orbits: DataFrame, grid: TimeGrid) -> DataFrame:
     """Cut every orbit's valid path into stored segments, each within one ``step`` of the grid."""
-    steps = materialize(_whole_steps(orbits, grid), "segments")
-    regular, irregular = steps.where("regular").drop("regular"), steps.where("NOT regular")
-    if irregular.isEmpty():
-        return regular
-    return regular.union(materialize(_substeps(irregular, orbits, grid), "short-segments"))
+    pieces = materialize(_whole_steps(orbits, grid), "segments")
+    segments, long = pieces.where("parts <= 1"), pieces.where("parts > 1")
+    while not long.isEmpty():
+        terms = sgp4.with_orbit_terms(orbits)
+        pieces = materialize(_cut(long, terms, grid.start), "short-segments")
+        is_long, is_lost = F.col("parts") > 1, _radius() > HILL_RADIUS_KM
+        if n_lost := pieces.where(is_long & is_lost).select("orbit_id").distinct().count():
+            log.warning("%d orbits have left the Earth, and are compared at instants only", n_lost)
+        segments = segments.union(pieces.where(~is_long | is_lost))
+        long = pieces.where(is_long & ~is_lost)
+    instant = {f"end_{c}": F.expr(f"if(parts > 1, {c}, end_{c})") for c in ("t", *XYZ)}
+    return segments.withColumns(instant).select(*SEGMENT)
 
 
 def _candidates(segments: DataFrame, reach_km: float) -> DataFrame:
