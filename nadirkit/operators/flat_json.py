@@ -26,12 +26,15 @@ def _matched(text: str, fields: Fields) -> str:
 def _parsed(text: str, fields: Fields) -> str:
     """A struct of the typed fields and the ``fault`` of any text."""
     values = strict_json.typed_fields("found", fields)
-    lacking = " OR ".join(f"found.{key} IS NULL" for key in fields)
+    unread = " OR ".join(f"found.{key} IS NULL" for key in fields)
+    # A value that no variant can hold, such as an object that repeats a key, also reads as null.
+    absent = f"array_except(array({', '.join(map(repr, fields))}), json_object_keys({text}))"
     mistyped = " OR ".join(
         f"{value} IS NULL AND NOT is_variant_null(found.{key})" for key, value in values.items()
     )
     result = f"""struct({", ".join(f"{value} AS {key}" for key, value in values.items())},
-                        CASE WHEN found IS NULL THEN 'malformed' WHEN {lacking} THEN 'missing_key'
+                        CASE WHEN found IS NULL THEN 'malformed'
+                             WHEN ({unread}) AND size({absent}) > 0 THEN 'missing_key'
                              WHEN {mistyped} THEN 'bad_value' END AS fault)"""
     found = strict_json.parse_object(text, strict_json.untyped(fields))
     return f"transform(array({found}), found -> {result})[0]"
