@@ -1,10 +1,11 @@
-"""Two-line element sets: checking them, decoding them and merging them into the catalog."""
+"""Two-line element sets: checking, decoding and writing them, and merging them into the catalog."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nadirkit.functions.elements import is_sound
 from nadirkit.operators.formulas import derive, stage
 from nadirkit.schemas import ELEMENTS
 
@@ -13,6 +14,11 @@ LINE_LENGTH = 69
 # A set carries only the last five digits of its catalog number.
 NUMBER_MODULUS = 100_000
 
+# The last decimal of an epoch's day, in microseconds.
+EPOCH_UNIT = 864
+
+ANGLES = ("inclination", "ra_of_asc_node", "arg_of_pericenter", "mean_anomaly")
+
 
 class Field(NamedTuple):
     """A fixed-width field: its line, its first and last column counted from 1, and its form."""
@@ -62,14 +68,18 @@ def _status() -> str:
              ELSE 'ok' END"""
 
 
-def _check_digit_ok(line: str) -> str:
+def _check_digit(line: str) -> str:
     """The last column is the sum of the digits before it, a minus sign counting 1, modulo 10."""
     body = f"replace(left({line}, {LINE_LENGTH - 1}), '-', '1')"
     total = " + ".join(
         f"{digit} * ({LINE_LENGTH - 1} - length(replace({body}, '{digit}')))"
         for digit in range(1, 10)
     )
-    return f"nullif(substr({line}, {LINE_LENGTH}, 1), '') = string(({total}) % 10)"
+    return f"string(({total}) % 10)"
+
+
+def _check_digit_ok(line: str) -> str:
+    return f"nullif(substr({line}, {LINE_LENGTH}, 1), '') = {_check_digit(line)}"
 
 
 def validate_sets(sets: DataFrame) -> DataFrame:
@@ -107,6 +117,42 @@ def decode_sets(sets: DataFrame) -> DataFrame:
     return decoded.selectExpr(*others, "norad_id", "epoch", *ELEMENTS, checksum_ok)
 
 
+def encode_sets(catalog: DataFrame) -> DataFrame:
+    """Each catalog row, whose ``epoch`` is an instant, as a named two-line set with a ``status``.
+
+    That is ``unsound``; ``unwritable`` if the id or an angle is negative or a rounded value does
+    not fit its field; or ``ok``. Only then are there lines.
+    """
+    angle = {name: f"format_string('%8.4f', abs({name}))" for name in ANGLES}
+    fits = f"""norad_cat_id >= 0 AND least({", ".join(ANGLES)}) >= 0
+               AND year(instant) BETWEEN 1957 AND 2056
+               AND greatest(length(body1), length(body2)) < {LINE_LENGTH}"""
+    unchecked = stage(
+        catalog.withColumn("is_sound", is_sound()),
+        ["norad_cat_id", "object_name"],
+        "status body1 body2",
+        number=f"pmod(norad_cat_id, {NUMBER_MODULUS})",
+        halfway=f"unix_micros(epoch) + {EPOCH_UNIT // 2}",
+        instant=f"timestamp_micros(halfway - pmod(halfway, {EPOCH_UNIT}))",
+        scientific="split(format_string('%.4e', abs(bstar)), 'e')",
+        power="try_cast(get(scientific, 1) AS INT) + int(bstar <> 0)",
+        digits="""if(power < -9, format_string('%05.0f', abs(bstar) * 1e14),
+                     replace(scientific[0], '.'))""",
+        body1=f"""format_string('1 %05dU          %02d%03d.%08d  .00000000  00000+0 %s%s%+d 0  999',
+                      number, year(instant) % 100, dayofyear(instant),
+                      pmod(unix_micros(instant), 86400000000) div {EPOCH_UNIT},
+                      if(bstar < 0, '-', ' '), digits, greatest(power, -9))""",
+        body2=f"""format_string('2 %05d %s %s %s %s %s %11.8f    0',
+                      number, {angle["inclination"]}, {angle["ra_of_asc_node"]},
+                      replace(format_string('%.7f', abs(eccentricity)), '0.'),
+                      {angle["arg_of_pericenter"]}, {angle["mean_anomaly"]}, mean_motion)""",
+        status=f"CASE WHEN NOT is_sound THEN 'unsound' WHEN {fits} THEN 'ok' ELSE 'unwritable' END",
+    )
+    checked = {n: f"body{n} || {_check_digit(f'body{n}')}" for n in (1, 2)}
+    lines = (f"if(status = 'ok', {line}, NULL) AS line{n}" for n, line in checked.items())
+    return unchecked.selectExpr("norad_cat_id", "object_name AS name", "status", *lines)
+
+
 def _as_set_identity(catalog: DataFrame) -> DataFrame:
     return derive(catalog, name="object_name", norad_id=f"pmod(norad_cat_id, {NUMBER_MODULUS})")
 
