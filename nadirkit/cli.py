@@ -9,16 +9,16 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame
 
 from nadirkit.jobs import backfill, retention
-from nadirkit.jobs.catalog import load_catalog
+from nadirkit.jobs.catalog import export_element_sets, load_catalog
 from nadirkit.jobs.dashboard import refresh_dashboard
 from nadirkit.jobs.staging import StagingError, run_refresh
 from nadirkit.jobs.tracks import store_ground_tracks
 from nadirkit.operators.messages import accepted, decode_messages
 from nadirkit.operators.propagation import FEED_INTERVAL
 from nadirkit.plans import all_queries
-from nadirkit.session import build_session
+from nadirkit.session import build_session, configure, is_local
 from nadirkit.sources import inputs
-from nadirkit.sources.topics import open_topic
+from nadirkit.sources.topics import DEFAULT_GROUP, open_topic
 from nadirkit.streaming import activity, alerts, feed, ingest, live
 from nadirkit.warehouse import Warehouse
 
@@ -97,11 +97,26 @@ def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Store the topic's messages in the position table."""
     from_latest = not args.from_earliest
     if args.dedup:
-        checkpoint = warehouse.checkpoint("dedup_ingest")
-        messages = args.topic.subscribe(warehouse.spark, checkpoint, from_latest)
-        ingest.start_dedup_ingest(warehouse, messages, args.every).awaitTermination()
+        store = ingest.group_store(warehouse, args.group)
+        checkpoint = store.checkpoint("dedup_ingest")
+        messages = args.topic.subscribe(store.spark, checkpoint, from_latest, args.group)
+        query = ingest.start_dedup_ingest(store, messages, args.every)
     else:
-        ingest.start_consumer(warehouse, args.topic, args.every, from_latest).awaitTermination()
+        query = ingest.start_consumer(
+            warehouse, args.topic, args.every, from_latest, group=args.group
+        )
+    query.awaitTermination()
+
+
+def _lag(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Report how far a consumer group is behind, without moving it."""
+    _deliver(ingest.group_lag(warehouse, args.topic, args.group), args)
+
+
+def _export_sets(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Write the current catalog as two-line sets, to exported_sets.parquet in the warehouse."""
+    sets = export_element_sets(warehouse, warehouse.catalog.read())
+    log.info("Objects by status: %s", dict(sets.groupBy("status").count().collect()))
 
 
 def _live(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -118,11 +133,10 @@ def _live(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Stage, check and summarise the catalog, and trim the position logs."""
-    if args.logs:
-        retention.store_logs(warehouse, inputs.read_documents(warehouse.spark, args.logs, "log_id"))
-    refresh = run_refresh(warehouse, args.as_of, horizon=args.hours)
+    refresh = run_refresh(warehouse, args.as_of, horizon=args.hours, log_files=args.logs)
     if failed := refresh.logs.where("status = 'failed'").count():
-        log.warning("%d logs could not be cleaned; see the table log_cleanup_report", failed)
+        reports = "log_file_reports" if args.logs else "log_cleanup_reports"
+        log.warning("%d logs could not be cleaned; see the table %s", failed, reports)
 
 
 def _dashboard(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -173,7 +187,9 @@ def _ground_tracks(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run Spark SQL over the position table, the catalog and their views."""
     warehouse.open_for_sql()
-    _deliver(warehouse.spark.sql(args.statement), args)
+    session = configure(warehouse.spark.newSession())
+    session.catalog.setCurrentDatabase(warehouse.database)
+    _deliver(session.sql(args.statement), args)
 
 
 def _show(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -181,12 +197,6 @@ def _show(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _deliver(warehouse.table(args.table).read(), args)
 
 
-def _paths(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """List the folders that hold a table, or what it no longer needs."""
-    table = warehouse.table(args.table)
-    print(*(table.unused_paths() if args.unused else table.paths(table.folders())), sep="\n")
-
-
 def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     _deliver(all_queries()[args.name](warehouse.spark, args.folder), args)
@@ -195,6 +205,7 @@ def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("nadirkit", description="Track spacecraft and debris.")
     parser.add_argument("--warehouse", default="warehouse", help="folder of the stored tables")
+    parser.add_argument("--database", help="their database in SQL; default: named after the folder")
     parser.add_argument(
         "--conf", type=_setting, action="append", default=[], help="a Spark setting as KEY=VALUE"
     )
@@ -205,8 +216,11 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub.add_argument
 
-    stream = argparse.ArgumentParser(add_help=False)
-    stream.add_argument("--topic", type=open_topic, required=True, help="folder or kafka://servers")
+    topic = argparse.ArgumentParser(add_help=False)
+    topic.add_argument("--topic", type=open_topic, default="kafka://", help="folder or kafka://...")
+    group = argparse.ArgumentParser(add_help=False)
+    group.add_argument("--group", default=DEFAULT_GROUP, help="the consumer group")
+    stream = argparse.ArgumentParser(add_help=False, parents=[topic])
     stream.add_argument("--every", type=_seconds, default=FEED_INTERVAL, help="seconds per batch")
     stream.add_argument(
         "--once", dest="every", action="store_const", const=None, help="catch up, then exit"
@@ -226,11 +240,13 @@ def _parser() -> argparse.ArgumentParser:
     option("--sets", help="two-line sets as Parquet or JSON lines; default: the newest snapshot")
     option("--ticks", help="folder that holds feed_ticks.parquet; default: the wall clock")
     option("--deep-space", action="store_true", help="include periods of 225 minutes or more")
-    option = command("ingest", _ingest, stream)
+    option = command("ingest", _ingest, stream, group)
     option("--from-earliest", action="store_true", help="on the first start, read the backlog too")
     option("--dedup", action="store_true", help="store repeats once and set late messages aside")
+    command("lag", _lag, topic, group, result)
+    command("export-sets", _export_sets)
     command("live", _live, stream, result)("name", choices=[*LIVE_JOBS, *LIVE_JOBS_WITH_CATALOG])
-    command("refresh", _refresh, horizon)("--logs", help="log files to take in before trimming")
+    command("refresh", _refresh, horizon)("--logs", help="JSON log files to trim where they are")
     command("dashboard", _dashboard)("--every", type=_seconds, help="repeat after this pause")
     command("expire", _expire, horizon)
     command("compact", _compact)
@@ -246,9 +262,6 @@ def _parser() -> argparse.ArgumentParser:
     option("--step", type=_seconds, default=FEED_INTERVAL, help="seconds between positions")
     command("sql", _sql, result)("statement")
     command("show", _show, result)("table")
-    option = command("paths", _paths)
-    option("table")
-    option("--unused", action="store_true")
     option = command("query", _query, result)
     option("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     option("folder")
@@ -261,7 +274,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("nadirkit").setLevel(logging.INFO)
     try:
-        args.run(Warehouse(build_session(settings=dict(args.conf)), args.warehouse), args)
+        spark = build_session(settings=dict(args.conf))
+        if not (is_local(spark) or args.warehouse.startswith("/") or ":/" in args.warehouse):
+            raise JobFailed("On a cluster, --warehouse must be the full path of a shared folder.")
+        args.run(Warehouse(spark, args.warehouse, args.database), args)
     except (JobFailed, StagingError) as refusal:
         log.error("%s", refusal)
         return 1

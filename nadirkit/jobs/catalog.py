@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from nadirkit.operators import tle
 from nadirkit.operators.catalog import decode_records, newest_rows, read_epoch, stamp
+from nadirkit.schemas import INPUTS
 from nadirkit.session import cached, materialize
 from nadirkit.warehouse import Warehouse
 
@@ -19,10 +20,10 @@ def apply_loads(warehouse: Warehouse, loads: DataFrame, records: DataFrame) -> D
 
     A load with any malformed record is refused whole; one without records clears its day. Only a
     day's last accepted load can leave a trace, so all loads are checked in one pass and those are
-    stored in one commit. Returns per load its ``status`` (``loaded``, ``superseded`` or
+    stored in one write. Returns per load its ``status`` (``loaded``, ``superseded`` or
     ``refused``) and record counts, which are also appended to the table ``catalog_load_reports``.
     """
-    catalog = warehouse.catalog.create()
+    warehouse.open_for_sql()
     with cached(decode_records(records).drop("body")) as decoded:
         counts = decoded.groupBy("load_id").agg(
             F.count("*").alias("n_records"), F.count("reason").alias("n_malformed")
@@ -36,8 +37,7 @@ def apply_loads(warehouse: Warehouse, loads: DataFrame, records: DataFrame) -> D
         winners = report.where("status = 'loaded'")
         days = {day for (day,) in winners.select(F.to_date("loaded_at")).collect()}
         rows = stamp(decoded.join(winners, "load_id"), F.col("loaded_at"))
-        catalog.replace(rows, days.__contains__)
-    catalog.publish()
+        warehouse.catalog.replace(rows, days.__contains__)
     log.info("Replaced the catalog snapshots of %s", sorted(map(str, days)))
     return warehouse.table("catalog_load_reports").append(report)
 
@@ -68,3 +68,14 @@ def merge_element_sets(warehouse: Warehouse, catalog: DataFrame, sets: DataFrame
     stored = warehouse.table("merged_catalog").replace(merged)
     warehouse.table("unused_sets").replace(tle.unused_sets(stored, sets))
     return stored
+
+
+def export_element_sets(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
+    """Write each object's newest elements as a two-line set, and tell which could be written.
+
+    The sets replace the table ``exported_sets.parquet``, whose folder the feed can run from.
+    """
+    sets = materialize(tle.encode_sets(read_epoch(newest_rows(catalog))), "sets")
+    written = sets.where("status = 'ok'").withColumnRenamed("norad_cat_id", "set_id")
+    warehouse.table("exported_sets.parquet", INPUTS["tle_sets"]).replace(written)
+    return sets

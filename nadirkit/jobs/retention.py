@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from nadirkit.functions.times import RETENTION, retention_cutoff
 from nadirkit.operators.logs import trim_logs
 from nadirkit.operators.retention import survivors
-from nadirkit.session import cached
+from nadirkit.session import cached, materialize, passing_copies
+from nadirkit.sources.documents import write_files
+from nadirkit.sources.inputs import read_documents
 from nadirkit.sources.tables import Batch, DayFilter, Table
 from nadirkit.warehouse import Warehouse
 
@@ -39,25 +41,25 @@ def expire_positions(
 ) -> Expiry:
     """Take the positions at or before ``as_of - horizon`` out of the position table.
 
-    Expired days are dropped unread, later days are left alone, and only the day of the cutoff is
-    rewritten, all in one commit. Rows without a time are first saved in ``undated_positions``.
+    Expired days are emptied, later days are left alone, and only the day of the cutoff is
+    rewritten. Its survivors, and the rows without a time, which move to ``undated_positions``, are
+    stored before anything goes. So an interrupted run loses nothing and can be repeated.
     """
     table = warehouse.positions
     cutoff = (as_of or datetime.now(UTC)).astimezone(UTC) - horizon
-    undated = table.folders(lambda day: day is None)
-    expired = table.folders(lambda day: day is not None and day < cutoff.date())
-    boundary = table.folders(lambda day: day == cutoff.date())
 
+    def is_expired(day: date | None) -> bool:
+        return day is not None and day < cutoff.date()
+
+    undated = table.rewritable(lambda day: day is None)
+    boundary = table.partitions(lambda day: day == cutoff.date())
+    n_exposed = table.read(is_expired).union(table.load(boundary)).count()
     set_aside = warehouse.table("undated_positions")
-    for folder in undated:
-        set_aside.append(table.load([folder]), Batch(folder))
-    kept = table.swap(undated + expired + boundary, survivors(table.load(boundary), F.lit(cutoff)))
-
-    expiry = Expiry(
-        n_removed=table.load(expired + boundary).count() - kept.count(),
-        n_kept=table.read().count(),
-        n_set_aside=table.load(undated).count(),
-    )
+    n_set_aside = sum(set_aside.append(table.load([old]), Batch(old)).count() for old in undated)
+    kept = table.swap(undated + boundary, survivors(table.load(boundary), F.lit(cutoff)))
+    table.clear(is_expired)
+
+    expiry = Expiry(n_exposed - kept.count(), table.read().count(), n_set_aside)
     log.info("Retention up to %s: %s", cutoff, expiry)
     return expiry
 
@@ -65,41 +67,72 @@ def expire_positions(
 def compact_positions(warehouse: Warehouse, days: DayFilter | None = None) -> Compaction:
     """Rewrite the position table, or the chosen days, without repeated rows and in large files."""
     table = warehouse.positions
-    old = table.folders(days)
+    old = table.rewritable(days)
     before = table.load(old)
-    after = table.swap(old, before.distinct(), compact=True)
-    compaction = Compaction(before.count(), after.count())
-    log.info("Compacted %d folders: %s", len(old), compaction)
+    n_before = before.count()
+    compaction = Compaction(n_before, table.swap(old, before.distinct(), compact=True).count())
+    log.info("Compacted %d partitions: %s", len(old), compaction)
     return compaction
 
 
 def merge_small_files(table: Table, days: DayFilter | None = None) -> None:
-    """Rewrite any table that a stream appends to in large files, keeping every row."""
-    old = table.folders(days)
+    """Rewrite any table that a stream appends to in large files, keeping every row.
+
+    Each writer's newest series of batches stays as it is, because the writer may yet replay one.
+    """
+    old = table.settled(table.rewritable(days))
     table.swap(old, table.load(old), compact=True)
 
 
 def drop_days_before(table: Table, first_kept: date) -> None:
     """Take the older days out of any table kept by day, such as a quarantine, unread."""
-    table.replace(table.read().limit(0), lambda day: day is not None and day < first_kept)
+    table.clear(lambda day: day is not None and day < first_kept)
 
 
 def store_logs(warehouse: Warehouse, logs: DataFrame) -> None:
     """Store a copy of each of ``logs``, in the place of any earlier copy with its ``log_id``."""
     table = warehouse.position_logs
-    old = table.folders()
-    table.swap(old, table.load(old).join(logs, "log_id", "left_anti").unionByName(logs))
+    old = table.rewritable()
+    others = table.load(old).join(logs, "log_id", "left_anti")
+    table.swap(old, others.union(logs.select(others.columns)))
+
+
+def _report(warehouse: Warehouse, trimmed: DataFrame, as_of: datetime, name: str) -> DataFrame:
+    """Record what the run at ``as_of`` found. What an earlier try of it recorded stands."""
+    found = trimmed.drop("body").withColumn("as_of", F.lit(as_of))
+    table = warehouse.table(name, dict(found.dtypes), daily_by="as_of")
+    same_day = {as_of.astimezone(UTC).date()}.__contains__
+    table.append(found.join(table.read(same_day), ["log_id", "as_of"], "left_anti"))
+    return table.read(same_day).where(F.col("as_of") == as_of).drop("as_of")
 
 
 def clean_logs(warehouse: Warehouse, as_of: datetime, horizon: timedelta = RETENTION) -> DataFrame:
     """Trim every stored position log to the entries after ``as_of - horizon``.
 
     Damaged logs stay as they are, and nothing is written for missing ones. Returns each log's
-    status and counts, which are kept in ``log_cleanup_report``.
+    status and counts, which ``log_cleanup_reports`` keeps once per ``as_of``.
     """
     table = warehouse.position_logs
-    old = table.folders()
+    old = table.rewritable()
     with cached(trim_logs(table.load(old), retention_cutoff(F.lit(as_of), horizon))) as trimmed:
+        report = _report(warehouse, trimmed, as_of, "log_cleanup_reports")
         if old:
             table.swap(old, trimmed.where("status <> 'missing'"))
-        return warehouse.table("log_cleanup_report").replace(trimmed.drop("body"))
+    return report
+
+
+def clean_log_files(
+    warehouse: Warehouse, path: str, as_of: datetime, horizon: timedelta = RETENTION
+) -> DataFrame:
+    """As ``clean_logs``, for the files under ``path``. Each stays a JSON array where it is.
+
+    Only files that lose entries are written. The report is kept in ``log_file_reports``.
+    """
+    logs = read_documents(warehouse.spark, path, "log_id")
+    trimmed = trim_logs(logs, retention_cutoff(F.lit(as_of), horizon))
+    with passing_copies():
+        changed = F.expr("if(n_removed > 0, body, NULL)")
+        trimmed = materialize(trimmed.withColumn("body", changed), "logs")
+        report = _report(warehouse, trimmed, as_of, "log_file_reports")
+        write_files(trimmed.where("body IS NOT NULL"))
+    return report

@@ -15,20 +15,18 @@ def _hourly_table(warehouse: Warehouse) -> Table:
 
 
 def merge_delivery(warehouse: Warehouse, positions: DataFrame, delivery: str) -> None:
-    """Add positions to the hourly summary, rewriting only the days that they touch.
+    """Add the hourly summary of some positions to the stored ones, which are left untouched.
 
-    ``delivery`` names them; a delivery that has been merged before is ignored.
+    ``delivery`` names them; one that has been merged before takes its own place.
     """
     dated = positions.where("timestamp IS NOT NULL")
     new = summaries.summarise(dated, ["name", summaries.hour_start()])
-    _hourly_table(warehouse).merge(
-        new, lambda both: summaries.combine(both, list(HOURLY_KEYS)), Batch(delivery)
-    )
+    _hourly_table(warehouse).append(new, Batch(delivery))
 
 
 def hourly_altitudes(warehouse: Warehouse) -> DataFrame:
     """The altitude statistics per name and hour, over all deliveries so far."""
-    return _hourly_table(warehouse).read().select(
+    return summaries.combine(_hourly_table(warehouse).read(), list(HOURLY_KEYS)).select(
         *HOURLY_KEYS,
         "n_positions",
         summaries.mean_altitude(),

@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 
 from nadirkit.functions.strict_json import KEEP_NULLS
 from nadirkit.functions.times import RETENTION
-from nadirkit.jobs.retention import clean_logs
+from nadirkit.jobs.retention import clean_log_files, clean_logs
 from nadirkit.operators import staging
 from nadirkit.operators.catalog import newest_snapshot, stamp
 from nadirkit.schemas import ddl
+from nadirkit.session import materialize, passing_copies
+from nadirkit.sources.documents import read_parts, write_parts
 from nadirkit.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Where in the warehouse other programs find the documents.
+STAGING, SUMMARY, STAGED_LOADS = "documents/staging", "documents/summary", "documents/loads"
+SUMMARIES = "documents/summaries"
+
 
 class StagingError(ValueError):
     """The staging document cannot be used."""
@@ -34,43 +40,52 @@ class StagingEmptyError(StagingError):
     """The staging document lists no objects."""
 
 
-def write_staging(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
-    """Replace the ``staging`` documents by one per load in ``catalog``, and read them back."""
-    return warehouse.documents("staging").replace(staging.build_documents(catalog))
+def read_staging(warehouse: Warehouse, name: str = STAGING) -> DataFrame:
+    """The parsed lines of the staging documents that the library has written at ``name``."""
+    return staging.parse_staging_lines(read_parts(warehouse.spark, f"{warehouse.root}/{name}"))
+
+
+def stage_loads(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
+    """Overwrite ``STAGED_LOADS`` by one document per load in ``catalog``, and read them back."""
+    with passing_copies():
+        loads = materialize(catalog.select("fetched_at").distinct(), "loads")
+        lines = staging.staging_lines(catalog, loads)
+        write_parts(lines, f"{warehouse.root}/{STAGED_LOADS}", "load")
+    return read_staging(warehouse, STAGED_LOADS)
 
 
-def require_staged(document: DataFrame) -> int:
-    """Count the objects in one staging document, given as its ``body`` rows, or raise."""
-    counts = staging.parse_documents(document).groupBy("status")
-    found = dict(counts.agg(F.sum(F.array_size("satellites"))).collect())
-    if not found or "missing" in found:
+def require_staged(lines: DataFrame) -> tuple[str, int]:
+    """The stamp and the number of objects of one document from ``read_staging``; or raise."""
+    kinds = lines.groupBy("kind").agg(F.count("*").alias("n"), F.max("fetched_at").alias("stamp"))
+    found = {row.kind: row for row in kinds.collect()}
+    if not found:
         raise StagingMissingError("The staging document is missing.")
-    if "unreadable" in found:
+    if {kind: row.n for kind, row in found.items() if kind != "object"} != {"head": 1, "tail": 1}:
         raise StagingUnreadableError("The staging document cannot be read.")
-    if "ok" not in found:
+    if "object" not in found:
         raise StagingEmptyError("The staging document lists no objects.")
-    return found["ok"]
+    return found["head"].stamp, found["object"].n
 
 
 def write_summaries(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
-    """Replace the ``summaries`` by one JSON summary per usable document, and read them back.
+    """Overwrite ``SUMMARIES`` by one line of JSON per usable document, and read them back.
 
     Columns of ``documents`` other than ``body`` are written too, to tell the summaries apart.
     """
     labels = documents.drop("body")
     summaries = staging.summarise_documents(staging.parse_documents(documents), *labels.columns)
-    bodies = summaries.select(F.to_json(F.struct("*"), KEEP_NULLS).alias("body"))
-    written = warehouse.documents("summaries").replace(bodies)
-    schema = ddl(dict(labels.dtypes) | staging.SUMMARY)
-    return written.select(F.from_json("body", schema).alias("summary")).select("summary.*")
+    path = f"{warehouse.root}/{SUMMARIES}"
+    summaries.write.options(**KEEP_NULLS).json(path, "overwrite")
+    return warehouse.spark.read.schema(ddl(dict(labels.dtypes) | staging.SUMMARY)).json(path)
 
 
 @dataclass(frozen=True)
 class Refresh:
-    """What one run has stored: the summary, one row per page, and the report on each log."""
+    """What one run has stored: its stamp and total, its counts by type, and its report on logs."""
 
+    generated_at: str
     total_objects: int
-    summary: DataFrame
+    by_type: DataFrame
     logs: DataFrame
 
 
@@ -79,19 +94,30 @@ def run_refresh(
     as_of: datetime | None = None,
     catalog: DataFrame | None = None,
     horizon: timedelta = RETENTION,
+    log_files: str | None = None,
 ) -> Refresh:
     """Run the refresh once, for a scheduler to call. A failed check stops the later steps.
 
-    ``catalog`` defaults to the warehouse's own. Retrying with the same ``as_of`` is harmless.
+    It overwrites the documents ``STAGING`` and ``SUMMARY``. Then it trims the files under
+    ``log_files`` or, without that, the warehouse's own copies of the logs. ``catalog`` defaults to
+    the warehouse's own. Retrying with the same ``as_of`` leaves the same documents and rows.
     """
-    as_of = as_of or datetime.now(UTC)
+    spark, as_of = warehouse.spark, as_of or datetime.now(UTC)
     catalog = warehouse.catalog.read() if catalog is None else catalog
-    if catalog.isEmpty():
-        warehouse.documents("staging").replace(staging.empty_document(warehouse.spark, as_of))
+    load = spark.range(1).select(F.lit(as_of).alias("fetched_at"))
+    lines = staging.staging_lines(stamp(newest_snapshot(catalog), F.lit(as_of)), load)
+    write_parts(lines, f"{warehouse.root}/{STAGING}")
+
+    staged = read_staging(warehouse)
+    generated_at, total = require_staged(staged)
+    log.info("Staged %d objects as of %s", total, as_of)
+    objects, path = staged.where("kind = 'object'"), f"{warehouse.root}/{SUMMARY}"
+    with passing_copies():
+        by_type = materialize(staging.counts_by_type(objects), "types")
+        write_parts(staging.summary_lines(objects, by_type, generated_at, total), path)
+
+    if log_files:
+        logs = clean_log_files(warehouse, log_files, as_of, horizon)
     else:
-        write_staging(warehouse, stamp(newest_snapshot(catalog), F.lit(as_of)))
-    document = warehouse.documents("staging").read()
-    total_objects = require_staged(document)
-    log.info("Staged %d objects as of %s", total_objects, as_of)
-    summary = write_summaries(warehouse, document)
-    return Refresh(total_objects, summary, clean_logs(warehouse, as_of, horizon))
+        logs = clean_logs(warehouse, as_of, horizon)
+    return Refresh(generated_at, total, staging.summarised_types(read_parts(spark, path)), logs)

@@ -12,6 +12,13 @@ from nadirkit.operators.flat_json import with_json_fields
 from nadirkit.operators.formulas import settle
 from nadirkit.schemas import CATALOG, ELEMENT_RECORD_JSON
 
+CATALOG_ROLLUP = """
+SELECT object_type, count(*) AS total_objects, avg(inclination) AS avg_inclination,
+       avg(mean_motion) AS avg_mean_motion, to_date(fetched_at) AS fetch_date
+FROM {catalog}
+GROUP BY object_type, fetch_date
+"""
+
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Add the typed fields of each record's JSON ``body``, and ``reason`` where it is unusable.
@@ -77,12 +84,7 @@ def near_earth_elements(catalog: DataFrame) -> DataFrame:
 
 def catalog_rollup(catalog: DataFrame) -> DataFrame:
     """Row counts and mean elements per type and load date."""
-    groups = catalog.groupBy("object_type", load_date()).agg(
-        F.count("*").alias("total_objects"),
-        F.avg("inclination").alias("avg_inclination"),
-        F.avg("mean_motion").alias("avg_mean_motion"),
-    )
-    return groups.select(*groups.drop("fetch_date").columns, "fetch_date")
+    return catalog.sparkSession.sql(CATALOG_ROLLUP, catalog=catalog.select("*"))
 
 
 def type_counts(catalog: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def trim_logs(logs: DataFrame, cutoff: Column) -> DataFrame:
     )
     survivors = "filter(from_json(body, 'ARRAY<STRING>'), (entry, k) -> times[k] > cutoff)"
     return counted.selectExpr(
-        "log_id",
+        *logs.drop("body").columns,
         "status",
         "n_before",
         "n_before - n_kept AS n_removed",

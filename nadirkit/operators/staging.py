@@ -1,23 +1,23 @@
-"""Staging documents: a catalog load as nested JSON, and the summary made from it."""
+"""Staging documents: a catalog load as nested JSON, and the summary made from it.
 
-from datetime import datetime
+Documents from elsewhere come as one ``body`` per row. Those written here have a head line, a line
+per object and a tail line, so that no task ever holds a whole load, however large.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nadirkit.functions import strict_json
-from nadirkit.functions.times import format_iso
-from nadirkit.operators.formulas import derive, stage
-from nadirkit.operators.sequences import numbered
+from nadirkit.functions.times import format_iso, parse_iso
+from nadirkit.operators.flat_json import with_json_fields
+from nadirkit.operators.formulas import derive, settle, stage
+from nadirkit.operators.sequences import sorted_and_numbered
 from nadirkit.schemas import STAGED_OBJECT_JSON
 
-# About 9 MB of JSON. A document is built in one task, so a larger load continues on further pages.
-OBJECTS_PER_PAGE = 100_000
-
 DOCUMENT_SCHEMA = (
-    "fetched_at VARIANT, first_pos VARIANT, "
-    f"satellites ARRAY<STRUCT<{strict_json.untyped(STAGED_OBJECT_JSON)}>>"
+    f"fetched_at VARIANT, satellites ARRAY<STRUCT<{strict_json.untyped(STAGED_OBJECT_JSON)}>>"
 )
+HEAD, TAIL = '{"fetched_at":"%s","satellites":[', "]}"
 SUMMARY = {
     "generated_at": "STRING",
     "total_objects": "BIGINT",
@@ -26,34 +26,89 @@ SUMMARY = {
 }
 
 
-def build_documents(catalog: DataFrame, page_size: int = OBJECTS_PER_PAGE) -> DataFrame:
-    """One JSON ``body`` per ``fetched_at``, listing its objects by id, name and type.
+def _with_commas(items: DataFrame, text: Column) -> DataFrame:
+    """Make lines of ``text``. Within a section, each line but the first starts with a comma."""
+    return items.withColumn("line", F.concat(F.expr("if(index > 0, ',', '')"), text))
+
+
+def staging_lines(catalog: DataFrame, loads: DataFrame) -> DataFrame:
+    """The sorted lines of one document per ``fetched_at`` of ``loads``, which is its ``load``.
 
-    A load of more than ``page_size`` objects continues in further documents of the same form, each
-    of which gives the index of its first object as ``first_pos``.
+    A document lists the rows of ``catalog`` with that stamp by id, name and type. Pass stored rows.
     """
-    fields = ", ".join(STAGED_OBJECT_JSON)
-    order = [F.asc_nulls_last(name) for name in STAGED_OBJECT_JSON]
-    listed = catalog.select("fetched_at", *STAGED_OBJECT_JSON)
-    objects = numbered(listed, "fetched_at", order, "pos")
-    pages = objects.groupBy("fetched_at", F.expr(f"pos - pos % {page_size} AS first_pos")).agg(
-        F.expr(f"sort_array(collect_list(struct(pos, struct({fields}) item))).item AS satellites")
+    objects = catalog.selectExpr("fetched_at", "1 AS section", *STAGED_OBJECT_JSON)
+    frames = loads.selectExpr("fetched_at", "explode(array(0, 2)) AS section")
+    items = objects.unionByName(frames, allowMissingColumns=True)
+    items = sorted_and_numbered(items, ["fetched_at", "section"], items.columns)
+    text = (
+        F.when(F.col("section") == 0, F.format_string(HEAD, format_iso("fetched_at")))
+        .when(F.col("section") == 2, TAIL)
+        .otherwise(F.to_json(F.struct(*STAGED_OBJECT_JSON), strict_json.KEEP_NULLS))
     )
-    stamp = format_iso("fetched_at").alias("fetched_at")
-    first = F.to_json(F.struct(stamp, "satellites"), strict_json.KEEP_NULLS)
-    further = F.to_json(F.struct(stamp, "first_pos", "satellites"), strict_json.KEEP_NULLS)
-    return pages.select(F.when(F.col("first_pos") == 0, first).otherwise(further).alias("body"))
+    load = F.date_format("fetched_at", "yyyyMMdd'T'HHmmss.SSSSSS'Z'")
+    return _with_commas(items, text).withColumn("load", load)
+
+
+def parse_staging_lines(lines: DataFrame) -> DataFrame:
+    """Replace each ``line`` by its ``kind``, a head's ``fetched_at`` text and an object's fields.
+
+    The kinds are ``head``, ``object``, ``tail`` and ``unreadable``.
+    """
+    objects = with_json_fields(derive(lines, item="ltrim(',', line)"), "item", STAGED_OBJECT_JSON)
+    parsed = derive(
+        objects,
+        fetched_at="""split_part(line, '"', 4)""",
+        kind=f"""CASE WHEN fault IS NULL THEN 'object' WHEN line = '{TAIL}' THEN 'tail'
+                      WHEN line = format_string('{HEAD}', fetched_at) THEN 'head'
+                      ELSE 'unreadable' END""",
+    )
+    return settle(parsed, ["kind", "fetched_at", *STAGED_OBJECT_JSON], lines.drop("line").columns)
+
+
+def summary_lines(objects: DataFrame, by_type: DataFrame, stamp: str, total: int) -> DataFrame:
+    """The sorted lines of the ``SUMMARY`` of staged ``objects``, with their ``counts_by_type``.
+
+    Pass stored rows.
+    """
+
+    def bare(collection: Column) -> Column:
+        whole = F.to_json(collection, strict_json.KEEP_NULLS)
+        return F.substr(whole, F.lit(2), F.length(whole) - 2).alias("text")
+
+    head = f'{{"generated_at":"{stamp}","total_objects":{total},"by_type":{{'
+    frame = F.posexplode(F.lit([head, '},"object_names":[', TAIL]))
+    items = objects.sparkSession.range(1).select(frame).selectExpr("2 * pos section", "col text")
+    for section in (
+        by_type.select(F.lit(1).alias("section"), bare(F.create_map("object_type", "count"))),
+        objects.select(F.lit(3).alias("section"), "at", bare(F.array("object_name"))),
+    ):
+        items = items.unionByName(section, allowMissingColumns=True)
+    items = sorted_and_numbered(items, ["section"], ["section", "at", "text"])
+    return _with_commas(items, F.col("text"))
+
+
+def counts_by_type(objects: DataFrame) -> DataFrame:
+    """The ``count`` of each ``object_type``. Null counts as its text, as JSON has no null keys."""
+    return objects.groupBy(F.expr("coalesce(object_type, 'null') AS object_type")).count()
+
+
+def summarised_types(lines: DataFrame) -> DataFrame:
+    """The ``object_type`` and ``type_count`` entries among the lines of a summary."""
+    entry = "from_json('{' || ltrim(',', line) || '}', 'MAP<STRING, BIGINT>')"
+    entries = lines.where(F.col("line").rlike(r'":\d+\z'))
+    return entries.selectExpr(f"explode({entry}) AS (object_type, type_count)")
 
 
-def empty_document(spark: SparkSession, fetched_at: datetime) -> DataFrame:
-    """The ``body`` that stages a load without objects."""
-    stamp = format_iso(F.lit(fetched_at)).alias("fetched_at")
-    nothing = F.array().cast("array<string>").alias("satellites")
-    return spark.range(1).select(F.to_json(F.struct(stamp, nothing)).alias("body"))
+def document_extent(lines: DataFrame) -> DataFrame:
+    """The ``n_entries`` and the ``stamp`` of a written staging document or summary."""
+    is_entry = F.col("line").rlike(r'^,?(\{"norad_cat_id"|null|"(?s:.*)"\z)')
+    stamp = F.regexp_extract("line", r'^\{"(?:fetched|generated)_at":"([^"]+)"', 1)
+    found = lines.agg(F.count_if(is_entry).alias("n_entries"), F.max(stamp).alias("stamp"))
+    return found.withColumn("stamp", parse_iso("stamp"))
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``status``, the ``fetched_at`` text, ``first_pos`` and ``satellites``.
+    """Replace ``body`` by ``status``, the ``fetched_at`` text and ``satellites``.
 
     ``status`` is ``missing``, ``unreadable``, ``empty`` or ``ok``. The array is null for the first
     two, and its objects are still untyped.
@@ -61,10 +116,9 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     return stage(
         documents,
         documents.drop("body").columns,
-        "status fetched_at first_pos satellites",
+        "status fetched_at satellites",
         parsed=strict_json.parse_object("body", DOCUMENT_SCHEMA),
         fetched_at=strict_json.typed("parsed.fetched_at", "STRING"),
-        first_pos=strict_json.typed("parsed.first_pos", "BIGINT"),
         satellites=f"if({strict_json.all_objects('parsed.satellites')}, parsed.satellites, NULL)",
         status="""CASE WHEN body IS NULL THEN 'missing' WHEN satellites IS NULL THEN 'unreadable'
                        WHEN array_size(satellites) = 0 THEN 'empty' ELSE 'ok' END""",

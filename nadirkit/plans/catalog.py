@@ -81,12 +81,12 @@ def catalog_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def catalog_rollup_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The per-type, per-day SQL view, published before the last day's load is added."""
-    rows, table = catalog(spark, sf_dir), new_warehouse(spark).catalog.create()
+    rows, warehouse = catalog(spark, sf_dir), new_warehouse(spark)
     is_early = F.col("fetched_at") < START - timedelta(days=1)
-    table.append(rows.where(is_early))
-    table.publish()
-    table.append(rows.where(~is_early))
-    return spark.table("analytics_satellites")
+    warehouse.catalog.append(rows.where(is_early))
+    warehouse.open_for_sql()
+    warehouse.catalog.append(rows.where(~is_early))
+    return warehouse.view("analytics_satellites")
 
 
 def type_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

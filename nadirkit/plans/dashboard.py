@@ -98,12 +98,12 @@ def position_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def position_rollup_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The per-object SQL view, published before the last day's positions are appended."""
-    rows, table = positions(spark, sf_dir), new_warehouse(spark).positions.create()
+    rows, warehouse = positions(spark, sf_dir), new_warehouse(spark)
     is_early = F.coalesce(F.col("timestamp") < START - timedelta(days=1), F.lit(False))
-    table.append(rows.where(is_early))
-    table.publish()
-    table.append(rows.where(~is_early))
-    return spark.table("analytics_positions")
+    warehouse.positions.append(rows.where(is_early))
+    warehouse.open_for_sql()
+    warehouse.positions.append(rows.where(~is_early))
+    return warehouse.view("analytics_positions")
 
 
 def dashboard_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,15 +1,22 @@
 """The JSON files of the scheduled refresh: staging documents, summaries and position logs."""
 
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nadirkit.functions import times
 from nadirkit.jobs.retention import clean_logs
-from nadirkit.jobs.staging import run_refresh, write_staging, write_summaries
+from nadirkit.jobs.staging import STAGING, SUMMARY, run_refresh, stage_loads, write_summaries
 from nadirkit.operators import logs, staging
+from nadirkit.operators.sequences import sorted_and_numbered
 from nadirkit.plans.common import AS_OF, catalog, new_warehouse
 from nadirkit.schemas import STAGED_OBJECT_JSON
-from nadirkit.sources.inputs import read_input
+from nadirkit.session import materialize
+from nadirkit.sources.documents import read_parts, write_files
+from nadirkit.sources.files import Folder
+from nadirkit.sources.inputs import read_documents, read_input
 from nadirkit.warehouse import Warehouse
 
 
@@ -25,10 +32,11 @@ def _warehouse_of_logs(spark: SparkSession, sf_dir: str) -> Warehouse:
 
 def staging_write(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write each catalog load as a staging document, and list the objects read back from them."""
-    written = staging.parse_documents(write_staging(new_warehouse(spark), catalog(spark, sf_dir)))
-    return staging.staged_objects(written, "fetched_at", "first_pos").selectExpr(
-        "fetched_at", "int(coalesce(first_pos, 0) + pos) AS pos", *STAGED_OBJECT_JSON
-    )
+    lines = stage_loads(new_warehouse(spark), catalog(spark, sf_dir))
+    stamps = materialize(lines.where("kind = 'head'").select("folder", "fetched_at"), "stamps")
+    objects = lines.where("kind = 'object'").select("folder", "at", *STAGED_OBJECT_JSON)
+    listed = sorted_and_numbered(objects, ["folder"], ["folder", "at"]).join(stamps, "folder")
+    return listed.selectExpr("fetched_at", "int(index) AS pos", *STAGED_OBJECT_JSON)
 
 
 def staging_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,18 +86,48 @@ def position_log_cleanup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def scheduled_refresh_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the two-hourly refresh, and give its counts by type with what it did to the logs."""
     run = run_refresh(_warehouse_of_logs(spark, sf_dir), AS_OF, catalog(spark, sf_dir))
-    types = (
-        run.summary.select("generated_at", F.explode("by_type").alias("object_type", "n"))
-        .groupBy("object_type", "generated_at")
-        .agg(F.sum("n").alias("type_count"))
-    )
-    return types.select(
+    return run.by_type.select(
         "object_type",
         "type_count",
-        times.parse_iso("generated_at").alias("generated_at"),
+        F.lit(run.generated_at).cast("timestamp").alias("generated_at"),
         F.lit(run.total_objects).cast("bigint").alias("total_objects"),
         *(
             run.logs.selectExpr(f"coalesce(sum({count}), 0)").scalar().alias(count)
             for count in ("n_removed", "n_kept")
         ),
     )
+
+
+def _handed_document(warehouse: Warehouse, kind: str, path: str) -> DataFrame:
+    lines = read_parts(warehouse.spark, f"{warehouse.root}/{path}")
+    return staging.document_extent(lines).selectExpr(
+        f"'{kind}' AS kind", "bigint(NULL) AS log_id", f"'{path}' AS path", "*"
+    )
+
+
+def _handed_logs(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    found = read_documents(warehouse.spark, f"{warehouse.root}/logs", "file_id")
+    extents = logs.trim_logs(found, F.timestamp_micros(F.lit(-(2**62)))).selectExpr(
+        "substring_index(path, '/', -2) AS path", "n_kept", "oldest_kept"
+    )
+    listed = files.join(extents, "path", "left")
+    return listed.selectExpr("'log'", "log_id", "path", "n_kept", "oldest_kept")
+
+
+def json_file_handoff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the refresh twice over log files, and describe the documents found after each run."""
+    warehouse, runs = new_warehouse(spark), []
+    files = read_input(spark, sf_dir, "position_logs", spread=True).where("body IS NOT NULL")
+    files = files.selectExpr("*", "'logs/log-' || log_id || '.json' AS path")
+    Folder(spark, f"{warehouse.root}/logs").create()
+    root = F.lit(Folder(spark, warehouse.root).uri())
+    write_files(files.withColumn("path", F.concat_ws("/", root, "path")))
+    for as_of in (AS_OF, AS_OF + timedelta(hours=2)):
+        run_refresh(warehouse, as_of, catalog(spark, sf_dir), log_files=f"{warehouse.root}/logs")
+        found = (
+            _handed_document(warehouse, "staging", STAGING)
+            .union(_handed_document(warehouse, "summary", SUMMARY))
+            .union(_handed_logs(warehouse, files))
+        )
+        runs.append(materialize(found.select(F.lit(as_of).alias("as_of"), "*"), "handed"))
+    return reduce(DataFrame.union, runs).withColumnRenamed("stamp", "oldest_at")

@@ -82,3 +82,17 @@ REFRESH_RUN = f"""
            (SELECT coalesce(sum(n_removed), 0)::BIGINT FROM logs) AS n_removed,
            (SELECT coalesce(sum(n_kept), 0)::BIGINT FROM logs) AS n_kept
     FROM staged GROUP BY 1"""
+
+HANDED_DOCUMENTS = f"""
+    WITH runs(as_of) AS (VALUES ({AS_OF}), ({AS_OF} + INTERVAL 2 HOUR)),
+    staged AS (FROM raw_satellites QUALIFY fetched_at::DATE = max(fetched_at::DATE) OVER ()),
+    entries AS (FROM runs JOIN {LOG_ENTRIES} ON timestamp > as_of - INTERVAL 24 HOUR)
+    SELECT as_of, kind, NULL::BIGINT AS log_id, 'documents/' || kind AS path,
+           (SELECT count(*) FROM staged) AS n_entries, as_of AS oldest_at
+    FROM runs, (VALUES ('staging'), ('summary')) AS kinds(kind)
+    UNION ALL
+    SELECT as_of, 'log', log_id, 'logs/log-' || log_id || '.json',
+           if(status = 'cleaned', count(timestamp), NULL),
+           if(status = 'cleaned', min(timestamp), NULL)
+    FROM runs JOIN ({LOG_CLEANUP}) ON status <> 'missing' LEFT JOIN entries USING (as_of, log_id)
+    GROUP BY as_of, log_id, status"""

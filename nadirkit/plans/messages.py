@@ -1,6 +1,7 @@
 """The position topic: publishing to it, consuming it, and restarting either side."""
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,13 @@ from nadirkit.plans.common import (
     warehouse_of_positions,
 )
 from nadirkit.schemas import LOG_ENTRY_JSON, ddl
-from nadirkit.session import scratch_folder
+from nadirkit.session import materialize, scratch_folder
 from nadirkit.sources.inputs import read_input, stream_input
 from nadirkit.sources.tables import Batch
 from nadirkit.sources.topics import FolderTopic
 from nadirkit.streaming.chain import track_catalog
 from nadirkit.streaming.feed import objects_of_sets, start_feed
-from nadirkit.streaming.ingest import start_consumer, start_dedup_ingest, start_ingest
+from nadirkit.streaming.ingest import group_lag, start_consumer, start_dedup_ingest, start_ingest
 
 
 def _decoded(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def position_ingest_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     for number, arrived in enumerate((before_stop, ~before_stop)):
         topic.publish(messages.where(arrived), Batch("arrivals", number))
         start_consumer(warehouse, topic).awaitTermination()
-    return spark.table("analytics_positions")
+    return warehouse.view("analytics_positions")
 
 
 def ingest_from_latest_offset(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -124,6 +125,25 @@ def ingest_from_latest_offset(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.positions.read()
 
 
+def consumer_group_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far two consumer groups are behind after each of three deliveries to one topic.
+
+    ``live`` catches up every time, and ``archive`` sits the second delivery out.
+    """
+    warehouse, topic = new_warehouse(spark), _new_topic(spark, "parquet")
+    messages = read_input(spark, sf_dir, "position_messages", spread=True)
+    later = (F.col("received_at") >= START + timedelta(hours=hours) for hours in (2, 4))
+    delivery = 1 + sum(is_later.cast("int") for is_later in later)
+    groups, reports = ("live", "archive"), []
+    for phase, running in enumerate((groups, groups[:1], groups), start=1):
+        topic.publish(messages.where(delivery == phase), Batch("arrivals", phase))
+        for query in [start_consumer(warehouse, topic, group=group) for group in running]:
+            query.awaitTermination()
+        lags = reduce(DataFrame.union, (group_lag(warehouse, topic, group) for group in groups))
+        reports.append(materialize(lags.select(F.lit(phase).alias("phase"), "*"), "lag"))
+    return reduce(DataFrame.union, reports)
+
+
 def stream_dedup_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table of a consumer that stores redelivered positions once and sets late ones aside."""
     warehouse = new_warehouse(spark)

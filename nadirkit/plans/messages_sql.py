@@ -42,3 +42,18 @@ POSITIONS_SINCE_SUBSCRIPTION = f"""
 DISTINCT_TIMELY_POSITIONS = f"""
     SELECT DISTINCT {POSITION_COLUMNS} FROM {DECODED_MESSAGES}
     WHERE reason IS NULL AND received_at <= timestamp + INTERVAL 1 HOUR"""
+
+GROUP_LAG = f"""
+    WITH messages AS (
+        SELECT *, 1 + (received_at >= {START} + INTERVAL 2 HOUR)::INTEGER
+                    + (received_at >= {START} + INTERVAL 4 HOUR)::INTEGER AS delivery
+        FROM {DECODED_MESSAGES}),
+    progress(phase, group_name, reached) AS (
+        VALUES (1, 'live', 1), (2, 'live', 2), (3, 'live', 3),
+               (1, 'archive', 1), (2, 'archive', 1), (3, 'archive', 3))
+    SELECT phase, group_name,
+           count(*) FILTER (delivery <= reached AND reason IS NULL) AS n_stored,
+           count(reason) FILTER (delivery <= reached) AS n_skipped,
+           count(*) FILTER (delivery > reached) AS n_unread,
+           min(received_at) FILTER (delivery > reached) AS oldest_unread_at
+    FROM progress LEFT JOIN messages ON delivery <= phase GROUP BY ALL"""

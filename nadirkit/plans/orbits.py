@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nadirkit.jobs.catalog import check_element_sets, merge_element_sets
+from nadirkit.jobs.catalog import check_element_sets, export_element_sets, merge_element_sets
 from nadirkit.jobs.tracks import store_ground_tracks
 from nadirkit.operators import forecasts, frames, propagation
 from nadirkit.operators.catalog import (
@@ -13,6 +13,7 @@ from nadirkit.operators.catalog import (
     newest_rows,
     read_epoch,
 )
+from nadirkit.operators.identification import identify_positions
 from nadirkit.operators.orbit_fit import fit_orbits
 from nadirkit.operators.propagation import TimeGrid, succeeded
 from nadirkit.operators.tle import decode_sets
@@ -113,3 +114,13 @@ def reentry_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 def orbit_fit_from_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Elements fitted to each object's positions, to propagate it without a fresh catalog row."""
     return fit_orbits(positions(spark, sf_dir), current_elements(catalog(spark, sf_dir)))
+
+
+def position_identification(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each position of no known object, the catalog objects predicted within 50 km of it."""
+    return identify_positions(positions(spark, sf_dir), catalog(spark, sf_dir))
+
+
+def catalog_tle_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the current catalog as two-line sets for the feed, and show each set or its fault."""
+    return export_element_sets(new_warehouse(spark), catalog(spark, sf_dir))

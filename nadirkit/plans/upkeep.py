@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nadirkit.functions.times import retention_cutoff
 from nadirkit.jobs import backfill, rollups
+from nadirkit.jobs.catalog import apply_loads
 from nadirkit.jobs.retention import compact_positions, expire_positions
 from nadirkit.operators import quality, retention
 from nadirkit.operators.messages import accepted, decode_messages
@@ -14,17 +15,22 @@ from nadirkit.plans.common import (
     AS_OF,
     START,
     catalog,
+    message_stream,
     new_warehouse,
     positions,
     warehouse_of_positions,
 )
+from nadirkit.schemas import POSITION
+from nadirkit.session import configure
 from nadirkit.sources.inputs import read_input
+from nadirkit.streaming.ingest import start_ingest
 
 
 def table_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The positions, stored by day and read back as an SQL reader sees them."""
-    warehouse_of_positions(spark, sf_dir).positions.publish()
-    return spark.table("satellite_positions")
+    warehouse = warehouse_of_positions(spark, sf_dir)
+    warehouse.open_for_sql()
+    return warehouse.view("satellite_positions").select(*POSITION)
 
 
 def ensure_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -32,10 +38,39 @@ def ensure_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = warehouse_of_positions(spark, sf_dir)
     warehouse.catalog.append(catalog(spark, sf_dir))
     warehouse.open_for_sql()
-    return spark.sql(
-        """SELECT 'satellite_positions' AS table_name, count(*) AS n_rows FROM satellite_positions
-           UNION ALL SELECT 'raw_satellites', count(*) FROM raw_satellites"""
+    first, second = (
+        warehouse.view(name).selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows")
+        for name in ("satellite_positions", "raw_satellites")
+    )
+    return first.union(second)
+
+
+def shared_store_cycle(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What another session sees in both views after setup, a load, the consumer and retention."""
+    warehouse, reader = warehouse_of_positions(spark, sf_dir), configure(spark.newSession())
+    warehouse.catalog.append(catalog(spark, sf_dir))
+    loads = read_input(spark, sf_dir, "catalog_loads")
+    records = read_input(spark, sf_dir, "element_records", spread=True)
+    jobs = (
+        warehouse.open_for_sql,
+        lambda: apply_loads(warehouse, loads, records),
+        lambda: start_ingest(warehouse, message_stream(spark, sf_dir)).awaitTermination(),
+        lambda: expire_positions(warehouse, START + timedelta(hours=8)),
     )
+    views = {
+        "analytics_satellites": ("total_objects", "fetch_date"),
+        "analytics_positions": ("total_records", "last_seen"),
+    }
+    seen = []
+    for stage, job in enumerate(jobs):
+        job()
+        for view, (n_rows, newest) in views.items():
+            reader.catalog.refreshTable(name := f"{warehouse.database}.{view}")
+            figures = ("count(*)", f"coalesce(sum({n_rows}), 0)", f"unix_date(date(max({newest})))")
+            seen.append((stage, view, *reader.table(name).selectExpr(*figures).first()))
+    columns = "stage INT, view_name STRING, n_groups BIGINT, n_rows BIGINT, last_date INT"
+    report = spark.createDataFrame(seen, columns)
+    return report.withColumn("last_date", F.date_from_unix_date("last_date"))
 
 
 def position_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:

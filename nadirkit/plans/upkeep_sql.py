@@ -1,5 +1,6 @@
 """What the queries of ``upkeep`` return, in DuckDB SQL."""
 
+from nadirkit.plans.catalog_sql import CATALOG_AFTER_LOADS
 from nadirkit.plans.common_sql import CUTOFF, LOG_ENTRIES, POSITION_COLUMNS, RECEIVED_POSITIONS
 
 ALL_POSITIONS = "SELECT * FROM satellite_positions"
@@ -44,3 +45,23 @@ HOURLY_ALTITUDES = f"""
            max(altitude_km) AS max_altitude_km, max(timestamp) AS last_seen
     FROM (FROM satellite_positions UNION ALL FROM {RECEIVED_POSITIONS})
     WHERE timestamp IS NOT NULL GROUP BY ALL"""
+
+VIEWS_BY_STAGE = f"""
+    WITH stages(stage) AS (VALUES (0), (1), (2), (3)),
+    catalog AS (
+        SELECT false AS loaded, object_type, fetched_at::DATE AS day FROM raw_satellites
+        UNION ALL SELECT true, object_type, fetched_at::DATE FROM ({CATALOG_AFTER_LOADS})),
+    positions AS (
+        SELECT 0 AS since, * FROM satellite_positions
+        UNION ALL SELECT 2, * FROM {RECEIVED_POSITIONS})
+    SELECT stage, 'analytics_satellites' AS view_name,
+           count(DISTINCT (object_type, day)) FILTER (loaded IS NOT NULL) AS n_groups,
+           count(loaded) AS n_rows, max(day) AS last_date
+    FROM stages LEFT JOIN catalog ON loaded = (stage > 0) GROUP BY stage
+    UNION ALL
+    SELECT stage, 'analytics_positions',
+           count(DISTINCT (name, norad_id)) FILTER (since IS NOT NULL),
+           count(since), max(timestamp)::DATE
+    FROM stages LEFT JOIN positions
+        ON since <= stage AND (stage < 3 OR timestamp > TIMESTAMPTZ '2025-03-14 08:00:00+00')
+    GROUP BY stage"""

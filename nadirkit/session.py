@@ -5,12 +5,15 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from nadirkit.schemas import Fields
+from nadirkit.sources.files import Folder
 
 SETTINGS = {
     # Dates, hours and zone-less text all mean UTC.
@@ -23,6 +26,9 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+_copies: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_passing_copies: ContextVar[list[Folder]] = ContextVar("passing_copies")
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the library relies on to an existing session."""
@@ -65,18 +71,25 @@ def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="nadirkit-", ignore_cleanup_errors=True)
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return (shared or f"file:{_local_folder().name}").rstrip("/")
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on the machine of this process."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder inside the shared folder given by ``spark.checkpoint.dir``.
 
     Only a local session may leave that setting out. It then gets a temporary folder, which lasts
     as long as the process.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        shared = f"file:{_local_folder().name}"
-    return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -86,9 +99,32 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     is known, so Spark broadcasts it in a join only when it really is small.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    shared = Folder(spark, _shared_folder(spark))
+    path = f"{shared.path}/{shared.new_name(f'{label}-')}"
+    _passing_copies.get([]).append(shared)
+    rows.write.parquet(path)
+    copy = spark.read.schema(rows.schema).parquet(path)
+    _copies[copy] = shared
+    return copy
+
+
+def discard(*copies: DataFrame) -> None:
+    """Delete results of ``materialize`` that nothing will read again. Other rows are left alone."""
+    for copy in copies:
+        if copy in _copies:
+            _copies.pop(copy).discard_own()
+
+
+@contextmanager
+def passing_copies() -> Iterator[None]:
+    """At the end of the block, delete whatever this thread has materialized inside it."""
+    token = _passing_copies.set(made := [])
+    try:
+        yield
+    finally:
+        _passing_copies.reset(token)
+        for shared in made:
+            shared.discard_own()
 
 
 @contextmanager

@@ -1,23 +1,30 @@
 """Small file operations on whatever file system Spark is configured for."""
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on any Hadoop file system. Nothing that it finds there is deleted or replaced."""
+    """A folder on any Hadoop file system. It deletes nothing but entries that it named itself."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway = spark.sparkContext._gateway
+        self._path_class = self._class("Path")
         self._fs = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own: set[str] = set()
 
+    def _class(self, name: str):
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")
+
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's full, percent-encoded address."""
+        return self._fs.makeQualified(self._path_class(self.path)).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the entry ``name`` in it, exists."""
         return self._fs.exists(self._at(name))
@@ -37,11 +44,6 @@ class Folder:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._at(subfolder)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob, without fetching the others from the JVM."""
-        matches = self._fs.globStatus(self._at(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
     def read_text(self, name: str) -> str:
         """The whole of a small UTF-8 file."""
         stream = self._fs.open(self._at(name))
@@ -50,13 +52,20 @@ class Folder:
         finally:
             stream.close()
 
-    def write_bytes(self, name: str, content: bytes) -> None:
-        """Create a small file, and fail if it exists."""
-        stream = self._fs.create(self._at(name), False)
+    def write_text(self, name: str, text: str, keep_existing: bool = False) -> None:
+        """Give a small file its whole content at once."""
+        draft = self.new_name("_draft-")
+        stream = self._fs.create(self._at(draft), False)
         try:
-            stream.write(bytearray(content))
+            stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        if not self.reveal(draft, name) and not (keep_existing and self.exists(name)):
+            options = self._gateway.new_array(self._class("Options$Rename"), 1)
+            options[0] = self._class("Options$Rename").OVERWRITE
+            files = self._class("FileContext").getFileContext(self._fs.getUri(), self._fs.getConf())
+            files.rename(self._at(draft), self._at(name), options)
+        self.discard_own()
 
     def new_name(self, prefix: str = "") -> str:
         """A name that no entry has. With a leading underscore, Spark's readers ignore it."""
@@ -64,32 +73,11 @@ class Folder:
         self._own.add(name)
         return name
 
-    def discard_if_own(self, name: str) -> None:
-        """Delete an entry, but only if it lies under a ``new_name`` given out by this object."""
-        if name.partition("/")[0] in self._own:
-            self._fs.delete(self._at(name), True)
-            self._own.discard(name)
+    def discard_own(self) -> None:
+        """Delete the entries that bear a ``new_name`` given out by this very object."""
+        while self._own:
+            self._fs.delete(self._at(self._own.pop()), True)
 
     def reveal(self, draft: str, name: str) -> bool:
         """Give a finished draft its final name; false if ``name`` is taken."""
         return not self.exists(name) and self._fs.rename(self._at(draft), self._at(name))
-
-    def write_new(self, name: str, text: str) -> bool:
-        """Make a small file appear complete or not at all; false if ``name`` is taken."""
-        draft = self.new_name("_draft-")
-        self.write_bytes(draft, text.encode())
-        try:
-            return self._link(draft, name) or self.reveal(draft, name)
-        finally:
-            self.discard_if_own(draft)
-
-    def _link(self, draft: str, name: str) -> bool:
-        """On a mounted disk a rename would replace a rival's file, whereas a hard link fails."""
-        if self._fs.getUri().getScheme() != "file":
-            return False
-        paths = (self._fs.makeQualified(self._at(n)).toUri().getPath() for n in (draft, name))
-        try:
-            os.link(*paths)
-        except OSError:
-            return False
-        return True

@@ -45,14 +45,14 @@ def stream_input(spark: SparkSession, folder: str, name: str, spread: bool = Fal
 
 
 def read_documents(spark: SparkSession, path: str, id_column: str) -> DataFrame:
-    """Read each file under ``path`` as one ``body``, numbered by a hash of its path.
+    """Read each file under ``path`` as one ``body``, with its own ``path`` and an id made of that.
 
-    This suits position logs and staging documents. A path that does not exist gives no rows.
+    This suits position logs and staging documents. An empty or absent file gives no row.
     """
     if not Folder(spark, path).exists():
-        return no_rows(spark, {id_column: "BIGINT", "body": "STRING"})
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias(id_column), F.col("value").alias("body")
+        return no_rows(spark, {id_column: "BIGINT", "path": "STRING", "body": "STRING"})
+    return spark.read.text(path, wholetext=True).selectExpr(
+        f"xxhash64(_metadata.file_path) {id_column}", "_metadata.file_path path", "value body"
     )
 
 
@@ -64,7 +64,8 @@ def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_element_sets(spark: SparkSession, path: str) -> DataFrame:
     """Read named two-line sets from a ``.parquet`` path, or else from JSON lines."""
     file_format = "parquet" if path.rstrip("/").endswith(".parquet") else "json"
-    return configure(spark).read.schema(ddl(INPUTS["tle_sets"])).load(path, file_format)
+    fields = INPUTS["tle_sets"]
+    return configure(spark).read.schema(ddl(fields)).load(path, file_format).select(*fields)
 
 
 def clock_ticks(spark: SparkSession, interval: timedelta = timedelta(seconds=10)) -> DataFrame:

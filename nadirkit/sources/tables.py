@@ -1,22 +1,22 @@
-"""Parquet folders that Spark jobs can replace and append to safely.
+"""Ordinary partitioned Parquet tables, written so that jobs can be replayed and interrupted.
 
-Overwriting in place loses rows if a job dies midway, and appending doubles them if a batch is
-replayed. So every write goes to a new folder, and a small numbered file then lists the folders
-that make up the table::
+Every write has partitions of its own::
 
-    <table>/data/<write id>/day=2025-03-14/part-*.parquet
-    <table>/versions/0000000007.json
+    <table>/day=2025-03-14/series=<writer>-<number>/batch=<number>/part-*.parquet
 
-A long-running job clears away folders that it wrote and later replaced itself. Nothing else is
-ever deleted here; ``unused_paths`` tells what a clean-up policy may remove.
+So an append is a dynamic partition overwrite: it touches nothing else, and a replay replaces
+itself. Rows leave by Spark's ``INSERT OVERWRITE`` of their partitions, once what replaces them is
+stored. Any Parquet reader sees the table. Many jobs may append at once, but only one may rewrite.
 """
 
+import hashlib
 import json
-import time
-from collections import deque
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+import re
+import uuid
+from collections import Counter
+from collections.abc import Callable, Sequence
 from datetime import date
+from posixpath import basename
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,223 +32,267 @@ Transform = Callable[[DataFrame], DataFrame]
 
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
-# How long a replaced folder stays for queries that started before the change.
-READER_GRACE_SECONDS = 3600
+# So many consecutive batches of a writer make a series, which one statement can overwrite.
+SERIES_BATCHES = 32
+
+# Stands for the writer of an unnamed write, which is a complete series by itself.
+ONE_OFF = "once"
+
+# The table's columns, for sessions whose catalog lacks them. It also marks the folder as ours.
+LAYOUT = "_layout.json"
+
+# The partitions that are redundant if the rewrite in progress gets no further.
+REDUNDANT = "_redundant.json"
 
 
 class Batch(NamedTuple):
-    """Names one write, so that it can be ignored the second time. A writer's numbers ascend."""
+    """Names one write, so that doing it again does not double its rows."""
 
     writer: str
     number: int = 0
 
+    @property
+    def key(self) -> str:
+        """The batch's partition within a day."""
+        writer = hashlib.sha256(self.writer.encode()).hexdigest()[:20]
+        return f"series=w{writer}-{self.number // SERIES_BATCHES:010}/batch={self.number}"
+
+    @property
+    def follows_a_series(self) -> bool:
+        """Whether this is the first batch after a complete series."""
+        return self.number > 0 and self.number % SERIES_BATCHES == 0
+
 
 class ConcurrentChangeError(RuntimeError):
     """Another job replaced the same rows first. Nothing was changed; run the job again."""
 
 
-@dataclass(frozen=True)
-class _Version:
-    fields: Fields | None
-    daily_by: str | None
-    file_format: str
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
+def writer_of(partition: str) -> str:
+    """What the partitions, or the keys, of one writer have in common."""
+    return partition.partition("series=")[2].partition("-")[0]
+
 
-    def holds(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
+def _day_of(folder: str) -> date | None:
+    day = folder.removeprefix("day=")
+    return None if day == UNDATED else date.fromisoformat(day)
 
 
-def _file_of(number: int) -> str:
-    return f"{number:010}.json"
+def _series_of(partition: str) -> str:
+    return partition.rpartition("/")[0]
 
 
-def _day_of_folder(folder: str) -> date | None:
-    day = folder.rpartition("day=")[2]
-    return None if day == UNDATED else date.fromisoformat(day)
+def _clause(partition: str, *open_levels: str) -> str:
+    """SQL that names a partition or, with the ``open_levels`` below it, all those in a folder."""
+    values = re.sub("=([^/]+)", r" = '\1'", partition).replace(f"'{UNDATED}'", "NULL").split("/")
+    return f"PARTITION ({', '.join([*values, *open_levels])})"
 
 
 class Table:
-    """A stored table, split into UTC days by the timestamp column ``daily_by`` if one is given.
+    """The table at ``path``, known to SQL as ``name``, which includes its database.
 
-    The layout arguments describe a new table; an existing one keeps its own. With ``fields``, an
-    absent table reads as empty; without, it takes the columns of its first write. ``views`` are
-    the SQL views that ``publish`` offers over it.
+    It is split into UTC days by the timestamp column ``daily_by`` if one is given. The layout
+    arguments describe a new table; an existing one keeps its own. With ``fields``, an absent table
+    reads as empty; without, it takes the columns of its first write.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
+        name: str,
         fields: Fields | None = None,
         *,
         daily_by: str | None = None,
-        file_format: str = "parquet",
-        views: Mapping[str, Transform] | None = None,
+        sorted_by: Sequence[str] = (),
     ):
-        self.spark = configure(spark)
-        self.path = path
-        self._data = Folder(spark, f"{path}/data")
-        self._versions = Folder(spark, f"{path}/versions")
-        self._views = views or {}
-        self._seen = _Version(fields, daily_by, file_format)
-        self._replaced: deque[tuple[float, str]] = deque()
+        self.spark, self.path, self.name = configure(spark), path, name
+        self._folder = Folder(spark, path)
+        self._fields, self._daily_by, self._sorted_by = fields, daily_by, sorted_by
+        self._exists = False
 
     def exists(self) -> bool:
         """Whether the table has been created or written."""
-        return self._current().number > 0
+        if not self._exists and self._folder.exists(LAYOUT):
+            layout = json.loads(self._folder.read_text(LAYOUT))
+            (self._fields, self._daily_by, self._sorted_by), self._exists = layout, True
+        return self._exists
 
-    def create(self) -> "Table":
-        """Create the table if it is absent. Existing rows stay."""
+    def create(self, fields: Fields | None = None) -> "Table":
+        """Create the table if it is absent. A folder that holds anything else is refused."""
         if not self.exists():
-            self._commit(self._seen.fields, [], [], None)
+            if self._folder.names() and not self.exists():
+                raise FileExistsError(f"{self.path} holds files that belong to no table.")
+            self._fields, self._exists = self._fields or fields, True
+            layout = [self._fields, self._daily_by, self._sorted_by]
+            self._folder.write_text(LAYOUT, json.dumps(layout), keep_existing=True)
         return self
 
-    def publish(self) -> "Table":
-        """Register the table's views. They follow every later change made in this session."""
-        rows = self.read()
-        for name, view in self._views.items():
-            view(rows).createOrReplaceTempView(name)
-            self.spark.conf.set(f"nadirkit.view.{name}", self.path)
+    def register(self) -> "Table":
+        """Enter the table in Spark's catalog, with the partitions that any process has written."""
+        self.create()._declare()
+        self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         return self
 
-    def folders(self, days: DayFilter | None = None) -> list[str]:
-        """The folders that now hold the table, or the chosen days of it."""
-        folders = self._current().folders
-        if days and not self._seen.daily_by:
-            raise ValueError(f"The table at {self.path} is not kept by day.")
-        return [folder for folder in folders if days is None or days(_day_of_folder(folder))]
-
-    def paths(self, folders: Sequence[str]) -> list[str]:
-        """Where ``folders`` are, for readers of plain files."""
-        return [f"{self._data.path}/{folder}" for folder in folders]
-
-    def unused_paths(self) -> list[str]:
-        """Old version files, and the data that is replaced, expired or still being written."""
-        current, stored = self._current(), self._data.names()
-        if current.daily_by:
-            stored = [f"{write}/{day}" for write in stored for day in self._data.names(write)]
-        old = [name for name in self._versions.names() if name < _file_of(current.number)]
-        unused = self.paths(sorted(set(stored) - set(self.folders())))
-        return unused + [f"{self._versions.path}/{name}" for name in old]
-
-    def load(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in some ``folders``. Later changes to the table do not affect them."""
-        if not self._seen.fields:
+    def partitions(self, days: DayFilter | None = None) -> list[str]:
+        """The partitions of the table, or of the chosen days."""
+        series = self._series(days)
+        return [f"{folder}/{name}" for folder in series for name in self._folder.names(folder)]
+
+    def settled(self, partitions: Sequence[str]) -> list[str]:
+        """Those ``partitions`` whose series is complete, so that none of it will be replayed."""
+        newest = {writer_of(name): name for name in sorted(map(basename, self._series()))}
+        unfinished = {name for writer, name in newest.items() if writer != ONE_OFF}
+        return [found for found in partitions if basename(_series_of(found)) not in unfinished]
+
+    def partitions_of(self, batch: Batch) -> list[str]:
+        """The partitions that ``batch`` has written."""
+        return self._with_key(batch.key)
+
+    def rewritable(self, days: DayFilter | None = None) -> list[str]:
+        """The ``partitions``, after any interrupted rewrite has been finished or undone."""
+        if self.exists() and self._folder.exists(REDUNDANT):
+            if note := json.loads(self._folder.read_text(REDUNDANT)):
+                self._empty(note.get("replaced") or self._with_key(note["unfinished"]))
+                self._folder.write_text(REDUNDANT, "{}")
+        return self.partitions(days)
+
+    def load(self, partitions: Sequence[str]) -> DataFrame:
+        """The rows of some ``partitions``, which can be read until those are rewritten."""
+        if not (self.exists() or self._fields):
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        if not folders:
-            return no_rows(self.spark, self._seen.fields)
-        reader = self.spark.read.schema(ddl(self._seen.fields))
-        return reader.load(self.paths(folders), self._seen.file_format)
+        if not partitions:
+            return no_rows(self.spark, self._fields)
+        reader = self.spark.read.schema(ddl(self._fields)).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{partition}" for partition in partitions))
 
     def read(self, days: DayFilter | None = None) -> DataFrame:
         """The table as it is now. Files outside the chosen days are not even listed."""
-        return self.load(self.folders(days))
+        return self.load(self._days(days))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows on the days of ``rows``, from the first to the last of their times."""
-        spans = self._spans(rows)
+        if not self._days():
+            return self.load([])
+        micros = F.unix_micros(self._daily_by)
+        days = rows.groupBy(self._day()).agg(F.min(micros), F.max(micros))
+        spans = {day: span for day, *span in days.collect()}
         stored = self.read(spans.__contains__)
         if not spans or None in spans:
             return stored
         ends = [end for span in spans.values() for end in span]
         first, last = (F.timestamp_micros(F.lit(end)) for end in (min(ends), max(ends)))
-        return stored.where(F.col(self._seen.daily_by).between(first, last))
+        return stored.where(F.col(self._daily_by).between(first, last))
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Add ``rows``, and return them as stored. The cost does not depend on earlier batches."""
+        return self.swap([], rows, batch)
 
     def swap(
         self, old: Sequence[str], rows: DataFrame, batch: Batch | None = None, compact: bool = False
     ) -> DataFrame:
-        """Put ``rows`` in the place of the folders ``old``, and return the rows as stored.
+        """Put ``rows`` in the place of the ``rewritable`` partitions ``old``; return them stored.
 
-        Folders that others append meanwhile stay. A ``batch`` already held changes nothing.
-        ``compact`` spends a shuffle on few, even files, sorted by time so that filters skip parts.
+        The new rows are stored before the old ones go, so an interruption loses none. Readers see
+        both in between. Partitions that others append meanwhile stay. ``compact`` spends a shuffle
+        on few, even files, sorted so that filters skip parts of them.
         """
-        current = self._current()
-        if current.holds(batch):
-            return self.load([])
-        fields = current.fields or dict(rows.dtypes)
-        rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in fields.items()))
-        new = self._write(rows, compact)
-        if not self._commit(fields, old, new, batch):
-            return self.load([])
-        if any(self.spark.conf.get(f"nadirkit.view.{v}", None) == self.path for v in self._views):
-            self.publish()
-        self._retire(old)
+        key = batch.key if batch else f"series={ONE_OFF}-{uuid.uuid4().hex}/batch=0"
+        if not old:
+            return self.load(self._write(rows, key, compact))
+        if not all(map(self._folder.exists, old)):
+            raise ConcurrentChangeError(self.path)
+        self._folder.write_text(REDUNDANT, json.dumps({"unfinished": key}))
+        new = self._write(rows, key, compact)
+        self._folder.write_text(REDUNDANT, json.dumps({"replaced": old}))
+        self._empty(old)
+        self._folder.write_text(REDUNDANT, "{}")
         return self.load(new)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Add ``rows``."""
-        return self.swap([], rows, batch)
-
     def replace(self, rows: DataFrame, days: DayFilter | None = None) -> DataFrame:
         """Put ``rows`` in the place of the whole table, or of the chosen days."""
-        return self.swap(self.folders(days), rows)
-
-    def merge(self, rows: DataFrame, combine: Transform, batch: Batch | None = None) -> DataFrame:
-        """Rewrite the days that ``rows`` touch as ``combine`` of their old rows and the new."""
-        if not self.folders() or self._seen.holds(batch):
-            return self.append(combine(rows), batch)
-        with cached(rows):
-            old = self.folders(self._spans(rows).__contains__ if self._seen.daily_by else None)
-            return self.swap(old, combine(self.load(old).unionByName(rows)), batch)
-
-    def _write(self, rows: DataFrame, compact: bool) -> list[str]:
-        name, layout = self._data.new_name(), self._seen
-        target = f"{self._data.path}/{name}"
-        if not layout.daily_by:
-            (rows.hint("rebalance") if compact else rows).write.save(target, layout.file_format)
-            return [name]
-        rows = rows.withColumn("day", self._day())
-        if compact:
-            rows = rows.hint("rebalance", "day").sortWithinPartitions("day", layout.daily_by)
-        rows.write.save(target, layout.file_format, partitionBy="day")
-        return [f"{name}/{day}" for day in self._data.names(name)]
-
-    def _spans(self, rows: DataFrame) -> dict[date | None, list[int]]:
-        """The first and last microsecond of ``rows`` on each day, unless nothing is stored yet."""
-        if not self.folders():
-            return {}
-        micros = F.unix_micros(self._seen.daily_by)
-        days = rows.groupBy(self._day()).agg(F.min(micros), F.max(micros))
-        return {day: span for day, *span in days.collect()}
+        return self.swap(self.rewritable(days), rows)
+
+    def merge(self, rows: DataFrame, combine: Transform, batch: Batch) -> None:
+        """Rewrite a table of current state as ``combine`` of its rows and a stream's next batch."""
+        old = self.rewritable()
+        if not old:
+            self.append(combine(rows), batch)
+        elif not self.partitions_of(batch):
+            with cached(rows):
+                self.swap(old, combine(self.load(old).unionByName(rows)), batch)
+
+    def clear(self, days: DayFilter) -> None:
+        """Take whole days out of the table, unread."""
+        self._overwrite_with_nothing([day.rstrip("/") for day in self._days(days)])
+
+    def _days(self, days: DayFilter | None = None) -> list[str]:
+        """The prefixes of the chosen days' partitions; one empty prefix if there are no days."""
+        if not self.exists():
+            return []
+        if self._daily_by:
+            return [f"{day}/" for day in self._folder.names() if not days or days(_day_of(day))]
+        if days:
+            raise ValueError(f"The table at {self.path} is not kept by day.")
+        return [""]
+
+    def _series(self, days: DayFilter | None = None) -> list[str]:
+        return [day + name for day in self._days(days) for name in self._folder.names(day)]
+
+    def _with_key(self, key: str) -> list[str]:
+        return list(filter(self._folder.exists, (day + key for day in self._days())))
 
     def _day(self) -> Column:
-        day = f"to_date(`{self._seen.daily_by}`)"
+        day = f"to_date(`{self._daily_by}`)"
         in_calendar = f"least(greatest({day}, DATE '{date.min}'), DATE '{date.max}')"
         return F.expr(f"if({day} IS NULL, NULL, {in_calendar})")
 
-    def _current(self) -> _Version:
-        seen, following = _file_of(self._seen.number), _file_of(self._seen.number + 1)
-        if self._versions.exists(following) or not self._versions.exists(seen):
-            if newest := self._versions.last_name("*.json"):
-                self._seen = _Version(**json.loads(self._versions.read_text(newest)))
-        return self._seen
-
-    def _commit(
-        self, fields: Fields | None, old: Sequence[str], new: Sequence[str], batch: Batch | None
-    ) -> bool:
-        while not (current := self._current()).holds(batch):
-            if not set(old) <= set(current.folders):
-                raise ConcurrentChangeError(self.path)
-            version = _Version(
-                fields,
-                current.daily_by,
-                current.file_format,
-                current.number + 1,
-                sorted(set(current.folders) - set(old) | set(new)),
-                current.batches | dict([batch] if batch else []),
-            )
-            name = _file_of(version.number)
-            if self._versions.write_new(name, json.dumps(asdict(version))):
-                self._seen = version
-                return True
-            if not self._versions.exists(name):
-                raise OSError(f"Cannot write {self._versions.path}/{name}")
-        return False
-
-    def _retire(self, folders: Sequence[str]) -> None:
-        now = time.monotonic()
-        self._replaced.extend((now, folder) for folder in folders)
-        while self._replaced and now - self._replaced[0][0] > READER_GRACE_SECONDS:
-            self._data.discard_if_own(self._replaced.popleft()[1])
+    def _partitioning(self) -> Fields:
+        return ({"day": "DATE"} if self._daily_by else {}) | {"series": "STRING", "batch": "LONG"}
+
+    def _declare(self) -> None:
+        root, database = self._folder.path.rpartition("/")[0], self.name.partition(".")[0]
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION ?", [root])
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self._fields)}) USING parquet
+                PARTITIONED BY ({ddl(self._partitioning())}) LOCATION ?""",
+            [self.path],
+        )
+
+    def _write(self, rows: DataFrame, key: str, compact: bool) -> list[str]:
+        self.create(dict(rows.dtypes))
+        typed = (f"CAST(`{name}` AS {kind})" for name, kind in self._fields.items())
+        named = (f"'{value}' AS {level}" for level, value in re.findall(r"(\w+)=([^/]+)", key))
+        rows, levels = rows.selectExpr(*typed, *named), list(self._partitioning())
+        if self._daily_by:
+            rows = rows.withColumn("day", self._day())
+        if compact:
+            order = filter(None, [*levels, *self._sorted_by, self._daily_by])
+            rows = rows.hint("rebalance", *levels[:-2]).sortWithinPartitions(*order)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, "overwrite", levels)
+        new = self._with_key(key)
+        if new and self.spark.catalog.tableExists(self.name):
+            clauses = " ".join(map(_clause, new))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
+        return new
+
+    def _empty(self, partitions: Sequence[str]) -> None:
+        """Overwrite partitions with no rows, a whole series at once where nothing can join it."""
+        chosen = Counter(map(_series_of, self.settled([*filter(self._folder.exists, partitions)])))
+        whole = {series for series, n in chosen.items() if n == len(self._folder.names(series))}
+        single = [found for found in partitions if _series_of(found) not in whole]
+        self._overwrite_with_nothing([*whole, *filter(self._folder.exists, single)])
+
+    def _overwrite_with_nothing(self, folders: Sequence[str]) -> None:
+        if folders:
+            self._declare()
+        for folder in folders:
+            open_levels = [level for level in self._partitioning() if f"{level}=" not in folder]
+            clause = _clause(folder, *open_levels)
+            nulls = ", ".join("NULL" for _ in (*self._fields, *open_levels))
+            if not open_levels:
+                # Spark would make a new, empty folder for a partition that its catalog lacks.
+                self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clause}")
+            self.spark.sql(f"INSERT OVERWRITE {self.name} {clause} SELECT {nulls} WHERE false")
+            if not open_levels:
+                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clause}")

@@ -4,7 +4,10 @@ Either kind takes a ``value`` column to publish, and delivers ``message_id``, ``
 the ``value`` bytes as a stream.
 """
 
-from dataclasses import dataclass
+import json
+import os
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,30 +19,63 @@ from nadirkit.sources.files import Folder
 from nadirkit.sources.inputs import MAX_BYTES_PER_BATCH
 from nadirkit.sources.tables import Batch
 
+DEFAULT_GROUP = "satellite-consumer-group"
+
+# Keeps one micro-batch within a cluster's cache after a long stop.
+MAX_MESSAGES_PER_BATCH = 100_000_000
+
+
+def default_broker() -> str:
+    """The broker named by ``KAFKA_BROKER``, or else the local one."""
+    return os.environ.get("KAFKA_BROKER", "localhost:9092")
+
+
+def saved_offsets(spark: SparkSession, checkpoint: str) -> str | None:
+    """How far a stream of one source had read at its last finished batch, as that source's JSON."""
+    progress = Folder(spark, checkpoint)
+    finished = [int(name) for name in progress.names("commits") if name.isdigit()]
+    return progress.read_text(f"offsets/{max(finished)}").splitlines()[-1] if finished else None
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic of unkeyed messages. Spark's Kafka connector must be on the class path."""
+    """A Kafka topic of unkeyed messages. Spark's Kafka connector must be on the class path.
 
-    servers: str
+    ``options`` go to the connector as they are, and override those chosen here.
+    """
+
+    servers: str = field(default_factory=default_broker)
     name: str = "satellite_positions"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         """Send and flush the messages. Kafka cannot recognise ``batch``, so a replay repeats it."""
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        options = self._options(topic=self.name)
         messages.select("value").write.format("kafka").options(**options).save()
 
-    def subscribe(self, spark: SparkSession, checkpoint: str, from_latest: bool) -> DataFrame:
+    def subscribe(
+        self, spark: SparkSession, checkpoint: str, from_latest: bool, group: str = DEFAULT_GROUP
+    ) -> DataFrame:
         """Stream the topic. ``from_latest`` matters only while ``checkpoint`` holds no progress."""
-        options = {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "startingOffsets": "latest" if from_latest else "earliest",
+        options = self._options(
+            subscribe=self.name,
+            groupIdPrefix=group,
+            startingOffsets="latest" if from_latest else "earliest",
+            maxOffsetsPerTrigger=str(MAX_MESSAGES_PER_BATCH),
             # Lets a topic with few partitions be decoded by the whole cluster.
-            "minPartitions": str(spark.sparkContext.defaultParallelism),
-        }
+            minPartitions=str(spark.sparkContext.defaultParallelism),
+        )
         return kafka_messages(spark.readStream.format("kafka").options(**options).load())
 
+    def unread(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """The messages after the progress saved in ``checkpoint``, which is only read."""
+        start = saved_offsets(spark, checkpoint) or "earliest"
+        options = self._options(subscribe=self.name) | {"startingOffsets": start}
+        return kafka_messages(spark.read.format("kafka").options(**options).load())
+
+    def _options(self, **chosen: str) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **chosen, **self.options}
+
 
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Shape Kafka records as messages. The id holds the partition above 48 bits of offset."""
@@ -78,7 +114,19 @@ class FolderTopic:
         """Everything published so far."""
         return self._load(spark, spark.read)
 
-    def subscribe(self, spark: SparkSession, checkpoint: str, from_latest: bool) -> DataFrame:
+    def unread(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """The messages in files that no batch finished in ``checkpoint``, which is only read."""
+        if not (offsets := saved_offsets(spark, checkpoint)):
+            return self.read(spark)
+        taken = spark.read.schema("path STRING, batchId BIGINT").json(f"{checkpoint}/sources/0")
+        done = taken.where(F.col("batchId") <= json.loads(offsets)["logOffset"])
+        file = "regexp_replace({}, '^[^/]*/+', '') AS file".format
+        messages = self._load(spark, spark.read, file("_metadata.file_path"))
+        return messages.join(done.selectExpr(file("path")), "file", "left_anti").drop("file")
+
+    def subscribe(
+        self, spark: SparkSession, checkpoint: str, from_latest: bool, group: str = DEFAULT_GROUP
+    ) -> DataFrame:
         """Stream the topic. ``from_latest`` matters only while ``checkpoint`` holds no progress.
 
         A file source cannot start at its end. So the first subscription runs an empty consumer on
@@ -92,18 +140,22 @@ class FolderTopic:
                 skip = stream.writeStream.foreachBatch(lambda backlog, number: None)
                 skip = skip.option("checkpointLocation", checkpoint).trigger(availableNow=True)
                 skip.start().awaitTermination()
-            progress.write_new("subscribed", self.path)
+            progress.write_text("subscribed", f"{group} {self.path}")
         return stream
 
-    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _load(
+        self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, *extra: str
+    ) -> DataFrame:
         Folder(spark, self.path).create()
         reader = reader.option("recursiveFileLookup", True)
         if self.file_format != "text":
-            return reader.schema(ddl(MESSAGE)).load(self.path, self.file_format)
+            messages = reader.schema(ddl(MESSAGE)).load(self.path, self.file_format)
+            return messages.selectExpr("*", *extra)
         return reader.text(self.path).selectExpr(
             "CAST(NULL AS BIGINT) AS message_id",
             "_metadata.file_modification_time AS received_at",
             "CAST(value AS BINARY) AS value",
+            *extra,
         )
 
 
@@ -111,8 +163,8 @@ Topic = KafkaTopic | FolderTopic
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port][/name]``, or else in the folder ``address``."""
+    """The topic at ``kafka://[host:port,...][/name]``, or else in the folder ``address``."""
     if not address.startswith("kafka://"):
         return FolderTopic(address)
     servers, _, name = address.removeprefix("kafka://").partition("/")
-    return KafkaTopic(servers, name) if name else KafkaTopic(servers)
+    return KafkaTopic(servers or default_broker(), name or KafkaTopic.name)

@@ -1,8 +1,8 @@
 """The feed's activity over time, kept current from a stream of positions.
 
 A row may be any amount late and must still count, so no window is ever final. Held in a state
-store, these results would grow for ever. They are kept in tables by day instead, and a batch
-rewrites only the days that it touches.
+store, these results would grow for ever. Instead each batch appends its own summaries
+to a table by day, and they are combined when the result is read.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from nadirkit.operators import episodes, summaries
 from nadirkit.operators.catalog import newest_rows
 from nadirkit.session import materialize
 from nadirkit.sources.tables import Batch
-from nadirkit.streaming.runner import Interval, LiveResult, start
+from nadirkit.streaming.runner import Interval, LiveResult, append_and_fold, start
 from nadirkit.warehouse import Warehouse
 
 
@@ -25,7 +25,7 @@ def live_sliding_activity(
 ) -> LiveResult:
     """Follow volume, exact object count and mean altitude over sliding windows.
 
-    One summary is stored per window and object, so no set of ids is ever held in one row.
+    Summaries are stored per window and object, so no set of ids is ever held in one row.
     """
     keys = {"window_start": "TIMESTAMP", "norad_id": "BIGINT"}
     fields = keys | summaries.FIELDS
@@ -34,11 +34,12 @@ def live_sliding_activity(
     def store(rows: DataFrame, batch: Batch) -> None:
         windows = rows.withColumn("window_start", F.window("timestamp", length, slide)["start"])
         new = summaries.summarise(windows, list(keys))
-        table.merge(new, lambda both: summaries.combine(both, list(keys)), batch)
+        append_and_fold(table, new, batch, lambda recent: summaries.combine(recent, list(keys)))
 
     def read() -> DataFrame:
         n_objects = F.count("norad_id").alias("n_objects")
-        totals = summaries.combine(table.read(), ["window_start"], n_objects)
+        per_object = summaries.combine(table.read(), list(keys))
+        totals = summaries.combine(per_object, ["window_start"], n_objects)
         return totals.select("window_start", "n_positions", "n_objects", summaries.mean_altitude())
 
     query = start(positions, warehouse.checkpoint("sliding_activity"), store, every)
@@ -61,10 +62,11 @@ def live_type_activity(
         typed = per_object.join(types, F.expr("norad_id = norad_cat_id"), "left")
         typed = typed.withColumn("in_catalog", F.isnotnull("norad_cat_id"))
         new = summaries.combine(typed, list(keys))
-        table.merge(new, lambda both: summaries.combine(both, list(keys)), batch)
+        append_and_fold(table, new, batch, lambda recent: summaries.combine(recent, list(keys)))
 
     def read() -> DataFrame:
-        return table.read().select(*keys, "n_positions", summaries.mean_altitude())
+        totals = summaries.combine(table.read(), list(keys))
+        return totals.select(*keys, "n_positions", summaries.mean_altitude())
 
     return LiveResult(start(positions, warehouse.checkpoint("type_activity"), store, every), read)
 
@@ -79,9 +81,11 @@ def live_tracking_sessions(
     fields = dict(episodes.session_pieces(positions).dtypes)
     table = warehouse.table("live/tracking_sessions", fields, daily_by="start_at")
 
+    def within_days(pieces: DataFrame) -> DataFrame:
+        return episodes.join_sessions(pieces, across_days=False)
+
     def store(rows: DataFrame, batch: Batch) -> None:
-        pieces = episodes.session_pieces(rows)
-        table.merge(pieces, lambda both: episodes.join_sessions(both, across_days=False), batch)
+        append_and_fold(table, within_days(episodes.session_pieces(rows)), batch, within_days)
 
     query = start(positions, warehouse.checkpoint("tracking_sessions"), store, every)
     return LiveResult(query, lambda: episodes.join_sessions(table.read()))

@@ -1,7 +1,7 @@
 """Warnings raised from a stream of positions.
 
 A late row can change a warning of long ago, so these streams keep what they have seen in a table
-by day. A batch reads back only the stretch of time that it can affect.
+by day. A batch reads back only the objects and times that it can affect, and only appends.
 """
 
 from pyspark.sql import DataFrame
@@ -14,18 +14,22 @@ from nadirkit.operators.joins import Salt, lookup
 from nadirkit.operators.tracks import COORDINATES, located
 from nadirkit.session import cached, materialize
 from nadirkit.sources.tables import Batch, Table
-from nadirkit.streaming.runner import Interval, LiveResult, start
+from nadirkit.streaming.runner import Interval, LiveResult, append_and_fold, fold_recent, start
 from nadirkit.warehouse import Warehouse
 
 STATION_WARNING_KM = 50.0
 
-READING = {"norad_id": "BIGINT", "timestamp": "TIMESTAMP", "altitude_km": "DOUBLE"}
+# Stored readings are sorted by this, so that a look far back can skip most objects unread.
+BUCKET = "int(pmod(xxhash64(norad_id), 64)) AS bucket"
+
+READING = {"norad_id": "BIGINT", "timestamp": "TIMESTAMP", "altitude_km": "DOUBLE", "bucket": "INT"}
 ALERT = {
     "norad_id": "BIGINT",
     "opened_at": "TIMESTAMP",
     "closed_at": "TIMESTAMP",
     "min_altitude_km": "DOUBLE",
     "last_low_at": "TIMESTAMP",
+    "revision": "BIGINT",
 }
 REPORT = {"norad_id": "BIGINT", "timestamp": "TIMESTAMP", **dict.fromkeys(COORDINATES, "DOUBLE")}
 WARNING = {
@@ -54,9 +58,12 @@ def _revision_starts(new: DataFrame, alerts: DataFrame) -> DataFrame:
 
 
 def _revised(alerts: DataFrame, starts: DataFrame, readings: DataFrame) -> DataFrame:
-    """Replay ``readings`` from each object's start. An alert open by then stands in for its own."""
-    marked = lookup(alerts, starts, ["norad_id"], "left")
-    settled = "since IS NULL OR closed_at < since"
+    """All alerts of the objects in ``starts``, after replaying their ``readings`` from then on.
+
+    An alert that is open at its object's start stands in for its earlier readings.
+    """
+    marked = lookup(alerts, starts, ["norad_id"])
+    settled = "closed_at < since"
     carried = marked.where(f"({settled}) IS NOT TRUE AND opened_at < since")
     carried = carried.selectExpr("norad_id", "stack(2, opened_at, last_low_at)", "min_altitude_km")
     affected = Salt(readings, "norad_id").join(readings, starts)
@@ -65,27 +72,52 @@ def _revised(alerts: DataFrame, starts: DataFrame, readings: DataFrame) -> DataF
     return marked.where(settled).drop("since").unionByName(fresh)
 
 
+def _newest_revisions(alerts: DataFrame) -> DataFrame:
+    newest = alerts.groupBy("norad_id").agg(F.max("revision").alias("revision"))
+    return lookup(alerts, newest, ["norad_id", "revision"])
+
+
+def _history(readings: Table, starts: DataFrame) -> DataFrame | None:
+    """The readings of each bucket since the earliest of its ``starts``, if there are any."""
+    earliest = map(F.expr, ("date(min(since)) AS day", "unix_micros(min(since)) AS micros"))
+    buckets = starts.groupBy(F.expr(BUCKET)).agg(*earliest).collect()
+    if not buckets:
+        return None
+    first_day = min(bucket.day for bucket in buckets)
+    wanted = (f"bucket = {b.bucket} AND timestamp >= timestamp_micros({b.micros})" for b in buckets)
+    return readings.read(lambda day: day >= first_day).where(" OR ".join(wanted)).drop("bucket")
+
+
 def live_low_altitude_alerts(
     warehouse: Warehouse, positions: DataFrame, every: Interval = None
 ) -> LiveResult:
-    """Keep one alert for each time an object sinks dangerously low, closed when it recovers."""
-    readings = warehouse.table("live/altitude_readings", READING, daily_by="timestamp")
+    """Keep one alert for each time an object sinks dangerously low, closed when it recovers.
+
+    A batch stores a new revision of the alerts of just those objects that it affects.
+    """
+    layout = {"daily_by": "timestamp", "sorted_by": ["bucket"]}
+    readings = warehouse.table("live/altitude_readings", READING, **layout)
     alerts = warehouse.table("live/low_altitude_alerts", ALERT)
 
     def revise(rows: DataFrame, batch: Batch) -> None:
-        old = alerts.folders()
+        if alerts.partitions_of(batch):
+            return
+        fold_recent(alerts, batch, _newest_revisions)
+        stored = alerts.read()
+        current = _newest_revisions(stored).drop("revision")
+        revision = stored.selectExpr("coalesce(max(revision), 0) + 1").scalar()
         with cached(episodes.altitude_readings(rows)) as new:
-            readings.append(new, batch)
-            with cached(_revision_starts(new, alerts.load(old))) as starts:
-                earliest = starts.selectExpr("date(min(since))", "unix_micros(min(since))")
-                day, micros = earliest.first()
-                if day is not None:
-                    recent = F.col("timestamp") >= F.timestamp_micros(F.lit(micros))
-                    history = readings.read(lambda stored: stored >= day).where(recent)
-                    alerts.swap(old, _revised(alerts.load(old), starts, history), batch)
+            append_and_fold(readings, new.selectExpr("*", BUCKET), batch)
+            with cached(_revision_starts(new, current)) as starts:
+                if (history := _history(readings, starts)) is not None:
+                    revised = _revised(current, starts, history)
+                    alerts.append(revised.withColumn("revision", revision), batch)
+
+    def read() -> DataFrame:
+        return _newest_revisions(alerts.read()).drop("last_low_at", "revision")
 
     query = start(positions, warehouse.checkpoint("low_altitude_alerts"), revise, every)
-    return LiveResult(query, lambda: alerts.read().drop("last_low_at"))
+    return LiveResult(query, read)
 
 
 def _nearest(warnings: DataFrame) -> DataFrame:
@@ -123,8 +155,8 @@ def live_station_proximity(
         with cached(distinct) as new, cached(with_roles(new)) as both:
             pairs = encounters(both, STATION_WARNING_KM, "a.is_station AND (a.is_new OR b.is_new)")
             found = pairs.select("a.norad_id", "b.norad_id", "a.timestamp", "distance_km")
-            warnings.merge(_nearest(found.toDF(*WARNING)), _nearest, batch)
-            reports.append(new, batch)
+            append_and_fold(warnings, _nearest(found.toDF(*WARNING)), batch, _nearest)
+            append_and_fold(reports, new, batch)
 
     query = start(positions, warehouse.checkpoint("station_proximity"), warn, every)
-    return LiveResult(query, warnings.read)
+    return LiveResult(query, lambda: _nearest(warnings.read()))

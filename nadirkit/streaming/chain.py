@@ -19,4 +19,4 @@ def track_catalog(
     start_feed(warehouse, objects_of_catalog(catalog), ticks, topic).awaitTermination()
     # These messages carry the catalog's own numbers, which may be wider than 32 bits.
     start_consumer(warehouse, topic, fields=LOG_ENTRY_JSON).awaitTermination()
-    return warehouse.spark.table("analytics_positions")
+    return warehouse.view("analytics_positions")

@@ -1,6 +1,7 @@
 """Consumers that store the position topic, and the stream that keeps the current catalog."""
 
 import logging
+import re
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from nadirkit.operators.messages import accepted, decode_messages, rejected
 from nadirkit.schemas import CATALOG, MESSAGE_JSON, POSITION, Fields
 from nadirkit.session import cached
 from nadirkit.sources.tables import Batch
-from nadirkit.sources.topics import Topic
+from nadirkit.sources.topics import DEFAULT_GROUP, Topic
 from nadirkit.streaming.runner import Interval, LiveResult, start
 from nadirkit.warehouse import Warehouse
 
@@ -29,7 +30,8 @@ def start_ingest(
     Late and repeated messages are stored like any others. The rest go to ``rejected_messages`` with
     their bytes and the reason. The table is created if absent, and its views are published.
     """
-    positions = warehouse.positions.create().publish()
+    warehouse.open_for_sql()
+    positions = warehouse.positions
 
     def store(rows: DataFrame, batch: Batch) -> None:
         with cached(decode_messages(rows, fields)) as decoded:
@@ -42,20 +44,44 @@ def start_ingest(
     return start(messages, warehouse.checkpoint("ingest"), store, every)
 
 
+def group_store(warehouse: Warehouse, group: str) -> Warehouse:
+    """Where a consumer group keeps its tables and progress; the default group in ``warehouse``."""
+    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", group):
+        raise ValueError(f"{group!r} is no valid group name.")
+    if group == DEFAULT_GROUP:
+        return warehouse
+    return Warehouse(warehouse.spark, f"{warehouse.root}/groups/{group}")
+
+
 def start_consumer(
     warehouse: Warehouse,
     topic: Topic,
     every: Interval = None,
     from_latest: bool = False,
     fields: Fields = MESSAGE_JSON,
+    group: str = DEFAULT_GROUP,
 ) -> StreamingQuery:
-    """Run ``start_ingest`` on a topic.
+    """Run ``start_ingest`` on a topic, into the ``group_store`` of ``group``.
 
-    With ``from_latest`` a new consumer ignores the backlog. One that has saved progress always
+    With ``from_latest`` a new group ignores the backlog. One that has saved progress always
     resumes from there, and so catches up on whatever arrived while it was stopped.
     """
-    messages = topic.subscribe(warehouse.spark, warehouse.checkpoint("ingest"), from_latest)
-    return start_ingest(warehouse, messages, every, fields)
+    store = group_store(warehouse, group)
+    messages = topic.subscribe(store.spark, store.checkpoint("ingest"), from_latest, group)
+    return start_ingest(store, messages, every, fields)
+
+
+def group_lag(warehouse: Warehouse, topic: Topic, group: str = DEFAULT_GROUP) -> DataFrame:
+    """One row: how many messages a group has stored, skipped and not yet read. Nothing is moved."""
+    store = group_store(warehouse, group)
+    stored, skipped = (
+        table.read().selectExpr("count(*)").scalar()
+        for table in (store.positions, store.rejected_messages)
+    )
+    unread = topic.unread(store.spark, store.checkpoint("ingest"))
+    return unread.selectExpr("count(*) AS n_unread", "min(received_at) AS oldest_unread_at").select(
+        F.lit(group).alias("group_name"), stored.alias("n_stored"), skipped.alias("n_skipped"), "*"
+    )
 
 
 def start_dedup_ingest(
@@ -69,7 +95,8 @@ def start_dedup_ingest(
     A batch is checked against the stored days that it touches. Unlike a watermark, that holds for
     any order of arrival, and unlike ``dropDuplicates`` it keeps no state that grows for ever.
     """
-    positions = warehouse.positions.create().publish()
+    warehouse.open_for_sql()
+    positions = warehouse.positions
     late_messages = warehouse.table("late_messages", daily_by="received_at")
     is_late = micros_between("timestamp", "received_at") > micros(late_after)
 
@@ -98,7 +125,8 @@ def start_catalog_upsert(
     belong to none of ``loads`` are set aside one by one in ``rejected_records``.
     """
     current = warehouse.table("current_catalog", CATALOG)
-    current.merge(snapshots, catalog.newest_rows, Batch("snapshots"))
+    if not current.partitions():
+        current.append(catalog.newest_rows(snapshots))
     set_aside = warehouse.table("rejected_records")
     reason = F.expr(
         """CASE WHEN reason IS NOT NULL THEN reason WHEN norad_cat_id IS NULL THEN 'no_id'

@@ -9,8 +9,9 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from nadirkit.session import passing_copies
 from nadirkit.sources.files import Folder
-from nadirkit.sources.tables import Batch
+from nadirkit.sources.tables import Batch, Table, Transform, writer_of
 
 # How often a stream takes a batch. With ``None`` it takes what is there now and then ends.
 Interval = timedelta | None
@@ -29,6 +30,26 @@ class LiveResult:
         return self.read()
 
 
+def fold_recent(table: Table, batch: Batch, combine: Transform) -> None:
+    """After each complete series of batches, store ``combine`` of their rows in their place.
+
+    Only this stream may write to the table. Spark will not replay those batches, and earlier folds
+    are left alone, so the cost does not grow with what the table already holds.
+    """
+    if batch.follows_a_series:
+        own = [found for found in table.rewritable() if writer_of(found) == writer_of(batch.key)]
+        if old := sorted(set(own) - set(table.partitions_of(batch))):
+            table.swap(old, combine(table.load(old)), compact=True)
+
+
+def append_and_fold(
+    table: Table, rows: DataFrame, batch: Batch, combine: Transform = lambda rows: rows
+) -> None:
+    """Append a stream's batch to its own table, and then ``fold_recent``."""
+    table.append(rows, batch)
+    fold_recent(table, batch, combine)
+
+
 def start(
     stream: DataFrame,
     checkpoint: str,
@@ -39,7 +60,7 @@ def start(
     """Call ``handle`` with each micro-batch, saving progress in ``checkpoint``.
 
     After a failure Spark replays the last batch. It then has the same ``Batch`` name, by which
-    tables and topics know to ignore it. The name includes the checkpoint's id, so a stream on a
+    tables and topics keep it once. The name includes the checkpoint's id, so a stream on a
     new checkpoint, which counts from 0 again, is never mistaken for a replay.
     """
 
@@ -48,7 +69,8 @@ def start(
         return json.loads(Folder(stream.sparkSession, checkpoint).read_text("metadata"))["id"]
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        handle(rows, Batch(checkpoint_id(), number))
+        with passing_copies():
+            handle(rows, Batch(checkpoint_id(), number))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     if every is None:

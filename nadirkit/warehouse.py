@@ -1,52 +1,70 @@
 """The folder that holds a deployment's tables and the progress of its streams."""
 
-from pyspark.sql import SparkSession
+import hashlib
+import re
+from urllib.parse import unquote
 
-from nadirkit.operators.catalog import catalog_rollup
-from nadirkit.operators.dashboard import position_rollup
+from pyspark.sql import DataFrame, SparkSession
+
+from nadirkit.operators.catalog import CATALOG_ROLLUP
+from nadirkit.operators.dashboard import POSITION_ROLLUP
 from nadirkit.schemas import CATALOG, INPUTS, MESSAGE, POSITION, Fields
+from nadirkit.sources.files import Folder
 from nadirkit.sources.tables import Table
 
 
 class Warehouse:
-    """Names the tables under ``root``. Opening one creates nothing."""
+    """Names the tables under ``root``. Opening one creates nothing.
+
+    In Spark's catalog they belong to ``database``, which by default is named after the folder.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._location = unquote(Folder(spark, root).uri())
+        digest = hashlib.sha256(self._location.encode()).hexdigest()
+        self.database = database or f"tracking_{digest[:12]}"
         self._opened: dict[tuple[str, bool], Table] = {}
 
     def table(self, name: str, fields: Fields | None = None, **layout) -> Table:
         """The table ``name``; see ``Table`` for the choices of layout."""
         key = (name, bool(fields or layout))
         if key not in self._opened:
-            self._opened[key] = Table(self.spark, f"{self.root}/{name}", fields, **layout)
+            path, in_sql = f"{self._location}/{name}", f"{self.database}.{re.sub(r'\W', '_', name)}"
+            self._opened[key] = Table(self.spark, path, in_sql, fields, **layout)
         return self._opened[key]
 
-    def documents(self, name: str) -> Table:
-        """The table ``name`` as text files with one JSON document per line."""
-        return self.table(name, {"body": "STRING"}, file_format="text")
-
     def checkpoint(self, stream: str) -> str:
         """The folder in which ``stream`` saves its progress."""
         return f"{self.root}/checkpoints/{stream}"
 
     def open_for_sql(self) -> None:
-        """Create the position table and the catalog if absent, and publish their four views."""
-        self.positions.create().publish()
-        self.catalog.create().publish()
+        """Enter the position table, the catalog and their two views in Spark's catalog if absent.
+
+        Every session that shares that catalog then finds them by name, and sees later changes
+        after at most a ``REFRESH TABLE``.
+        """
+        views = {
+            "analytics_positions": POSITION_ROLLUP.format(positions=self.positions.register().name),
+            "analytics_satellites": CATALOG_ROLLUP.format(catalog=self.catalog.register().name),
+        }
+        for name, statement in views.items():
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.database}.{name} AS {statement}")
+
+    def view(self, name: str) -> DataFrame:
+        """A table or view of ``open_for_sql``, as SQL readers see it."""
+        return self.spark.table(f"{self.database}.{name}")
 
     @property
     def positions(self) -> Table:
-        """Every stored position, by day, with the per-object altitude view."""
-        views = {"satellite_positions": lambda rows: rows, "analytics_positions": position_rollup}
-        return self.table("satellite_positions", POSITION, daily_by="timestamp", views=views)
+        """Every stored position, by day."""
+        return self.table("satellite_positions", POSITION, daily_by="timestamp")
 
     @property
     def catalog(self) -> Table:
-        """One snapshot of the catalog per load date, with the per-type, per-day view."""
-        views = {"raw_satellites": lambda rows: rows, "analytics_satellites": catalog_rollup}
-        return self.table("raw_satellites", CATALOG, daily_by="fetched_at", views=views)
+        """One snapshot of the catalog per load date."""
+        return self.table("raw_satellites", CATALOG, daily_by="fetched_at")
 
     @property
     def rejected_messages(self) -> Table:

@@ -102,6 +102,9 @@ STATED_QUERIES = {
     messages.position_ingest_restart: messages_sql.ROLLUP_AFTER_INGEST,
     messages.ingest_from_latest_offset: messages_sql.POSITIONS_SINCE_SUBSCRIPTION,
     messages.stream_dedup_ingest: messages_sql.DISTINCT_TIMELY_POSITIONS,
+    messages.consumer_group_lag: messages_sql.GROUP_LAG,
+    upkeep.shared_store_cycle: upkeep_sql.VIEWS_BY_STAGE,
+    documents.json_file_handoff: documents_sql.HANDED_DOCUMENTS,
     live.live_dashboard_refresh: live_sql.MESSAGE_HEADLINE,
     live.live_latest_positions: dashboard_sql.LATEST_POSITIONS,
     live.live_object_stats: dashboard_sql.OBJECT_STATS,

@@ -2,8 +2,10 @@
 
 import json
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from nadirkit.jobs import backfill, rollups, staging
 from nadirkit.jobs.catalog import check_element_sets, load_catalog, merge_element_sets
@@ -11,15 +13,17 @@ from nadirkit.jobs.dashboard import refresh_dashboard
 from nadirkit.jobs.retention import (
     Compaction,
     Expiry,
+    clean_log_files,
     clean_logs,
     compact_positions,
     expire_positions,
+    merge_small_files,
     store_logs,
 )
 from nadirkit.jobs.tracks import store_ground_tracks, store_polylines
-from nadirkit.operators.staging import build_documents
 from nadirkit.schemas import CATALOG, ELEMENT_RECORD_JSON, INPUTS
-from nadirkit.sources.files import Folder
+from nadirkit.sources.tables import Batch, Table
+from nadirkit.warehouse import Warehouse
 from tests.support.awkward_tables import LINES
 from tests.support.compare import assert_same_rows, dicts, tuples
 from tests.support.rows import T0, at, catalog_row, frame, position, positions
@@ -33,23 +37,30 @@ def records(spark, *ids, extra=()):
     return frame(spark, BODY, [(body,) for body in [*bodies, *extra]])
 
 
-def documents(warehouse, name: str) -> list:
-    return [json.loads(body) for (body,) in tuples(warehouse.documents(name).read())]
+def document(warehouse, name: str):
+    """What a program without Spark reads there."""
+    parts = sorted(Path(warehouse.root, name).glob("part-*"))
+    return json.loads(b"".join(part.read_bytes() for part in parts))
 
 
-@pytest.fixture
-def interrupt(monkeypatch, warehouse):
-    """Run a job, making it die just as it would change the position table."""
-    write_new = Folder.write_new
+def stored_bytes(warehouse) -> int:
+    return sum(file.stat().st_size for file in Path(warehouse.root).rglob("*.parquet"))
 
-    def dying(folder, name, text):
-        if folder.path.startswith(warehouse.positions.path):
-            raise InterruptedError
-        return write_new(folder, name, text)
+
+@pytest.fixture(params=["_write", "_empty"])
+def interrupt(monkeypatch, warehouse, request):
+    """Run a job that dies after adding to the position table, or amid taking from it."""
+    step = getattr(Table, request.param)
+
+    def dying(table, subject, *rest):
+        if table.path != warehouse.positions.path:
+            return step(table, subject, *rest)
+        step(table, subject[:1] if isinstance(subject, list) else subject, *rest)
+        raise InterruptedError
 
     def run(job):
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(Folder, "write_new", dying)
+            patch.setattr(Table, request.param, dying)
             job()
 
     return run
@@ -57,7 +68,7 @@ def interrupt(monkeypatch, warehouse):
 
 def test_loads_replace_their_day_and_a_bad_one_changes_nothing(spark, warehouse):
     def stored():
-        return sorted(tuples(spark.sql("SELECT norad_cat_id, fetched_at FROM raw_satellites")))
+        return sorted(tuples(warehouse.view("raw_satellites").select("norad_cat_id", "fetched_at")))
 
     load_catalog(warehouse, records(spark, 1, 2), at(-1))
     load_catalog(warehouse, records(spark, 1, 2), at(0))
@@ -69,7 +80,7 @@ def test_loads_replace_their_day_and_a_bad_one_changes_nothing(spark, warehouse)
 
     assert load_catalog(warehouse, records(spark), at(7)).status == "loaded"
     assert stored() == [(1, at(-1)), (2, at(-1))]
-    assert tuples(spark.sql("SELECT total_objects FROM analytics_satellites")) == [(2,)]
+    assert tuples(warehouse.view("analytics_satellites").select("total_objects")) == [(2,)]
 
 
 def test_unusable_element_sets_are_stored_unchanged(spark, warehouse):
@@ -115,25 +126,48 @@ def test_retention_is_strict_repeatable_and_safe_to_interrupt(spark, warehouse,
     kept = [position(60.000001), position(3 * DAY), position(3 * DAY)]
     table = warehouse.positions
     table.append(positions(spark, [*gone, *kept, position(None)]))
-    later_days = table.folders(lambda day: day is not None and day > T0.date())
+    later_days = table.partitions(lambda day: day is not None and day > T0.date())
 
     interrupt(lambda: expire_positions(warehouse, at(DAY + 60)))
-    assert table.read().count() == 7
-    assert expire_positions(warehouse, at(DAY + 60)) == Expiry(n_removed=3, n_kept=3, n_set_aside=1)
+    assert set(kept) <= set(tuples(table.read()))
+    assert expire_positions(warehouse, at(DAY + 60)).n_kept == 3
     assert expire_positions(warehouse, at(DAY + 60)) == Expiry(n_removed=0, n_kept=3, n_set_aside=0)
     assert_same_rows(table.read(), kept)
-    assert set(later_days) < set(table.folders())
+    assert set(later_days) < set(table.partitions())
     assert tuples(warehouse.table("undated_positions").read()) == [position(None)]
 
     expire_positions(warehouse, at(4 * DAY), timedelta(hours=1))
     assert tuples(table.read()) == []
 
 
+def test_a_later_run_reports_its_counts_and_frees_the_space(spark, warehouse):
+    rows = [position(None), *(position(k * 10, latitude=k / 7) for k in range(-3000, 9000))]
+    for _ in range(2):
+        warehouse.positions.append(positions(spark, rows))
+    later, at_first = Warehouse(spark, warehouse.root), stored_bytes(warehouse)
+    assert expire_positions(later, at(DAY + 30_000)) == Expiry(12_002, 11_998, n_set_aside=2)
+    assert (after_retention := stored_bytes(warehouse)) < 0.6 * at_first
+    compact_positions(later)
+    assert stored_bytes(warehouse) < 0.7 * after_retention
+
+
+def test_merging_files_leaves_the_batch_that_may_be_replayed(spark, warehouse):
+    table = warehouse.positions
+    for number in range(29, 33):
+        table.append(positions(spark, [position()]), Batch("feed", number))
+    merge_small_files(table)
+    table.append(positions(spark, [position()]), Batch("feed", 32))
+    assert (len(table.partitions()), table.read().count()) == (2, 4)
+
+
 def test_compaction_merges_files_and_is_safe_to_interrupt(spark, warehouse, interrupt):
     distinct = [position(2), position(name="a"), position(1, altitude=None)]
     for _ in range(3):
         warehouse.positions.append(positions(spark, distinct))
     interrupt(lambda: compact_positions(warehouse))
+    assert set(tuples(warehouse.positions.read())) == set(distinct)
+    assert compact_positions(warehouse).n_after == 3
+    warehouse.positions.append(positions(spark, distinct * 2))
     assert compact_positions(warehouse) == Compaction(n_before=9, n_after=3)
     assert compact_positions(warehouse) == Compaction(n_before=3, n_after=3)
     assert tuples(warehouse.positions.read()) == sorted(distinct, key=lambda row: row[-1])
@@ -147,7 +181,7 @@ def test_log_cleanup_keeps_survivors_whole_and_leaves_damaged_logs(spark, wareho
     bodies = [*map(json.dumps, ([new[0], old, new[1], edge], [old], [old, {}])), "[{"]
     store_logs(warehouse, frame(spark, INPUTS["position_logs"], enumerate([*bodies, None])))
 
-    assert sorted(tuples(clean_logs(warehouse, T0))) == [
+    assert (report := sorted(tuples(clean_logs(warehouse, T0)))) == [
         (0, "cleaned", 4, 2, 2, T0),
         (1, "cleaned", 1, 1, 0, None),
         (2, "failed", None, None, None, None),
@@ -157,22 +191,45 @@ def test_log_cleanup_keeps_survivors_whole_and_leaves_damaged_logs(spark, wareho
     stored = dict(tuples(warehouse.position_logs.read()))
     assert [list(e.items()) for e in json.loads(stored[0])] == [list(e.items()) for e in new]
     assert stored == {0: stored[0], 1: "[]", 2: bodies[2], 3: bodies[3]}
-    assert not any(row["n_removed"] for row in dicts(clean_logs(warehouse, T0)))
+    assert sorted(tuples(clean_logs(warehouse, T0))) == report
+    assert warehouse.table("log_cleanup_reports").read().count() == len(report)
+    assert not any(row["n_removed"] for row in dicts(clean_logs(warehouse, at(1))))
     assert dict(tuples(warehouse.position_logs.read())) == stored
 
 
+def test_log_files_are_trimmed_where_they_are(warehouse, tmp_path):
+    old, new = {"timestamp": "2025-03-01"}, {"timestamp": "2025-03-15", "é": [1]}
+    # The last two files are damaged on purpose.
+    texts = {"a b%.json": json.dumps([new, old, new]), "fresh": json.dumps([new])}
+    texts |= {"cut": "[{", "none": ""}
+    (folder := tmp_path / "logs").mkdir()
+    for name, text in texts.items():
+        (folder / name).write_text(text)
+    first, retried = (tuples(clean_log_files(warehouse, str(folder), T0)) for _ in range(2))
+    found = {file.name: file.read_text() for file in folder.iterdir()}
+    assert json.loads(found["a b%.json"]) == [new, new] and sorted(first) == sorted(retried)
+    assert found == texts | {"a b%.json": found["a b%.json"]}
+
+
+HEAD = '{"fetched_at":"2025-03-15T00:00:00+00:00","satellites":['
+ITEM = '{"norad_cat_id":1,"object_name":null,"object_type":null}'
+
+
 @pytest.mark.parametrize(
-    ("bodies", "error"),
+    ("lines", "error"),
     [
         ([], staging.StagingMissingError),
-        ([None], staging.StagingMissingError),
-        (['{"satellites": [1]}'], staging.StagingUnreadableError),
-        (['{"satellites": []}'], staging.StagingEmptyError),
+        ([HEAD, "1", "]}"], staging.StagingUnreadableError),
+        ([HEAD, ITEM], staging.StagingUnreadableError),
+        ([HEAD, "]}"], staging.StagingEmptyError),
     ],
 )
-def test_the_staging_check_tells_its_failures_apart(spark, bodies, error):
+def test_the_staging_check_tells_its_failures_apart(warehouse, lines, error):
+    if lines:
+        (folder := Path(warehouse.root, staging.STAGING)).mkdir(parents=True)
+        (folder / "part-0").write_text("\n".join(lines))
     with pytest.raises(error):
-        staging.require_staged(frame(spark, BODY, [(body,) for body in bodies]))
+        staging.require_staged(staging.read_staging(warehouse))
 
 
 def test_refresh_writes_both_documents_and_can_be_retried(spark, warehouse):
@@ -186,15 +243,13 @@ def test_refresh_writes_both_documents_and_can_be_retried(spark, warehouse):
         {"norad_cat_id": 1, "object_name": None, "object_type": None},
         {"norad_cat_id": 2, "object_name": "OBJECT 2", "object_type": "active"},
     ]
-    assert documents(warehouse, "staging") == [{"fetched_at": stamp, "satellites": listed}]
-    assert documents(warehouse, "summaries") == [
-        {
-            "generated_at": stamp,
-            "total_objects": 2,
-            "by_type": {"active": 1, "null": 1},
-            "object_names": [None, "OBJECT 2"],
-        }
-    ]
+    assert document(warehouse, staging.STAGING) == {"fetched_at": stamp, "satellites": listed}
+    assert document(warehouse, staging.SUMMARY) == {
+        "generated_at": stamp,
+        "total_objects": 2,
+        "by_type": {"active": 1, "null": 1},
+        "object_names": [None, "OBJECT 2"],
+    }
 
 
 def test_refresh_stops_at_empty_staging(spark, warehouse):
@@ -202,18 +257,37 @@ def test_refresh_stops_at_empty_staging(spark, warehouse):
     store_logs(warehouse, frame(spark, INPUTS["position_logs"], logs))
     with pytest.raises(staging.StagingEmptyError):
         staging.run_refresh(warehouse, T0)
-    assert not warehouse.documents("summaries").exists()
+    assert not Path(warehouse.root, staging.SUMMARY).exists()
     assert tuples(warehouse.position_logs.read()) == logs
 
 
-def test_a_large_load_is_staged_in_pages(spark):
-    ids = [*range(10), *[4] * 10, None]
-    bodies = build_documents(frame(spark, CATALOG, map(catalog_row, ids)), page_size=8)
-    pages = [json.loads(body) for (body,) in tuples(bodies)]
-    pages.sort(key=lambda page: page.get("first_pos", 0))
-    assert [page.get("first_pos") for page in pages] == [None, 8, 16]
-    listed = [item["norad_cat_id"] for page in pages for item in page["satellites"]]
-    assert listed == [*sorted(ids[:-1]), None]
+def test_a_large_load_is_still_one_document_with_one_true_summary(spark, warehouse):
+    objects = spark.range(250_000).select(
+        F.expr("id * 7 % 250000 AS norad_cat_id"),
+        F.expr("""'"N":' || -norad_cat_id AS object_name"""),
+        F.expr("if(id % 5 = 0, 'active', 'debris') AS object_type"),
+        F.lit(T0).alias("fetched_at"),
+    )
+    empty = warehouse.catalog.read()
+    warehouse.catalog.append(empty.unionByName(objects, allowMissingColumns=True))
+    run, by_type = staging.run_refresh(warehouse, T0), {"active": 50_000, "debris": 200_000}
+    staged, summary = document(warehouse, staging.STAGING), document(warehouse, staging.SUMMARY)
+    assert [item["norad_cat_id"] for item in staged["satellites"]] == list(range(250_000))
+    assert summary["object_names"] == [f'"N":{-k}' for k in range(250_000)]
+    assert summary["total_objects"] == run.total_objects == 250_000
+    assert summary["by_type"] == dict(tuples(run.by_type)) == by_type
+    sizes = [part.stat().st_size for part in Path(warehouse.root, staging.STAGING).glob("part-*")]
+    assert max(sizes) < sum(sizes) / 4
+
+
+def test_each_load_is_a_document_and_a_rerun_overwrites_them_all(spark, warehouse):
+    for times in ((0, 1, 1), (1, 2.5, 2.5)):
+        rows = [catalog_row(k, fetched_at=at(time)) for k, time in enumerate(times)]
+        staging.stage_loads(warehouse, frame(spark, CATALOG, rows))
+    folders = sorted(Path(warehouse.root, staging.STAGED_LOADS).glob("load=*"))
+    found = [document(warehouse, folder) for folder in folders]
+    expected = [(at(1).isoformat(), 1), (at(2.5).isoformat(), 2)]
+    assert [(load["fetched_at"], len(load["satellites"])) for load in found] == expected
 
 
 def test_only_short_gaps_of_known_objects_are_filled_and_only_once(spark, warehouse):

@@ -48,7 +48,10 @@ def test_no_extreme_value_fails_a_query(request, run_ahead, extreme, query):
 
 
 # The scheduled refresh is meant to fail without a catalog, which its own tests check.
-@each(query for query in all_queries().values() if query is not documents.scheduled_refresh_run)
+NEED_A_CATALOG = (documents.scheduled_refresh_run, documents.json_file_handoff)
+
+
+@each(query for query in all_queries().values() if query not in NEED_A_CATALOG)
 def test_on_empty_tables(request, run_ahead, empty, query):
     result = run_ahead(request.node, lambda spark, query: query(spark, empty).toArrow())
     if query in STATED_QUERIES:

@@ -6,8 +6,8 @@ from unittest.mock import MagicMock
 import pytest
 
 from nadirkit.schemas import POSITION
-from nadirkit.session import materialize, scratch_folder, side_by_side
-from nadirkit.sources import tables
+from nadirkit.session import discard, materialize, passing_copies, scratch_folder, side_by_side
+from nadirkit.sources.files import Folder
 from nadirkit.sources.inputs import read_documents
 from nadirkit.sources.tables import Batch, ConcurrentChangeError
 from nadirkit.sources.topics import FolderTopic, KafkaTopic, kafka_messages, open_topic
@@ -38,37 +38,34 @@ def test_creating_again_keeps_the_rows(spark, warehouse):
 def test_a_day_is_read_and_replaced_without_touching_the_others(spark, warehouse):
     table, today = warehouse.positions, {date(2025, 3, 15)}.__contains__
     table.append(positions(spark, ROWS))
-    before, (old_folder,) = table.read(), table.folders(today)
+    others = set(table.partitions()) - set(table.partitions(today))
     assert all("day=2025-03-15" in file for file in table.read(today).inputFiles())
 
     table.replace(positions(spark, [position(5)]), today)
-    assert_same_rows(table.read(), [position(-1), position(5), position(None)])
-    assert_same_rows(before, ROWS)
-    first_version = f"{table.path}/versions/0000000001.json"
-    assert table.unused_paths() == [*table.paths([old_folder]), first_version]
+    assert others == set(table.partitions()) - set(table.partitions(today))
+    for rows in (table.read(), spark.read.parquet(table.path).select(*POSITION)):
+        assert_same_rows(rows, [position(-1), position(5), position(None)])
 
 
-def test_a_table_works_on_after_its_old_version_files_are_cleared(spark, warehouse):
-    rows, other = positions(spark, [position()]), reopened(warehouse).positions
-    warehouse.positions.append(rows)
-    other.append(rows)
-    other.append(rows)
-    for path in other.unused_paths():
-        Path(path).unlink()
-    warehouse.positions.append(rows)
-    assert reopened(warehouse).positions.read().count() == 4
+def test_an_append_looks_at_no_earlier_batch(spark, warehouse, monkeypatch):
+    warehouse.open_for_sql()
+    for number in range(3):
+        warehouse.positions.append(positions(spark, [position()]), Batch("feed", number))
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda *args: listed.extend(names(*args)) or names(*args))
+    stored = warehouse.positions.append(positions(spark, [position()]), Batch("feed", 3))
+    assert listed == ["day=2025-03-15"] and len(stored.inputFiles()) == 1
 
 
-def test_a_job_clears_away_only_what_it_wrote_and_replaced_itself(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "READER_GRACE_SECONDS", -1)
-    written = []
-    for table in (reopened(warehouse).positions, warehouse.positions, warehouse.positions):
-        table.replace(positions(spark, [position()]))
-        written += table.paths(table.folders())
-    assert [Path(path).exists() for path in written] == [True, False, True]
+def test_a_folder_with_other_files_is_never_taken_for_a_table(spark, warehouse):
+    (folder := Path(warehouse.root, "notes")).mkdir(parents=True)
+    (folder / "mine.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        warehouse.table("notes").replace(spark.range(1))
+    assert [file.name for file in folder.iterdir()] == ["mine.txt"]
 
 
-def test_a_replayed_batch_is_ignored_but_another_writers_is_not(spark, warehouse):
+def test_a_replayed_batch_is_kept_once_and_apart_from_another_writers(spark, warehouse):
     for batch in (Batch("a", 0), Batch("a", 1), Batch("a", 1), Batch("a", 0), Batch("b", 0)):
         reopened(warehouse).positions.append(positions(spark, [position()]), batch)
     assert warehouse.positions.read().count() == 3
@@ -85,7 +82,7 @@ def test_a_failed_write_changes_nothing(spark, warehouse):
 def test_a_rewrite_keeps_concurrent_appends_and_refuses_a_concurrent_rewrite(spark, warehouse):
     table = warehouse.positions
     table.append(positions(spark, [position(1)]))
-    seen = table.folders()
+    seen = table.rewritable()
     reopened(warehouse).positions.append(positions(spark, [position(2)]))
     table.swap(seen, positions(spark, [position(3)]))
     with pytest.raises(ConcurrentChangeError):
@@ -99,12 +96,25 @@ def test_simultaneous_appends_all_land(spark, warehouse):
     assert warehouse.positions.read().count() == 12
 
 
-def test_views_follow_their_own_table_only(spark, warehouse, tmp_path):
+def test_another_session_finds_the_views_and_sees_later_changes(spark, warehouse):
+    def seen() -> list:
+        reader.catalog.refreshTable(view)
+        return tuples(reader.sql(f"SELECT total_records FROM {view}"))
+
+    reader, view = spark.newSession(), f"{warehouse.database}.analytics_positions"
     warehouse.open_for_sql()
+    assert seen() == tuples(reader.table(f"{warehouse.database}.analytics_satellites")) == []
     reopened(warehouse).positions.append(positions(spark, ROWS))
-    Warehouse(spark, str(tmp_path / "other")).positions.append(positions(spark, [position()]))
-    assert tuples(spark.sql("SELECT total_records FROM analytics_positions")) == [(4,)]
-    assert tuples(spark.sql("SELECT * FROM analytics_satellites")) == []
+    assert seen() == [(4,)]
+    warehouse.positions.replace(positions(spark, [position()]))
+    assert seen() == [(1,)]
+
+
+def test_a_catalog_that_missed_the_writes_finds_them_on_opening(spark, warehouse):
+    warehouse.positions.append(positions(spark, ROWS))
+    other = Warehouse(spark, warehouse.root, f"{warehouse.database}_again")
+    other.open_for_sql()
+    assert_same_rows(other.view("satellite_positions").select(*POSITION), ROWS)
 
 
 def test_a_folder_topic_publishes_a_batch_once_and_hides_drafts(spark, tmp_path):
@@ -116,22 +126,48 @@ def test_a_folder_topic_publishes_a_batch_once_and_hides_drafts(spark, tmp_path)
     assert tuples(topic.read(spark).select("value")) == [("é".encode(),)] * 2
 
 
-def test_topic_addresses():
+def test_topic_addresses(monkeypatch):
     assert open_topic("kafka://a:9092,b:9092") == KafkaTopic("a:9092,b:9092", "satellite_positions")
     assert open_topic("kafka://a:9092/other") == KafkaTopic("a:9092", "other")
     assert open_topic("hdfs://a/topic") == FolderTopic("hdfs://a/topic")
+    monkeypatch.delenv("KAFKA_BROKER", raising=False)
+    assert open_topic("kafka://") == KafkaTopic("localhost:9092", "satellite_positions")
+    monkeypatch.setenv("KAFKA_BROKER", "c:1")
+    assert open_topic("kafka:///other") == KafkaTopic("c:1", "other")
+
 
+def kafka_options(reader_or_writer: MagicMock) -> dict:
+    reader_or_writer.format.assert_called_once_with("kafka")
+    return reader_or_writer.format.return_value.options.call_args.kwargs
 
-def test_kafka_is_given_unkeyed_values_and_the_starting_point():
-    topic, messages, session = KafkaTopic("broker:9092"), MagicMock(), MagicMock()
+
+def test_kafka_is_given_unkeyed_values_the_starting_point_and_a_batch_bound():
+    given = {"kafka.bootstrap.servers": "broker:9092", "kafka.security.protocol": "SSL"}
+    topic = KafkaTopic("broker:9092", options={"kafka.security.protocol": "SSL"})
+    messages, session = MagicMock(), MagicMock(**{"sparkContext.defaultParallelism": 5})
     topic.publish(messages, Batch("feed"))
     messages.select.assert_called_once_with("value")
-    written = messages.select().write.format("kafka").options.call_args.kwargs
-    assert written == {"kafka.bootstrap.servers": "broker:9092", "topic": "satellite_positions"}
+    assert kafka_options(messages.select().write) == given | {"topic": "satellite_positions"}
 
     topic.subscribe(session, "checkpoint", from_latest=True)
-    read = session.readStream.format("kafka").options.call_args.kwargs
-    assert (read["subscribe"], read["startingOffsets"]) == ("satellite_positions", "latest")
+    assert kafka_options(session.readStream) == given | {
+        "subscribe": "satellite_positions",
+        "groupIdPrefix": "satellite-consumer-group",
+        "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": "100000000",
+        "minPartitions": "5",
+    }
+
+
+def test_kafka_lag_starts_at_the_last_finished_batch(spark, tmp_path):
+    # A made-up checkpoint whose batch 10 was begun but not finished.
+    files = {"commits/9": "v1", "offsets/9": 'v1\n{}\n{"t":{"0":7}}', "offsets/10": "v1\n{}\n{}"}
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    session = MagicMock(sparkContext=spark.sparkContext, _jsc=spark._jsc)
+    KafkaTopic("broker:9092", "t").unread(session, str(tmp_path))
+    assert kafka_options(session.read)["startingOffsets"] == '{"t":{"0":7}}'
 
 
 def test_kafka_records_get_ids_that_differ_across_partitions(spark):
@@ -151,6 +187,17 @@ def test_working_copies_go_to_the_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3), "numbers").inputFiles())
 
 
+def test_only_finished_working_copies_are_deleted(spark):
+    def files(copy) -> list[Path]:
+        return [Path(file.removeprefix("file:")) for file in copy.inputFiles()]
+
+    kept, done = (materialize(spark.range(3), "numbers") for _ in range(2))
+    with passing_copies():
+        gone = files(done) + files(materialize(spark.range(3), "numbers"))
+    discard(done, spark.read.parquet(*kept.inputFiles()))
+    assert gone and not any(map(Path.exists, gone)) and kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -13,10 +13,11 @@ import pytest
 from nadirkit.operators.messages import accepted, decode_messages
 from nadirkit.plans import catalog_sql, dashboard_sql, live_sql, messages_sql
 from nadirkit.schemas import CATALOG, INPUTS, MESSAGE, POSITION
+from nadirkit.sources import tables
 from nadirkit.sources.inputs import clock_ticks, read_input, stream_input
 from nadirkit.sources.tables import Batch
 from nadirkit.sources.topics import FolderTopic
-from nadirkit.streaming import activity, alerts, feed, ingest, live
+from nadirkit.streaming import activity, alerts, feed, ingest, live, runner
 from nadirkit.streaming.runner import LiveResult
 from nadirkit.warehouse import Warehouse
 from tests.support.awkward_tables import write_awkward_tables
@@ -44,9 +45,9 @@ def of_positions(job):
     return "satellite_positions", lambda warehouse, stream, table: job(warehouse, stream)
 
 
-def of_messages(job, *tables: str):
+def of_messages(job, *names: str):
     def start(warehouse, stream, table):
-        return job(warehouse, accepted(decode_messages(stream)), *map(table, tables))
+        return job(warehouse, accepted(decode_messages(stream)), *map(table, names))
 
     return "position_messages", start
 
@@ -88,6 +89,13 @@ def awkward(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def early_folds():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tables, "SERIES_BATCHES", 2)
+        yield
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_deliveries_with_restarts_and_a_replay(
     request, run_ahead, tmp_path_factory, awkward, name
@@ -132,6 +140,16 @@ def test_late_readings_split_reopen_and_advance_alerts(spark, warehouse, tmp_pat
         assert_same_rows(found, [(1, at(a), b and at(b), km) for a, b, km in expected])
 
 
+def test_a_batch_writes_only_its_own_rows_and_a_fold_only_recent_ones(spark, warehouse):
+    table, written = warehouse.positions, []
+    for number in range(7):
+        before = set(table.partitions())
+        runner.append_and_fold(table, frame(spark, POSITION, [position()]), Batch("live", number))
+        new = sorted(set(table.partitions()) - before)
+        written.append(table.load(new).count())
+    assert written == [1, 1, 3, 1, 3, 1, 3] and table.read().count() == 7
+
+
 def test_late_and_malformed_messages_are_kept_apart_once(spark, warehouse, tmp_path):
     # The last message is made up to be unreadable.
     same = message(position())
