@@ -1,12 +1,14 @@
+from collections import Counter
 from itertools import groupby
 
 import numpy as np
 
+from nadirkit.operators import frames, propagation
 from nadirkit.operators.orbit_fit import fit_orbits
 from nadirkit.plans import common_sql, orbits
 from tests.support import plain_orbits
 from tests.support.brute_force import instants
-from tests.support.compare import dicts, run_sql
+from tests.support.compare import dicts, run_sql, tuples
 from tests.support.rows import ELEMENT_ROW, at, element_row, frame, position, positions
 
 
@@ -28,6 +30,8 @@ def test_a_fit_to_three_dirty_arcs_predicts_the_next_day(spark):
     catalog = frame(spark, ELEMENT_ROW, [truths[0], truths[1] | {"epoch": at(days=-9)}])
 
     fits = {fit["norad_id"]: fit for fit in dicts(fit_orbits(positions(spark, rows), catalog))}
+    lone = fits.pop(50)
+    assert (lone["status"], lone["n_fixes"], lone["mean_motion"]) == ("no_orbit", 1, None)
     assert set(fits) == set(truths)
     assert [fits[k]["catalog_state"] for k in range(3)] == ["current", "stale", "uncatalogued"]
     tomorrow = instants(at(days=1), 600, 10)
@@ -37,19 +41,34 @@ def test_a_fit_to_three_dirty_arcs_predicts_the_next_day(spark):
         assert np.linalg.norm(found - true, axis=1).max() < 0.5, k
 
 
+def test_every_fix_of_a_month_is_fitted_in_low_and_in_24_hour_orbits(spark):
+    arcs = (instants(at(days=day, hours=day % 7), 10, 20) for day in range(-30, 1))
+    seen_at = [time for arc in arcs for time in arc]
+    low, far = element_row(1, bstar=0.0), element_row(2, bstar=0.0, mean_motion=1.0027)
+    objects = propagation.as_feed_objects(frame(spark, ELEMENT_ROW, [far]))
+    ticks = frame(spark, {"tick_at": "TIMESTAMP"}, [(time,) for time in seen_at])
+    states = propagation.deep_space_states_at_ticks(objects, ticks)
+    rows = tuples(propagation.succeeded(frames.position_records(states)))
+    rows += [("A", 1, *place) for place in plain_orbits.ground_track(low, seen_at)]
+
+    fits = dicts(fit_orbits(positions(spark, rows), frame(spark, ELEMENT_ROW, [])))
+    assert [(f["status"], f["n_fixes"], f["n_inliers"]) for f in fits] == [("fitted", 620, 620)] * 2
+    assert max(fit["rms_km"] for fit in fits) < 2
+
+
 def test_fitted_orbits_reproduce_the_positions(spark, data):
     fits = dicts(orbits.orbit_fit_from_positions(spark, data))
-    near = [fit for fit in fits if fit["status"] != "deep_space"]
-    fitted = {fit["norad_id"]: fit for fit in near if fit["status"] == "fitted"}
+    fitted = {fit["norad_id"]: fit for fit in fits if fit["status"] == "fitted"}
     reports = run_sql(data, f"FROM satellite_positions WHERE {common_sql.LOCATED}")
     reports = reports.sort_by("norad_id")
-    assert len(fits) > 0.95 * len(set(reports["norad_id"].to_pylist()))
-    assert len(fitted) > 0.9 * len(near)
+    fixes = set(tuples(reports.select(["norad_id", "timestamp"])))
+    assert {fit["norad_id"]: fit["n_fixes"] for fit in fits} == Counter(k for k, _ in fixes)
+    assert len(fitted) > 0.9 * len(fits)
     assert "uncatalogued" in {fit["catalog_state"] for fit in fitted.values()}
 
     medians = []
     for norad_id, group in groupby(reports.to_pylist(), lambda row: row["norad_id"]):
-        if norad_id in fitted:
+        if norad_id in fitted and fitted[norad_id]["mean_motion"] > 6.4:
             _, _, *place, times = zip(*(row.values() for row in group))
             inertial, _ = plain_orbits.inertial_at(fitted[norad_id], times)
             points = plain_orbits.earth_fixed(inertial, times)
