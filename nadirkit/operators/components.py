@@ -1,6 +1,7 @@
 """Groups of objects that are connected through chains of links."""
 
 import math
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 from nadirkit.functions.geometry import distance
 from nadirkit.operators.joins import lookup
 from nadirkit.operators.spatial import Axis, nearby_pairs, with_company
-from nadirkit.session import materialize
+from nadirkit.session import discard, materialize
 
 SPACE = ("x", "y", "z")
 
+# Two cells are compared point by point only if that takes no more comparisons than this.
+MAX_COMPARISONS = 100_000
+
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
@@ -32,11 +36,14 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     edges = links.toDF("a", "b").where("a <> b")
     edges = edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    while not _is_star_forest(edges := materialize(edges.distinct(), "edges")):
+    edges = materialize(edges.distinct(), "edges")
+    while not _is_star_forest(edges):
         large = lookup(edges, _lowest_neighbours(edges, "low"), ["low"], "left")
         large = large.selectExpr("high", "coalesce(lowest, low) AS low")
         small = lookup(large, _lowest_neighbours(large, "high"), ["high"])
-        edges = small.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
+        small = small.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
+        earlier, edges = edges, materialize(small.distinct(), "edges")
+        discard(earlier)
     return edges.toDF("node", "root")
 
 
@@ -61,25 +68,27 @@ def _may_be_linked(a: str, b: str, reach: float, radius: float) -> Column:
     return F.expr(f"{gap['w']} < {reach}D AND sqrt({squares}) < {radius}D")
 
 
-def _in_small_cells(points: DataFrame, reach: float, radius: float) -> DataFrame:
-    """File the finite points in cells so small that any two points in one are linked."""
+def _filing(reach: float, radius: float, halvings: int = 0) -> list[str]:
+    """SQL for a ``point``'s cell, in which any two points are linked, and its place there."""
     sides = {"w": 0.999 * reach} | dict.fromkeys(SPACE, 0.999 * radius / math.sqrt(3))
-    scaled = {axis: f"{axis} / {side}D" for axis, side in sides.items()}
+    scaled = {axis: f"point.{axis} / {side / 2**halvings}D" for axis, side in sides.items()}
     index = ", ".join(f"rint({value}) + 0D AS {axis}" for axis, value in scaled.items())
     off_centre = " + ".join(f"abs({value} - rint({value}))" for value in scaled.values())
-    return points.where("abs(w) + abs(x) + abs(y) + abs(z) < double('inf')").selectExpr(
-        "id",
-        "struct(w, x, y, z) AS point",
-        f"struct({index}) AS home",
-        f"{off_centre} AS off_centre",
-    )
+    parent = "xxhash64(parent)" if halvings else "0L"
+    return [f"struct({index}, {parent} AS within) AS home", f"{off_centre} AS off_centre"]
 
 
-def _summarise_cells(filed: DataFrame) -> DataFrame:
+def _in_small_cells(points: DataFrame, reach: float, radius: float) -> DataFrame:
+    finite = points.where("abs(w) + abs(x) + abs(y) + abs(z) < double('inf')")
+    return finite.selectExpr("id", "struct(w, x, y, z) AS point", *_filing(reach, radius))
+
+
+def _summarise_cells(filed: DataFrame, *labels: str) -> DataFrame:
     def corner(extreme: str) -> Column:
         return F.expr(f"struct({', '.join(f'{extreme}(point.{a}) AS {a}' for a in ('w', *SPACE))})")
 
-    return filed.groupBy("home").agg(
+    return filed.groupBy("home", *labels).agg(
+        F.count("*").alias("n"),
         F.min("id").alias("anchor"),
         F.expr("min(id) < max(id) AS shared"),
         F.min_by("point", "off_centre").alias("middle"),
@@ -96,6 +105,40 @@ def _confirmed(doubtful: DataFrame, filed: DataFrame, reach: float, radius: floa
     return seekers.join(filed, found, "left_semi").select("id_a", "id_b")
 
 
+def _cell_pairs(pairs: DataFrame, reach: float, radius: float, *ids: str) -> DataFrame:
+    """Describe pairs of cells ``a`` and ``b``. They are ``certain`` to link if their middles do."""
+    sides = ("a.home AS home_a", "b.home AS home_b", "b.low", "b.high", "a.n * double(b.n) AS cost")
+    certain = _linked("a.middle.", "b.middle.", reach, radius).alias("certain")
+    return pairs.select(*map(F.expr, (*ids, *sides)), certain)
+
+
+def _decided(doubtful: DataFrame, filed: DataFrame, reach: float, radius: float) -> DataFrame:
+    """The groups that doubtful pairs of cells do link.
+
+    Crowded pairs are halved along every axis, again and again, until their boxes or their middles
+    decide or they are cheap to compare. So two dense swarms cost in proportion to their points.
+    """
+    ids = ["id_a", "id_b"]
+    links = doubtful.select(ids).limit(0)
+    for halvings in count(1):
+        is_cheap = F.col("cost") <= MAX_COMPARISONS
+        links = links.union(_confirmed(doubtful.where(is_cheap), filed, reach, radius))
+        crowded = doubtful.where(~is_cheap).select(*ids, "home_a", "home_b")
+        if crowded.isEmpty():
+            return links
+        filed = filed.join(crowded.selectExpr("stack(2, home_a, home_b) AS home"), "home", "semi")
+        filed = filed.selectExpr("id", "point", "home AS parent")
+        filed = materialize(filed.selectExpr("*", *_filing(reach, radius, halvings)), "points")
+        cells = materialize(_summarise_cells(filed, "parent"), "cells")
+        for side in "ab":
+            parts = cells.selectExpr(f"parent AS home_{side}", f"struct(*) AS {side}")
+            crowded = crowded.join(parts, f"home_{side}")
+        near = crowded.where(_may_be_linked("a.", "b.", reach, radius))
+        pairs = materialize(_cell_pairs(near, reach, radius, *ids), "neighbouring-cells")
+        certain = pairs.where("certain").select(ids).distinct()
+        links, doubtful = links.union(certain), pairs.join(certain, ids, "left_anti")
+
+
 def nearness_roots(points: DataFrame, reach: float, radius: float) -> DataFrame:
     """The ``component_roots`` of ids that are linked through their points ``w, x, y, z``.
 
@@ -104,7 +147,7 @@ def nearness_roots(points: DataFrame, reach: float, radius: float) -> DataFrame:
 
     1. The points of one small cell are linked for certain, and are tied to its least id.
     2. Two neighbouring cells are linked if their most central points are.
-    3. Only neighbours that are still in different groups have their points compared.
+    3. Only neighbours that are still in different groups are looked at more closely.
 
     ``points`` is read more than once, so pass stored rows.
     """
@@ -114,15 +157,8 @@ def nearness_roots(points: DataFrame, reach: float, radius: float) -> DataFrame:
     cells = materialize(_summarise_cells(filed), "cells")
     axes = [Axis(f"low.{a}", f"high.{a} + {limit}D", 4 * limit) for a, limit in limits.items()]
     near = F.expr("a.anchor < b.anchor") & _may_be_linked("a.", "b.", reach, radius)
-    neighbours = nearby_pairs(cells, axes, near).select(
-        F.expr("a.anchor AS id_a"),
-        F.expr("b.anchor AS id_b"),
-        F.expr("a.home AS home_a"),
-        F.expr("b.home AS home_b"),
-        "b.low",
-        "b.high",
-        _linked("a.middle.", "b.middle.", reach, radius).alias("certain"),
-    )
+    anchors = ("a.anchor AS id_a", "b.anchor AS id_b")
+    neighbours = _cell_pairs(nearby_pairs(cells, axes, near), reach, radius, *anchors)
     neighbours = materialize(neighbours, "neighbouring-cells")
 
     cellmates = filed.join(cells.where("shared"), "home").select("id", "anchor")
@@ -134,7 +170,7 @@ def nearness_roots(points: DataFrame, reach: float, radius: float) -> DataFrame:
     doubtful = materialize(doubtful.where("id_a <> id_b"), "doubtful-cells")
     if doubtful.isEmpty():
         return roots
-    return component_roots(roots.union(_confirmed(doubtful, filed, reach, radius)))
+    return component_roots(roots.union(_decided(doubtful, filed, reach, radius)))
 
 
 def group_members(roots: DataFrame, id_column: str) -> DataFrame:

@@ -11,14 +11,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from nadirkit.operators import conjunctions, spatial
+from nadirkit.operators import components, conjunctions, spatial
 from nadirkit.operators.closest_approach import closest_approaches
 from nadirkit.operators.components import component_roots, nearness_roots
 from nadirkit.operators.encounters import close_approaches
 from nadirkit.operators.joins import as_of_catalog
 from nadirkit.operators.percentiles import exact_percentiles
 from nadirkit.operators.propagation import TimeGrid
-from nadirkit.operators.sequences import numbered, sort_evenly
+from nadirkit.operators.sequences import numbered, sort_evenly, sorted_and_numbered
 from nadirkit.plans.dashboard import latitude_series
 from nadirkit.session import configure, materialize
 from tests.support import brute_force
@@ -50,6 +50,17 @@ def test_numbering_across_partitions_equals_a_whole_key_window(spark):
     assert_same_rows(numbered(rows, "key", order, "n"), expected)
 
 
+def test_one_shuffle_sorts_and_numbers_even_a_mass_of_equal_rows(spark):
+    columns = ("nullif(least(id % 30, 3), 0) AS key", "nullif(least(id, 900), 7) AS v")
+    rows = spark.range(8000).selectExpr(*columns)
+    found = tuples(sorted_and_numbered(rows, ["key"], ["v"]).select("*", F.spark_partition_id()))
+    whole_key = Window.partitionBy("key").orderBy(F.asc_nulls_last("v"))
+    expected = rows.withColumn("n", F.row_number().over(whole_key) - 1)
+    assert_same_rows([row[:3] for row in found], expected)
+    assert [row[1] for row in found] == [*sorted(row[1] for row in found[:-1]), None]
+    assert max(Counter(row[3] for row in found).values()) < 2000
+
+
 def test_the_latitude_series_arrives_in_time_order(spark, data):
     times = [row[-1] for row in tuples(latitude_series(spark, data))]
     dated = sorted(time for time in times if time)
@@ -131,7 +142,30 @@ def test_an_object_that_floods_one_spot_is_not_compared_with_itself(spark):
     assert_same_rows(close_approaches(flood).select("id_a", "id_b", "n_encounters"), expected)
 
 
-def test_groups_in_dense_swarms_equal_those_from_all_pairs(spark):
+def test_two_dense_sheets_are_told_apart_with_few_comparisons(spark, monkeypatch):
+    compared, confirmed = [], components._confirmed
+
+    def counting(pairs, *rest):
+        compared.append(pairs.agg(F.sum("cost")).first()[0] or 0)
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(components, "_confirmed", counting)
+    sheets = spark.range(60_000).selectExpr(
+        "id",
+        "0D AS w",
+        "0.3D * (id div 2 % 200) / 200 AS along",
+        "id % 2 * if(id = 1, 1.0001D, 1.1D) AS across",
+        "(across + along) / sqrt(2) AS x",
+        "(across - along) / sqrt(2) AS y",
+        "0.2D * (id div 400) / 150 AS z",
+    )
+    assert nearness_roots(sheets, 1.0, 1.0).select("root").distinct().count() == 2
+    assert len(compared) > 1 and sum(compared) < 30_000**2 / 100
+
+
+@pytest.mark.parametrize("max_comparisons", [4, 100_000])
+def test_groups_in_dense_swarms_equal_those_from_all_pairs(spark, monkeypatch, max_comparisons):
+    monkeypatch.setattr(components, "MAX_COMPARISONS", max_comparisons)
     draw = np.random.default_rng(0)
     centres = np.repeat(draw.uniform(-3, 3, (120, 4)), draw.integers(1, 9, 120), axis=0)
     points = np.vstack([centres + draw.normal(0, 0.08, centres.shape), np.zeros((300, 4))])
@@ -178,3 +212,24 @@ def test_fast_crossings_between_ticks_are_found(spark, swarm):
     found = tuples(closest_approaches(frame(spark, ELEMENT_ROW, swarm), T0, at(3600)))
     assert len(found) > 100 + len(brute_force.conjunctions(swarm, T0, 10, 360))
     brute_force.check_closest_approaches(found, swarm, T0, 3600)
+
+
+def test_a_crossing_is_found_on_a_path_of_over_a_thousand_km_per_second(spark):
+    # Made up: elements so long expired that they race along, on two planes that cross.
+    expired = {"epoch": at(days=-2000), "mean_motion": 16.3, "eccentricity": 0.0, "bstar": -0.001}
+    racers = [element_row(k, inclination=tilt, **expired) for k, tilt in ((1, 50.0), (2, 130.0))]
+    seconds = np.arange(0, 300, 0.001)
+    on_equator = seconds[[np.abs(brute_force.path(racers[0], T0, seconds)[:, 2]).argmin()]]
+    for racer in racers:
+        ((x, y, _),) = brute_force.path(racer, T0, on_equator)
+        racer["ra_of_asc_node"] -= math.degrees(math.atan2(y, x))
+    first, second = (brute_force.path(racer, T0, seconds) for racer in racers)
+    assert np.linalg.norm(first[150] - first[0]) > 200
+    assert np.linalg.norm(first - second, axis=1)[::150].min() > 10
+
+    found = closest_approaches(frame(spark, ELEMENT_ROW, racers), T0, at(300))
+    ((_, _, closest_at, miss_km),) = tuples(found)
+    then = np.array([(closest_at - T0).total_seconds()])
+    apart = np.linalg.norm(np.subtract(*(brute_force.path(racer, T0, then) for racer in racers)))
+    assert abs(apart - miss_km) < 0.05
+    assert miss_km < np.linalg.norm(first - second, axis=1).min() + 0.05
