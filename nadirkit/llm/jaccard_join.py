@@ -279,7 +279,8 @@ def drop_near_duplicates(
     """
     classes = _classify(docs.select(id_column, text), similarity, BLOCK_ROWS)
     per_text = classes.where("id IS NOT NULL").groupBy("id", "fingerprint")
-    per_text = per_text.agg(F.expr("min(class_id) = id AS stays"), F.count("*").alias("n"))
+    verdicts = ("min(class_id) = id AS stays", "count(*) AS n", "max(n_links) < count(*) AS lone")
+    per_text = per_text.agg(*map(F.expr, verdicts))
     per_id = per_text.groupBy("id").agg(F.expr("sum(n) > 1 repeated"), F.expr("min(stays) ok"))
     special = materialize(per_id.where("repeated OR NOT ok"), "special-ids")
 
@@ -291,7 +292,8 @@ def drop_near_duplicates(
         rows = rows.join(repeated, "id", "left_semi")
         rows = rows.withColumn("fingerprint", similarity.sketches(rows, "text").fingerprint)
         key = ["id", "fingerprint"]
-        once = rows.dropDuplicates(key).join(per_text.where("stays"), key, "left_semi")
+        once = rows.dropDuplicates(key).join(per_text.where("stays"), key)
+        once = once.withColumn("fingerprint", F.expr("if(lone, fingerprint, NULL)"))
         wordless = rows.where("fingerprint IS NULL")
-        kept = kept.union(once.dropDuplicates(["id"]).select("row")).union(wordless.select("row"))
+        kept = kept.union(once.dropDuplicates(key).select("row")).union(wordless.select("row"))
     return kept.select("row.*")

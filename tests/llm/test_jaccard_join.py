@@ -59,6 +59,7 @@ ODD_ROWS = [
     *[(8, numbered(0, 12)), (9, numbered(0, 14)), (10, numbered(3, 15))],
     *[(11, numbered(100, 90_000)), (12, numbered(900, 91_000)), (13, "a a a a a"), (14, "a " * 99)],
     *[(15, "this row is repeated"), (15, "this row is repeated"), (16, "two"), (16, "other")],
+    *[(17, "one id"), (17, "but unrelated texts")],
 ]
 
 
