@@ -46,7 +46,10 @@ def computed(
     prepare(rows.sparkSession)
 
     def over_batch(values: pa.Array) -> pa.Array:
-        return function(values)
+        result = function(values)
+        # Arrow would keep the batch's working memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        return result
 
     # Without this mark the optimiser repeats the call wherever its result is used.
     return F.arrow_udf(over_batch, kind).asNondeterministic()(source)

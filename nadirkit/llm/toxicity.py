@@ -60,7 +60,8 @@ def _term_counts(texts: Characters) -> pa.Array:
     codes, terms = pd.factorize(hashes)
     text_of = np.searchsorted(texts.bounds, places, side="right") - 1
     cells, uses = np.unique(text_of << 32 | codes, return_counts=True)
-    counted = pa.StructArray.from_arrays([terms[cells & 0xFFFFFFFF], uses], ["term", "uses"])
+    fields = [terms[cells & 0xFFFFFFFF], uses.astype(np.int32)]
+    counted = pa.StructArray.from_arrays(fields, ["term", "uses"])
     return as_lists(np.searchsorted(cells, np.arange(len(texts) + 1) << 32), counted)
 
 
@@ -132,7 +133,7 @@ def _promising_terms(sample: DataFrame, max_terms: int, max_uses: int) -> pa.Tab
     ``share`` is how many of a term's documents are toxic. The evidence is counted from about what
     the luckiest few of all terms would reach by chance.
     """
-    kind = "array<struct<term: long, uses: long>>"
+    kind = "array<struct<term: long, uses: int>>"
     counted = sample.select("toxic", from_characters(sample, "text", kind, _term_counts).alias("t"))
     totals = map(F.expr, ("count_if(toxic) AS yes", "count(*) AS n", "sum(uses) AS uses"))
     counts = counted.selectExpr("toxic", "inline(t)").groupBy("term").agg(*totals)
