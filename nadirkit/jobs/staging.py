@@ -13,7 +13,7 @@ from nadirkit.jobs.retention import clean_log_files, clean_logs
 from nadirkit.operators import staging
 from nadirkit.operators.catalog import newest_snapshot, stamp
 from nadirkit.schemas import ddl
-from nadirkit.session import materialize, passing_copies
+from nadirkit.session import materialize, passing_copies, side_by_side
 from nadirkit.sources.documents import read_parts, write_parts
 from nadirkit.warehouse import Warehouse
 
@@ -112,12 +112,16 @@ def run_refresh(
     generated_at, total = require_staged(staged)
     log.info("Staged %d objects as of %s", total, as_of)
     objects, path = staged.where("kind = 'object'"), f"{warehouse.root}/{SUMMARY}"
-    with passing_copies():
-        by_type = materialize(staging.counts_by_type(objects), "types")
-        write_parts(staging.summary_lines(objects, by_type, generated_at, total), path)
 
-    if log_files:
-        logs = clean_log_files(warehouse, log_files, as_of, horizon)
-    else:
-        logs = clean_logs(warehouse, as_of, horizon)
+    def summarise() -> None:
+        with passing_copies():
+            by_type = materialize(staging.counts_by_type(objects), "types")
+            write_parts(staging.summary_lines(objects, by_type, generated_at, total), path)
+
+    def trim() -> DataFrame:
+        if log_files:
+            return clean_log_files(warehouse, log_files, as_of, horizon)
+        return clean_logs(warehouse, as_of, horizon)
+
+    _, logs = side_by_side(spark, summarise, trim)
     return Refresh(generated_at, total, staging.summarised_types(read_parts(spark, path)), logs)

@@ -18,8 +18,8 @@ BLOCK = timedelta(minutes=15)
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 ROW_BITS = 33
 
-# Rows per slice that are drawn to place the slices' edges. It affects balance, never results.
-DRAWS_PER_SLICE = 50
+# The least rows worth a slice, and how many are drawn to place its edge. Neither affects results.
+MIN_SLICE_ROWS, DRAWS_PER_SLICE = 5000, 50
 
 
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -48,9 +48,9 @@ def numbered(rows: DataFrame, key: str, order: Sequence[Column], index: str) ->
     return shifted.selectExpr(*rows.columns, f"slot + shift AS {index}")
 
 
-def _with_slice(rows: DataFrame, n_slices: int) -> DataFrame:
+def _with_slice(rows: DataFrame, n_rows: int, n_slices: int) -> DataFrame:
     """Cut rows with a unique ``place`` into slices of about equal size that ascend with it."""
-    share = min(1.0, DRAWS_PER_SLICE * n_slices / max(rows.count(), 1))
+    share = min(1.0, DRAWS_PER_SLICE * n_slices / max(n_rows, 1))
     drawn = rows.sample(share, seed=0).selectExpr("sort_array(collect_list(place)) AS drawn")
     edge = f"get(drawn, int(k * size(drawn) div {n_slices}))"
     edges = f"transform(sequence(0L, {n_slices - 1}), k -> {edge})"
@@ -69,19 +69,22 @@ def sorted_and_numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     many of its rows lie in earlier slices, and travels with them as one row that weighs so much.
     Even a mass of equal rows is split. ``rows`` is scanned more than once, so pass stored rows.
     """
-    n_slices = task_count(rows)
+    n_rows = rows.count()
+    n_slices = min(task_count(rows), 1 + n_rows // MIN_SLICE_ROWS)
     place = ", ".join(f"{name} IS NULL, {name}" for name in order)
     placed = rows.selectExpr("*", "monotonically_increasing_id() AS row_id")
-    sliced = _with_slice(placed.selectExpr("*", f"struct({place}, row_id) AS place"), n_slices)
+    placed = placed.selectExpr("*", f"struct({place}, row_id) AS place")
+    sliced = _with_slice(placed, n_rows, n_slices)
     earlier = F.sum("count").over(Window.partitionBy(*keys).orderBy("slice")) - F.col("count")
     carried = sliced.groupBy("slice", *keys).count().select("slice", *keys, earlier.alias("weight"))
     weighed = sliced.selectExpr(*rows.columns, "slice", "1L AS weight", "true AS is_row")
     ascending = [F.asc_nulls_last(name) for name in order]
     so_far = Window.partitionBy("slice", *keys).orderBy("is_row", *ascending)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if n_slices > 1:
+        weighed = weighed.unionByName(carried, allowMissingColumns=True)
     return (
-        weighed.unionByName(carried, allowMissingColumns=True)
-        .repartitionById(n_slices, "slice")
+        weighed.repartitionById(n_slices, "slice")
         .withColumn("index", F.sum("weight").over(so_far) - 1)
         .where("is_row")
         .select(*rows.columns, "index")

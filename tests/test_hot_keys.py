@@ -52,13 +52,13 @@ def test_numbering_across_partitions_equals_a_whole_key_window(spark):
 
 def test_one_shuffle_sorts_and_numbers_even_a_mass_of_equal_rows(spark):
     columns = ("nullif(least(id % 30, 3), 0) AS key", "nullif(least(id, 900), 7) AS v")
-    rows = spark.range(8000).selectExpr(*columns)
+    rows = spark.range(40_000).selectExpr(*columns)
     found = tuples(sorted_and_numbered(rows, ["key"], ["v"]).select("*", F.spark_partition_id()))
     whole_key = Window.partitionBy("key").orderBy(F.asc_nulls_last("v"))
     expected = rows.withColumn("n", F.row_number().over(whole_key) - 1)
     assert_same_rows([row[:3] for row in found], expected)
     assert [row[1] for row in found] == [*sorted(row[1] for row in found[:-1]), None]
-    assert max(Counter(row[3] for row in found).values()) < 2000
+    assert max(Counter(row[3] for row in found).values()) < 10_000
 
 
 def test_the_latitude_series_arrives_in_time_order(spark, data):
