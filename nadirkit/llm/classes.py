@@ -12,7 +12,7 @@ from nadirkit.operators.components import component_roots, with_root
 from nadirkit.operators.joins import Salt
 from nadirkit.session import materialize
 
-LINK_REPORT = "node long, first_id long, n_links long, root long"
+LINK_REPORT = dict.fromkeys(["node", "first_id", "n_links", "root"], "BIGINT")
 
 
 def collapse_copies(members: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def link_report(tiles: pa.RecordBatch, links: Iterable[Pairs]) -> pa.RecordBatch
         np.add.at(n_links, b, copies[a])
         _unite(root, rank[a], rank[b])
     columns = [tiles["node"], tiles["first_id"], pa.array(n_links), pa.array(ids[root[rank]])]
-    return pa.record_batch(columns, ["node", "first_id", "n_links", "root"]).filter(n_links > 0)
+    return pa.record_batch(columns, list(LINK_REPORT)).filter(n_links > 0)
 
 
 def with_classes(members: DataFrame, distinct: DataFrame, reports: DataFrame) -> DataFrame:

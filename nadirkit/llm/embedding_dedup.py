@@ -2,6 +2,7 @@
 
 On unit vectors a cosine threshold is a Euclidean radius. Each hash table cuts several Gaussian
 projections into cells, and vectors that share all those cells in some table are compared exactly.
+In a crowded bucket, exact cosines with a common centre prove most links (see ``swarms``).
 """
 
 import math
@@ -15,16 +16,11 @@ from pyspark.sql import functions as F
 
 from nadirkit.llm.batches import as_lists, computed, list_parts
 from nadirkit.llm.classes import LINK_REPORT, collapse_copies, link_report, with_classes
+from nadirkit.llm.swarms import plan_search
 from nadirkit.llm.text import mix
-from nadirkit.llm.tiles import (
-    BLOCK_ROWS,
-    Pairs,
-    bucket_tiles,
-    first_meetings,
-    map_tiles,
-    with_shared_buckets,
-)
+from nadirkit.llm.tiles import BLOCK_ROWS, Pairs, first_meetings, map_tiles
 from nadirkit.llm.vectors import as_matrix, is_finite
+from nadirkit.schemas import ddl
 from nadirkit.session import materialize
 
 # The width of a cell, in radii.
@@ -32,6 +28,9 @@ CELL_RADII = 5
 
 _COMPONENTS_AT_ONCE = 2**20
 
+# Far more than the rounding error of a cosine.
+_MARGIN = 1e-9
+
 
 def collision_chance(distance: float, width: float) -> float:
     """The probability that one projection puts two points so far apart in the same cell."""
@@ -80,6 +79,14 @@ class StableHashes:
             keys.append(cells.reshape(-1, self.projections) @ weights)
         return as_lists(np.arange(len(matrix) + 1) * self.tables, np.concatenate(keys))
 
+    def in_core(self, rows: pa.RecordBatch, n_drawn: int) -> np.ndarray:
+        """Which vectors lie within half the threshold's angle of the median of the first ones."""
+        matrix, lengths = _rescaled(rows["vector"])
+        units = matrix / lengths[:, None]
+        centre = np.median(units[:n_drawn], axis=0)
+        least = math.sqrt((1 + self.threshold) / 2) + _MARGIN
+        return units @ centre > least * np.linalg.norm(centre)
+
     def verify(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
         """The ``link_report`` of the bucket mates whose cosine reaches the threshold."""
         matrix, lengths = _rescaled(tiles["vector"])
@@ -129,10 +136,15 @@ def embedding_classes(
     hashes = StableHashes.sized_for(distinct.count(), threshold, miss)
     hashed = distinct.withColumn("keys", computed(distinct, "vector", "array<long>", hashes.keys))
     keys = F.expr("transform(keys, key -> xxhash64(key, group, size(vector)))")
-    candidates = with_shared_buckets(materialize(hashed, "hashed"), keys, F.lit(1))
-    tiles = bucket_tiles(candidates, block_rows)
-    tiles = tiles.select("tile", "side", "band", "node", "first_id", "copies", "keys", "vector")
-    classes = with_classes(members, distinct, map_tiles(tiles, hashes.verify, LINK_REPORT))
+    items = materialize(hashed, "hashed").withColumn("load", F.lit(1))
+
+    def with_vector(nodes: DataFrame) -> DataFrame:
+        return nodes.join(distinct.select("node", "vector"), "node")
+
+    tiles, settled = plan_search(items, keys, with_vector, hashes.in_core, block_rows)
+    tiles = tiles.select(*"tile side band node core first_id copies keys vector".split())
+    verified = map_tiles(tiles, hashes.verify, ddl(LINK_REPORT))
+    classes = with_classes(members, distinct, verified.union(settled))
     return classes.selectExpr(
         f"id AS `{id_column}`", "n_links", "class_id AS component_id", "id <=> class_id AS kept"
     )

@@ -7,6 +7,9 @@
    Parthasarathy, *Bayesian Locality Sensitive Hashing for Fast Similarity Search*, 2012).
 4. Only the texts with a surviving partner are fetched, and their pairs are verified exactly.
 
+Among thousands of near copies, exact overlaps with a common centre prove most links beforehand
+(see ``swarms``).
+
 So no link is false. A pair exactly at a threshold of 0.8 is missed with a probability of about
 1e-5, one at 0.85 of under 1e-8.
 """
@@ -26,17 +29,10 @@ from pyspark.sql import functions as F
 
 from nadirkit.llm.batches import as_binary, bounds_of, byte_parts, owners, run_sums
 from nadirkit.llm.classes import LINK_REPORT, collapse_copies, link_report, with_classes
+from nadirkit.llm.swarms import plan_search
 from nadirkit.llm.text import Characters, combine, from_characters, in_portions, mix
-from nadirkit.llm.tiles import (
-    BLOCK_ROWS,
-    Pairs,
-    bucket_tiles,
-    first_meetings,
-    map_tiles,
-    tile_pairs,
-    with_shared_buckets,
-    with_tile,
-)
+from nadirkit.llm.tiles import BLOCK_ROWS, Pairs, first_meetings, map_tiles, tile_pairs, with_tile
+from nadirkit.schemas import ddl
 from nadirkit.session import materialize
 
 # MinHash values, of one byte each, in a band and in one step of the Bayesian comparison.
@@ -186,12 +182,27 @@ class Similarity:
             a, b = self.survivors(signatures, *candidates)
             needed += [pd.unique(x * len(blocks) + block[y]) for x, y in ((a, b), (b, a))]
         rows, others = np.divmod(pd.unique(np.concatenate(needed)), len(blocks))
-        return tiles.select(["node", "block"]).take(rows).append_column("other", blocks[others])
+        travelling = tiles.select(["node", "core", "block"]).take(rows)
+        return travelling.append_column("other", blocks[others])
+
+    def _sets_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return tuple(map(np.concatenate, zip(*map(self.ngram_sets, in_portions(texts)))))
+
+    def in_core(self, rows: pa.RecordBatch, n_drawn: int) -> np.ndarray:
+        """Which texts are so like the n-grams of most of the first ones that any two must link.
+
+        At worst, two texts lack different n-grams of that centre and add different ones.
+        """
+        sizes, ngrams = self._sets_of(rows["text"])
+        drawn, counts = np.unique(ngrams[: sizes[:n_drawn].sum()], return_counts=True)
+        centre = pd.Index(drawn[2 * counts > n_drawn])
+        held = run_sums(centre.get_indexer(ngrams) >= 0, bounds_of(sizes))
+        return (2 * held - len(centre)) / (len(centre) + 2 * (sizes - held)) >= self.threshold
 
     def verify(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
         """The ``link_report`` of the surviving pairs that do reach the threshold."""
         signatures = byte_parts(tiles["signature"])[1].reshape(len(tiles), -1)
-        sizes, ngrams = map(np.concatenate, zip(*map(self.ngram_sets, in_portions(tiles["text"]))))
+        sizes, ngrams = self._sets_of(tiles["text"])
         shared_by = _overlaps(bounds_of(sizes), ngrams)
 
         def links() -> Iterator[Pairs]:
@@ -208,20 +219,25 @@ def _broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def _meetings(distinct: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
-    """The tiles to which each ``node`` must bring its text.
+def _with_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``text`` with each row's ``first_id`` and ``text_hash``."""
+    key = ["first_id", "text_hash"]
+    wanted = _broadcast_if_few(rows.select(key))
+    fetched = texts.withColumnRenamed("id", "first_id").join(wanted, key, "left_semi")
+    return rows.join(fetched.dropDuplicates(key), key).withColumn("text", F.make_valid_utf8("text"))
+
+
+def _meetings(candidates: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
+    """From tiles of candidates, the tiles to which each ``node`` must bring its text.
 
     Texts with the same anchor form blocks, so a small group is verified in one tile, and no text
     travels more often than it has surviving partners. A pair meets in exactly one tile.
     """
-    bands = similarity.bands("signature")
-    load = F.expr(f"greatest(n_ngrams div {NGRAMS_PER_ROW}, 2)")
     block = f"xxhash64(anchor, pmod(xxhash64(fingerprint), ceil(crowding / {block_rows})))"
-    candidates = with_shared_buckets(distinct, bands, load).withColumn("block", F.expr(block))
-    tiles = bucket_tiles(candidates, block_rows)
-    tiles = tiles.select("tile", "side", "band", "node", "block", "signature")
-    needed = map_tiles(tiles, similarity.prune, "node long, block long, other long").distinct()
-    return with_tile(needed, "block", "other").select("node", "tile", "side")
+    tiles = candidates.withColumn("block", F.expr(block))
+    tiles = tiles.select("tile", "side", "band", "node", "core", "block", "signature")
+    needed = map_tiles(tiles, similarity.prune, "node long, core long, block long, other long")
+    return with_tile(needed.distinct(), "block", "other").select("node", "core", "tile", "side")
 
 
 def _classify(texts: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
@@ -237,15 +253,17 @@ def _classify(texts: DataFrame, similarity: Similarity, block_rows: int) -> Data
     )
     members = materialize(members, "sketches")
     distinct = collapse_copies(members)
-    meetings = _meetings(distinct, similarity, block_rows).join(distinct, "node")
-    meetings = materialize(meetings.drop("fingerprint", "n_ngrams"), "meetings")
 
-    key = ["first_id", "text_hash"]
-    wanted = _broadcast_if_few(meetings.select(key))
-    fetched = texts.withColumnRenamed("id", "first_id").join(wanted, key, "left_semi")
-    tiles = meetings.join(fetched.dropDuplicates(key), key)
-    tiles = tiles.withColumn("text", F.make_valid_utf8("text"))
-    return with_classes(members, distinct, map_tiles(tiles, similarity.verify, LINK_REPORT))
+    def with_text(nodes: DataFrame) -> DataFrame:
+        return _with_text(nodes.join(distinct.select("node", "text_hash"), "node"), texts)
+
+    items = distinct.selectExpr("*", f"greatest(n_ngrams div {NGRAMS_PER_ROW}, 2) AS load")
+    bands = similarity.bands("signature")
+    candidates, settled = plan_search(items, bands, with_text, similarity.in_core, block_rows)
+    meetings = _meetings(candidates, similarity, block_rows).join(distinct, "node")
+    meetings = materialize(meetings.drop("fingerprint", "n_ngrams"), "meetings")
+    verified = map_tiles(_with_text(meetings, texts), similarity.verify, ddl(LINK_REPORT))
+    return with_classes(members, distinct, verified.union(settled))
 
 
 def jaccard_classes(
@@ -260,7 +278,7 @@ def jaccard_classes(
     ``n_links`` counts the other rows at or above the threshold, copies and repeated rows included,
     and ``class_id`` is the least id that chains of links reach. A row whose id is null, or whose
     text is null or has no word, links with nothing. Other columns are ignored. ``docs`` is read
-    twice, so pass stored rows. ``block_rows`` affects balance only.
+    up to three times, so pass stored rows. ``block_rows`` affects balance only.
     """
     classes = _classify(docs.select(id_column, text), similarity, block_rows)
     return classes.select(F.col("id").alias(id_column), "class_id", "n_links")

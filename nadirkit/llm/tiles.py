@@ -29,17 +29,17 @@ ALONE, FIRST, SECOND = range(3)
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
-def with_shared_buckets(items: DataFrame, keys: Column, load: Column) -> DataFrame:
-    """The ``items`` that share a bucket with another; ``keys`` lists one bucket per hash table.
+def shared_buckets(items: DataFrame, keys: Column) -> DataFrame:
+    """The nodes that share a bucket with another; ``keys`` lists one bucket per hash table.
 
-    Items have a unique ``node`` and a ``first_id``. They gain their shared ``buckets``, the least
-    ``first_id`` in those as ``anchor``, and the greatest total ``load`` of one as ``crowding``. Of
-    buckets with the same members, only the one in the first table is listed.
+    Items have a unique ``node``, a ``first_id`` and a ``load``. A node comes with its shared
+    ``buckets``, the least ``first_id`` in those as ``anchor``, and the greatest total load of one
+    as ``crowding``. Of buckets with the same members, only the one in the first table is listed.
 
     Buckets are only counted, with partial aggregation, and then joined back in a way that lets
     Spark split a hot one. Only numbers are shuffled for that. Pass stored rows.
     """
-    filed = items.select("node", "first_id", load.alias("load"), F.posexplode(keys))
+    filed = items.select("node", "first_id", "load", F.posexplode(keys))
     filed = filed.selectExpr("node", "first_id", "load", "pos AS band", "xxhash64(pos, col) AS key")
     buckets = filed.groupBy("key").agg(
         F.count("*").alias("size"),
@@ -54,7 +54,7 @@ def with_shared_buckets(items: DataFrame, keys: Column, load: Column) -> DataFra
         F.max("crowding").alias("crowding"),
     )
     unlike = "filter(buckets, (bucket, i) -> NOT bucket.members <=> get(buckets, i - 1).members)"
-    return items.join(per_item.withColumn("buckets", F.expr(unlike)), "node")
+    return per_item.withColumn("buckets", F.expr(unlike))
 
 
 def with_tile(rows: DataFrame, block: str, other: str, *scope: str) -> DataFrame:
@@ -65,13 +65,26 @@ def with_tile(rows: DataFrame, block: str, other: str, *scope: str) -> DataFrame
     return rows.withColumns({"tile": tile, "side": side})
 
 
-def bucket_tiles(items: DataFrame, block_rows: int) -> DataFrame:
-    """Repeat the result of ``with_shared_buckets`` for each of its tiles, with their ``band``."""
+def bucket_tiles(filed: DataFrame, block_rows: int) -> DataFrame:
+    """Repeat each row, a ``node`` in one of its ``shared_buckets``, for each of its tiles.
+
+    The ``n_core`` members that are ``inside`` a core get blocks of their own, which meet only the
+    blocks of the others.
+    """
+    in_core = "inside AND n_core > 0"
+    home = f"if({in_core}, loose + pmod(xxhash64(node), tight), pmod(xxhash64(node), loose))"
     in_blocks = (
-        items.selectExpr("* EXCEPT (buckets)", "inline(buckets)")
-        .selectExpr("*", f"ceil(size / {block_rows}) AS blocks")
-        .selectExpr("*", "pmod(xxhash64(node), blocks) AS part")
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other_part")
+        filed.selectExpr(
+            "*",
+            f"ceil((size - n_core) / {block_rows}) AS loose",
+            f"ceil(n_core / {block_rows}) AS tight",
+        )
+        .where("loose > 0")
+        .selectExpr(
+            "*",
+            f"{home} AS part",
+            f"explode(sequence(0, loose + if({in_core}, 0, tight) - 1)) AS other_part",
+        )
     )
     return with_tile(in_blocks, "part", "other_part", "members")
 
@@ -100,15 +113,20 @@ def map_tiles(
 
 
 def tile_pairs(tiles: pa.RecordBatch) -> Iterator[Pairs]:
-    """The numbers of the rows that meet in each tile, a bounded number of pairs at a time."""
-    tile, side = tiles["tile"].to_numpy(), tiles["side"].to_numpy()
+    """The numbers of the rows that meet in each tile, a bounded number of pairs at a time.
+
+    Rows with the same ``core`` do not meet.
+    """
+    tile, side, core = (tiles[name].to_numpy() for name in ("tile", "side", "core"))
     rows, end = np.arange(len(tile)), np.searchsorted(tile, tile, side="right")
     next_side = np.searchsorted(end * 3 + side, end * 3 + side, side="right")
     begin = np.where(side == ALONE, rows + 1, next_side)
     for part in slices(end - begin, PAIRS_AT_ONCE):
         counts = end[part] - begin[part]
         shift = np.repeat(begin[part] - bounds_of(counts)[:-1], counts)
-        yield np.repeat(rows[part], counts), shift + np.arange(len(shift))
+        a, b = np.repeat(rows[part], counts), shift + np.arange(len(shift))
+        apart = core[a] != core[b]
+        yield a[apart], b[apart]
 
 
 def first_meetings(tiles: pa.RecordBatch, keys: np.ndarray) -> Iterator[Pairs]:

@@ -6,7 +6,7 @@ import pytest
 
 from nadirkit.llm import jaccard_join, queries
 from nadirkit.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_classes
-from nadirkit.llm.tiles import ALONE, FIRST, SECOND, bucket_tiles, tile_pairs, with_shared_buckets
+from nadirkit.llm.tiles import ALONE, FIRST, SECOND, bucket_tiles, shared_buckets, tile_pairs
 from tests.llm.corpus import DOCUMENTS, brute_classes, stored, words
 from tests.support.compare import assert_same_rows, tuples
 
@@ -100,13 +100,15 @@ def test_pruning_drops_distant_pairs_early_and_keeps_those_at_the_threshold():
 
 def test_a_crowded_bucket_is_cut_into_bounded_tiles(spark):
     items = spark.range(1000).selectExpr("id AS node", "id AS first_id", "array(1, 1) AS keys")
-    tiles = bucket_tiles(with_shared_buckets(items, items["keys"], items["node"]), block_rows=100)
+    shared = shared_buckets(items.selectExpr("*", "node AS load"), items["keys"])
+    filed = shared.selectExpr("node", "false AS inside", "0 AS n_core", "inline(buckets)")
+    tiles = bucket_tiles(filed, block_rows=100)
     sizes = [size for _, size in tuples(tiles.groupBy("tile").count())]
     assert len(sizes) == 55 and max(sizes) < 260
 
 
 def test_rows_meet_within_one_block_or_across_two():
     sides = [ALONE, ALONE, ALONE, FIRST, FIRST, SECOND, FIRST, SECOND, SECOND]
-    tiles = pa.record_batch({"tile": [1, 1, 1, 2, 2, 2, 3, 4, 4], "side": sides})
+    tiles = pa.record_batch({"tile": [1, 1, 1, 2, 2, 2, 3, 4, 4], "side": sides, "core": range(9)})
     pairs = [pair for a, b in tile_pairs(tiles) for pair in zip(a, b)]
     assert pairs == [(0, 1), (0, 2), (1, 2), (3, 5), (4, 5)]
