@@ -15,7 +15,7 @@ from nadirkit.llm.packing import cut_pieces, pack_pieces
 from nadirkit.llm.quality import quality_score, train_quality
 from nadirkit.llm.token_counts import with_token_count
 from nadirkit.llm.top_k import top_k
-from nadirkit.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity
+from nadirkit.llm.toxicity import ToxicityModel, toxicity_findings, toxicity_score, train_toxicity
 from nadirkit.llm.vocabulary import read_tokenizer
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -95,11 +95,24 @@ def document_lengths(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's toxicity, by a model that saw no label of the ``held_out`` quarter."""
+    """Each document's toxicity, by a model that saw no label of the ``held_out`` quarter.
+
+    ``n_offending`` sentences would convict it alone. The worst of those, or the first of equally
+    bad ones, is given by its place in characters from 0.
+    """
     docs = _table(spark, sf_dir, "documents")
-    score = toxicity_score(docs, _toxicity_model(spark, sf_dir))
-    scored = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+    found = toxicity_findings(docs, _toxicity_model(spark, sf_dir), TOXIC_FROM)
+    scored = docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+    worst = "get(sentences, int(array_position(sentences.score, array_max(sentences.score))) - 1)"
+    return scored.select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.size("sentences").alias("n_offending"),
+        F.expr(f"{worst}.start AS worst_start"),
+        F.expr(f"{worst}.length AS worst_length"),
+    )
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

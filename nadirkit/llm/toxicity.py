@@ -99,16 +99,21 @@ class ToxicityModel:
     def document_scores(self, texts: Characters) -> pa.Array:
         """The noisy-or of each text's sentences and the leak."""
         sentences, log_odds = self._log_odds(texts)
-        hazard = np.bincount(owners(sentences.bounds), np.logaddexp(0, log_odds), len(texts))
+        return self._noisy_or(sentences.bounds, log_odds)
+
+    def _noisy_or(self, bounds: np.ndarray, log_odds: np.ndarray) -> pa.Array:
+        hazard = np.bincount(owners(bounds), np.logaddexp(0, log_odds), len(bounds) - 1)
         return pa.array(-np.expm1(-self.leak - hazard))
 
-    def sentence_scores(self, texts: Characters, least: float) -> pa.Array:
-        """For each text, its sentences that score at least ``least``."""
+    def findings(self, texts: Characters, least: float) -> pa.Array:
+        """Each text's ``score``, and its ``sentences`` that score at least ``least``."""
         (starts, ends, bounds), log_odds = self._log_odds(texts)
         scores = sigmoid(log_odds)
         fields = [starts - texts.bounds[owners(bounds)], ends - starts, scores]
         sentences = pa.StructArray.from_arrays(fields, ["start", "length", "score"])
-        return as_lists(bounds_of(scores >= least)[bounds], sentences.filter(scores >= least))
+        found = as_lists(bounds_of(scores >= least)[bounds], sentences.filter(scores >= least))
+        whole = self._noisy_or(bounds, log_odds)
+        return pa.StructArray.from_arrays([whole, found], ["score", "sentences"])
 
 
 def _distinct_examples(examples: DataFrame) -> DataFrame:
@@ -222,6 +227,18 @@ def toxicity_score(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     return from_characters(docs, text, "double", model.document_scores)
 
 
+def toxicity_findings(
+    docs: DataFrame, model: ToxicityModel, least: float, text: str = "text"
+) -> Column:
+    """In one pass, the ``toxicity_score`` as ``score`` and the ``sentences`` that reach ``least``.
+
+    Each sentence has its ``start``, in characters from 0, its ``length`` and its ``score``. A null
+    or empty text has none.
+    """
+    kind = f"struct<score: double, sentences: {_SENTENCES}>"
+    return from_characters(docs, text, kind, lambda texts: model.findings(texts, least))
+
+
 def offending_sentences(
     docs: DataFrame,
     model: ToxicityModel,
@@ -235,10 +252,9 @@ def offending_sentences(
     sentences again. Other columns are ignored.
     """
     docs = docs.select(id_column, text).toDF("id", "text")
-    found = from_characters(docs, "text", _SENTENCES, lambda t: model.sentence_scores(t, least))
     return (
-        docs.withColumn("found", found)
-        .selectExpr("id", "text", "inline(found)")
+        docs.withColumn("found", toxicity_findings(docs, model, least))
+        .selectExpr("id", "text", "inline(found.sentences)")
         .selectExpr(
             f"id AS `{id_column}`",
             "start",

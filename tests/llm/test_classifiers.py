@@ -41,6 +41,12 @@ def test_held_out_labels_are_predicted_and_never_used(spark, corpus, tmp_path):
     rows = dicts(queries.toxicity_scores(spark, corpus))
     assert all(r["held_out"] == (zlib.crc32(b"%d" % r["doc_id"]) % 4 == 2) for r in rows)
     assert all(r["predicted"] == (kind_of(r["doc_id"]) == "toxic") for r in rows)
+    texts = dict(stored(corpus, "documents", "doc_id", "text"))
+    for row in rows:
+        assert (row["n_offending"] > 0) == (row["worst_start"] is not None) == row["predicted"]
+        if row["predicted"]:
+            worst = texts[row["doc_id"]][row["worst_start"] :][: row["worst_length"]]
+            assert any(insult in worst.lower() for insult in INSULTS) and ". " not in worst
 
     flipped = "if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic) AS toxic"
     labels = table(spark, corpus, "labels").selectExpr("doc_id", flipped)
