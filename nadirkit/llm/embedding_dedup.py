@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nadirkit.llm.batches import as_lists, computed, list_parts
+from nadirkit.llm.batches import as_lists, bounds_of, computed, owners
 from nadirkit.llm.classes import LINK_REPORT, collapse_copies, link_report, with_classes
 from nadirkit.llm.swarms import plan_search
 from nadirkit.llm.text import mix
@@ -46,6 +46,14 @@ def _rescaled(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return matrix, np.linalg.norm(matrix, axis=1)
 
 
+def _earlier_keys(earlier: pa.ListArray, tables: int) -> np.ndarray:
+    """Per row and table, its ``earlier`` shared bucket there, or else a key that it alone has."""
+    keys = np.repeat(np.arange(len(earlier))[:, None], tables, axis=1)
+    rows, buckets = owners(bounds_of(earlier.value_lengths().to_numpy())), earlier.flatten()
+    keys[rows, buckets.field("band").to_numpy()] = buckets.field("members").to_numpy()
+    return keys
+
+
 @dataclass(frozen=True)
 class StableHashes:
     """A family of hash tables for one cosine threshold."""
@@ -90,7 +98,7 @@ class StableHashes:
     def verify(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
         """The ``link_report`` of the bucket mates whose cosine reaches the threshold."""
         matrix, lengths = _rescaled(tiles["vector"])
-        keys = list_parts(tiles["keys"])[1].reshape(len(tiles), -1)
+        keys = _earlier_keys(tiles["earlier"], self.tables)
 
         def links() -> Iterator[Pairs]:
             for pairs in map(np.array, first_meetings(tiles, keys)):
@@ -142,7 +150,9 @@ def embedding_classes(
         return nodes.join(distinct.select("node", "vector"), "node")
 
     tiles, settled = plan_search(items, keys, with_vector, hashes.in_core, block_rows)
-    tiles = tiles.select(*"tile side band node core first_id copies keys vector".split())
+    # All its keys would outweigh a vector, and only these can show that a pair has met before.
+    tiles = tiles.withColumn("earlier", F.expr("filter(buckets, bucket -> bucket.band < band)"))
+    tiles = tiles.select(*"tile side band node core first_id copies earlier vector".split())
     verified = map_tiles(tiles, hashes.verify, ddl(LINK_REPORT))
     classes = with_classes(members, distinct, verified.union(settled))
     return classes.selectExpr(
