@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nadirkit.llm.batches import bounds_of, prepare, slices
-from nadirkit.operators.joins import lookup
 from nadirkit.session import task_count
 
 # Members of a bucket per block.
@@ -47,7 +46,10 @@ def shared_buckets(items: DataFrame, keys: Column) -> DataFrame:
         F.min("first_id").alias("anchor"),
         F.sum("load").alias("crowding"),
     )
-    shared = lookup(filed.select("node", "band", "key"), buckets.where("size > 1"), ["key"])
+    # A changed key gives the counts the shuffle of their own that splitting a hot key requires.
+    # Unlike a struct, a plain number is sorted by radix.
+    buckets = buckets.where("size > 1").selectExpr("~key AS complement", "* EXCEPT (key)")
+    shared = filed.selectExpr("node", "band", "~key AS complement").join(buckets, "complement")
     per_item = shared.groupBy("node").agg(
         F.expr("sort_array(collect_list(struct(members, band, size))) AS buckets"),
         F.min("anchor").alias("anchor"),
