@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nadirkit.operators.joins import lookup
+from nadirkit.operators.sequences import numbered
+from nadirkit.session import configure, materialize
 
-# Turn numbers per output row. This bounds what one task gathers of a runaway conversation.
+# Turns of each side per output row. This bounds what one task gathers of a runaway conversation.
 PART_TURNS = 1024
 
 SIDES = ("chosen", "rejected")
@@ -68,6 +70,18 @@ def _tidy_turns(turns: DataFrame, id_column: str, template: ChatTemplate) -> Dat
     )
 
 
+def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Number each side's distinct turns afresh from 0, and give each its ``part``.
+
+    The given numbers will not do, as they may repeat, leave gaps or differ between the sides.
+    """
+    talks = turns.selectExpr("struct(id, side) AS talk", "turn", "role", "text").distinct()
+    placed = numbered(talks, "talk", [*map(F.col, ("turn", "role", "text"))], "position")
+    return placed.selectExpr(
+        "talk.*", "position AS turn", "role", "text", f"position div {part_turns} AS part"
+    )
+
+
 def _side_by_side(turns: DataFrame, content: str) -> DataFrame:
     """Per ``id`` and ``part``, the distinct values of ``content`` on each side, in order."""
     lists = (f"sort_array(collect_set(if(side = '{s}', {content}, NULL))) AS {s}" for s in SIDES)
@@ -97,24 +111,31 @@ def format_preferences(
     The prompt followed by a completion is that whole conversation. A mask lists stretches of
     characters of its completion, counted from 0 and without their end.
 
-    A row covers ``part_turns`` turn numbers, so any ordinary pair is the one row of part 0. The
-    texts of a longer pair are those of its parts, joined in order.
+    A row covers at most ``part_turns`` turns of each side, however they are numbered, so any
+    ordinary pair is the one row of part 0. The texts of a longer pair are those of its parts,
+    joined in order. The inputs are read more than once, so pass stored rows.
 
     Turns are equal if role and text are. Equal conversations have empty completions, and one that
     the other side lacks has an empty prompt. A null number comes first, a null role is ``unknown``
     and a null text is empty. Repeated rows count once, and other turns with one number are ordered
     by role and text. Rows without an id, and other columns, are ignored.
     """
+    configure(chosen.sparkSession)
     first, second = (
         _tidy_turns(turns, id_column, template).withColumn("side", F.lit(side))
         for side, turns in zip(SIDES, (chosen, rejected))
     )
-    turns = first.union(second).withColumn("part", F.expr(f"greatest(turn div {part_turns}, 0)"))
+    turns = first.union(second)
+    sizes = turns.groupBy("id").count()
+    long_ids = materialize(sizes.where(F.col("count") > part_turns).select("id"), "long-pairs")
+    short = turns.join(long_ids, "id", "left_anti").withColumn("part", F.lit(0))
+    long = _in_parts(turns.join(long_ids, "id", "left_semi"), part_turns)
+
     equal = "zip_with(chosen, rejected, (a, b) -> a.role <=> b.role AND a.text <=> b.text)"
     shared = f"if(fork IS NULL, int(array_position(array_append({equal}, false), false)) - 1, 0)"
     pairs = (
-        _side_by_side(turns, "struct(turn, role, text)")
-        .join(_parts_after_fork(turns), ["id", "part"], "left")
+        _side_by_side(short.unionByName(long), "struct(turn, role, text)")
+        .join(_parts_after_fork(long), ["id", "part"], "left")
         .withColumn("n_prompt_turns", F.expr(shared))
     )
     columns = [template.render(F.expr("slice(chosen, 1, n_prompt_turns)")).alias("prompt")]
