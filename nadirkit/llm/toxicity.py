@@ -18,7 +18,7 @@ from nadirkit.llm.batches import as_lists, bounds_of, list_parts, owners
 from nadirkit.llm.fitting import minimise, sigmoid
 from nadirkit.llm.jaccard_join import Similarity
 from nadirkit.llm.text import CAPITAL, DIGIT, LETTER, Characters, Spans, from_characters
-from nadirkit.session import materialize
+from nadirkit.session import materialize, passing_copies
 
 # Word beginnings of these lengths are terms too, so that inflected forms share their evidence.
 STEM_LENGTHS = (4, 6)
@@ -33,6 +33,9 @@ MOST_LEAK = 0.1
 # A term is tried if at least so many toxic documents hold it, at so many times the usual odds.
 LEAST_SUPPORT, LEAST_ODDS_RATIO = 2, 4.0
 
+# One example is charged for at most so many uses of a term, so that a rant cannot price it out.
+CHARGED_USES = 100
+
 # So many terms may owe their place among the trusted ones to luck.
 LUCKY_TERMS = 20
 
@@ -140,7 +143,8 @@ def _promising_terms(sample: DataFrame, max_terms: int, max_uses: int) -> pa.Tab
     """
     kind = "array<struct<term: long, uses: int>>"
     counted = sample.select("toxic", from_characters(sample, "text", kind, _term_counts).alias("t"))
-    totals = map(F.expr, ("count_if(toxic) AS yes", "count(*) AS n", "sum(uses) AS uses"))
+    charged = f"sum(least(uses, {CHARGED_USES})) AS uses"
+    totals = map(F.expr, ("count_if(toxic) AS yes", "count(*) AS n", charged))
     counts = counted.selectExpr("toxic", "inline(t)").groupBy("term").agg(*totals)
     counts = materialize(counts, "term-counts")
     usual = "(coalesce(sum(yes), 0) + 1) / (coalesce(sum(n), 0) + 2)"
@@ -157,6 +161,17 @@ def _promising_terms(sample: DataFrame, max_terms: int, max_uses: int) -> pa.Tab
     return best.filter(np.cumsum(best["uses"].to_numpy()) <= max_uses)
 
 
+def _bags_within(sample: DataFrame, terms: np.ndarray, max_uses: int) -> pa.Table:
+    """Each example's ``bag`` and label, less the largest bags if all exceed ``max_uses``."""
+    untrained = ToxicityModel(terms, np.zeros(len(terms)), 0.0)
+    bag = from_characters(sample, "text", "array<long>", untrained.bags).alias("bag")
+    bags = materialize(sample.select("lot", "toxic", bag), "bags")
+    sizes = np.sort(bags.select(F.size("bag")).toArrow().column(0).to_numpy())
+    too_large = sizes[np.cumsum(sizes) > max_uses]
+    fitting = bags.where(F.size("bag") < int(too_large[0])) if len(too_large) else bags
+    return fitting.toArrow().sort_by("lot")
+
+
 def _fit_weights(bags: pa.Array, toxic: np.ndarray, terms: pa.Table) -> tuple[np.ndarray, float]:
     """The likeliest weights of ``terms``, none negative, and the leak.
 
@@ -198,7 +213,7 @@ def train_toxicity(
 
     The sample is the ``max_examples`` labelled ids with the least hashes, and Spark counts its
     terms. Only the occurrences of the ``max_terms`` most telling ones, at most ``max_uses``, are
-    collected for the fit.
+    collected for the fit. If there are more, the examples with the most are left out of it.
 
     Null ids and labels are ignored. Copies and near copies are one example, and an id or text with
     several labels is toxic if any says so. Without toxic examples, everything scores near 0.
@@ -207,13 +222,11 @@ def train_toxicity(
     chosen = labels.groupBy("id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(max_examples)
     examples = docs.select(id_column, text).toDF("id", "text").join(F.broadcast(chosen), "id")
-    sample = _distinct_examples(examples)
-
-    promising = _promising_terms(sample, max_terms, max_uses)
-    terms = promising["term"].to_numpy()
-    untrained = ToxicityModel(terms, np.zeros(len(terms)), 0.0)
-    bags = sample.withColumn("bag", from_characters(sample, "text", "array<long>", untrained.bags))
-    bags = bags.select("lot", "bag", "toxic").orderBy("lot").limit(max_examples).toArrow()
+    with passing_copies():
+        sample = _distinct_examples(examples)
+        promising = _promising_terms(sample, max_terms, max_uses)
+        terms = promising["term"].to_numpy()
+        bags = _bags_within(sample, terms, max_uses)
     weights, leak = _fit_weights(bags["bag"].combine_chunks(), bags["toxic"].to_numpy(), promising)
     return ToxicityModel(terms[weights > 0], weights[weights > 0], leak)
 
