@@ -162,11 +162,24 @@ class LabelModel(NamedTuple):
         return sigmoid(odds + (votes == GOOD) @ for_good - (votes == BAD) @ for_bad)
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
+class Limits(NamedTuple):
+    """The lowest and highest value allowed for each estimate of a ``LabelModel``."""
+
+    prior: tuple[float, float] = (0, 1)
+    right_on_good: tuple[float, float] = (0, 1)
+    right_on_bad: tuple[float, float] = (0, 1)
+
+
+# Each rule looks for one kind of junk and spares nearly all prose. Without these limits, a source
+# that pours in one kind would come to define junk, and the other kinds would pass for good.
+PLAUSIBLE = Limits(prior=(0.75, 1), right_on_good=(0.95, 1), right_on_bad=(0.2, 0.6))
+
+
+def fit_label_model(votes: np.ndarray, counts: np.ndarray, limits: Limits = Limits()) -> LabelModel:
     """Expectation-maximisation over distinct rows of ``votes`` and the documents that got each.
 
     It starts from the belief that rules seldom reject good text and catch half of the bad, and
-    gives that belief the weight of a few documents. This keeps the classes from swapping.
+    gives that belief the weight of a few documents. Every step maximises within the ``limits``.
     """
     belief = model = LabelModel(0.8, np.full(votes.shape[1], 0.99), np.full(votes.shape[1], 0.5))
     counts = counts * (votes != ABSTAIN).any(axis=1)
@@ -176,11 +189,13 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
 
     for _ in range(500):
         good = counts * model.posterior(votes)
-        previous, model = model, LabelModel(
+        estimates = (
             (good.sum() + 5 * belief.prior) / (counts.sum() + 5),
             accuracy(good, GOOD, belief.right_on_good),
             accuracy(counts - good, BAD, belief.right_on_bad),
         )
+        previous = model
+        model = LabelModel(*(np.clip(found, *allowed) for found, allowed in zip(estimates, limits)))
         if np.allclose(np.hstack(previous), np.hstack(model), rtol=0, atol=1e-9):
             break
     return model
@@ -225,16 +240,18 @@ def train_quality(
     """Fit the label model to all of ``docs``, and the scorer to a bounded sample of them.
 
     Only one row per pattern of votes, of at most 3 to the power of the rules, leaves the executors
-    for the label model. The sample is drawn by a hash of the text and holds each text once: about
-    ``sample_words`` words, in at most ``max_examples`` texts. Null and empty texts take no part.
-    Without any documents, every text gets the prior. ``docs`` is read twice, so pass stored rows.
+    for the label model. The sample is drawn by a hash of the text: about ``sample_words`` words, in
+    at most ``max_examples`` texts. Copies count once in both, so they do not change the model. Null
+    and empty texts take no part. Without any documents, every text gets the prior. ``docs`` is read
+    twice, so pass stored rows.
     """
     texts = docs.select(text_or_empty(text).alias("text"))
     ballot = from_characters(texts, "text", "struct<pattern: long, n_words: long>", _ballots)
-    tally = texts.select(ballot.alias("ballot")).select("ballot.*").groupBy("pattern")
+    ballots = texts.select(F.xxhash64("text").alias("hash"), ballot.alias("ballot"))
+    tally = ballots.select("hash", "ballot.*").distinct().groupBy("pattern")
     tally = tally.agg(F.count("*"), F.sum("n_words")).toArrow().sort_by("pattern")
     patterns, counts, n_words = (column.to_numpy() for column in tally.columns)
-    labels = fit_label_model(_digits(patterns), counts)
+    labels = fit_label_model(_digits(patterns), counts, PLAUSIBLE)
 
     drawn = texts.selectExpr("text", "pmod(xxhash64(text), 1L << 53) / (1L << 53) AS lot")
     drawn = drawn.where(F.col("lot") < sample_words / max(int(n_words.sum()), 1)).distinct()
