@@ -10,7 +10,7 @@ from nadirkit.llm import queries
 from nadirkit.llm.quality import ABSTAIN, BAD, GOOD, fit_label_model, quality_score, train_quality
 from nadirkit.llm.text import Characters
 from nadirkit.llm.toxicity import offending_sentences, toxicity_score, train_toxicity
-from tests.llm.corpus import DOCUMENTS, INSULTS, junk, kind_of, plan_of, prose, stored
+from tests.llm.corpus import DOCUMENTS, INSULTS, junk, kind_of, plan_of, prose, stored, words
 from tests.support.compare import assert_same_rows, dicts, tuples
 
 
@@ -93,6 +93,15 @@ def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, corpus)
     assert found[0] < 0.05 and found[1] > 0.5
 
 
+def test_an_endless_rant_among_the_examples_costs_no_term(spark, corpus):
+    rant = spark.createDataFrame([(-1, f"{' '.join(INSULTS)}. " * 30_000)], DOCUMENTS)
+    docs = table(spark, corpus, "documents").drop("source").union(rant)
+    labels = table(spark, corpus, "labels").union(rant.selectExpr("doc_id", "1"))
+    model = train_toxicity(docs, labels, max_uses=20_000)
+    clean, *toxic = scores(spark, toxicity_score, model, ["Ta il mon.", *INSULTS])
+    assert clean < 0.05 and min(toxic) > 0.5
+
+
 def test_models_of_no_documents_reject_no_text(spark):
     nothing = spark.createDataFrame([], f"{DOCUMENTS}, toxic int")
     assert scores(spark, toxicity_score, train_toxicity(nothing, nothing), ["Ta."])[0] < 0.05
@@ -118,6 +127,24 @@ def test_quality_is_learnt_without_labels_even_from_a_small_sample(spark, corpus
     assert found[:3] == [0, 0, 0] and min(found[3:8]) > 0.5 and max(found[8:]) < 0.5
 
 
+def test_copies_do_not_change_the_quality_model(spark, corpus):
+    docs = table(spark, corpus, "documents").select("text")
+    copies = spark.createDataFrame([(junk(random.Random(4)),)] * 5000, "text string")
+    once, often = (train_quality(docs.union(copies.limit(n)), "text", 30_000) for n in (1, 5000))
+    assert once.bias == often.bias and np.array_equal(once.weights, often.weights)
+
+
+@pytest.mark.parametrize("n_shouted", [300, 3000])
+def test_a_flood_of_one_kind_of_junk_does_not_clear_the_others(spark, corpus, n_shouted):
+    rng = random.Random(5)
+    flood = [("!!! ".join(words(rng, 60)).upper(),) for _ in range(n_shouted)]
+    docs = table(spark, corpus, "documents").select("text")
+    model = train_quality(docs.union(spark.createDataFrame(flood, "text string")))
+    good, bad = ["Ta.", *(prose(rng, n) for n in (1, 2, 10))], [junk(rng) for _ in range(30)]
+    found = scores(spark, quality_score, model, good + bad)
+    assert min(found[:4]) > 0.5 > max(found[4:])
+
+
 @pytest.mark.parametrize("query", [queries.toxicity_scores, queries.quality_scores])
 def test_scoring_reads_each_text_once_and_shuffles_nothing(spark, corpus, query):
     plan = plan_of(query(spark, corpus))
