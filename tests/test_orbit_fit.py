@@ -56,6 +56,29 @@ def test_every_fix_of_a_month_is_fitted_in_low_and_in_24_hour_orbits(spark):
     assert max(fit["rms_km"] for fit in fits) < 2
 
 
+def arc_and_old_fix(spark, truth: dict):
+    """Two minutes of fixes, the last of them about 100 m off, and one fix from a week before."""
+    track = plain_orbits.ground_track(truth, [at(hours=-170), *instants(at(), 10, 12)])
+    rows = [
+        ("A", 1, round(lat, 4), round(lon + 0.001 * (n == 12), 4), round(km, 2), time)
+        for n, (lat, lon, km, time) in enumerate(track)
+    ]
+    return positions(spark, rows)
+
+
+def test_one_old_fix_is_pulled_in_beside_a_recent_arc(spark):
+    truth = element_row(1, bstar=0.0)
+    (fit,) = dicts(fit_orbits(arc_and_old_fix(spark, truth), frame(spark, ELEMENT_ROW, [])))
+    assert (fit["status"], fit["n_fixes"], fit["n_inliers"]) == ("fitted", 13, 13)
+    assert abs(fit["mean_motion"] - truth["mean_motion"]) < 1e-6
+
+
+def test_an_orbit_still_moving_towards_an_old_fix_is_unsettled(spark):
+    seen = arc_and_old_fix(spark, element_row(1, bstar=0.0))
+    (fit,) = dicts(fit_orbits(seen, frame(spark, ELEMENT_ROW, []), max_iterations=3))
+    assert (fit["status"], fit["n_inliers"]) == ("unsettled", 12)
+
+
 def test_fitted_orbits_reproduce_the_positions(spark, data):
     fits = dicts(orbits.orbit_fit_from_positions(spark, data))
     fitted = {fit["norad_id"]: fit for fit in fits if fit["status"] == "fitted"}
