@@ -50,11 +50,20 @@ RULES = {
     "commonest": Rule(0.2, 0.35),
     "in_repeated_phrase": Rule(0.3, 0.7),
     "in_odd_sentence": Rule(0.3, 0.7),
+    # Most junk has no overlong word either, so this rule never votes for a text.
+    "overlong": Rule(-np.inf, 0.5),
 }
 ABSTAIN, GOOD, BAD = range(3)
 
-# Shares of fewer words say little, so the rules abstain.
-LEAST_WORDS = 20
+# Shares say little in a text that falls short of both, so the rules abstain.
+LEAST_WORDS, LEAST_CHARACTERS = 20, 200
+
+# A longer word is overlong, and counts as one more word for every so many further characters.
+LONGEST_WORD, USUAL_WORD = 40, 6
+
+# What a text of nothing but such further words loses in log odds, at least. The scorer may learn
+# more, but its sample need not hold a single such text.
+LEAST_OVERLONG_COST = 10.0
 
 # The scorer adds so many featureless words to a text, which keeps a tiny one near the prior.
 BLANK_WORDS = 6
@@ -77,6 +86,14 @@ class _Words:
         self._kinds = np.bitwise_or.reduceat(texts.kinds, np.stack([starts, ends], 1).ravel())[::2]
         marks = texts.has(PUNCTUATION | SYMBOL)
 
+        # In a script without spaces a whole paragraph is one word, so its length is no fault.
+        lengths = ends - starts
+        lengths[2 * texts.count_unspaced(starts, ends) > lengths] = USUAL_WORD
+        self.worth = 1 + np.maximum(lengths - LONGEST_WORD + USUAL_WORD - 1, 0) // USUAL_WORD
+        self.sizes = run_sums(self.worth, self.bounds)
+        self.characters = run_sums(lengths, self.bounds)
+
+        self.overlong = lengths > LONGEST_WORD
         self.with_symbol = self._kinds & SYMBOL != 0
         self.without_letter = self._kinds & (LETTER | CAPITAL) == 0
         self.with_piled_marks = marks[ends - 1] & marks[ends - 2]
@@ -118,14 +135,20 @@ class _Words:
         hashed = [mix(combine(values, kind + 1)) for kind, values in enumerate(kinds)]
         return (np.array(hashed) >> 64 - FEATURE_BITS).astype(np.int64)
 
+    def excess(self) -> np.ndarray:
+        """Per text: the share of it by which its words are overlong, as one more feature."""
+        return (self.sizes - self.counts) / (self.sizes + BLANK_WORDS)
+
 
 def _votes(words: _Words) -> np.ndarray:
     """Each text's votes as the digits of a number in base 3."""
     patterns = np.zeros(len(words.counts), np.int64)
     for place, (name, rule) in enumerate(RULES.items()):
-        share = run_sums(getattr(words, name), words.bounds) / np.maximum(words.counts, 1)
+        found = run_sums(getattr(words, name) * words.worth, words.bounds)
+        share = found / np.maximum(words.sizes, 1)
         patterns += 3**place * (GOOD * (share <= rule.good_up_to) + BAD * (share > rule.bad_above))
-    return np.where(words.counts >= LEAST_WORDS, patterns, ABSTAIN)
+    short = (words.counts < LEAST_WORDS) & (words.characters < LEAST_CHARACTERS)
+    return np.where(short, ABSTAIN, patterns)
 
 
 def _digits(patterns: np.ndarray) -> np.ndarray:
@@ -134,7 +157,7 @@ def _digits(patterns: np.ndarray) -> np.ndarray:
 
 def _ballots(texts: Characters) -> pa.Array:
     words = _Words(texts)
-    return pa.StructArray.from_arrays([_votes(words), words.counts], ["pattern", "n_words"])
+    return pa.StructArray.from_arrays([_votes(words), words.sizes], ["pattern", "n_words"])
 
 
 def _examples(texts: Characters) -> pa.Array:
@@ -142,9 +165,10 @@ def _examples(texts: Characters) -> pa.Array:
     cells, uses = np.unique(words.text_of << FEATURE_BITS | words.features(), return_counts=True)
     text_of, feature = np.divmod(cells, 1 << FEATURE_BITS)
     bounds = np.searchsorted(text_of, np.arange(len(texts) + 1))
-    values = (uses / (words.counts[text_of] + BLANK_WORDS)).astype(np.float32)
+    values = (uses / (words.sizes[text_of] + BLANK_WORDS)).astype(np.float32)
     fields = [_votes(words), as_lists(bounds, feature.astype(np.int32)), as_lists(bounds, values)]
-    return pa.StructArray.from_arrays(fields, ["pattern", "features", "values"])
+    names = ["pattern", "features", "values", "excess"]
+    return pa.StructArray.from_arrays([*fields, words.excess()], names)
 
 
 class LabelModel(NamedTuple):
@@ -208,12 +232,14 @@ class QualityModel:
     labels: LabelModel
     bias: float
     weights: np.ndarray
+    overlong_cost: float
 
     def scores(self, texts: Characters) -> pa.Array:
         """The probability that each text is good; 0 for one without words."""
         words = _Words(texts)
         totals = np.bincount(words.text_of, self.weights[words.features()].sum(axis=0), len(texts))
-        scores = sigmoid(self.bias + totals / (words.counts + BLANK_WORDS))
+        odds = self.bias + totals / (words.sizes + BLANK_WORDS)
+        scores = sigmoid(odds - self.overlong_cost * words.excess())
         return pa.array(scores * (words.counts > 0))
 
 
@@ -222,16 +248,21 @@ def _fit_scorer(examples: pa.Table, labels: LabelModel) -> QualityModel:
     targets = labels.posterior(_digits(examples["pattern"].to_numpy()))
     bounds, features = list_parts(examples["features"].combine_chunks())
     _, values = list_parts(examples["values"].combine_chunks())
+    excess = examples["excess"].to_numpy()
     (column, used), row = pd.factorize(features), owners(bounds)
     bias = float(np.log(labels.prior / (1 - labels.prior)))
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        errors = sigmoid(bias + np.bincount(row, weights[column] * values, len(targets))) - targets
-        return np.bincount(column, errors[row] * values, len(used)) + PENALTY * weights
+        odds = bias + np.bincount(row, weights[column] * values, len(targets))
+        errors = sigmoid(odds - weights[-1] * excess) - targets
+        slopes = np.bincount(column, errors[row] * values, len(used))
+        return np.append(slopes, -(errors * excess).sum()) + PENALTY * weights
 
+    lowest = np.append(np.full(len(used), -np.inf), LEAST_OVERLONG_COST)
+    fitted = minimise(gradient, np.maximum(lowest, 0), steps=120, rate=0.5, lowest=lowest)
     weights = np.zeros(1 << FEATURE_BITS, np.float32)
-    weights[used] = minimise(gradient, np.zeros(len(used)), steps=120, rate=0.5)
-    return QualityModel(labels, bias, weights)
+    weights[used] = fitted[:-1]
+    return QualityModel(labels, bias, weights, float(fitted[-1]))
 
 
 def train_quality(
@@ -255,7 +286,7 @@ def train_quality(
 
     drawn = texts.selectExpr("text", "pmod(xxhash64(text), 1L << 53) / (1L << 53) AS lot")
     drawn = drawn.where(F.col("lot") < sample_words / max(int(n_words.sum()), 1)).distinct()
-    kind = "struct<pattern: long, features: array<int>, values: array<float>>"
+    kind = "struct<pattern: long, features: array<int>, values: array<float>, excess: double>"
     examples = drawn.select("lot", from_characters(drawn, "text", kind, _examples).alias("example"))
     examples = examples.select("lot", "example.*").where(F.col("pattern") != ABSTAIN)
     return _fit_scorer(examples.orderBy("lot").limit(max_examples).toArrow(), labels)

@@ -25,6 +25,9 @@ TEXT_AT_ONCE = 2**18
 # Unicode has no letters, digits or spaces beyond its fourth plane.
 _WRITTEN = 0x40000
 
+# Where the scripts written without spaces begin and end: Thai to Myanmar, Khmer, and East Asian.
+_UNSPACED = (0x0E00, 0x10A0, 0x1780, 0x1800, 0x3040, 0xA4D0, 0xF900, 0xFB00, 0x20000, _WRITTEN)
+
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -103,6 +106,13 @@ class Characters:
         """What lies between white space."""
         return self.runs(~self.has(SPACE))
 
+    def count_unspaced(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """How many letters of each stretch are of a script that puts no spaces between words."""
+        places = np.flatnonzero(self._codes >= _UNSPACED[0])
+        inside = np.searchsorted(_UNSPACED, self._codes[places], "right") % 2 == 1
+        places = places[inside & (self.kinds[places] == LETTER)]
+        return np.searchsorted(places, ends) - np.searchsorted(places, starts)
+
     def sentences(self) -> Spans:
         """Sentences and lines, without the white space around them."""
         blank, last = self.has(SPACE), self.has(BREAK)

@@ -1,5 +1,6 @@
 """The toxicity and quality models, judged on rows that they have no label for."""
 
+import base64
 import random
 import zlib
 
@@ -145,6 +146,42 @@ def test_a_flood_of_one_kind_of_junk_does_not_clear_the_others(spark, corpus, n_
     assert min(found[:4]) > 0.5 > max(found[4:])
 
 
+def unbroken_junk(rng: random.Random) -> list[str]:
+    # Made up for the test: random bytes and characters that encode nothing.
+    blob = base64.b64encode(rng.randbytes(3000)).decode()
+    return [
+        blob,
+        blob[:250],
+        f"{prose(rng, 4)} {blob}",
+        base64.encodebytes(rng.randbytes(600)).decode(),
+        rng.randbytes(500).hex(),
+        "".join(rng.choices("#$%&*+=", k=1000)),
+        "".join(words(rng, 300)),
+    ]
+
+
+@pytest.mark.parametrize("n_seen", [0, 10])
+def test_long_unbroken_junk_is_rejected_and_long_words_in_prose_are_not(spark, corpus, n_seen):
+    rng = random.Random(6)
+    # Made up for the test: a link, and prose in scripts without spaces.
+    link = f"https://example.org/{'/'.join(words(rng, 15))}"
+    unspaced = ["今天天气很好，我们一起去公园散步。" * 30, "วันนี้อากาศดีเราจึงไปเดินเล่นที่สวน" * 10]
+    seen = [text for _ in range(n_seen) for text in unbroken_junk(rng)]
+    seen += [f"{prose(rng, 8)} {link}" for _ in range(100)]
+    docs = table(spark, corpus, "documents").select("text")
+    model = train_quality(docs.union(spark.createDataFrame(zip(seen), "text string")))
+    good = ["Ta.", f"{prose(rng, 5)} {link}", *unspaced]
+    found = scores(spark, quality_score, model, good + unbroken_junk(rng))
+    assert min(found[:4]) > 0.5 > max(found[4:])
+
+
+def test_rules_abstain_only_on_texts_short_in_words_and_in_characters(spark):
+    def prior(text: str) -> float:
+        return train_quality(spark.createDataFrame([(text,)], "text string")).labels.prior
+
+    assert max(prior("#" * 1000), prior(f"{'#' * 30} " * 10)) < prior("#" * 30) == prior("")
+
+
 @pytest.mark.parametrize("query", [queries.toxicity_scores, queries.quality_scores])
 def test_scoring_reads_each_text_once_and_shuffles_nothing(spark, corpus, query):
     plan = plan_of(query(spark, corpus))
