@@ -49,7 +49,9 @@ def shared_buckets(items: DataFrame, keys: Column) -> DataFrame:
     # A changed key gives the counts the shuffle of their own that splitting a hot key requires.
     # Unlike a struct, a plain number is sorted by radix.
     buckets = buckets.where("size > 1").selectExpr("~key AS complement", "* EXCEPT (key)")
-    shared = filed.selectExpr("node", "band", "~key AS complement").join(buckets, "complement")
+    filed = filed.selectExpr("node", "band", "~key AS complement")
+    # Spark sizes exploded rows as if each item gave one, and would broadcast all of them.
+    shared = filed.join(buckets.hint("merge"), "complement")
     per_item = shared.groupBy("node").agg(
         F.expr("sort_array(collect_list(struct(members, band, size))) AS buckets"),
         F.min("anchor").alias("anchor"),

@@ -1,8 +1,10 @@
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from nadirkit.session import build_session
 from nadirkit.warehouse import Warehouse
@@ -70,3 +72,19 @@ def run_ahead(spark, pool, request):
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def moved(monkeypatch, capsys) -> dict[str, list[set[str]]]:
+    """The columns of each ``Exchange`` and ``BroadcastExchange`` planned for a working copy."""
+    found, write = {"Exchange": [], "BroadcastExchange": []}, DataFrameWriter.parquet
+
+    def explained(writer, *args, **options):
+        writer._df.explain("formatted")
+        nodes = re.findall(r"\) (\w+)\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+        for kind, columns in nodes:
+            found.get(kind, []).append(set(re.findall(r"(\w+)#\d", columns)))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    return found

@@ -35,3 +35,10 @@ def test_each_stage_on_odd_rows(spark, corpus, tmp_path):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_on_an_empty_table(spark, corpus, name, stage):
     assert tuples(stage(spark, spark.createDataFrame([], COLUMNS), corpus)) == []
+
+
+def test_dropping_near_duplicates_never_broadcasts_a_row_per_band(spark, corpus, moved):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    dict(corpus_pipeline.STAGES)["near_duplicates"](spark, docs, corpus)
+    assert not any("band" in columns for columns in moved["BroadcastExchange"])
+    assert {"node", "band", "complement"} in moved["Exchange"]
