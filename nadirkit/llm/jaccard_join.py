@@ -224,7 +224,9 @@ def _with_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
     key = ["first_id", "text_hash"]
     wanted = _broadcast_if_few(rows.select(key))
     fetched = texts.withColumnRenamed("id", "first_id").join(wanted, key, "left_semi")
-    return rows.join(fetched.dropDuplicates(key), key).withColumn("text", F.make_valid_utf8("text"))
+    # Near copies compress so well that Spark would broadcast their texts or their signatures.
+    fetched = fetched.dropDuplicates(key).hint("merge")
+    return rows.join(fetched, key).withColumn("text", F.make_valid_utf8("text"))
 
 
 def _meetings(candidates: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
@@ -260,7 +262,7 @@ def _classify(texts: DataFrame, similarity: Similarity, block_rows: int) -> Data
     items = distinct.selectExpr("*", f"greatest(n_ngrams div {NGRAMS_PER_ROW}, 2) AS load")
     bands = similarity.bands("signature")
     candidates, settled = plan_search(items, bands, with_text, similarity.in_core, block_rows)
-    meetings = _meetings(candidates, similarity, block_rows).join(distinct, "node")
+    meetings = _meetings(candidates, similarity, block_rows).join(distinct.hint("merge"), "node")
     meetings = materialize(meetings.drop("fingerprint", "n_ngrams"), "meetings")
     verified = map_tiles(_with_text(meetings, texts), similarity.verify, ddl(LINK_REPORT))
     return with_classes(members, distinct, verified.union(settled))

@@ -79,7 +79,7 @@ def _with_totals(judged: DataFrame) -> DataFrame:
 
 def _around_cores(items: DataFrame, shared: DataFrame, parts: DataFrame, limit: int) -> DataFrame:
     """Each item in each of its buckets, with the ``n_core`` of those that exceed the ``limit``."""
-    marked = shared.join(parts, "node", "left").selectExpr(
+    marked = shared.join(parts.hint("merge"), "node", "left").selectExpr(
         "node",
         "buckets",
         "coalesce(root, anchor) AS anchor",
@@ -89,7 +89,7 @@ def _around_cores(items: DataFrame, shared: DataFrame, parts: DataFrame, limit:
     )
     of_cores = marked.where("inside").selectExpr("inline(buckets)").where(F.col("size") > limit)
     counts = materialize(of_cores.groupBy("members").agg(F.count("*").alias("n_core")), "cores")
-    filed = items.join(marked, "node").selectExpr("*", "inline(buckets)")
+    filed = items.join(marked.hint("merge"), "node").selectExpr("*", "inline(buckets)")
     return lookup(filed, counts, ["members"], "left").fillna({"n_core": 0})
 
 
@@ -105,13 +105,15 @@ def plan_search(
     ``items`` and ``keys`` are as for ``shared_buckets``, and items also have their ``copies``.
     ``with_content`` adds to some stored nodes what ``in_core`` needs to see of them. In the tiles,
     two rows have the same ``core`` exactly if their link is settled.
+
+    Items and their buckets are never broadcast: those of near copies are small only on disk.
     """
     shared = materialize(shared_buckets(items, keys), "buckets")
     crowded = f"filter(buckets, bucket -> bucket.size > {block_rows}).members AS crowded"
     crowd = shared.selectExpr("node", crowded).where("size(crowded) > 0")
     if crowd.isEmpty():
         alone = ("node AS core", "false AS inside", "0 AS n_core")
-        filed = items.join(shared, "node").selectExpr("*", *alone, "inline(buckets)")
+        filed = items.join(shared.hint("merge"), "node").selectExpr("*", *alone, "inline(buckets)")
         return Search(bucket_tiles(filed, block_rows), no_rows(items.sparkSession, LINK_REPORT))
 
     weighed = items.selectExpr("node", "first_id", "copies", "bigint(load) AS load")

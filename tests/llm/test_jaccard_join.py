@@ -82,6 +82,16 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark, monkeypatch, br
     assert_same_rows(kept, [(*row, 1, 2) for row in expected])
 
 
+@pytest.mark.parametrize("block_rows", [16, 2048])
+def test_the_bulk_of_near_copies_is_never_broadcast(spark, tmp_path, moved, block_rows):
+    rows = [(k, f"{numbered(0, 200)} end{k}") for k in range(60)]
+    spark.createDataFrame(rows, DOCUMENTS).write.parquet(path := str(tmp_path / "docs"))
+    classes = jaccard_classes(spark.read.parquet(path), block_rows=block_rows)
+    assert_same_rows(classes, [(k, 0, 59) for k in range(60)])
+    broadcast = set().union(*moved["BroadcastExchange"])
+    assert broadcast and not broadcast & {"band", "buckets", "signature", "text"}
+
+
 def test_an_empty_table(spark):
     assert tuples(jaccard_classes(spark.createDataFrame([], DOCUMENTS))) == []
 
