@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from nadirkit.functions.geometry import XYZ
-from nadirkit.operators import propagation, tle
+from nadirkit.operators import identification, propagation, tle
 from nadirkit.operators.catalog import current_elements
 from nadirkit.operators.identification import identify_positions
 from nadirkit.plans import common, common_sql, orbits
@@ -75,6 +75,21 @@ def test_twins_eccentric_far_falling_and_racing_orbits_are_all_found(spark):
     assert_same_rows(identify_positions(positions(spark, [*rows, known]), catalog), expected, 0.02)
 
 
+def test_points_come_in_stretches_and_paths_are_never_moved(spark, monkeypatch, moved):
+    monkeypatch.setattr(identification, "POINTS_AT_ONCE", 25, raising=False)
+    shapes = [{}, {}, {"mean_motion": 1.0027}]
+    catalog = frame(spark, CATALOG, [catalog_row(k, **shape) for k, shape in enumerate(shapes)])
+    times, rows = [at(-900), *(at(10 * k) for k in range(18)), at(900)], []
+    for places in places_at(spark, catalog, times).values():
+        seen = zip(plain_orbits.geodetic(places + 5).tolist(), times)
+        rows += [("?", None, *place, time) for place, time in seen]
+    expected = expected_matches(spark, catalog, list({(None, row[5], *row[2:5]) for row in rows}))
+    assert {row[5:7] for row in expected} == {(2, 0), (1, 2)}
+    assert_same_rows(identify_positions(positions(spark, rows), catalog), expected, 1e-5)
+    exchanges = moved["Exchange"] + moved["BroadcastExchange"]
+    assert exchanges and not any({"norad_cat_id", "slot"} <= columns for columns in exchanges)
+
+
 def test_every_exported_set_decodes_to_the_nearest_values(spark, data):
     exported = orbits.catalog_tle_export(spark, data)
     epoch = common_sql.instant("epoch")
