@@ -3,9 +3,10 @@ from itertools import groupby
 
 import numpy as np
 
-from nadirkit.operators import frames, propagation
+from nadirkit.operators import frames, joins, orbit_fit, propagation
 from nadirkit.operators.orbit_fit import fit_orbits
 from nadirkit.plans import common_sql, orbits
+from nadirkit.session import configure
 from tests.support import plain_orbits
 from tests.support.brute_force import instants
 from tests.support.compare import dicts, run_sql, tuples
@@ -79,6 +80,22 @@ def test_an_orbit_still_moving_towards_an_old_fix_is_unsettled(spark):
     assert (fit["status"], fit["n_inliers"]) == ("unsettled", 12)
 
 
+def test_stored_fixes_are_never_moved_and_pair_up_across_pieces(spark, monkeypatch, moved):
+    spark = configure(spark.newSession())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "CENSUS_SHARE", 1.0)
+    monkeypatch.setattr(orbit_fit, "MIN_BUCKET_FIXES", 10, raising=False)
+    monkeypatch.setattr(orbit_fit, "NARROWING_SHARE", 1.0, raising=False)
+    # The only consecutive fixes lie on both sides of a quarter of an hour.
+    seen_at = [at(900 * k + seconds) for k in range(20) for seconds in (-5, 5)]
+    track = plain_orbits.ground_track(element_row(1, bstar=0.0), seen_at)
+    seen, tables = positions(spark, [("A", 1, *p) for p in track]), spark.catalog.listTables()
+    (fit,) = dicts(fit_orbits(seen, frame(spark, ELEMENT_ROW, [])))
+    assert (fit["status"], fit["n_fixes"], fit["n_inliers"]) == ("fitted", 40, 40)
+    assert moved["Exchange"] and not any("seen_x_km" in columns for columns in moved["Exchange"])
+    assert spark.catalog.listTables() == tables
+
+
 def test_fitted_orbits_reproduce_the_positions(spark, data):
     fits = dicts(orbits.orbit_fit_from_positions(spark, data))
     fitted = {fit["norad_id"]: fit for fit in fits if fit["status"] == "fitted"}
