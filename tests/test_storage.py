@@ -1,3 +1,4 @@
+import gzip
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,7 +7,14 @@ from unittest.mock import MagicMock
 import pytest
 
 from nadirkit.schemas import POSITION
-from nadirkit.session import discard, materialize, passing_copies, scratch_folder, side_by_side
+from nadirkit.session import (
+    discard,
+    materialize,
+    passing_copies,
+    scratch_folder,
+    side_by_side,
+    task_count,
+)
 from nadirkit.sources.files import Folder
 from nadirkit.sources.inputs import read_documents
 from nadirkit.sources.tables import Batch, ConcurrentChangeError
@@ -182,6 +190,25 @@ def test_document_files_are_read_whole_and_a_missing_path_is_empty(spark, tmp_pa
     assert tuples(read_documents(spark, str(tmp_path / "absent"), "log_id")) == []
 
 
+def test_many_small_documents_are_read_as_bytes_by_few_tasks(spark, tmp_path, capsys):
+    bodies = [f'["é",\r\n{k}]' for k in range(2000)]
+    for k, body in enumerate([*bodies, ""]):
+        (tmp_path / f"{k}.json").write_bytes(body.encode())
+    documents = read_documents(spark, str(tmp_path), "log_id")
+    found = tuples(documents.selectExpr("body", "spark_partition_id()"))
+    assert sorted(body for body, _ in found) == sorted(bodies)
+    assert len({task for _, task in found}) <= task_count(documents)
+    documents.explain()
+    assert "FileScan text" not in capsys.readouterr().out
+
+
+def test_compressed_documents_are_read_once_beside_plain_ones(spark, tmp_path):
+    (tmp_path / "plain.json").write_text("[1]")
+    (tmp_path / "packed.json.gz").write_bytes(gzip.compress(b"[2]"))
+    bodies = read_documents(spark, str(tmp_path), "log_id").select("body")
+    assert_same_rows(bodies, [("[1]",), ("[2]",)])
+
+
 def test_working_copies_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in materialize(spark.range(3), "numbers").inputFiles())
