conjunction_screening: join positions without storing them

Symptom: Screening wrote every propagated position to disk and read them all back twice, and went through the catalog's history a second time for docked objects.
Evidence: On 242,522 catalog rows it read 13,129,475 rows: 6,313,159 stored positions for a 2% census of crowded cells, the same again for the join, and the catalog twice.
Fix: Store one row per object instead of one per object and instant. The census propagates its share of the orbits, and all positions go straight into one shuffle that both join sides share; they are stored only when a crowded cell needs tiles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 672 -> 600 s, shuffle 4.77 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 0.19 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 2713 -> 2177 s, shuffle 28.83 -> 27.99 GB, spill 0.00 -> 0.00 GB, read 20.28 -> 1.15 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 774 -> 774 MB; with hot keys, at 1 GB of input CPU 640 -> 624 s, shuffle 4.71 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 0.19 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -24,7 +24,7 @@ def screen_by_orbit(elements: DataFrame, screen: Callable[[DataFrame], DataFrame
     every instant. ``screen`` returns ``orbit_a``, ``orbit_b`` and any figures about the pair.
     """
     keys = ["epoch", *ELEMENTS]
-    objects = elements.select("norad_cat_id", *keys)
+    objects = materialize(elements.select("norad_cat_id", *keys), "objects")
     orbits = objects.groupBy(*keys).agg(
         F.min("norad_cat_id").alias("orbit_id"),
         F.expr("count(*) > 1 AS shared"),
@@ -59,12 +59,15 @@ def screen_at_instants(
 ) -> DataFrame:
     """The pairs of objects that are under ``within_km`` apart at some instant of the grid."""
 
-    def screen(orbits: DataFrame) -> DataFrame:
+    def points(orbits: DataFrame) -> DataFrame:
         states = succeeded(states_on_grid(orbits, "orbit_id", grid))
-        points = materialize(states.select("orbit_id", "shared", "timestamp", *XYZ), "states")
+        return states.select("orbit_id", "shared", "timestamp", *XYZ)
+
+    def screen(orbits: DataFrame) -> DataFrame:
         axes = [Axis.equal("unix_micros(timestamp)"), *(Axis.within(c, within_km) for c in XYZ)]
         close = F.expr(f"{ORBIT_PAIR} AND unix_micros(a.timestamp) - unix_micros(b.timestamp) = 0")
-        pairs = nearby_pairs(points, axes, close & (distance("a.", "b.") < within_km))
+        close &= distance("a.", "b.") < within_km
+        pairs = nearby_pairs(orbits, axes, close, expand=points)
         return pairs.groupBy(F.expr("a.orbit_id AS orbit_a"), F.expr("b.orbit_id AS orbit_b")).agg(
             F.count("*").alias("n_instants"),
             F.min("a.timestamp").alias("first_at"),

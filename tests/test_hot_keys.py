@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from nadirkit.operators import components, conjunctions, spatial
+from nadirkit.operators.catalog import near_earth_elements
 from nadirkit.operators.closest_approach import closest_approaches
 from nadirkit.operators.components import component_roots, nearness_roots
 from nadirkit.operators.encounters import close_approaches
@@ -20,10 +21,11 @@ from nadirkit.operators.percentiles import exact_percentiles
 from nadirkit.operators.propagation import TimeGrid
 from nadirkit.operators.sequences import numbered, sort_evenly, sorted_and_numbered
 from nadirkit.plans.dashboard import latitude_series
+from nadirkit.schemas import CATALOG
 from nadirkit.session import configure, materialize
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.rows import ELEMENT_ROW, T0, at, element_row, frame
+from tests.support.rows import ELEMENT_ROW, T0, at, catalog_row, element_row, frame
 
 
 @pytest.fixture(scope="module")
@@ -208,6 +210,29 @@ def test_screening_at_instants_with_a_striped_fleet(spark, monkeypatch, swarm):
     assert_same_rows(found, brute_force.conjunctions(swarm, grid.start, 10, 360), 1e-6)
 
 
+def test_screening_a_crowd_in_tiles_reads_stored_positions(spark, monkeypatch, capsys):
+    monkeypatch.setattr(spatial, "TILE_ROWS", 50)
+    train = [element_row(k, mean_anomaly=30 + k / 4000) for k in range(500)]
+    grid = TimeGrid(T0, timedelta(seconds=10), 6)
+    found = conjunctions.screen_at_instants(frame(spark, ELEMENT_ROW, train), grid)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "tile_row" in plan and "ATAN2" not in plan
+    assert_same_rows(found, brute_force.conjunctions(train, T0, 10, 6), 1e-6)
+
+
+def test_screening_a_catalog_with_nulls_repeats_or_nothing_in_it(spark):
+    def screened(rows):
+        objects = near_earth_elements(frame(spark, CATALOG, rows))
+        return conjunctions.screen_at_instants(objects, TimeGrid(T0, timedelta(seconds=10), 3))
+
+    docked = [catalog_row(1), catalog_row(1), catalog_row(2, object_name=None)]
+    departed = [catalog_row(3, fetched_at=at(-1)), catalog_row(3, mean_anomaly=90.0)]
+    unusable = [catalog_row(None), catalog_row(4, bstar=None), catalog_row(5, epoch=None)]
+    assert tuples(screened(docked + departed + unusable)) == [(1, 2, 3, T0, 0.0)]
+    assert tuples(screened([])) == []
+
+
 def test_fast_crossings_between_ticks_are_found(spark, swarm):
     found = tuples(closest_approaches(frame(spark, ELEMENT_ROW, swarm), T0, at(3600)))
     assert len(found) > 100 + len(brute_force.conjunctions(swarm, T0, 10, 360))

@@ -86,3 +86,24 @@ def test_filtered_propagation_stays_small_enough_to_compile(spark, data, explain
     assert len(explain(filtered)) < 1.1 * len(explain(records))
     methods = re.findall(r"maxMethodCodeSize:(\d+)", explain(filtered, "codegen"))
     assert max(map(int, methods)) < LONGEST_COMPILED_METHOD
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "1g"])
+def test_screening_shuffles_positions_once_and_never_stores_or_broadcasts_them(
+    spark, data, explain, broadcast_limit
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    pairs = tracks.conjunction_screening(session, data)
+    plan = explain(pairs, "formatted")
+    moved = re.findall(r"\) (\w*Exchange)\nInput \[\d+\]: (.*)", plan)
+    assert [kind for kind, columns in moved if "x_km#" in columns] == ["Exchange"]
+    assert not re.search("ReadSchema: .*x_km", plan)
+    methods = re.findall(r"maxMethodCodeSize:(\d+)", explain(pairs, "codegen"))
+    assert max(map(int, methods)) < LONGEST_COMPILED_METHOD
+
+
+def test_screening_does_not_return_to_the_catalog_for_docked_objects(spark, data):
+    files = tracks.conjunction_screening(spark, data).inputFiles()
+    assert files and not any("raw_satellites" in file for file in files)
