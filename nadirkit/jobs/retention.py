@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from nadirkit.functions.times import RETENTION, retention_cutoff
@@ -36,6 +36,12 @@ class Compaction:
     n_after: int
 
 
+def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The rows, and an observation that holds their ``n_rows`` once they have been written."""
+    observation = Observation()
+    return rows.observe(observation, F.count("*").alias("n_rows")), observation
+
+
 def expire_positions(
     warehouse: Warehouse, as_of: datetime | None = None, horizon: timedelta = RETENTION
 ) -> Expiry:
@@ -53,13 +59,18 @@ def expire_positions(
 
     undated = table.rewritable(lambda day: day is None)
     boundary = table.partitions(lambda day: day == cutoff.date())
-    n_exposed = table.read(is_expired).union(table.load(boundary)).count()
+    n_exposed = table.count(is_expired, also=boundary)
     set_aside = warehouse.table("undated_positions")
-    n_set_aside = sum(set_aside.append(table.load([old]), Batch(old)).count() for old in undated)
-    kept = table.swap(undated + boundary, survivors(table.load(boundary), F.lit(cutoff)))
+    n_set_aside = 0
+    for old in undated:
+        rows, moved = _counted(table.load([old]))
+        set_aside.append(rows, Batch(old))
+        n_set_aside += moved.get["n_rows"]
+    rows, kept = _counted(survivors(table.load(boundary), F.lit(cutoff)))
+    table.swap(undated + boundary, rows)
     table.clear(is_expired)
 
-    expiry = Expiry(n_exposed - kept.count(), table.read().count(), n_set_aside)
+    expiry = Expiry(n_exposed - kept.get["n_rows"], table.count(), n_set_aside)
     log.info("Retention up to %s: %s", cutoff, expiry)
     return expiry
 

@@ -151,6 +151,45 @@ def test_a_later_run_reports_its_counts_and_frees_the_space(spark, warehouse):
     assert stored_bytes(warehouse) < 0.7 * after_retention
 
 
+def test_retention_counts_without_scanning_rows(spark, warehouse, monkeypatch, capsys):
+    rows = positions(spark, map(position, (-DAY, 0, 120, DAY, None)))
+    warehouse.positions.append(rows)
+    collect = type(rows).collect
+
+    def explained(result):
+        result.explain("formatted")
+        return collect(result)
+
+    monkeypatch.setattr(type(rows), "collect", explained)
+    monkeypatch.setattr(type(rows), "count", lambda rows: rows.groupBy().count().first()[0])
+    assert expire_positions(warehouse, at(DAY + 60)) == Expiry(2, 2, n_set_aside=1)
+    plans = capsys.readouterr().out
+    assert plans.count("Location: ") == plans.count("PushedAggregation: [COUNT(*)]") == 2
+
+
+@pytest.mark.parametrize(
+    ("times", "expected"),
+    [
+        ([], Expiry(0, 0, 0)),
+        ([None], Expiry(0, 0, 4)),
+        ([-DAY, DAY], Expiry(4, 4, 0)),
+        ([0, 60], Expiry(8, 0, 0)),
+        ([None, -DAY, 60, 61, DAY], Expiry(8, 8, 4)),
+    ],
+)
+def test_retention_counts_repeats_nulls_and_empty_days(spark, warehouse, times, expected):
+    rows = [position(time, None, None, None, None, None) for time in times * 2]
+    for _ in range(2):
+        warehouse.positions.append(positions(spark, rows))
+    assert expire_positions(warehouse, at(DAY + 60)) == expected
+
+
+def test_retention_counts_nothing_in_an_absent_table_or_a_day_without_files(warehouse):
+    assert expire_positions(warehouse, T0) == Expiry(0, 0, 0)
+    Path(warehouse.root, "satellite_positions", "day=2025-03-15").mkdir()
+    assert expire_positions(warehouse, T0) == Expiry(0, 0, 0)
+
+
 def test_merging_files_leaves_the_batch_that_may_be_replayed(spark, warehouse):
     table = warehouse.positions
     for number in range(29, 33):
