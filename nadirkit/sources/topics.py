@@ -6,6 +6,7 @@ the ``value`` bytes as a stream.
 
 import json
 import os
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -15,6 +16,7 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from nadirkit.schemas import MESSAGE, ddl
+from nadirkit.session import no_rows
 from nadirkit.sources.files import Folder
 from nadirkit.sources.inputs import MAX_BYTES_PER_BATCH
 from nadirkit.sources.tables import Batch
@@ -86,6 +88,11 @@ def kafka_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def _escape_glob(path: str) -> str:
+    """Spark's readers take a path as a pattern; this is the one that matches only ``path``."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as one subfolder per published batch.
@@ -115,14 +122,21 @@ class FolderTopic:
         return self._load(spark, spark.read)
 
     def unread(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        """The messages in files that no batch finished in ``checkpoint``, which is only read."""
+        """The messages in files that no batch finished in ``checkpoint``, which is only read.
+
+        Those files are picked by name, so no other is opened.
+        """
         if not (offsets := saved_offsets(spark, checkpoint)):
             return self.read(spark)
         taken = spark.read.schema("path STRING, batchId BIGINT").json(f"{checkpoint}/sources/0")
         done = taken.where(F.col("batchId") <= json.loads(offsets)["logOffset"])
         file = "regexp_replace({}, '^[^/]*/+', '') AS file".format
-        messages = self._load(spark, spark.read, file("_metadata.file_path"))
-        return messages.join(done.selectExpr(file("path")), "file", "left_anti").drop("file")
+        Folder(spark, self.path).create()
+        files = spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        names = files.selectExpr("path", file("_metadata.file_path"))
+        waiting = names.join(done.selectExpr(file("path")), "file", "left_anti").select("path")
+        paths = [_escape_glob(path) for (path,) in waiting.collect()]
+        return self._load(spark, spark.read, paths) if paths else no_rows(spark, MESSAGE)
 
     def subscribe(
         self, spark: SparkSession, checkpoint: str, from_latest: bool, group: str = DEFAULT_GROUP
@@ -144,18 +158,19 @@ class FolderTopic:
         return stream
 
     def _load(
-        self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, *extra: str
+        self,
+        spark: SparkSession,
+        reader: DataFrameReader | DataStreamReader,
+        files: list[str] | None = None,
     ) -> DataFrame:
         Folder(spark, self.path).create()
         reader = reader.option("recursiveFileLookup", True)
         if self.file_format != "text":
-            messages = reader.schema(ddl(MESSAGE)).load(self.path, self.file_format)
-            return messages.selectExpr("*", *extra)
-        return reader.text(self.path).selectExpr(
+            return reader.schema(ddl(MESSAGE)).load(files or self.path, self.file_format)
+        return reader.text(files or self.path).selectExpr(
             "CAST(NULL AS BIGINT) AS message_id",
             "_metadata.file_modification_time AS received_at",
             "CAST(value AS BINARY) AS value",
-            *extra,
         )
 
 

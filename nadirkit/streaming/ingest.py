@@ -74,13 +74,15 @@ def start_consumer(
 def group_lag(warehouse: Warehouse, topic: Topic, group: str = DEFAULT_GROUP) -> DataFrame:
     """One row: how many messages a group has stored, skipped and not yet read. Nothing is moved."""
     store = group_store(warehouse, group)
-    stored, skipped = (
-        table.read().selectExpr("count(*)").scalar()
-        for table in (store.positions, store.rejected_messages)
-    )
+    skipped = store.rejected_messages.read().selectExpr("false AS unread", "NULL AS received_at")
     unread = topic.unread(store.spark, store.checkpoint("ingest"))
-    return unread.selectExpr("count(*) AS n_unread", "min(received_at) AS oldest_unread_at").select(
-        F.lit(group).alias("group_name"), stored.alias("n_stored"), skipped.alias("n_skipped"), "*"
+    unstored = unread.selectExpr("true AS unread", "received_at").union(skipped)
+    return unstored.select(
+        F.lit(group).alias("group_name"),
+        F.lit(store.positions.count()).cast("bigint").alias("n_stored"),
+        F.expr("count_if(NOT unread) AS n_skipped"),
+        F.expr("count_if(unread) AS n_unread"),
+        F.min("received_at").alias("oldest_unread_at"),
     )
 
 

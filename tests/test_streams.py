@@ -175,6 +175,46 @@ def test_a_new_consumer_skips_only_the_backlog(spark, warehouse, tmp_path, backl
     assert_same_rows(warehouse.positions.read(), [position(1), position(2)])
 
 
+@pytest.mark.parametrize("file_format", ["text", "parquet"])
+def test_lag_opens_only_the_unread_files(spark, warehouse, tmp_path, file_format):
+    topic = FolderTopic(str(tmp_path / "topic"), file_format)
+    messages = frame(spark, MESSAGE, [(1, T0, message(position()))])
+    topic.publish(messages, Batch("consumed"))
+    ingest.start_consumer(warehouse, topic).awaitTermination()
+    assert ingest.group_lag(warehouse, topic).inputFiles() == []
+
+    topic.publish(messages, Batch("waiting"))
+    lag = ingest.group_lag(warehouse, topic)
+    assert {Path(file).parent.name for file in lag.inputFiles()} == {"waiting-0"}
+    assert tuples(lag)[0][1:4] == (1, 0, 1)
+
+
+def test_lag_with_nulls_repeats_odd_file_names_and_an_unfinished_batch(warehouse, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"), "parquet")
+
+    def lag():
+        return tuples(ingest.group_lag(warehouse, topic))[0][1:]
+
+    def arrive(name, rows):
+        write_parquet(tmp_path / "topic" / "é +%20" / name, MESSAGE, rows)
+
+    assert lag() == (0, 0, 0, None)
+    same = message(position())
+    arrive("a1.parquet", [(1, T0, same), (1, T0, same), (None, None, None)])
+    assert lag() == (0, 0, 3, T0)
+    ingest.start_consumer(warehouse, topic).awaitTermination()
+    arrive("empty.parquet", [])
+    assert lag() == (2, 1, 0, None)
+
+    arrive("a[1].parquet", [(2, at(9), same), (3, None, None)])
+    arrive("{a,b}*.parquet", [(2, at(5), same)])
+    assert lag() == (2, 1, 3, at(5))
+    ingest.start_consumer(warehouse, topic).awaitTermination()
+    assert lag() == (4, 2, 0, None)
+    forget_last_commit(warehouse)
+    assert lag() == (4, 2, 3, at(5))
+
+
 def test_a_replayed_tick_is_published_and_reported_once(spark, warehouse, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     catalog = frame(spark, CATALOG, [catalog_row(1), catalog_row(2, bstar=None)])
